@@ -1,0 +1,159 @@
+"""The byte-moving steps of :mod:`feedgate.sinks.files`, which run inside Spark tasks.
+
+Each is a ``mapInArrow`` function with bounded memory, and running one twice does no harm. This
+module is sent along with the tasks, so it imports nothing from feedgate.
+"""
+
+import hashlib
+import os
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+
+Batches = Iterable[pa.RecordBatch]
+
+_COPY_BYTES = 8 * 1024 * 1024
+_FILES_PER_BATCH = 4096
+_LINES_PER_BATCH = 10_000
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def write_parts(batches: Batches, folder: str, staging: str) -> Iterator[pa.RecordBatch]:
+    """Write each run of equal (name, part) in the sorted input to its own file, and describe the files."""
+    written = []
+    for (name, part), chunks in groupby(_joined_runs(batches), itemgetter(0)):
+        path = f"{folder}/{name}/part-{part:05d}.csv"
+        with _replacing(path, staging) as out:
+            for _, chunk in chunks:
+                out.write(chunk)
+            written.append({"name": name, "part": part, "path": path, "start": 0, "size": out.tell()})
+    yield from _as_batches(written)
+
+
+def splice_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Copy each part to its ``offset`` in the file ``whole``, which other tasks fill at the same time."""
+    spliced = []
+    for part in _rows(batches):
+        _, path = _locate(part["whole"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as out:
+            out.seek(part["offset"])
+            for chunk in _chunks(part["path"], part["start"], part["size"]):
+                out.write(chunk)
+        spliced.append({"name": part["name"], "whole": part["whole"], "size": part["size"]})
+    yield from _as_batches(spliced)
+
+
+def publish_files(batches: Batches, destination: str, staging: str) -> Iterator[pa.RecordBatch]:
+    """Give each name in the sorted input one file: rename a lone staged part, else append the parts."""
+    published = []
+    for name, group in groupby(_rows(batches), itemgetter("name")):
+        parts = [part for part in group if part["size"]]
+        target = f"{destination}/{name}"
+        if len(parts) == 1 and parts[0]["path"].startswith(f"{staging}/"):
+            _move_once(parts[0]["path"], target, parts[0]["size"])
+        else:
+            with _replacing(target, staging) as out:
+                for part in parts:
+                    for chunk in _chunks(part["path"], part["start"], part["size"]):
+                        out.write(chunk)
+        published.append({"name": name})
+    yield from _as_batches(published)
+
+
+def read_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Repeat each input row for every line of the part at its ``path``, with the line as ``line``."""
+    for batch in batches:
+        owners: list[int] = []
+        lines: list[bytes] = []
+        for index, path in enumerate(batch["path"].to_pylist()):
+            own_lines = b"".join(_chunks(path)).split(b"\n")[:-1]
+            owners += [index] * len(own_lines)
+            lines += own_lines
+            if lines and (len(lines) >= _LINES_PER_BATCH or index == len(batch) - 1):
+                yield batch.drop_columns("path").take(owners).append_column("line", pa.array(lines, pa.string()))
+                owners, lines = [], []
+
+
+def digest_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the number of line feeds and the SHA-256 of the file at each row's ``path``."""
+    for batch in batches:
+        line_counts, digests = [], []
+        for path in batch["path"].to_pylist():
+            digest, line_count = hashlib.sha256(), 0
+            for chunk in _chunks(path):
+                digest.update(chunk)
+                line_count += chunk.count(b"\n")
+            line_counts.append(line_count)
+            digests.append(digest.hexdigest())
+        counted = batch.append_column("line_count", pa.array(line_counts, pa.int64()))
+        yield counted.append_column("content_sha256", pa.array(digests, pa.string()))
+
+
+def _joined_runs(batches: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+    for batch in filter(len, batches):
+        names, parts = batch["name"], batch["part"]
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(parts[1:], parts[:-1]))
+        starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], batch["text"])
+        for start, text in zip(starts, pc.binary_join(runs, pa.scalar("", batch["text"].type))):
+            yield (names[start].as_py(), parts[start].as_py()), text.as_buffer()
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _as_batches(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(rows), _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows[start : start + _FILES_PER_BATCH])
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop prints it, that is, not percent-encoded."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", uri).groups()
+    root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{authority or ''}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    file_system, prefix = _file_systems[root]
+    return file_system, prefix.rstrip("/") + path
+
+
+def _chunks(uri: str, start: int = 0, size: int | None = None) -> Iterator[bytes]:
+    file_system, path = _locate(uri)
+    with file_system.open_input_file(path) as source:
+        end = source.size() if size is None else start + size
+        for offset in range(start, end, _COPY_BYTES):
+            yield source.read_at(min(_COPY_BYTES, end - offset), offset)
+
+
+@contextmanager
+def _replacing(uri: str, staging: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content takes the place of ``uri`` only once it is complete."""
+    file_system, path = _locate(uri)
+    _, drafts = _locate(f"{staging}/_drafts")
+    file_system.create_dir(drafts)
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as out:
+        yield out
+    file_system.create_dir(path.rpartition("/")[0])
+    file_system.move(draft, path)
+
+
+def _move_once(source_uri: str, target_uri: str, size: int) -> None:
+    file_system, source = _locate(source_uri)
+    _, target = _locate(target_uri)
+    try:
+        file_system.move(source, target)
+    except FileNotFoundError:
+        # An earlier attempt of this task may have been lost after it had moved the file.
+        if file_system.get_file_info(target).size != size:
+            raise
