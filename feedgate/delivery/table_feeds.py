@@ -27,10 +27,10 @@ GROUP BY branch;
 """
 
 
-def deliver_by_year(rows: DataFrame, day: str, feed: str, folder: str) -> None:
+def deliver_by_year(rows: DataFrame, day: str, feed: str, folder: str) -> list[str]:
     """Write one file ``<feed>_YYYY.csv`` per year of ``day``, and ``<feed>_undated.csv`` for rows without one."""
     year = F.coalesce(F.date_format(day, "yyyy"), F.lit("undated"))
-    write_named_files(rows, F.concat(F.lit(f"{feed}_"), year, F.lit(".csv")), folder)
+    return write_named_files(rows, F.concat(F.lit(f"{feed}_"), year, F.lit(".csv")), folder)
 
 
 def deliver_month_ends(

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgate.definitions import sql_definition
+from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import SCHEMAS
 
 
@@ -31,7 +34,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(shared_folder))
+        session.sparkContext.setCheckpointDir(str(shared_folder))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -79,6 +82,55 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def write_text(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def visible_files(folder: Path | str) -> dict[str, bytes]:
+    """The content of the files below ``folder``, apart from markers, checksums and control folders."""
+    paths = [path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file()]
+    shown = [path for path in paths if not any(part.startswith(("_", ".")) for part in path.parts)]
+    return {str(path): (Path(folder) / path).read_bytes() for path in sorted(shown)}
+
+
+def feed_lines(folder: Path | str) -> list[str]:
+    return sorted(line for content in visible_files(folder).values() for line in content.decode().splitlines())
+
+
+def landing_area(spark: SparkSession, files: dict[str, list[str]]) -> LandingArea:
+    """Files by path with their lines, numbered from 1 and landed on 2023-08-31 in that order."""
+    listing = [(number, path, datetime(2023, 8, 31, 0, 0, 0, number)) for number, path in enumerate(files, 1)]
+    lines = [(number, *line) for number, content in enumerate(files.values(), 1) for line in enumerate(content)]
+    return LandingArea(frame(spark, listing, SCHEMAS["csv_files"]), frame(spark, lines, SCHEMAS["csv_lines"]))
+
+
+def contacts(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Valid contact rows, apart from the fields given."""
+    usual = dict.fromkeys(StructType.fromDDL(SCHEMAS["contacts"]).names) | {
+        "dataset_name": "north",
+        "batch_id": 1,
+        "landed_at": datetime(2023, 8, 31),
+        "name": "Ann",
+        "age": "30",
+    }
+    filled = [tuple((usual | {"row_id": row_id} | row).values()) for row_id, row in enumerate(rows)]
+    return frame(spark, filled, SCHEMAS["contacts"])
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
