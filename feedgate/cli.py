@@ -40,7 +40,9 @@ def _validate_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _validate_columns(spark: SparkSession, args: argparse.Namespace) -> None:
-    checked = validate_columns(spark, args.input, args.validations, args.output, args.expected_count, multiline=args.multiline)
+    checked = validate_columns(
+        spark, args.input, args.validations, args.output, args.expected_count, multiline=args.multiline
+    )
     _print_report(checked, args.strict)
 
 
@@ -63,7 +65,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _print_report(checked: DataFrame, strict: bool) -> None:
     for row in checked.collect():
         subject = " on ".join(filter(None, (row.check_name, row.column_name)))
-        print(f"{row.status:8}{subject}: {row.detail or row.message}" if row.message else f"{row.status:8}{subject}")
+        explanation = f": {row.detail or row.message}" if row.message else ""
+        print(f"{row.status:8}{subject}{explanation}")
     if strict:
         require_passed(checked)
 
@@ -99,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--expected-count", type=int, help="number of columns, for the column_count rule")
     command.set_defaults(run=_validate_columns)
 
-    command = commands.add_parser("redelimit", parents=[dating], help="turn a headed CSV into a dated pipe-delimited feed")
+    command = commands.add_parser("redelimit", parents=[dating], help="turn a headed CSV into a dated feed")
     command.add_argument("source")
     command.add_argument("destination")
     command.add_argument("--overwrite", action="store_true", help="replace a feed of the same name and day")

@@ -16,10 +16,12 @@ class DailyFeeds:
     """The feed folders ``<feed>_YYYYMMDD.csv`` in ``destination``, and a ledger of the finished ones.
 
     A feed is finished once the ledger lists it, and is never written again. Anything else that a
-    stopped run left under a feed's name is replaced.
+    stopped run left under a feed's name is replaced. The column ``day`` must not be null.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, feed: str, columns: Sequence[str], day: str = "landed_at"):
+    def __init__(
+        self, spark: SparkSession, destination: str, feed: str, columns: Sequence[str], day: str = "landed_at"
+    ):
         self.destination, self.feed, self.columns, self.day = destination, feed, list(columns), day
         self._ledger = Ledger(spark, destination, feed)
 
@@ -33,16 +35,17 @@ class DailyFeeds:
         While rows are still arriving, pass today as ``before`` to leave the current day open.
         """
         if before is not None:
-            rows = rows.where(F.col(quoted(self.day)) < F.lit(before).cast(rows.schema[self.day].dataType))
+            rows = rows.where(f"date({quoted(self.day)}) < DATE '{before}'")
         names = self.write_unfinished(rows)
         self._ledger.append(feeds=names)
         return names
 
     def write_unfinished(self, rows: DataFrame) -> list[str]:
         """Write the feeds of the days that are not finished, all in one pass, without marking them finished."""
-        name = F.concat(F.lit(f"{self.feed}_"), date_stamp(quoted(self.day)), F.lit(".csv"))
-        finished = [done.removeprefix(f"{self.feed}_").removesuffix(".csv") for done in self.finished()]
-        if finished:
-            days = ", ".join(f"DATE '{date.fromisoformat(stamp)}'" for stamp in finished)
-            rows = rows.where(f"date({quoted(self.day)}) NOT IN ({days})")
+        prefix, suffix = f"{self.feed}_", ".csv"
+        stamps = [name.removeprefix(prefix).removesuffix(suffix) for name in self.finished()]
+        if stamps:
+            finished_days = ", ".join(f"DATE '{date.fromisoformat(stamp)}'" for stamp in stamps)
+            rows = rows.where(f"date({quoted(self.day)}) NOT IN ({finished_days})")
+        name = F.concat(F.lit(prefix), date_stamp(quoted(self.day)), F.lit(suffix))
         return write_feeds(rows, name, self.destination, replace=True, columns=self.columns)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.contacts import BATCH, ENOUGH_ROWS, HAS_NAME, HAS_NUMERIC_AGE, RUN_DATE, SOUND_DELIVERY, read_contacts
+from feedgate.contacts import BATCH, HAS_NAME, HAS_NUMERIC_AGE, RUN_DATE, SOUND_DELIVERY, read_contacts
 from feedgate.operators.evaluate import verdicts
 from feedgate.operators.skew import salted_join
 from feedgate.plans.checks import PASSED
@@ -16,17 +16,19 @@ from feedgate.workspace import materialize, new_folder
 
 
 def deliver_sound_batches(
-    rows: DataFrame, suite: Suite, destination: str, held_path: str, run_date: date, replace: bool = False
+    rows: DataFrame, suite: Suite, destination: str, reports: str, run_date: date, replace: bool = False
 ) -> DataFrame:
     """Write the batches that pass ``suite`` to ``destination/<dataset>_YYYYMMDD.csv``, whole or not at all.
 
-    The others are listed with their failed checks at ``held_path``. Returns every batch with its
-    ``checks`` and its ``feed_name``, which is null if the batch was held.
+    The others are listed with their failed checks in ``reports/held_YYYYMMDD``. Returns the
+    ``verdicts`` of every batch with its ``feed_name``, which is null if the batch was held.
     """
     failed = f"filter(checks, check -> check.status != '{PASSED}')"
     name = f"dataset_name || '_{run_date:%Y%m%d}.csv'"
-    batches = materialize(verdicts(rows, suite, BATCH).selectExpr("*", f"if(size({failed}) = 0, {name}, NULL) AS feed_name"))
-    batches.selectExpr(*BATCH, f"inline({failed})").write.parquet(held_path, mode="overwrite")
+    judged = verdicts(rows, suite, BATCH)
+    batches = materialize(judged.selectExpr("*", f"if(size({failed}) = 0, {name}, NULL) AS feed_name"))
+    held = batches.selectExpr(*BATCH, f"inline({failed})")
+    held.write.parquet(join_path(reports, f"held_{run_date:%Y%m%d}"), mode="overwrite")
     sound = batches.where("feed_name IS NOT NULL").select(*BATCH)
     passing = salted_join(rows, sound, BATCH, ["row_id"], "left_semi")
     write_feeds(passing, F.expr(name), destination, replace=replace, columns=rows.columns)
@@ -37,11 +39,12 @@ def validated_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the sound contact batches, and return each batch's counts beside the rows found in the feeds."""
     contacts, folder = read_contacts(spark, data_dir), new_folder(spark, "validated-delivery")
     feeds = join_path(folder, "feeds")
-    batches = deliver_sound_batches(contacts, SOUND_DELIVERY, feeds, join_path(folder, "held"), RUN_DATE)
+    batches = deliver_sound_batches(contacts, SOUND_DELIVERY, feeds, join_path(folder, "reports"), RUN_DATE)
     found = read_feeds(spark, feeds, contacts.schema).groupBy(*BATCH).agg(F.expr("count(*) AS delivered_rows"))
-    counts = {ENOUGH_ROWS: "row_count", HAS_NAME: "missing_names", HAS_NUMERIC_AGE: "bad_ages"}
+    counts = {HAS_NAME: "missing_names", HAS_NUMERIC_AGE: "bad_ages"}
     return batches.join(found, list(BATCH), "left").selectExpr(
         *BATCH,
+        "row_count",
         *[f"checks[{SOUND_DELIVERY.checks.index(check)}].observed AS {name}" for check, name in counts.items()],
         "if(feed_name IS NULL, 'held', 'delivered') AS status",
         "feed_name",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.contacts import read_contacts
 from feedgate.dialects import LOSSLESS_FEED
+from feedgate.functions.columns import with_column_once
 from feedgate.functions.paths import date_stamp
 from feedgate.functions.workdays import MonthEndWindow
 from feedgate.sinks.files import write_named_files
@@ -37,9 +38,10 @@ def deliver_month_ends(
     rows: DataFrame, day: str, destination: str, window: MonthEndWindow = MonthEndWindow(), replace: bool = False
 ) -> list[str]:
     """Write the rows whose ``day`` lies in a month's window to ``closing_<its last workday>.csv``."""
-    closing_day = window.closing_day(F.col(day).cast("date"))
-    name = F.format_string("closing_%s.csv", date_stamp(closing_day))
-    return write_feeds(rows.where(closing_day.isNotNull()), name, destination, replace=replace)
+    closing = with_column_once(rows, "_closing_day", window.closing_day(F.col(day).cast("date")))
+    name = F.concat(F.lit("closing_"), date_stamp("_closing_day"), F.lit(".csv"))
+    in_window = closing.where("_closing_day IS NOT NULL")
+    return write_feeds(in_window, name, destination, replace=replace, columns=rows.columns)
 
 
 def named_files_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Addressing columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,3 +13,13 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name in a form that Spark takes literally, with any dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that a later filter uses.
+
+    Spark would copy the expression into every place where the filter names it, repeating the work
+    and growing the generated method past the size that the JVM compiles. It cannot do so with the
+    output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -45,7 +45,8 @@ def report_datasets(area: LandingArea, datasets: DataFrame, gated: bool = False)
     )
     sources = materialize(
         datasets.join(folders, "folder", "left")
-        .withColumns({"missing": F.array_except("expected_columns", "header"), "checks": located("value_checks", "header")})
+        .withColumn("checks", located("value_checks", "header"))
+        .withColumn("missing", F.array_except("expected_columns", "header"))
         .withColumn("stopped", F.expr("coalesce(size(missing) > 0, false)") & gated)
     )
     to_scan = sources.where("NOT stopped AND size(checks) > 0").select("folder", "dataset", "checks")

@@ -60,14 +60,14 @@ def check_values(area: LandingArea, datasets: DataFrame) -> DataFrame:
         .selectExpr(
             *check,
             "if(field_no IS NULL, NULL, coalesce(violations, 0)) AS observed",
-            f"CASE WHEN observed IS NULL THEN '{ERROR}' WHEN observed = 0 THEN '{PASSED}' ELSE '{FAILED}' END AS status",
+            f"if(observed IS NULL, '{ERROR}', if(observed = 0, '{PASSED}', '{FAILED}')) AS status",
         )
     )
 
 
-def judge_files(area: LandingArea, datasets: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+def judge_files(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """One ``verdict`` per dataset and file. The records of files with a faulty header are not examined."""
-    per_file = _files_with_checks(summaries or area.summaries(), datasets)
+    per_file = _files_with_checks(area.summaries(), datasets)
     bad_records = (
         violating_records(area, per_file.where("header_fault IS NULL"))
         .groupBy("dataset", "file_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import with_column_once
 from feedgate.functions.csv_fields import position_in, value_at
 from feedgate.plans.rules import RuleBook
 from feedgate.sources.landing import LandingArea
@@ -21,4 +22,5 @@ def violating_records(area: LandingArea, per_file: DataFrame, rules: RuleBook |
     """
     rules = rules or RuleBook()
     cells = area.records(per_file).selectExpr("*", "inline(checks)").where("field_no IS NOT NULL")
-    return cells.where(rules.violated(F.col("check_name"), value_at("fields", "field_no"))).drop("checks", "fields")
+    cells = with_column_once(cells, "value", value_at("fields", "field_no")).drop("checks", "fields")
+    return cells.where(rules.violated(F.col("check_name"), F.col("value")))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import with_column_once
 from feedgate.functions.csv_fields import ends_in_open_quote, position_in, value_at
 from feedgate.sources.landing import LEADING_BYTE_ORDER_MARK, LandingArea
 from feedgate.workspace import materialize
@@ -22,24 +23,21 @@ def select_by_header(area: LandingArea, names: Sequence[str]) -> DataFrame:
     return records.select("file_id", "line_no", *values)
 
 
-def malformed_records(area: LandingArea, summaries: DataFrame | None = None) -> DataFrame:
+def malformed_records(area: LandingArea) -> DataFrame:
     """The records that repeat their header, end inside a quote or have the wrong number of fields."""
-    per_file = (summaries or area.summaries()).where("record_count > 0")
+    per_file = area.summaries().where("record_count > 0")
     records = area.records(
         materialize(per_file.selectExpr("file_id", "header_line_no", "header_text", "size(header) AS header_count"))
     )
-    # Passing the shape through a generator keeps the filter below from splitting each line again.
-    shape = F.struct(F.size("fields").alias("field_count"), ends_in_open_quote("fields").alias("open_quote"))
     problem = (
         F.when(F.regexp_replace("line_text", LEADING_BYTE_ORDER_MARK, "") == F.col("header_text"), "repeated_header")
-        .when(F.col("open_quote"), "unclosed_quote")
+        .when(ends_in_open_quote("fields"), "unclosed_quote")
         .when(F.expr("field_count < header_count"), "too_few_fields")
         .when(F.expr("field_count > header_count"), "too_many_fields")
     )
-    return (
-        records.select("*", F.inline(F.array(shape)))
-        .select("file_id", "line_no", problem.alias("problem"), "field_count", "header_count", "line_text")
-        .where("problem IS NOT NULL")
+    judged = with_column_once(records.withColumn("field_count", F.size("fields")), "problem", problem)
+    return judged.where("problem IS NOT NULL").select(
+        "file_id", "line_no", "problem", "field_count", "header_count", "line_text"
     )
 
 

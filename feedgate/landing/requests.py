@@ -31,7 +31,8 @@ _RULES_OBJECT = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE
 # The parsed map keeps repeated keys; a key counts only where it does not come again.
 _LISTED_CHECKS = """flatten(transform(
     filter(members, (member, index) -> NOT array_contains(slice(members.key, index + 2, size(members)), member.key)),
-    member -> transform(array_distinct(member.value), rule -> struct(member.key AS column_name, rule AS check_name))))"""
+    member -> transform(
+        array_distinct(member.value), rule -> struct(member.key AS column_name, rule AS check_name))))"""
 _OBSERVED = f"""CASE
     WHEN check_name = 'column_count' THEN column_count
     WHEN check_name = 'min_row_count' THEN least(record_count, {DEFAULT_MIN_ROW_COUNT + 1})
@@ -69,11 +70,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def run_requests(area: LandingArea, requests: DataFrame, samples_path: str, rules: RuleBook | None = None) -> DataFrame:
+def run_requests(area: LandingArea, requests: DataFrame, output_path: str, rules: RuleBook | None = None) -> DataFrame:
     """Report each request's checks, and save up to ten violating records per failed check.
 
-    The samples form one table at ``samples_path``, keyed by request, column and rule, with the
-    request's ``output_path`` as a column. A folder per sample would mean millions of tiny files.
+    The samples form the one table ``output_path/samples``, keyed by request, column and rule and
+    with the request's own output path as a column. A folder each would mean millions of tiny files.
     """
     rules = rules or RuleBook(REQUEST_RULES)
     checks = materialize(_checks_on_files(area, requests, rules))
@@ -90,7 +91,8 @@ def run_requests(area: LandingArea, requests: DataFrame, samples_path: str, rule
     results = materialize(
         results.selectExpr("*", _OBSERVED).selectExpr(*key, _STATUS, "observed", "output_path", "samples")
     )
-    results.selectExpr(*key, "output_path", "inline(samples)").write.parquet(samples_path, mode="overwrite")
+    saved = results.selectExpr(*key, "output_path", "inline(samples)")
+    saved.write.parquet(join_path(output_path, "samples"), mode="overwrite")
     return results.select(*key, "status", "observed")
 
 
@@ -115,5 +117,4 @@ def _checks_on_files(area: LandingArea, requests: DataFrame, rules: RuleBook) ->
 def requested_column_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every queued request on its landed file."""
     requests = read_table(spark, data_dir, "validation_requests")
-    samples_path = join_path(new_folder(spark, "requests"), "samples")
-    return run_requests(LandingArea.open(spark, data_dir), requests, samples_path)
+    return run_requests(LandingArea.open(spark, data_dir), requests, new_folder(spark, "requests"))

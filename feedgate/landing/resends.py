@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.digests import set_digest
 from feedgate.operators.sequence import running_sum
 from feedgate.operators.skew import with_group_totals
 from feedgate.sources.landing import LandingArea
@@ -34,19 +35,18 @@ def find_resends(area: LandingArea) -> DataFrame:
             "file_id",
             "original.file_id AS original_file_id",
             "record_count",
-            "timestampdiff(SECOND, original.landed_at, landed_at) AS seconds_later",
+            "bigint(landed_at - original.landed_at) AS seconds_later",
         )
     )
 
 
 def _ordered_digests(area: LandingArea, files: DataFrame) -> DataFrame:
-    lines = area.join_lines(files, area.filled_lines())
+    lines = materialize(area.join_lines(files, area.filled_lines()))
     block = F.expr(f"line_no div {_LINES_PER_BLOCK}")
     hashed = running_sum(lines, ["file_id"], ["line_no"], F.lit(1), "position", block).selectExpr(
         "file_id", "sha2(position || ':' || line_text, 256) AS hash"
     )
-    words = ", ".join(f"bit_xor(bigint(conv(substr(hash, {start}, 15), 16, 10)))" for start in (1, 16, 31))
-    return hashed.groupBy("file_id").agg(F.expr(f"array({words}) AS digest"))
+    return hashed.groupBy("file_id").agg(set_digest("hash").alias("digest"))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import ColumnOrName
 from feedgate.functions.values import fold_spelling
-from feedgate.landing.column_types import cells
+from feedgate.landing.column_types import cells, header_fields
 from feedgate.landing.rule_entries import read_datasets
 from feedgate.operators.skew import salted_join
 from feedgate.sources.landing import LandingArea
@@ -37,23 +37,19 @@ def match_columns(area: LandingArea, datasets: DataFrame, min_similarity: float
     'name', else by 'spelling' (apart from case and spaces), else by 'content', where ``confidence``
     is the Bhattacharyya overlap of the two distributions. A field like no column stays unmatched.
     """
-    fields = area.catalog.selectExpr("folder", "file_id", "posexplode(header) AS (index, header_name)")
-    fields = fields.selectExpr("folder", "file_id", "index + 1 AS field_no", "header_name")
+    fields = header_fields(area.catalog, "folder").withColumnRenamed("column_name", "header_name")
     shapes = cells(area).groupBy("file_id", "field_no", F.xxhash64(shape_of("value")).alias("shape")).count()
     shapes = materialize(shapes.join(fields, ["file_id", "field_no"]))
     expected = datasets.selectExpr("dataset", "folder", "explode(expected_columns) AS column_name")
     looks = materialize(_column_looks(shapes, expected))
     known = looks.groupBy("dataset", "folder").agg(F.expr("collect_set(column_name) AS columns"))
-    suspects = materialize(
-        area.catalog.join(known, "folder")
-        .where("size(array_except(columns, header)) > 0")
-        .selectExpr("dataset", "file_id", "columns", "posexplode(header) AS (index, header_name)")
-        .selectExpr("dataset", "file_id", "columns", "index + 1 AS field_no", "header_name")
-    )
+    lacking = area.catalog.join(known, "folder").where("size(array_except(columns, header)) > 0")
+    suspects = materialize(header_fields(lacking, "dataset", "columns").withColumnRenamed("column_name", "header_name"))
     candidates = _by_name(suspects).unionByName(_by_content(suspects, shapes, looks, min_similarity))
+    best_last = "struct(strength, confidence, -field_no AS place, column_name, method)"
     assigned = (
         candidates.groupBy("dataset", "file_id")
-        .agg(F.expr("collect_list(struct(strength, confidence, -field_no AS place, column_name, method)) AS candidates"))
+        .agg(F.expr(f"collect_list({best_last}) AS candidates"))
         .selectExpr("dataset", "file_id", f"inline({_ASSIGNED})")
         .withColumn("field_no", F.expr("-place"))
     )
@@ -63,12 +59,12 @@ def match_columns(area: LandingArea, datasets: DataFrame, min_similarity: float
 
 
 def _column_looks(shapes: DataFrame, expected: DataFrame) -> DataFrame:
-    """Per dataset, expected column and shape: its number of values, and the column's total."""
-    named = shapes.groupBy("folder", F.col("header_name").alias("column_name"), "shape").agg(F.expr("sum(count) AS seen"))
-    totals = named.groupBy("folder", "column_name").agg(F.expr("sum(seen) AS total"))
-    return named.join(expected.join(totals, ["folder", "column_name"]), ["folder", "column_name"]).selectExpr(
-        "dataset", "folder", "column_name", "shape", "seen / total AS share"
-    )
+    """Per dataset, expected column and shape: the share of the column's values that have it."""
+    column = ["folder", "column_name"]
+    named = shapes.withColumnRenamed("header_name", "column_name")
+    seen = named.groupBy(*column, "shape").agg(F.expr("sum(count) AS seen"))
+    totals = expected.join(named.groupBy(*column).agg(F.expr("sum(count) AS total")), column)
+    return seen.join(totals, column).selectExpr("dataset", *column, "shape", "seen / total AS share")
 
 
 def _by_name(suspects: DataFrame) -> DataFrame:
@@ -92,9 +88,8 @@ def _by_content(suspects: DataFrame, shapes: DataFrame, looks: DataFrame, min_si
     overlaps = shared.groupBy(*field, "column_name").agg(F.expr("sum(sqrt(count * share)) AS overlap"))
     return (
         overlaps.join(totals, field)
-        .selectExpr(
-            *field, "column_name", "0 AS strength", "'content' AS method", "round(overlap / sqrt(total), 6) AS confidence"
-        )
+        .withColumn("confidence", F.expr("round(overlap / sqrt(total), 6)"))
+        .selectExpr(*field, "column_name", "0 AS strength", "'content' AS method", "confidence")
         .where(F.col("confidence") >= min_similarity)
     )
 

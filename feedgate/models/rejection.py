@@ -43,18 +43,26 @@ def file_features(area: LandingArea) -> DataFrame:
 
 
 def _value_faults(area: LandingArea) -> DataFrame:
+    """Per file with records: its ragged lines, its filled fields and the non-numbers in its numeric columns."""
     per_file = area.catalog.selectExpr("file_id", "header_line_no", "size(header) AS header_count")
     cells = area.records(per_file).selectExpr(
-        "file_id", "size(fields) != header_count AS ragged", "posexplode(slice(fields, 1, header_count)) AS (index, raw)"
+        "file_id",
+        "size(fields) != header_count AS ragged",
+        "posexplode(slice(fields, 1, header_count)) AS (index, raw_field)",
     )
-    value = field_value("raw")
-    counted = cells.groupBy("file_id", "index").agg(
-        F.count_if("ragged").alias("ragged"), F.count(value).alias("filled"), F.count_if(reads_as_double(value)).alias("numbers")
+    counted = cells.withColumn("value", field_value("raw_field")).groupBy("file_id", "index").agg(
+        F.count_if("ragged").alias("ragged"),
+        F.count("value").alias("filled"),
+        F.count_if(reads_as_double("value")).alias("numbers"),
     )
     names = area.catalog.selectExpr("file_id", "folder", "posexplode(header) AS (index, name)")
     columns = materialize(counted.join(names, ["file_id", "index"]))
-    kinds = columns.groupBy("folder", "name").agg(F.expr(f"sum(numbers) > {_NUMERIC_SHARE} * sum(filled) AS is_numeric"))
-    return salted_join(columns, kinds.where("is_numeric"), ["folder", "name"], ["file_id"], "left").groupBy("file_id").agg(
+    numeric = (
+        columns.groupBy("folder", "name")
+        .agg(F.expr(f"sum(numbers) > {_NUMERIC_SHARE} * sum(filled) AS is_numeric"))
+        .where("is_numeric")
+    )
+    return salted_join(columns, numeric, ["folder", "name"], ["file_id"], "left").groupBy("file_id").agg(
         F.expr("max(ragged) AS ragged"),
         F.expr("sum(filled) AS filled"),
         F.expr("sum(if(is_numeric, filled - numbers, 0)) AS non_numbers"),
@@ -71,7 +79,9 @@ def train_rejection_model(examples: DataFrame, model_path: str) -> None:
     if verdicts < 2:
         neutral = f"array_repeat(0D, {len(FEATURES)}) AS features"
         examples, count = examples.sparkSession.range(2, numPartitions=1).selectExpr(neutral, "id = 1 AS rejected"), 2
-    training = examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(rejected) AS label"))
+    training = examples.withColumns(
+        {"features": array_to_vector(F.col("features")), "label": F.col("rejected").cast("double")}
+    )
     LogisticRegression(regParam=_RIDGE_PENALTY / count, family="binomial").fit(training).save(model_path)
 
 

@@ -63,9 +63,11 @@ def _fit_calendar(volumes: DataFrame, training: tuple[date, date]) -> DataFrame:
     forecast falls back to each dataset's level.
     """
     every_day = volumes.sparkSession.sql(f"SELECT explode({_days(training)}) AS landed_on, 0L AS volume")
-    totals = volumes.select("landed_on", "volume").union(every_day).groupBy("landed_on").agg(F.expr("double(sum(volume)) AS total"))
     kinds = (
-        totals.selectExpr("*", f"explode({_BUSY_FROM}) AS busy_from")
+        every_day.union(volumes.select("landed_on", "volume"))
+        .groupBy("landed_on")
+        .agg(F.expr("double(sum(volume)) AS total"))
+        .selectExpr("*", f"explode({_BUSY_FROM}) AS busy_from")
         .selectExpr("*", f"explode({_BUSY_UNTIL}) AS busy_until")
         .groupBy("busy_from", "busy_until", F.expr(f"{_KIND_OF_DAY} AS kind"))
         .agg(F.expr("count(*) AS days"), F.expr("sum(total) AS total"), F.expr("sum(total * total) AS squares"))

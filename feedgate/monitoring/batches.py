@@ -4,13 +4,18 @@ The number of batches grows with the data and one dataset may send a large share
 their order is worked out block by block rather than in one window per dataset.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.contacts import BATCH, ENOUGH_ROWS, VALID_ROW, read_contacts
+from feedgate.contacts import BATCH, ENOUGH_ROWS, TEXT_COLUMNS, VALID_ROW, read_contacts
+from feedgate.functions.digests import set_digest
 from feedgate.operators.evaluate import tally
 from feedgate.operators.sequence import running_sum, with_previous
+from feedgate.operators.skew import with_group_totals
 from feedgate.plans.suite import Suite
+from feedgate.workspace import materialize
 
 _ARRIVAL_ORDER = ("landed_at", "batch_id")
 
@@ -69,6 +74,24 @@ def find_regressions(batches: DataFrame, history_size: int = 10) -> DataFrame:
     )
 
 
+def find_resent_batches(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Batches that hold the same records, equally often and in any order, as an earlier batch of their dataset.
+
+    Each record is reduced to a hash before the shuffle, and each batch to a digest of those.
+    """
+    record = F.sha2(F.to_json(F.struct(*compared)), 256).alias("record")
+    records = rows.groupBy(*BATCH, record).agg(F.expr("count(*) AS copies"), F.expr("min(landed_at) AS landed_at"))
+    batches = records.withColumn("hash", F.expr("sha2(record || copies, 256)")).groupBy(*BATCH).agg(
+        F.expr("min(landed_at) AS landed_at"), F.expr("sum(copies) AS row_count"), set_digest("hash").alias("digest")
+    )
+    original = F.expr("min(struct(landed_at, batch_id)) AS original")
+    return (
+        with_group_totals(materialize(batches), ["dataset_name", "digest"], ["batch_id"], original)
+        .where("batch_id != original.batch_id")
+        .selectExpr(*BATCH, "original.batch_id AS original_batch_id", "row_count", "landed_at")
+    )
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more failed deliveries per dataset, and when each run ended."""
     return find_streaks(summarize_batches(read_contacts(spark, data_dir), VALID_ROW), ENOUGH_ROWS.expected)
@@ -77,3 +100,8 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_quality_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivery with its dataset's previous ten."""
     return find_regressions(summarize_batches(read_contacts(spark, data_dir), VALID_ROW))
+
+
+def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that were sent again under a new id, so that they are not counted and forwarded twice."""
+    return find_resent_batches(read_contacts(spark, data_dir), TEXT_COLUMNS)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from feedgate.contacts import HAS_NAME, HAS_NUMERIC_AGE, VALID_ROW, read_contacts
 from feedgate.operators.evaluate import tally, verdicts
-from feedgate.plans.checks import MinRows
 from feedgate.plans.suite import Suite
 from feedgate.sinks.keyed_table import KeyedTable
 
+_DAY = ("dataset_name", "landed_on")
 _HISTORY_SCHEMA = (
     "dataset_name string, landed_on date, check_name string, column_name string, row_count bigint, "
     "observed bigint, status string, run_no int"
@@ -28,7 +28,7 @@ def daily_rates(rows: DataFrame, suite: Suite, trailing_days: int = 7) -> DataFr
         "OVER (PARTITION BY dataset_name ORDER BY unix_date(landed_on) "
         f"RANGE BETWEEN {int(trailing_days) - 1} PRECEDING AND CURRENT ROW)"
     )
-    return tally(with_arrival_day(rows), suite, ["dataset_name", "landed_on"]).selectExpr(
+    return tally(with_arrival_day(rows), suite, _DAY).selectExpr(
         "*",
         "invalid_rows / row_count AS invalid_rate",
         f"sum(invalid_rows) {trailing} / sum(row_count) {trailing} AS trailing_rate",
@@ -39,19 +39,12 @@ class ReportHistory:
     """Daily check results kept between runs. A run replaces the results it rechecks and no others."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _HISTORY_SCHEMA, ["dataset_name", "landed_on", "check_name", "column_name"])
+        self._table = KeyedTable(spark, path, _HISTORY_SCHEMA, [*_DAY, "check_name", "column_name"])
 
     def record(self, rows: DataFrame, suite: Suite, run_no: int) -> None:
         """Check ``rows``, which should be whole days, with the suite's value checks."""
-        counted = Suite.of(MinRows(0), *suite.value_checks)
-        results = verdicts(with_arrival_day(rows), counted, ["dataset_name", "landed_on"]).selectExpr(
-            "dataset_name",
-            "landed_on",
-            "checks[0].observed AS row_count",
-            "inline(slice(checks, 2, size(checks)))",
-            f"{int(run_no)} AS run_no",
-        )
-        self._table.upsert(results)
+        results = verdicts(with_arrival_day(rows), Suite.of(*suite.value_checks), _DAY)
+        self._table.upsert(results.selectExpr("*", "inline(checks)", f"{int(run_no)} AS run_no"))
 
     def read(self) -> DataFrame:
         return self._table.read()

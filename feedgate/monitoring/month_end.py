@@ -63,8 +63,8 @@ def next_weekend_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account was opened in a month-end window, which month that closes, and how many workdays off."""
-    accounts = read_table(spark, data_dir, "accounts").withColumn("closing_day", MonthEndWindow().closing_day("opened_on"))
-    return accounts.select(
+    accounts = read_table(spark, data_dir, "accounts")
+    return accounts.withColumn("closing_day", MonthEndWindow().closing_day("opened_on")).select(
         "account_id",
         F.expr("if(opened_on IS NULL, NULL, closing_day IS NOT NULL) AS in_window"),
         "closing_day",

@@ -52,15 +52,11 @@ def report(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
 
 
 def verdicts(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`report`, but one row per group, with its report rows in the array ``checks``."""
-    schema = rows.schema
-    blocked = suite.blocked(schema)
-    observed = {check: check.observe(schema) for check in suite.checks if check not in blocked}
-    scanning = [check for check, number in observed.items() if isinstance(number, Column)]
-    if not by and not rows.isStreaming and all(isinstance(check, MinRowCount) for check in scanning):
-        rows = rows.limit(max((check.rows_needed for check in scanning), default=0))
-    measured = rows.groupBy(*map(quoted, by)).agg(F.count("*").alias("_rows"), _in_suite_order(suite, observed))
-    return _judge(measured, suite, schema, by)
+    """Like :func:`report`, but one row per group: its ``row_count`` and its report rows in the array ``checks``.
+
+    ``row_count`` is capped where the checks need only the first few rows or none.
+    """
+    return _verdicts(rows, suite, by, known={})
 
 
 def probe(rows: DataFrame, suite: Suite) -> DataFrame:
@@ -69,25 +65,18 @@ def probe(rows: DataFrame, suite: Suite) -> DataFrame:
     Reading stops at the first row that settles an open check. The checks that hold share one
     last full scan, and Parquet statistics let it skip most of the data for null tests.
     """
-    schema = rows.schema
-    blocked = suite.blocked(schema)
-    runnable = [check for check in suite.checks if check not in blocked]
-    open_checks = {check: check.violated(schema) for check in runnable if isinstance(check, ValueCheck)}
-    observed: dict[Check, Column | int] = dict.fromkeys(open_checks, 0)
+    blocked = suite.blocked(rows.schema)
+    open_checks = {check: check.violated(rows.schema) for check in suite.value_checks if check not in blocked}
+    known = dict.fromkeys(open_checks, 0)
     while open_checks:
-        found = rows.where(reduce(or_, open_checks.values())).select(F.array(*open_checks.values())).first()
+        found = rows.where(reduce(or_, open_checks.values())).select(*open_checks.values()).first()
         if found is None:
             break
-        for check, violated in zip(list(open_checks), found[0]):
+        for check, violated in zip(list(open_checks), found):
             if violated:
-                observed[check] = 1
+                known[check] = 1
                 del open_checks[check]
-    table_checks = {check: check.observe(schema) for check in runnable if check not in observed}
-    scanning = [check for check, number in table_checks.items() if isinstance(number, Column)]
-    if all(isinstance(check, MinRowCount) for check in scanning):
-        rows = rows.limit(max((check.rows_needed for check in scanning), default=0))
-    measured = rows.agg(F.count("*").alias("_rows"), _in_suite_order(suite, observed | table_checks))
-    return _judge(measured, suite, schema, ()).select(F.inline("checks"))
+    return _verdicts(rows, suite, (), known).select(F.inline("checks"))
 
 
 def require_passed(suite_report: DataFrame) -> None:
@@ -155,26 +144,37 @@ def _value_tests(rows: DataFrame, suite: Suite) -> dict[ValueCheck, Column]:
     return {check: check.violated(schema) for check in suite.value_checks}
 
 
-def _in_suite_order(suite: Suite, observed: Mapping[Check, Column | int]) -> Column:
-    numbers = [observed.get(check) for check in suite.checks]
-    columns = [number if isinstance(number, Column) else F.lit(number) for number in numbers]
-    return F.array(*columns).cast("array<bigint>").alias("_observed")
-
-
-def _judge(measured: DataFrame, suite: Suite, schema: StructType, by: Sequence[str]) -> DataFrame:
-    """Compare ``_observed`` with the checks' limits, which enter the plan as one constant array."""
+def _verdicts(rows: DataFrame, suite: Suite, by: Sequence[str], known: Mapping[Check, int]) -> DataFrame:
+    """Measure all checks that are neither blocked nor ``known`` in one aggregation, and judge them."""
+    schema, groups = rows.schema, list(map(quoted, by))
     blocked = suite.blocked(schema)
-    specs = [
-        {
-            "name": check.name,
-            "column": check.column,
-            "blocked": blocked.get(check),
-            "expected": check.expected,
-            **dict(zip(("lowest", "highest"), check.passing_range())),
-            "message": check.message,
-            "detail_format": check.detail_format(schema),
-        }
+    observed = [
+        None if check in blocked else known[check] if check in known else check.observe(schema)
         for check in suite.checks
     ]
-    with_specs = measured.withColumn("_specs", F.from_json(F.lit(json.dumps(specs)), _SPECS_SCHEMA))
-    return with_specs.selectExpr(*map(quoted, by), _VERDICTS)
+    scanning = [check for check, number in zip(suite.checks, observed) if isinstance(number, Column)]
+    if not by and not rows.isStreaming and all(isinstance(check, MinRowCount) for check in scanning):
+        rows = rows.limit(max((check.rows_needed for check in scanning), default=0))
+    numbers = F.array(*map(F.lit, observed)).cast("array<bigint>")
+    # All limits and texts enter the plan as one constant, which keeps wide suites cheap to plan.
+    specs = json.dumps([_spec(check, schema, blocked.get(check)) for check in suite.checks])
+    return (
+        rows.groupBy(*groups)
+        .agg(F.count("*").alias("row_count"), numbers.alias("_observed"))
+        .withColumn("_specs", F.from_json(F.lit(specs), _SPECS_SCHEMA))
+        .selectExpr(*groups, "row_count", _VERDICTS)
+    )
+
+
+def _spec(check: Check, schema: StructType, blocked: str | None) -> dict[str, str | int | None]:
+    lowest, highest = check.passing_range()
+    return {
+        "name": check.name,
+        "column": check.column,
+        "blocked": blocked,
+        "expected": check.expected,
+        "lowest": lowest,
+        "highest": highest,
+        "message": check.message,
+        "detail_format": check.detail_format(schema),
+    }

@@ -8,22 +8,18 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import ColumnOrName, quoted
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int) -> DataFrame:
-    """The first ``size`` rows of each group, numbered by ``place`` from 1.
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int, place: str = "place"
+) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1 in the column ``place``.
 
     For sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit
     before the shuffle too, so each task sends at most ``size`` rows of even the largest group.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {int(size)}")
+    number = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
+    return rows.withColumn(place, number).where(f"{quoted(place)} <= {int(size)}")
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each group that is greatest in ``order``, where null is least.
-
-    This is an aggregation, so each task reduces its share of a group to one row before the shuffle.
-    """
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*map(quoted, order))).alias("_latest")
-    reduced = rows.groupBy(*map(quoted, keys)).agg(latest).select(*map(quoted, keys), "_latest.*")
-    return reduced.select(*map(quoted, rows.columns))
+    """The row of each group that is greatest in ``order``, where null is least."""
+    return top_rows(rows, keys, [F.desc_nulls_last(quoted(name)) for name in order], 1, "_place").drop("_place")

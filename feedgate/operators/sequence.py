@@ -15,7 +15,7 @@ from feedgate.workspace import materialize
 
 Order = Sequence[ColumnOrName]
 
-_ROWS_PER_BLOCK = 10_000
+_ROWS_PER_BLOCK = 2_000
 
 
 def running_sum(

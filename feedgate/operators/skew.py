@@ -34,6 +34,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MI
     return hot_keys_in(rows.agg(key_frequencies(keys)).first()[0], min_slice_rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which for a table in storage is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -46,13 +56,13 @@ def salted_join(
 
     ``spread_by`` names columns that tell the rows of one key apart. Hashing them, rather than
     drawing a random number, sends a row to the same slice when a task is repeated. Only the
-    lookup rows of hot keys are copied, and without hot keys this is a plain join. The keys must
-    have the same types on both sides.
+    lookup rows of hot keys are copied. Without hot keys, or with a lookup so small that Spark
+    broadcasts it, this is a plain join. The keys must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of hot keys.")
     if hot_keys is None:
-        hot_keys = find_hot_keys(rows, keys)
+        hot_keys = {} if is_broadcast_size(lookup) else find_hot_keys(rows, keys)
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
     hashes = ", ".join(f"{key}L" for key in hot_keys)

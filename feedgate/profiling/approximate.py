@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.contacts import NUMBER_COLUMNS, TEXT_COLUMNS, VALID_ROW, contact_values, read_contacts
 from feedgate.functions.values import as_finite_double, reads_as_double
 from feedgate.operators.evaluate import verdicts
-from feedgate.plans.checks import MinRows, ValueCheck
+from feedgate.plans.checks import ValueCheck
 from feedgate.plans.rules import IS_NUMERIC, NOT_NULL
 from feedgate.plans.suite import Suite
 from feedgate.profiling.exact import PER_COLUMN
@@ -64,10 +64,9 @@ def estimate_violation_rates(rows: DataFrame, suite: Suite, row_id: str, fractio
     A row is drawn by the hash of its id, so the sample does not depend on how the table is partitioned.
     """
     sample = rows.where(F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5 < fraction)
-    counted = verdicts(sample, Suite.of(MinRows(0), *suite.value_checks))
-    return (
-        counted.selectExpr("checks[0].observed AS sampled_rows", "inline(slice(checks, 2, size(checks)))")
-        .selectExpr("check_name", "column_name", "sampled_rows", "try_divide(observed, sampled_rows) AS estimated_rate")
+    counted = verdicts(sample, Suite.of(*suite.value_checks)).selectExpr("row_count AS sampled_rows", "inline(checks)")
+    return counted.selectExpr(
+        "check_name", "column_name", "sampled_rows", "try_divide(observed, sampled_rows) AS estimated_rate"
     )
 
 

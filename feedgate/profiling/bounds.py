@@ -1,43 +1,98 @@
 """Range limits that junk values cannot inflate, found by iterated sigma clipping."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import NUMBER_COLUMNS, contact_values
+from feedgate.functions.columns import with_column_once
 from feedgate.functions.values import as_finite_double
+from feedgate.operators.skew import salted_join
 from feedgate.profiling.exact import PER_COLUMN
 from feedgate.workspace import materialize
 
-# Sums are taken in three units and the one that suits the group's size is used, because the
-# square of a very large or very small double is infinite or zero. Each unit has its upper limit.
+MAX_VALUES_PER_TASK = 200_000
+
+_RESULT_SCHEMA = (
+    "value_count bigint, kept_count bigint, rounds int, lower_bound double, upper_bound double, kept_mean double"
+)
+_RESULT_COLUMNS = [column.split()[0] for column in _RESULT_SCHEMA.split(", ")]
+# The square of a very large or very small double is infinite or zero. Sums are therefore taken
+# in three units, each for groups up to some magnitude, and the one that suits a group is used.
 _UNITS = {"1e-130": 2.0**600, "1e130": 1.0, "double('inf')": 2.0**-600}
 # A value exactly on the limit stays; this much slack keeps rounding from deciding otherwise.
 _SLACK = 1e-12
 
 
-def clip_outliers(numbers: DataFrame, by: Sequence[str], deviations: float = 4.0, max_rounds: int = 20) -> DataFrame:
-    """Per group, drop the ``number`` values beyond ``deviations`` from the mean until none is left to drop.
+def clip_outliers(
+    numbers: DataFrame,
+    by: Sequence[str],
+    deviations: float = 4.0,
+    max_rounds: int = 20,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
+) -> DataFrame:
+    """Per group, drop each ``number`` beyond ``deviations`` from the mean, again and again until none is.
 
-    What a group keeps is always an interval, so its whole state is two limits. Each step is one
-    aggregation over the counted distinct values of the groups that are still changing.
+    Equal numbers are counted first. A group that then has at most ``max_values_per_task`` is
+    finished by one task. A larger one stays spread out, at the price of an aggregation per step.
     """
-    counted = materialize(numbers.groupBy(*by, "number").agg(F.count("*").alias("weight")).where("number IS NOT NULL"))
-    # Measuring from the median keeps the one-pass variance free of cancellation.
-    state = numbers.groupBy(*by).agg(
-        F.expr("count(number) AS value_count"),
-        F.expr("percentile_approx(number, 0.5, 100) AS centre"),
-        F.expr("double('-inf') AS low"),
-        F.expr("double('inf') AS high"),
+    reach = deviations * (1 + _SLACK)
+    counted = materialize(numbers.where("number IS NOT NULL").groupBy(*by, "number").agg(F.expr("count(*) AS weight")))
+    large = counted.groupBy(*by).count().where(F.col("count") > max_values_per_task)
+    large = materialize(large.select(*by))
+    small = salted_join(counted, large, by, ["number"], "left_anti")
+    clipped = small.groupBy(*by).applyInArrow(
+        _clip_in_memory(reach, max_rounds), f"{counted.select(*by).schema.toDDL()}, {_RESULT_SCHEMA}"
+    )
+    if large.isEmpty():
+        return clipped
+    # Measuring from the median keeps a one-pass variance free of cancellation.
+    starts = numbers.groupBy(*by).agg(
+        F.expr("count(number) AS value_count"), F.expr("percentile_approx(number, 0.5, 100) AS centre")
     )
-    state = materialize(state)
-    settled = []
+    starts = materialize(starts.join(large, list(by)))
+    return clipped.unionByName(_clip_in_steps(counted, starts, by, reach, max_rounds))
+
+
+def _clip_in_memory(reach: float, max_rounds: int) -> Callable[[pa.Table], pa.Table]:
+    def clip(group: pa.Table) -> pa.Table:
+        group = group.sort_by("number")
+        numbers, weights = group["number"].to_numpy(), group["weight"].to_numpy()
+        value_count = weights.sum()
+        for rounds in range(max_rounds + 1):
+            # Scaling by a power of two is exact, and keeps the squares finite.
+            _, exponent = np.frexp(np.abs(numbers).max())
+            scaled = np.ldexp(numbers, -exponent)
+            centre = scaled[weights.argmax()]
+            shift = np.average(scaled - centre, weights=weights)
+            squares = (scaled - centre - shift) ** 2
+            inside = squares <= reach**2 * np.average(squares, weights=weights)
+            if inside.all() or rounds == max_rounds:
+                break
+            numbers, weights = numbers[inside], weights[inside]
+        mean = np.ldexp(centre + shift, exponent)
+        results = (value_count, weights.sum(), np.int32(rounds), numbers[0], numbers[-1], mean)
+        keys = group.drop_columns(["number", "weight"]).slice(0, 1)
+        return pa.table([*keys.columns, *([result] for result in results)], names=keys.column_names + _RESULT_COLUMNS)
+
+    return clip
+
+
+def _clip_in_steps(
+    counted: DataFrame, starts: DataFrame, by: Sequence[str], reach: float, max_rounds: int
+) -> DataFrame:
+    """What a group keeps is always an interval, so its whole state is the limits ``low`` and ``high``."""
+    state, settled = starts.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"), []
     for rounds in range(max_rounds + 1):
         progress = Observation()
-        measured = _measure(counted, state, by, deviations).selectExpr(
-            "*", f"{rounds} AS rounds", f"{rounds} < {max_rounds} AND (lower_bound < low OR upper_bound > high) AS drops"
+        measured = _measure(counted, state, by, reach).selectExpr(
+            "*",
+            f"{rounds} AS rounds",
+            f"{rounds} < {max_rounds} AND (lower_bound < low OR upper_bound > high) AS drops",
         )
         measured = materialize(measured.observe(progress, F.count_if("drops").alias("groups")))
         settled.append(measured.where("NOT drops"))
@@ -46,12 +101,10 @@ def clip_outliers(numbers: DataFrame, by: Sequence[str], deviations: float = 4.0
         state = measured.where("drops").selectExpr(
             *by, "value_count", "centre", "greatest(low, lower_bound) AS low", "least(high, upper_bound) AS high"
         )
-    return reduce(DataFrame.union, settled).select(
-        *by, "value_count", "kept_count", "rounds", "lower_bound", "upper_bound", "kept_mean"
-    )
+    return reduce(DataFrame.union, settled).select(*by, *_RESULT_COLUMNS)
 
 
-def _measure(counted: DataFrame, state: DataFrame, by: Sequence[str], deviations: float) -> DataFrame:
+def _measure(counted: DataFrame, state: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     """Describe what each group keeps within its limits, and derive the next ``low`` and ``high``."""
     moments = " ".join(
         f"""WHEN max(abs(number)) <= {limit} THEN struct(
@@ -60,7 +113,7 @@ def _measure(counted: DataFrame, state: DataFrame, by: Sequence[str], deviations
             sum(weight * pow(number * {unit}D - centre * {unit}D, 2)) / sum(weight) AS square)"""
         for limit, unit in _UNITS.items()
     )
-    kept = counted.join(state, list(by)).where("number BETWEEN low AND high")
+    kept = salted_join(counted, state, by, ["number"]).where("number BETWEEN low AND high")
     described = kept.groupBy(*by, "value_count", "centre").agg(
         F.expr("sum(weight) AS kept_count"),
         F.expr("min(number) AS lower_bound"),
@@ -68,16 +121,16 @@ def _measure(counted: DataFrame, state: DataFrame, by: Sequence[str], deviations
         F.expr(f"CASE {moments} END AS moments"),
     )
     mean = "(centre * moments.unit + moments.shift)"
-    reach = f"{deviations * (1 + _SLACK)}D * sqrt(greatest(moments.square - pow(moments.shift, 2), 0))"
+    margin = f"{reach}D * sqrt(greatest(moments.square - pow(moments.shift, 2), 0))"
     return described.selectExpr(
         "* EXCEPT (moments)",
         f"{mean} / moments.unit AS kept_mean",
-        f"({mean} - {reach}) / moments.unit AS low",
-        f"({mean} + {reach}) / moments.unit AS high",
+        f"({mean} - {margin}) / moments.unit AS low",
+        f"({mean} + {margin}) / moments.unit AS high",
     )
 
 
 def clipped_numeric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limits for each dataset's ages and balances."""
     values = contact_values(spark, data_dir, NUMBER_COLUMNS)
-    return clip_outliers(values.withColumn("number", as_finite_double("value")), PER_COLUMN)
+    return clip_outliers(with_column_once(values, "number", as_finite_double("value")), PER_COLUMN)

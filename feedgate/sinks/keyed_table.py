@@ -1,87 +1,94 @@
 """A Parquet table with one row per key that can be updated between runs."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgate.functions.columns import quoted
 from feedgate.operators.ranking import latest_rows
 from feedgate.sources.tables import empty_table
 from feedgate.storage import Storage, join_path, literal_path
+from feedgate.workspace import materialize
 
-_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
 class KeyedTable:
-    """Each update writes only the changed rows, as the new folder ``version=N``.
+    """Each update writes only the changed rows, as the new folder ``changes/version=N``.
 
     A version counts once Spark has marked its folder complete and is never touched again. So a
     stopped update leaves the previous table readable, and repeating an update under its version
-    number changes nothing. Every ``snapshot_every``-th version holds the whole table, which bounds
-    what a read has to merge; folders before the latest such version are no longer needed.
+    number changes nothing. Every ``snapshot_every``-th version holds the whole table instead, which
+    bounds what a read has to merge; the folders before it are then no longer needed.
     Keys must not be null, and there must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._columns = StructType.fromDDL(schema).names
+        self._columns = [quoted(name) for name in StructType.fromDDL(schema).names]
         self._snapshot_every = snapshot_every
         self._storage = Storage(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._live_versions()
-        return self._merge(snapshot, self._read_versions(changes) if changes else None, len(changes))
+        snapshots, changes = self._live_versions()
+        latest = self._read(_CHANGES, changes)
+        if len(changes) > 1:
+            latest = latest_rows(latest, self.keys, ["version"])
+        return self._apply(latest, self._read(_SNAPSHOTS, snapshots))
 
     def upsert(self, rows: DataFrame, version: int | None = None, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and remove the keys of those that are ``deleted``.
 
         A stream passes its increment's number as ``version``; by default the next one is taken.
         """
-        snapshot, changes = self._live_versions()
-        latest = max(changes, default=-1 if snapshot is None else snapshot)
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        snapshots, changes = self._live_versions()
+        next_version = max(snapshots + changes, default=-1) + 1
+        if version is None:
+            version = next_version
+        elif version < next_version:
             # A replayed increment must still be computed, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
             return
-        update = rows.select(*self._columns, (F.lit(False) if deleted is None else deleted).alias("_deleted"))
-        kind = "changes"
-        if len(changes) + 1 >= self._snapshot_every:
-            pending = self._read_versions(changes).unionByName(update.withColumn("version", F.lit(version)))
-            update = self._merge(snapshot, pending, len(changes) + 1).withColumn("_deleted", F.lit(False))
-            kind = "snapshots"
-        update.write.option(_SUCCESS_MARKER, True).parquet(self._folder(kind, version), mode="overwrite")
-
-    def _merge(self, snapshot: int | None, changes: DataFrame | None, versions: int) -> DataFrame:
-        base = empty_table(self.spark, self.schema) if snapshot is None else self._read_versions([snapshot], "snapshots")
-        if changes is None:
-            return base.select(*self._columns)
-        if versions > 1:
-            changes = latest_rows(changes, self.keys, ["version"])
-        current = changes.where("NOT _deleted").select(*self._columns)
-        if snapshot is None:
-            return current
-        return base.join(changes, self.keys, "left_anti").select(*self._columns).union(current)
-
-    def _live_versions(self) -> tuple[int | None, list[int]]:
-        """The latest complete snapshot, if any, and the complete changes after it."""
-        snapshot = next((n for n in reversed(self._listed("snapshots")) if self._complete("snapshots", n)), None)
-        later = [n for n in self._listed("changes") if snapshot is None or n > snapshot]
-        return snapshot, [n for n in later if self._complete("changes", n)]
+        update = rows.select(*self._columns, F.lit(False if deleted is None else deleted).alias("_deleted"))
+        if len(changes) + 1 < self._snapshot_every:
+            self._write(_CHANGES, version, update)
+        else:
+            whole = self._apply(materialize(update), self.read())
+            self._write(_SNAPSHOTS, version, whole.withColumn("_deleted", F.lit(False)))
+
+    def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, self.keys, "left_anti").select(*self._columns)
+        return untouched.union(changes.where("NOT _deleted").select(*self._columns))
+
+    def _live_versions(self) -> tuple[list[int], list[int]]:
+        """The latest complete snapshot, if there is one, and the complete changes after it."""
+        complete = (number for number in reversed(self._listed(_SNAPSHOTS)) if self._is_complete(_SNAPSHOTS, number))
+        snapshots = list(islice(complete, 1))
+        later = [number for number in self._listed(_CHANGES) if number > max(snapshots, default=-1)]
+        return snapshots, [number for number in later if self._is_complete(_CHANGES, number)]
 
     def _listed(self, kind: str) -> list[int]:
         names = self._storage.children(join_path(self.path, kind))
         return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
 
-    def _complete(self, kind: str, version: int) -> bool:
+    def _is_complete(self, kind: str, version: int) -> bool:
         return self._storage.exists(join_path(self._folder(kind, version), "_SUCCESS"))
 
     def _folder(self, kind: str, version: int) -> str:
         return join_path(self.path, kind, f"version={version}")
 
-    def _read_versions(self, versions: list[int], kind: str = "changes") -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, version bigint")
-        folders = [literal_path(self._folder(kind, version)) for version in versions]
-        return reader.option("basePath", join_path(self.path, kind)).parquet(*folders)
+    def _read(self, kind: str, versions: list[int]) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, version bigint"
+        if not versions:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, kind))
+        return reader.parquet(*[literal_path(self._folder(kind, version)) for version in versions])
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        # Overwriting clears what a stopped attempt at this same version may have left.
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(self._folder(kind, version), mode="overwrite")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.csv_fields import field_values, raw_fields
 from feedgate.functions.paths import folder_of
-from feedgate.operators.skew import HotKeys, find_hot_keys, salted_join
+from feedgate.operators.skew import estimated_bytes, salted_join
 from feedgate.sources.tables import read_table
 from feedgate.workspace import materialize
 
 LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_MIN_BYTES_PER_CORE = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,11 @@ class LandingArea:
         lines stay where they are. Otherwise they are shuffled once, large files in slices.
         """
         lines = self.lines if lines is None else lines
-        return salted_join(lines, per_file, ["file_id"], ["line_no"], hot_keys=self._large_files)
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if estimated_bytes(self.lines) < cores * _MIN_BYTES_PER_CORE:
+            # Too few splits to occupy the cluster; parsing lines costs far more than moving them.
+            lines = lines.repartition(cores, "file_id", F.expr("line_no div 1000"))
+        return salted_join(lines, per_file, ["file_id"], ["line_no"])
 
     def records(self, per_file: DataFrame) -> DataFrame:
         """Like :meth:`join_lines` for the records only, split into the raw ``fields``.
@@ -84,7 +89,3 @@ class LandingArea:
         """
         joined = self.join_lines(per_file, self.filled_lines())
         return joined.where("line_no > header_line_no").withColumn("fields", raw_fields("line_text"))
-
-    @cached_property
-    def _large_files(self) -> HotKeys:
-        return find_hot_keys(self.lines, ["file_id"])

@@ -1,6 +1,7 @@
 """The Parquet tables that the ready-made jobs read from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgate.storage import join_path
 
@@ -53,4 +54,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_incremen
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, as a plan that Spark can fold away."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)

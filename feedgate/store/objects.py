@@ -56,12 +56,9 @@ def classify_dated_copies(events: DataFrame, run_date: date, keep_days: int = 30
     """Mark each existing dated copy as its series' 'latest', as 'kept' or as 'expired'. Nothing is deleted."""
     stamped = events.where(stem(file_name("path")).rlike(r"_[0-9]{8}\z")).drop("source_path")
     named = last_events(stamped).where("exists").withColumn("stem", stem(file_name("path")))
-    copies = named.select(
-        "path",
-        F.concat(folder_of("path"), F.expr("left(stem, length(stem) - 9)"), extension(file_name("path"))).alias("series"),
-        as_date(F.expr("concat_ws('-', substr(stem, -8, 4), substr(stem, -4, 2), right(stem, 2))")).alias("stamp_date"),
-        "size_bytes",
-    )
+    series = F.concat(folder_of("path"), F.expr("left(stem, length(stem) - 9)"), extension(file_name("path")))
+    stamp_date = as_date(F.expr("concat_ws('-', substr(stem, -8, 4), substr(stem, -4, 2), right(stem, 2))"))
+    copies = named.select("path", series.alias("series"), stamp_date.alias("stamp_date"), "size_bytes")
     copies = materialize(copies.where("stamp_date IS NOT NULL"))
     disposition = (
         F.when(F.expr("stamp_date = newest"), "latest")

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgate.storage import join_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """A job that keeps its output and its progress in ``folder``. Started on that folder again, it resumes.
@@ -25,14 +27,26 @@ class StreamingJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``stream`` at the interval ``every``, such as '1 minute', or else until it has caught up."""
-        writer = self._writer(stream).option("checkpointLocation", self._path("progress"))
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Process ``stream`` at the interval ``every``, such as '1 minute', or else until it has caught up.
 
-    def catch_up(self, stream: DataFrame) -> None:
+        Each state partition costs a commit per increment, and their number is fixed at the first
+        start. It is the session's number of shuffle partitions unless given here.
+        """
+        writer = self._writer(stream).option("checkpointLocation", self._path("progress"))
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        # A query copies the session's settings when it starts.
+        settings.set(_PARTITIONS, str(state_partitions or usual))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, and stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
 
     def _path(self, *names: str) -> str:
         return join_path(self.folder, *names)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedgate.functions.paths import file_name
 from feedgate.operators.sequence import running_min
+from feedgate.operators.skew import salted_join
 from feedgate.sinks.increments import IncrementLog
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.store.objects import EXPORT_ROOT, FEED_FILE, IS_WRITE
@@ -28,12 +29,13 @@ class StoreInventory(StreamingJob):
         return self._table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = stream.select("event_id", "happened_at", "operation", "path", "size_bytes").dropDuplicates(["event_id"])
-        per_path = events.groupBy("path").agg(
+        events = stream.select("event_id", "happened_at", "operation", "path", "size_bytes")
+        per_path = events.dropDuplicates(["event_id"]).groupBy("path").agg(
             F.expr("max(struct(happened_at, event_id, operation, size_bytes)) AS last"),
             F.expr(f"count_if({IS_WRITE}) AS write_count"),
         )
-        return per_path.select("path", "last.*", "write_count").writeStream.outputMode("update").foreachBatch(self._apply)
+        changed = per_path.select("path", "last.*", "write_count")
+        return changed.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, increment: int) -> None:
         self._table.upsert(changed, increment, deleted=F.expr(f"NOT {IS_WRITE}"))
@@ -83,14 +85,14 @@ class ExportOutcomes(StreamingJob):
         nearby = self._steps.read().where(
             f"happened_at BETWEEN TIMESTAMP_NTZ '{first}' - {wait} AND TIMESTAMP_NTZ '{last}' + {wait}"
         )
-        affected = nearby.join(new.select("path").distinct(), "path", "left_semi").distinct()
+        affected = salted_join(nearby, new.select("path").distinct(), ["path"], ["event_id"], "left_semi").distinct()
         self._table.upsert(self._outcomes(affected).where(f"happened_at <= TIMESTAMP_NTZ '{last}'"), increment)
 
     def _outcomes(self, steps: DataFrame) -> DataFrame:
         """Walk each path's steps backwards in time, carrying the earliest copy seen so far."""
         backwards = [F.desc("happened_at"), F.desc("is_copy"), "event_id"]
         copy = F.expr("if(is_copy, struct(happened_at, event_id), NULL)")
-        minutes_left = F.expr("timestampdiff(MINUTE, happened_at, TIMESTAMP_NTZ '9999-12-31 23:59:59')")
+        minutes_left = F.expr("bigint(TIMESTAMP_NTZ '9999-12-31 23:59:59' - happened_at) div 60")
         in_time = f"copy.happened_at <= happened_at + INTERVAL {self.max_wait_seconds} SECONDS"
         return (
             running_min(steps, ["path"], backwards, copy, "copy", block=minutes_left)
@@ -101,6 +103,6 @@ class ExportOutcomes(StreamingJob):
                 "happened_at",
                 f"if({in_time}, 'delivered', 'unfinished') AS status",
                 f"if({in_time}, copy.event_id, NULL) AS copy_event_id",
-                f"if({in_time}, timestampdiff(SECOND, happened_at, copy.happened_at), NULL) AS wait_seconds",
+                f"if({in_time}, bigint(copy.happened_at - happened_at), NULL) AS wait_seconds",
             )
         )

@@ -39,10 +39,15 @@ class ViolationWindows(StreamingJob):
     row alone, so the counts are the same however the stream is ordered or cut.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, suite: Suite, window_hours: int = 6, late_after_hours: int = 48):
+    def __init__(
+        self, spark: SparkSession, folder: str, suite: Suite, window_hours: int = 6, late_after_hours: int = 48
+    ):
         super().__init__(spark, folder)
         self.suite, self.window_hours, self.late_after_hours = suite, window_hours, late_after_hours
-        schema = "dataset_name string, window_start timestamp_ntz, on_time_rows bigint, invalid_rows bigint, late_rows bigint"
+        schema = (
+            "dataset_name string, window_start timestamp_ntz, "
+            "on_time_rows bigint, invalid_rows bigint, late_rows bigint"
+        )
         self._table = KeyedTable(spark, self._path("windows"), schema, ["dataset_name", "window_start"])
 
     def read(self) -> DataFrame:
@@ -66,7 +71,7 @@ class NewestFailures(StreamingJob):
     ones. Per-key state would instead send all rows of a busy dataset to one task.
     """
 
-    _KEYS = ["dataset_name", "check_name", "column_name"]
+    _KEYS = ("dataset_name", "check_name", "column_name")
 
     def __init__(self, spark: SparkSession, folder: str, suite: Suite, row_schema: str, size: int = SAMPLE_SIZE):
         super().__init__(spark, folder)

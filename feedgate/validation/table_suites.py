@@ -39,6 +39,21 @@ def typed_table_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(accounts, suite).select("column_name", "check_name", "observed", "status")
 
 
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight built-in checks on each dataset in one pass, with every failure explained in words."""
+    entry = {
+        "expected_columns": ["name", "age", "address"],
+        "column_count": 11,
+        "min_rows": 100,
+        "min_row_count": 5,
+        "not_null": ["updated_at"],
+        "mandatory_values": ["name"],
+        "numeric_values": ["age"],
+        "is_numeric": ["balance"],
+    }
+    return report(read_contacts(spark, data_dir), Suite.from_entry(entry, gated=True), by=["dataset_name"])
+
+
 def contact_rule_book() -> RuleBook:
     """The built-in rules and three of the contact team's own. Null passes each of those."""
     rules = RuleBook()

@@ -12,30 +12,36 @@ from tests.support import arrow_table
 
 TEXTS = [
     None, "", " ", "  ", "\t", "Ann", "ann", " Ann ", "ÄNN", "NULL", "\\N", "a|b", 'q"q', '"', '""', "a,b", "\\",
-    'ends\\', "two\nlines", "cr\rlf\r\n", "\n", "#hash", " ", "🌱", "﻿mark", "long " * 2000,
+    'ends\\', "two\nlines", "cr\rlf\r\n", "\n", "#hash", "\xa0", "🌱", "\ufeffmark", "long " * 2000,
 ]
 NUMBERS = [
-    None, "", " ", "42", "-3.5", "007", "+1", ".5", "5.", "1e3", " 7 ", "12\n", "NaN", "nan", "Infinity", "-inf", "1e999",
-    "abc", "1,000", "1.2.3", "-", "４２", "0", "-0", "120", "121", "2147483647", "2147483648", "-2147483648", "1e7",
+    None, "", " ", "42", "-3.5", "007", "+1", ".5", "5.", "1e3", " 7 ", "12\n", "NaN", "nan", "Infinity", "-inf",
+    "1e999", "abc", "1,000", "1.2.3", "-", "４２", "0", "-0", "120", "121", "2147483647", "2147483648", "-2147483648",
+    "1e7",
+]
+DAYS = [
+    None, "", "2023-02-28", "2023-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "2023-2-3", " 2023-02-28", "soon"
 ]
-DAYS = [None, "", "2023-02-28", "2023-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "2023-2-3", " 2023-02-28", "soon"]
 FIELDS = [
-    "", '""', "Ann", '"a,b"', '"q\\"q"', '"back\\\\"', '"x"y', 'x"y', " 7 ", "007", "+7", "-0", "12", "1e3", "a|b", "\\N",
-    "true", "2023-02-28", "2023-02-28 23:59:59", "9" * 20, "\tpad\t", "é🌱", '"open', "\\", '" "', "a\rb",
+    "", '""', "Ann", '"a,b"', '"q\\"q"', '"back\\\\"', '"x"y', 'x"y', " 7 ", "007", "+7", "-0", "12", "1e3", "a|b",
+    "\\N", "true", "2023-02-28", "2023-02-28 23:59:59", "9" * 20, "\tpad\t", "é🌱", '"open', "\\", '" "', "a\rb",
 ]
 HEADERS = [
-    "Name,Age,Address", "Name,Age,Address", "Name,Age,Address", '"Name","Age","Address"', "﻿Name,Age,Address",
+    "Name,Age,Address", "Name,Age,Address", "Name,Age,Address", '"Name","Age","Address"', "\ufeffName,Age,Address",
     "Age,Name,Address", "name,AGE, Address", "Name,Age", "Name,Age,Address,", "Name,Age,Name", "Name;Age;Address",
-    "Name,Age,Address,Note", "007,x,y", "﻿", "Name",
+    "Name,Age,Address,Note", "007,x,y", "\ufeff", "Name",
+]
+FILE_NAMES = [
+    "a.csv", "a.csv.gz", "a.csv.csv", "DATA.CSV", "README", ".x", "x.", "", "..", "é (1)+.csv", "_u", "k=v%20[1].csv"
 ]
-FILE_NAMES = ["a.csv", "a.csv.gz", "a.csv.csv", "DATA.CSV", "README", ".x", "x.", "", "..", "é (1)+.csv", "_u", "k=v%20[1].csv"]
 FOLDERS = ["s3://in/north/", "s3://in/south/", "s3://in/v1.2/", "s3://in/unruled/", ""]
 REQUESTED = [
     '{"Name": ["not_null", "column_count", "not_null"], "Age": ["is_numeric", "min_row_count"]}',
     '{"Age": ["not_null"], "Age": ["is_numeric"], "Nope": ["not_null", "column_count"]}',
     ' {"Name" : [ "NOT_NULL", "mandatory_values" ], "": ["min_row_count"], "\\u0041ge": ["not_null"]} ',
-    '{"Name": []}', "{}", "", None, "[]", "null", '{"Name": "not_null"}', '{"Name": [1]}', '{"Name": [null]}', '{"Name": null}',
-    "{'Name': ['not_null']}", '{"Name": ["not_null"],}', '{"Name": ["not_null"]', '{"Name": ["not_null"]} x',
+    '{"Name": []}', "{}", "", None, "[]", "null", '{"Name": "not_null"}', '{"Name": [1]}', '{"Name": [null]}',
+    '{"Name": null}', "{'Name': ['not_null']}", '{"Name": ["not_null"],}', '{"Name": ["not_null"]',
+    '{"Name": ["not_null"]} x',
 ]
 START = datetime(2023, 3, 1)
 
@@ -85,13 +91,24 @@ def _contacts(draw: random.Random) -> list[tuple]:
                     draw.choice(DAYS),
                 )
             )
-    return rows + [(10_000 + index, *row[1:]) for index, row in enumerate(rows[:40])]
+    repeated = [(10_000 + index, *row[1:]) for index, row in enumerate(rows[:40])]
+    resent = [(20_000 - index, row[1], 500 + row[2], *row[3:]) for index, row in enumerate(rows[:120])]
+    return rows + repeated + resent
 
 
 def _accounts(draw: random.Random) -> list[tuple]:
     ids = [-(2**63), -5, *range(1, 90), 4_000_000_000, 2**63 - 1]
-    days = [None, date(1969, 12, 27), date(1999, 7, 31), date(2023, 8, 24), date(2023, 9, 2), date(2024, 1, 2), date(2024, 2, 29)]
-    times = [None, datetime(2023, 6, 30, 23, 59, 59, 999999), datetime(2023, 7, 1), datetime(2023, 8, 31, 12), datetime(2023, 9, 1)]
+    days = [
+        None, date(1969, 12, 27), date(1999, 7, 31), date(2023, 8, 24), date(2023, 9, 2), date(2024, 1, 2),
+        date(2024, 2, 29)
+    ]
+    times = [
+        None,
+        datetime(2023, 6, 30, 23, 59, 59, 999999),
+        datetime(2023, 7, 1),
+        datetime(2023, 8, 31, 12),
+        datetime(2023, 9, 1),
+    ]
     return [
         (
             account_id,
@@ -115,7 +132,8 @@ def _landing(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     paths = [folder + name for folder in FOLDERS for name in FILE_NAMES]
     files, lines, contents = [], [], [[]]
     for file_id, path in enumerate(paths):
-        files.append((file_id, path, START + timedelta(days=draw.choice([0, 1, 150]), seconds=draw.choice([0, 0.5, 61]))))
+        delay = timedelta(days=draw.choice([0, 1, 150]), seconds=draw.choice([0, 0.5, 61]))
+        files.append((file_id, path, START + delay))
         content = _content(draw) if draw.random() < 0.7 else draw.choice(contents[-3:])
         contents.append(content)
         if draw.random() < 0.15:
@@ -178,14 +196,17 @@ def _events(draw: random.Random) -> list[tuple]:
         for name in ("part-0.csv", "part-1.csv", "_SUCCESS", "feed.csv", "feed.csv", "Feed.csv")
     ]
     stamps = ("20230831", "20230801", "20230731", "20230230", "00000101", "2023083", "00010101")
-    archived = [f"s3://archive/v1.{series}_{stamp}{end}" for series in ("x/a", "x/") for stamp in stamps for end in ("", ".csv")]
+    archived = [
+        f"s3://archive/v1.{series}_{stamp}{end}" for series in ("x/a", "x/") for stamp in stamps for end in ("", ".csv")
+    ]
     rows = []
     for event_id in draw.sample(range(-50, 5000), 700):
         paths = draw.choice([exports, exports, archived, ["", "loop"]])
         operation = draw.choice(["put", "copy", "copy", "copy", "delete", "touch"])
         at = START + timedelta(seconds=draw.randrange(0, 6000, 300), microseconds=draw.choice([0, 0, 1]))
         source = draw.choice([*paths, None]) if operation == "copy" else None
-        rows.append((event_id, at, at + timedelta(days=1), operation, draw.choice(paths), source, draw.choice([None, 0, 9])))
+        path, size = draw.choice(paths), draw.choice([None, 0, 9])
+        rows.append((event_id, at, at + timedelta(days=1), operation, path, source, size))
     relay = [
         (6000 + hop, START, START, "copy" if hop else "put", f"relay/{hop}", f"relay/{hop - 1}" if hop else None, 1)
         for hop in range(70)

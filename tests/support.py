@@ -74,7 +74,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(map(tuple, result.collect()), expected.fetchall())
 
 
-def assert_matches_definition(spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], data_dir: str) -> None:
+def assert_matches_definition(
+    spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], data_dir: str
+) -> None:
     assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
 
 

@@ -81,12 +81,15 @@ def test_a_passing_rerun_leaves_no_stale_sample_and_spares_other_files(spark, tm
 
 
 @pytest.mark.parametrize(
-    ("text", "columns", "row_count"), [("", 0, 0), ("a,b\n", 2, 0), ("a,b,c\n1,2\n1,2,3,4\n", 3, 2), ("a,b\r\n1,2\r\n", 2, 1)]
+    ("text", "columns", "row_count"),
+    [("", 0, 0), ("a,b\n", 2, 0), ("a,b,c\n1,2\n1,2,3,4\n", 3, 2), ("a,b\r\n1,2\r\n", 2, 1)],
 )
 def test_odd_files(spark, tmp_path, text, columns, row_count):
     rules = {"a": ["column_count", "min_row_count"]}
     checked = validate_columns(spark, write_text(tmp_path / "in.csv", text), rules, str(tmp_path / "out"), 3)
-    assert {row.check_name: row.observed for row in checked.collect()} == {"column_count": columns, "min_row_count": row_count}
+    assert {row.check_name: row.observed for row in checked.collect()} == {
+        "column_count": columns, "min_row_count": row_count
+    }
 
 
 @pytest.mark.parametrize("multiline", [True, False])

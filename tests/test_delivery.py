@@ -40,12 +40,16 @@ def test_a_snapshot_of_a_folder_replaces_that_days_copy(spark, tmp_path):
     write_text(tmp_path / "in.csv" / "1.csv", "code,note\n007, padded \n")
     before = visible_files(tmp_path / "in.csv")
     for source in (f"{tmp_path}/in.csv", f"{tmp_path}/in.csv/"):
-        assert feed_lines(snapshot_source(spark, source, str(tmp_path / "archive"), DAY)) == ["007, padded ", "code,note"]
+        assert feed_lines(snapshot_source(spark, source, str(tmp_path / "archive"), DAY)) == [
+            "007, padded ", "code,note"
+        ]
     assert visible_files(tmp_path / "in.csv") == before
 
 
 def test_landed_feeds_are_never_overwritten(spark, tmp_path):
-    area = landing_area(spark, {"a/x.csv": ["h", "early"], "b/x.csv": ["h,i", ' "q",a|b,extra', "short"], "c/y.csv": []})
+    area = landing_area(
+        spark, {"a/x.csv": ["h", "early"], "b/x.csv": ["h,i", ' "q",a|b,extra', "short"], "c/y.csv": []}
+    )
     feeds = LandedFeeds(spark, str(tmp_path))
     assert feeds.deliver(LandingArea(area.files.where("file_id > 1"), area.lines)).count() == 0
     assert rows_of(feeds.deliver(area)) == [(1, "x_20230831.csv", 2)]
@@ -57,11 +61,11 @@ def test_landed_feeds_are_never_overwritten(spark, tmp_path):
 
 
 def test_a_rerun_leaves_the_same_archive(spark, tmp_path):
-    area = landing_area(spark, {"a/x.csv": ["old"], "b/x.csv": ["﻿h", "", '"open'], "README": []})
+    area = landing_area(spark, {"a/x.csv": ["old"], "b/x.csv": ["\ufeffh", "", '"open'], "README": []})
     for _ in range(2):
         archive_landed_files(area, str(tmp_path))
         assert {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()} == {
-            "x_20230831.csv": '﻿h\n\n"open\n',
+            "x_20230831.csv": '\ufeffh\n\n"open\n',
             "README_20230831": "",
         }
 
@@ -83,11 +87,17 @@ def test_a_backfill_resumes_without_touching_finished_feeds(spark, tmp_path):
 
 
 def test_held_batches_are_listed_with_their_failed_checks(spark, tmp_path):
-    rows = contacts(spark, [{}, {}, {"batch_id": 2, "age": "x"}, {"dataset_name": "south"}, {"dataset_name": "south", "name": ""}])
-    deliver_sound_batches(rows, SOUND_DELIVERY, str(tmp_path / "feeds"), str(tmp_path / "held"), DAY)
+    rows = contacts(
+        spark, [{}, {}, {"batch_id": 2, "age": "x"}, {"dataset_name": "south"}, {"dataset_name": "south", "name": ""}]
+    )
+    deliver_sound_batches(rows, SOUND_DELIVERY, str(tmp_path / "feeds"), str(tmp_path), DAY)
     assert [path.name for path in (tmp_path / "feeds").iterdir()] == ["north_20230831.csv"]
-    assert [line.split("|")[:3] for line in feed_lines(tmp_path / "feeds")] == [["0", "north", "1"], ["1", "north", "1"]]
-    assert rows_of(spark.read.parquet(str(tmp_path / "held")).select("dataset_name", "batch_id", "check_name")) == [
+    assert [line.split("|")[:3] for line in feed_lines(tmp_path / "feeds")] == [
+        ["0", "north", "1"], ["1", "north", "1"]
+    ]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "held_20230831")).select("dataset_name", "batch_id", "check_name")
+    ) == [
         ("north", 2, "min_rows"),
         ("north", 2, "numeric_values"),
         ("south", 1, "mandatory_values"),
@@ -107,7 +117,9 @@ def test_a_merge_writes_only_news_and_sets_bad_rows_aside(spark, tmp_path):
     for load, name in ((first, "first"), (late, "late"), (first, "first")):
         current.merge(load, name)
     assert rows_of(current.read().select("account_no", "row_id")) == [("a", 0), ("b", 8)]
-    assert [spark.read.parquet(str(path)).count() for path in sorted(Path(tmp_path, "current/changes").iterdir())] == [2, 1, 0]
+    assert [
+        spark.read.parquet(str(path)).count() for path in sorted(Path(tmp_path, "current/changes").iterdir())
+    ] == [2, 1, 0]
     set_aside = spark.read.parquet(str(tmp_path / "set_aside")).select("load", "reasons")
     assert rows_of(set_aside) == [("first", "account_no_mandatory_values")]
 

@@ -19,7 +19,10 @@ def in_order():
 @pytest.fixture
 def rows(spark):
     return spark.range(6000, numPartitions=5).selectExpr(
-        "id", "if(id % 3 = 0, 0, id % 500) AS key", "pmod(hash(id), 40) AS time", "nullif(pmod(hash(id, 1), 9), 0) AS value"
+        "id",
+        "if(id % 3 = 0, 0, id % 500) AS key",
+        "pmod(hash(id), 40) AS time",
+        "nullif(pmod(hash(id, 1), 9), 0) AS value",
     )
 
 
@@ -71,6 +74,8 @@ def test_previous_rows_equal_a_window(rows, rows_per_block):
 
 
 def test_best_rows_are_cut_down_before_the_shuffle(rows):
-    first = top_rows(rows, ["key"], [F.desc_nulls_last("value"), F.desc("id")], 1)
-    assert "Partial" in physical_plan(first).split("Exchange")[1]
-    assert rows_of(latest_rows(rows, ["key"], ["value", "id"])) == rows_of(first.drop("place"))
+    latest = latest_rows(rows, ["key"], ["value", "id"])
+    for best in (latest, top_rows(rows, ["key"], ["value"], 10)):
+        assert "Partial" in physical_plan(best).split("Exchange")[1]
+    in_rising_order = sorted(rows.collect(), key=lambda row: (row.value or -1, row.id))
+    assert {row.key: row.id for row in latest.collect()} == {row.key: row.id for row in in_rising_order}

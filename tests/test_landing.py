@@ -6,15 +6,16 @@ from feedgate.landing.dataset_suites import report_datasets
 from feedgate.landing.requests import run_requests
 from feedgate.landing.resends import find_resends
 from feedgate.landing.rule_entries import datasets
+from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import SCHEMAS
-from tests.support import frame, landing_area, rows_of
+from tests.support import frame, landing_area, rows_of, settings
 
 
 def test_requests_save_ten_records_per_failed_check(spark, tmp_path):
     area = landing_area(spark, {"in/a.csv": ["", "Name,Age", *[f",{age}" for age in range(12)], "Ann,x"]})
     asked = [(1, '{"Name": ["not_null"], "Age": ["not_null"]}'), (2, '{"Age": ["is_numeric"]}'), (3, "{")]
     requests = [(number, datetime(2023, 8, 31), "in/a.csv", rules, f"out/{number}", "2") for number, rules in asked]
-    results = run_requests(area, frame(spark, requests, SCHEMAS["validation_requests"]), str(tmp_path / "samples"))
+    results = run_requests(area, frame(spark, requests, SCHEMAS["validation_requests"]), str(tmp_path))
     assert rows_of(results) == [
         (1, "Age", "not_null", "passed", 0),
         (1, "Name", "not_null", "failed", 12),
@@ -46,3 +47,10 @@ def test_a_dataset_is_read_by_position_under_its_first_header(spark):
     entries = frame(spark, [(1, "people", "in/", 2, None, None, ["Age"])], SCHEMAS["dataset_configs"])
     checked = report_datasets(area, datasets(entries)).select("check_name", "status", "observed")
     assert rows_of(checked) == [("min_rows", "passed", 2), ("numeric_values", "failed", 1)]
+
+
+def test_waiting_times_ignore_the_sessions_daylight_saving(spark):
+    area = landing_area(spark, {"in/a": ["h", "1"], "in/b": ["h", "1"]})
+    times = "if(file_id = 1, TIMESTAMP_NTZ '2023-03-12 02:30:00', TIMESTAMP_NTZ '2023-03-12 03:10:00.9') AS landed_at"
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert find_resends(LandingArea(area.files.selectExpr("file_id", "path", times), area.lines)).first()[3] == 2400

@@ -57,7 +57,8 @@ def error_against_the_mean(forecast, training_rows):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_is_no_worse_than_the_mean(spark, scale):
     folder = data_folder(scale)
-    trained = dict(duck(folder).sql("SELECT dataset_name, count(*) FROM contacts WHERE landed_at < '2023-08-01' GROUP BY 1").fetchall())
+    counts = duck(folder).sql("SELECT dataset_name, count(*) FROM contacts WHERE landed_at < '2023-08-01' GROUP BY 1")
+    trained = dict(counts.fetchall())
     forecast = daily_volume_forecast(spark, folder).collect()
     assert len(forecast) == 31 * len(trained) and error_against_the_mean(forecast, trained) <= 1.05
 
@@ -67,8 +68,11 @@ def test_the_forecast_learns_the_calendar_and_ignores_later_rows(spark):
     for offset in range(184):
         day = datetime(2023, 3, 1) + timedelta(days=offset)
         factor = (0.2 if day.weekday() >= 5 else 1) * (3 if day.day >= 26 or day.day <= 2 else 1)
-        volumes += [(name, day, round(level * factor * draw.uniform(0.7, 1.3))) for name, level in (("a", 20), ("b", 200))]
-    rows = frame(spark, volumes, "dataset_name string, landed_at timestamp_ntz, n int").selectExpr("*", "explode(sequence(1, n))")
+        volumes += [
+            (name, day, round(level * factor * draw.uniform(0.7, 1.3))) for name, level in (("a", 20), ("b", 200))
+        ]
+    counted = frame(spark, volumes, "dataset_name string, landed_at timestamp_ntz, n int")
+    rows = counted.selectExpr("*", "explode(sequence(1, n))")
     forecast = forecast_volumes(rows, TRAINING, AUGUST)
     trained = {name: sum(n for other, day, n in volumes if other == name and day.month < 8) for name in "ab"}
     assert error_against_the_mean(forecast.collect(), trained) < 0.2
@@ -82,9 +86,14 @@ def test_columns_are_recognized_after_their_names_are_hidden(spark):
     northern = datasets(entries).where("dataset LIKE '%north'")
     sound = area.summaries().join(northern, "folder").where("header = expected_columns AND record_count > 0")
     hidden = {row.file_id: row for row in sound.collect()[::4]}
-    is_hidden = F.col("file_id").isin(list(hidden)) & F.col("line_text").isin([row.header_text for row in hidden.values()])
-    lines = area.lines.withColumn("line_text", F.when(is_hidden, F.regexp_replace("line_text", "[^,]+", "?")).otherwise(F.col("line_text")))
-    matched = [row for row in match_columns(LandingArea(area.files, lines), northern).collect() if row.file_id in hidden]
+    headers = [row.header_text for row in hidden.values()]
+    is_hidden = F.col("file_id").isin(list(hidden)) & F.col("line_text").isin(headers)
+    lines = area.lines.withColumn(
+        "line_text", F.when(is_hidden, F.regexp_replace("line_text", "[^,]+", "?")).otherwise(F.col("line_text"))
+    )
+    matched = [
+        row for row in match_columns(LandingArea(area.files, lines), northern).collect() if row.file_id in hidden
+    ]
     correct = [row.matched_column == hidden[row.file_id].header[row.field_no - 1] for row in matched]
     assert len(correct) > 400 and sum(correct) / len(correct) >= 0.95
 
@@ -100,7 +109,8 @@ def test_names_come_before_content_and_strangers_stay_unmatched(spark):
         },
     )
     entries = frame(spark, [(1, "people", "in/", None, ["Name", "Age", "Zip"], None, None)], SCHEMAS["dataset_configs"])
-    assert rows_of(match_columns(area, datasets(entries)).select("file_id", "field_no", "matched_column", "method")) == [
+    matched = match_columns(area, datasets(entries))
+    assert rows_of(matched.select("file_id", "field_no", "matched_column", "method")) == [
         (2, 1, "Age", "content"),
         (2, 2, "Name", "content"),
         (2, 3, None, None),
@@ -112,6 +122,7 @@ def test_names_come_before_content_and_strangers_stay_unmatched(spark):
 def test_odd_and_empty_tables(spark, odd_folder, empty_folder):
     for job in (file_rejection_model, daily_volume_forecast, renamed_column_matching):
         assert job(spark, empty_folder).count() == 0
-    assert all(math.isfinite(row.expected_rows) and row.expected_rows >= 0 for row in daily_volume_forecast(spark, odd_folder).collect())
+    forecast = daily_volume_forecast(spark, odd_folder).collect()
+    assert all(math.isfinite(row.expected_rows) and row.expected_rows >= 0 for row in forecast)
     matched = [row for row in renamed_column_matching(spark, odd_folder).collect() if row.matched_column]
     assert len({(row.dataset, row.file_id, row.matched_column) for row in matched}) == len(matched) > 0

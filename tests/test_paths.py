@@ -29,7 +29,9 @@ def test_a_final_slash_and_dots_in_folders_do_not_change_a_name(spark):
 
 
 def test_names_from_the_data_cannot_leave_their_folder(spark):
-    unusable, usable = ["", ".", "..", "../x", "a\0", "é" * 128, "_feedgate-records", "%" + "0" * 64], [".x", "_x", "é +%"]
+    unusable, usable = [
+        "", ".", "..", "../x", "a\0", "é" * 128, "_feedgate-records", "%" + "0" * 64
+    ], [".x", "_x", "é +%"]
     names = frame(spark, [(name,) for name in unusable + usable], "name string")
     stored = dict(names.select("name", paths.storable_name("name")).collect())
     assert all(stored[name] == name for name in usable)

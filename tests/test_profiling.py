@@ -59,7 +59,9 @@ def test_quantile_estimates_have_nearly_the_right_rank(spark, folder):
         assert count == len(numbers)
         for share, estimate in zip((0.01, 0.5, 0.99), quantiles):
             assert bisect_left(numbers, estimate) <= (share + 0.002) * count + 1
-            assert bisect_right(numbers, estimate) >= max((share - 0.002) * count - 1, bisect_left(numbers, estimate) + 1)
+            assert bisect_right(numbers, estimate) >= max(
+                (share - 0.002) * count - 1, bisect_left(numbers, estimate) + 1
+            )
 
 
 def assert_frequent(reported, exact):
@@ -123,7 +125,8 @@ def clip_exactly(numbers):
     return len(numbers), len(kept), rounds, float(min(kept)), float(max(kept)), float(sum(kept) / len(kept))
 
 
-def test_clipping_equals_exact_arithmetic(spark):
+@pytest.mark.parametrize("max_values_per_task", [0, 60, 1000], ids=["in steps", "mixed", "in memory"])
+def test_clipping_equals_exact_arithmetic(spark, max_values_per_task):
     draw = random.Random(5)
     groups = {
         "equal": [0.1] * 30,
@@ -137,13 +140,21 @@ def test_clipping_equals_exact_arithmetic(spark):
         "far from zero": [1e15 + 5000, *(1e15 + draw.randrange(9) for _ in range(50))],
     }
     rows = [(name, number) for name, numbers in groups.items() for number in numbers] + [("none", None)]
-    clipped = clip_outliers(frame(spark, rows, "name string, number double"), ["name"])
-    assert_same_rows(map(tuple, clipped.collect()), [(name, *clip_exactly(numbers)) for name, numbers in groups.items()])
+    clipped = clip_outliers(
+        frame(spark, rows, "name string, number double"), ["name"], max_values_per_task=max_values_per_task
+    )
+    assert_same_rows(
+        map(tuple, clipped.collect()), [(name, *clip_exactly(numbers)) for name, numbers in groups.items()]
+    )
 
 
 def test_suggestions_are_written_as_usable_rule_sets(spark, tmp_path):
     suggested = [("north", "age", "not_null"), ("north", "age", "is_numeric"), ("south", "name", "not_null")]
-    write_rule_sets(frame(spark, suggested, "dataset_name string, column_name string, check_name string"), str(tmp_path / "out"))
+    write_rule_sets(
+        frame(spark, suggested, "dataset_name string, column_name string, check_name string"), str(tmp_path / "out")
+    )
     written = {path.split("/")[0]: json.loads(text) for path, text in visible_files(tmp_path / "out").items()}
-    assert written == {"dataset_name=north": {"age": ["is_numeric", "not_null"]}, "dataset_name=south": {"name": ["not_null"]}}
+    assert written == {
+        "dataset_name=north": {"age": ["is_numeric", "not_null"]}, "dataset_name=south": {"name": ["not_null"]}
+    }
     assert len(Suite.from_column_rules(written["dataset_name=north"]).checks) == 2

@@ -22,7 +22,7 @@ PADDING = "".join(map(chr, range(0x21)))
 
 def random_texts():
     draw = random.Random(3)
-    pieces = [*'ab "\\,|\n\r\t#\x00é﻿', "\\N", "NULL"]
+    pieces = [*'ab "\\,|\n\r\t#\x00é\ufeff', "\\N", "NULL"]
     return [
         (None if draw.random() < 0.05 else "".join(draw.choices(pieces, k=draw.randrange(5))), number)
         for number in range(5000)
@@ -47,7 +47,9 @@ def test_the_standard_feed_only_trims(spark, tmp_path):
 
 def test_the_lossless_feed_changes_nothing(spark, tmp_path):
     moment = datetime(2023, 3, 26, 2, 30, 0, 123456)
-    rows = frame(spark, [(*row, moment, 0.1 + 0.2) for row in random_texts()], "v string, i int, t timestamp_ntz, d double")
+    rows = frame(
+        spark, [(*row, moment, 0.1 + 0.2) for row in random_texts()], "v string, i int, t timestamp_ntz, d double"
+    )
     path = write_feed(rows, str(tmp_path / "feed"), LOSSLESS_FEED)
     assert rows_of(read_delimited(spark, path, LOSSLESS_FEED, rows.schema)) == rows_of(rows)
 
@@ -92,13 +94,19 @@ def test_a_named_file_replaces_only_itself(spark, tmp_path):
 
 def test_named_files(spark, tmp_path):
     for _ in range(2):
-        assert write_named_files(spark.range(6), F.expr("'é ' || id % 2 || '.csv'"), str(tmp_path)) == ["é 0.csv", "é 1.csv"]
+        assert write_named_files(
+            spark.range(6), F.expr("'é ' || id % 2 || '.csv'"), str(tmp_path)
+        ) == ["é 0.csv", "é 1.csv"]
     assert len(list(tmp_path.iterdir())) == 2
-    assert rows_of(read_feed_files(spark, str(tmp_path), "id int")) == sorted((f"é {id % 2}.csv", id) for id in range(6))
+    assert rows_of(read_feed_files(spark, str(tmp_path), "id int")) == sorted(
+        (f"é {id % 2}.csv", id) for id in range(6)
+    )
 
 
 def test_lines_keep_their_order_across_parts(spark, tmp_path):
-    lines = spark.range(30_000).selectExpr("if(id = 7, 'small.gz', 'large') AS name", "29999 - id AS position", "string(id) AS line")
+    lines = spark.range(30_000).selectExpr(
+        "if(id = 7, 'small.gz', 'large') AS name", "29999 - id AS position", "string(id) AS line"
+    )
     write_line_files(lines, str(tmp_path), lines_per_part=1000)
     assert visible_files(tmp_path) == {
         "large": "".join(f"{id}\n" for id in reversed(range(30_000)) if id != 7).encode(),
@@ -131,7 +139,11 @@ def test_a_publishing_task_can_be_repeated(tmp_path):
     staged = [write_text(tmp_path / "staging" / text, text) for text in "abc"]
     parts = [{"name": name, "path": f"file:{path}", "start": 0, "size": 1} for name, path in zip("xyy", staged)]
     for _ in range(2):
-        list(file_tasks.publish_files([pa.RecordBatch.from_pylist(parts)], f"file:{tmp_path}", f"file:{tmp_path}/staging"))
+        list(
+            file_tasks.publish_files(
+                [pa.RecordBatch.from_pylist(parts)], f"file:{tmp_path}", f"file:{tmp_path}/staging"
+            )
+        )
     assert ((tmp_path / "x").read_text(), (tmp_path / "y").read_text()) == ("a", "bc")
 
 

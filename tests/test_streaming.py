@@ -62,7 +62,9 @@ def events(spark, *rows):
 
 
 def test_the_running_report_equals_a_batch_run(spark, stream_through, odd_contacts):
-    final = stream_through(lambda folder: RunningReport(spark, folder, SOUND_DELIVERY), "contacts", in_two(odd_contacts, "row_id"))
+    final = stream_through(
+        lambda folder: RunningReport(spark, folder, SOUND_DELIVERY), "contacts", in_two(odd_contacts, "row_id")
+    )
     assert rows_of(final) == rows_of(report(odd_contacts, SOUND_DELIVERY, ["dataset_name"]))
 
 
@@ -70,14 +72,18 @@ def test_each_row_is_routed_once(spark, stream_through, odd_contacts):
     def new_job(folder):
         return StreamingQuarantine(spark, folder, VALID_ROW, SCHEMAS["contacts"])
 
-    assert rows_of(stream_through(new_job, "contacts", in_two(odd_contacts, "row_id"))) == rows_of(routed(odd_contacts, VALID_ROW))
+    both = stream_through(new_job, "contacts", in_two(odd_contacts, "row_id"))
+    assert rows_of(both) == rows_of(routed(odd_contacts, VALID_ROW))
 
 
 def test_late_rows_are_counted_apart_however_old(spark, stream_through):
     old = datetime(2023, 1, 1, 5, 59)
     first = contacts(spark, [{"updated_at": NOON, "name": ""}, {"updated_at": None}])
-    second = contacts(spark, [{"updated_at": old, "name": ""}, {"updated_at": old, "landed_at": old + timedelta(hours=48)}])
-    assert rows_of(stream_through(lambda folder: ViolationWindows(spark, folder, VALID_ROW), "contacts", [first, second])) == [
+    second = contacts(
+        spark, [{"updated_at": old, "name": ""}, {"updated_at": old, "landed_at": old + timedelta(hours=48)}]
+    )
+    windows = stream_through(lambda folder: ViolationWindows(spark, folder, VALID_ROW), "contacts", [first, second])
+    assert rows_of(windows) == [
         ("north", datetime(2023, 1, 1), 1, 0, 1),
         ("north", NOON, 1, 1, 0),
     ]
@@ -95,7 +101,9 @@ def test_the_newest_failures_come_with_the_true_count(spark, stream_through):
 
 def test_each_landed_file_is_logged_once(spark, stream_through, odd_folder):
     area, datasets = LandingArea.open(spark, odd_folder), read_datasets(spark, odd_folder)
-    log = stream_through(lambda folder: LandedFileChecks(spark, folder, area.lines, datasets), "csv_files", in_two(area.files, "file_id"))
+    log = stream_through(
+        lambda folder: LandedFileChecks(spark, folder, area.lines, datasets), "csv_files", in_two(area.files, "file_id")
+    )
     assert rows_of(log) == rows_of(check_values(area, datasets))
 
 
@@ -120,7 +128,9 @@ def test_exports_are_matched_whichever_side_arrives_first(spark, stream_through)
         events(spark, (11, 1.9, "copy", FEED, PART), (1, 0, "put", PART, None)),
     ]
     outcomes = stream_through(lambda folder: ExportOutcomes(spark, folder), "object_events", increments)
-    assert rows_of(outcomes.drop("path")) == [(1, "delivered", 11, 1), (2, "delivered", 20, 600), (3, "unfinished", None, None)]
+    assert rows_of(outcomes.drop("path")) == [
+        (1, "delivered", 11, 1), (2, "delivered", 20, 600), (3, "unfinished", None, None)
+    ]
 
 
 def test_csv_files_are_appended_to_dated_feeds_once(spark, tmp_path):
@@ -133,4 +143,6 @@ def test_csv_files_are_appended_to_dated_feeds_once(spark, tmp_path):
     forget_last_increment(tmp_path / "job")
     write_text(tmp_path / "inbox" / "a.csv", "Id,At,Note\n3,2023-08-31T01:00:00, \n")
     new_job().catch_up(new_job().watch(str(tmp_path / "inbox")))
-    assert rows_of(new_job().read().drop("At")) == [("007", "a|\nb", "20230831"), ("2", "x", None), ("3", None, "20230831")]
+    assert rows_of(new_job().read().drop("At")) == [
+        ("007", "a|\nb", "20230831"), ("2", "x", None), ("3", None, "20230831")
+    ]

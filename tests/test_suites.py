@@ -50,13 +50,21 @@ def test_a_report_lists_every_check_in_order(people):
         ("min_rows", None, "passed", 4, 2, None, None),
         ("expected_columns", None, "passed", 0, 0, None, None),
         ("mandatory_values", "Name", "failed", 2, 0, "Null or empty values.", "Expected 0 violating rows but found 2"),
-        ("numeric_values", "Age", "failed", 2, 0, "Values that cannot be read as a number.", "Expected 0 violating rows but found 2"),
+        (
+            "numeric_values", "Age", "failed", 2, 0, "Values that cannot be read as a number.",
+            "Expected 0 violating rows but found 2"
+        ),
     ]
 
 
 @pytest.mark.parametrize(
     ("row_count", "statuses"),
-    [(0, "failed failed failed"), (4, "failed failed failed"), (5, "passed failed passed"), (6, "passed passed passed")],
+    [
+        (0, "failed failed failed"),
+        (4, "failed failed failed"),
+        (5, "passed failed passed"),
+        (6, "passed passed passed"),
+    ],
 )
 def test_size_rules_around_their_limit(spark, row_count, statuses):
     suite = Suite.of(MinRows(5), MinRowCount(5), MinRowCount(5, strict=False))
@@ -75,7 +83,9 @@ def test_findings_give_both_numbers(people):
 
 def test_without_the_gate_a_missing_column_is_an_error_and_the_rest_runs(people):
     checked = report(people.drop("Age"), Suite.from_entry(ENTRY)).collect()
-    assert [(row.status, row.observed) for row in checked] == [("passed", 4), ("failed", 1), ("failed", 2), ("error", None)]
+    assert [(row.status, row.observed) for row in checked] == [
+        ("passed", 4), ("failed", 1), ("failed", 2), ("error", None)
+    ]
 
 
 def test_the_gate_skips_the_other_checks_without_reading(spark):
@@ -88,7 +98,9 @@ def test_a_bounded_count_does_not_read_on(spark):
 
 
 def test_a_probe_stops_at_the_first_violation(spark):
-    endless = spark.range(10**15, numPartitions=2).selectExpr("if(id = 3, NULL, 'x') AS a", "if(id > 900, 'x', '1') AS b")
+    endless = spark.range(10**15, numPartitions=2).selectExpr(
+        "if(id = 3, NULL, 'x') AS a", "if(id > 900, 'x', '1') AS b"
+    )
     suite = Suite.of(MinRowCount(), ValueCheck(NOT_NULL, "a"), ValueCheck(IS_NUMERIC, "b"), ValueCheck(NOT_NULL, "c"))
     found = [(row.status, row.observed) for row in probe(endless, suite).collect()]
     assert found == [("passed", 6), ("failed", 1), ("failed", 1), ("error", None)]
@@ -131,7 +143,9 @@ def test_samples_are_the_first_rows_of_each_check(spark):
 def test_registered_rules_work_in_both_rule_formats(people):
     rules = RuleBook()
     rules.register("short", lambda value: F.length(value) > 2, "Long values.")
-    for suite in (Suite.from_entry({"short": ["Name"]}, rules), Suite.from_column_rules({"Name": ["short"]}, rules=rules)):
+    for suite in (
+        Suite.from_entry({"short": ["Name"]}, rules), Suite.from_column_rules({"Name": ["short"]}, rules=rules)
+    ):
         assert rows_of(report(people, suite).select("observed", "message")) == [(1, "Long values.")]
     with pytest.raises(ConfigurationError, match="Unknown rule 'short'"):
         Suite.from_entry({"short": ["Name"]})
@@ -144,7 +158,8 @@ def test_a_rule_name_cannot_be_taken_twice(name):
 
 
 @pytest.mark.parametrize(
-    "validations", ['{"Name": ["not_null"', "[]", '{"Name": "not_null"}', '{"Name": ["is_unique"]}', '{"Name": ["column_count"]}']
+    "validations",
+    ['{"Name": ["not_null"', "[]", '{"Name": "not_null"}', '{"Name": ["is_unique"]}', '{"Name": ["column_count"]}'],
 )
 def test_unusable_column_rules_are_rejected(validations):
     with pytest.raises(ConfigurationError):

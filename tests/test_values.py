@@ -67,7 +67,13 @@ def test_typed_columns_are_judged_by_value_not_by_print(spark):
 @pytest.mark.parametrize(
     ("conversion", "expected"),
     [
-        (values.as_int, {"007": 7, "+7": 7, "0" * 60 + "1": 1, "-2147483648": -(2**31), "2147483648": None, " 7": None, "42.0": None}),
+        (
+            values.as_int,
+            {
+                "007": 7, "+7": 7, "0" * 60 + "1": 1, "-2147483648": -(2**31), "2147483648": None, " 7": None,
+                "42.0": None
+            },
+        ),
         (values.as_bigint, {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "7\n": None}),
         (values.as_whole_number, {"00" + "9" * 38: Decimal("9" * 38), "9" * 39: None, "-0": Decimal(0)}),
         (values.as_finite_double, {"1e3": 1000.0, "1e999": None, "NaN": None, "-Inf": None, "x": None}),

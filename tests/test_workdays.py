@@ -47,7 +47,9 @@ def test_a_window_reaches_into_the_next_year(spark):
     closing, days, unknown = spark.range(1).select(
         window.closing_day(day), window.days(window.closing_day(day)), window.contains(F.lit(None).cast("date"))
     ).first()
-    assert (closing, days[0], days[-1], len(days), unknown) == (date(2023, 12, 29), date(2023, 12, 22), date(2024, 1, 2), 8, None)
+    assert (closing, days[0], days[-1], len(days), unknown) == (
+        date(2023, 12, 29), date(2023, 12, 22), date(2024, 1, 2), 8, None
+    )
 
 
 def test_a_negative_window_is_refused():
