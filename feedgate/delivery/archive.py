@@ -25,8 +25,8 @@ def snapshot_source(spark: SparkSession, source: str, archive: str, run_date: da
     """Copy ``source`` to ``archive`` with ``_YYYYMMDD`` before the last dot of its name; return the new path.
 
     A single file, of any format, is copied byte for byte. A folder is taken for a headed CSV
-    dataset and keeps its header and every value as written; a ragged line stops the copy rather
-    than being altered. Another copy on the same day replaces the first.
+    dataset and keeps its header and every value as written; a ragged line or an unnamed column
+    stops the copy rather than being altered. Another copy on the same day replaces the first.
     """
     path = join_path(archive, dated_copy_name(spark, source, run_date))
     if Storage(spark, source).file_size(source) is not None:

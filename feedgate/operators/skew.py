@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import quoted
@@ -16,22 +16,16 @@ _HOT_KEYS_TRACKED = 1024
 HotKeys = dict[int, int]
 
 
-def key_frequencies(keys: Sequence[str], where: str = "true") -> Column:
-    """An aggregate of fixed size from which :func:`hot_keys_in` picks the hot keys."""
-    key_hash = f"if({where}, {_hash_of(keys)}, NULL)"
-    top = f"approx_top_k({key_hash}, {_HOT_KEYS_TRACKED}, {8 * _HOT_KEYS_TRACKED})"
-    return F.expr(f"struct(count_if({where}) AS total, filter({top}, key -> key.item IS NOT NULL) AS top)")
-
-
-def hot_keys_in(frequencies: Row, min_slice_rows: int = MIN_SLICE_ROWS) -> HotKeys:
-    slice_rows = max(min_slice_rows, frequencies["total"] / MAX_SLICES)
-    counts = {key["item"]: key["count"] for key in frequencies["top"]}
-    return {key: math.ceil(count / slice_rows) for key, count in counts.items() if count > slice_rows}
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS) -> HotKeys:
     """Find the most frequent keys, null included, with a sketch: one pass over the keys and no shuffled rows."""
-    return hot_keys_in(rows.agg(key_frequencies(keys)).first()[0], min_slice_rows)
+    spark = rows.sparkSession
+    # One task merges the sketches, so their number must follow the cluster's size and not the data's.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most_frequent = f"approx_top_k(key, {_HOT_KEYS_TRACKED}, {8 * _HOT_KEYS_TRACKED})"
+    hashes = rows.selectExpr(f"{_hash_of(keys)} AS key").coalesce(tasks)
+    total, top = hashes.selectExpr("count(*)", most_frequent).first()
+    slice_rows = max(min_slice_rows, total / MAX_SLICES)
+    return {key: math.ceil(count / slice_rows) for key, count in top if count > slice_rows}
 
 
 def estimated_bytes(rows: DataFrame) -> int:

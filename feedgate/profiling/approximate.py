@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import NUMBER_COLUMNS, TEXT_COLUMNS, VALID_ROW, contact_values, read_contacts
+from feedgate.functions.columns import quoted
 from feedgate.functions.values import as_finite_double, reads_as_double
 from feedgate.operators.evaluate import verdicts
 from feedgate.plans.checks import ValueCheck
@@ -21,15 +22,22 @@ _QUANTILE_ACCURACY = 10_000
 _VALUES_TRACKED = 4096
 
 
-def estimate_distinct(values: DataFrame, group: str) -> DataFrame:
-    """Per ``group`` and column_name the number of values and about how many differ.
+def estimate_distinct(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Per ``group`` and column the number of values and about how many differ.
 
     Rows whose ``group`` is null give the totals over all groups, merged from the same sketches.
     """
-    # The sketch skips empty text, which is a value here, so it is fed hashes.
-    sketches = values.groupBy(group, "column_name").agg(
-        F.expr("count(value) AS value_count"),
-        F.expr(f"hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), {_HLL_BITS}) AS sketch"),
+
+    def sketched(name: str) -> Column:
+        # The sketch skips empty text, which is a value here, so it is fed hashes.
+        hashed = F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
+        return F.struct(F.lit(name), F.count(quoted(name)), F.hll_sketch_agg(hashed, _HLL_BITS))
+
+    # One aggregation row per group, not per group and column, keeps a task's sketches in its hash table.
+    sketches = (
+        rows.groupBy(group)
+        .agg(F.array(*map(sketched, columns)).alias("sketches"))
+        .selectExpr(group, "inline(sketches) AS (column_name, value_count, sketch)")
     )
     return sketches.groupingSets([[group, "column_name"], ["column_name"]], group, "column_name").agg(
         F.expr("sum(value_count) AS value_count"),
@@ -72,7 +80,7 @@ def estimate_violation_rates(rows: DataFrame, suite: Suite, row_id: str, fractio
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot keys, constants and collapsed columns, per dataset and overall."""
-    return estimate_distinct(contact_values(spark, data_dir, TEXT_COLUMNS), "dataset_name")
+    return estimate_distinct(read_contacts(spark, data_dir), "dataset_name", TEXT_COLUMNS)
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

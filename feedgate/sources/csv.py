@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,9 +37,27 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multilin
     """Read a comma-separated file or folder with a header. Empty fields are null.
 
     Every column is text unless ``infer_types`` is set, which costs a second pass over the data
-    and turns codes such as 007 into numbers.
+    and turns codes such as 007 into numbers. All files must have the same header; this is not
+    checked if it has unnamed or repeated columns. An empty file or folder has no rows and no columns.
     """
-    return spark.read.options(**csv_options(multiline), inferSchema=infer_types).csv(path)
+    options = csv_options(multiline)
+    try:
+        rows = spark.read.options(**options, inferSchema=infer_types).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise ConfigurationError(f"The input {path} does not exist.") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return spark.range(0).select()
+        raise
+    if _has_made_up_names(rows.columns):
+        return spark.read.schema(rows.schema).options(**options).csv(path, enforceSchema=True)
+    return rows
+
+
+def _has_made_up_names(names: Sequence[str]) -> bool:
+    """Whether Spark numbered unnamed or repeated columns, which then match no file's header."""
+    numbered = [name.removesuffix(str(index)).lower() for index, name in enumerate(names) if name.endswith(str(index))]
+    return "_c" in numbered or len(set(numbered)) < len(numbered)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType, multiline: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.sequence import running_max
-from feedgate.operators.skew import hot_keys_in, key_frequencies, salted_join
+from feedgate.operators.skew import salted_join
 from feedgate.store.objects import read_events
 from feedgate.workspace import materialize
 
@@ -54,19 +54,15 @@ def trace_copies(events: DataFrame) -> DataFrame:
     links = link_copies(events)
     while True:
         progress = Observation()
-        pending = key_frequencies(["root_event_id"], where="NOT settled").alias("pending")
-        links = materialize(links.observe(progress, pending))
-        frequencies = progress.get["pending"]
-        if not frequencies["total"]:
-            return reduce(DataFrame.union, settled, links).drop("settled")
-        pointers = reduce(DataFrame.union, settled, links).selectExpr(
+        links = materialize(links.observe(progress, F.expr("count_if(NOT settled) AS pending")))
+        all_copies = reduce(DataFrame.union, settled, links)
+        if not progress.get["pending"]:
+            return all_copies.drop("settled")
+        pointers = all_copies.selectExpr(
             "event_id AS root_event_id", "struct(root_event_id, root_path, hops, traced, settled) AS onward"
         )
         settled.append(links.where("settled"))
-        followed = salted_join(
-            links.where("NOT settled"), pointers, ["root_event_id"], ["event_id"], hot_keys=hot_keys_in(frequencies)
-        )
-        links = followed.selectExpr(
+        links = salted_join(links.where("NOT settled"), pointers, ["root_event_id"], ["event_id"]).selectExpr(
             *_COPY_COLUMNS,
             "onward.root_event_id",
             "onward.root_path",

@@ -23,7 +23,10 @@ from feedgate.workspace import save_table
 
 def find_entry(spark: SparkSession, dataset_name: str, rule_file: str) -> dict[str, Any]:
     """The first entry of the rule file, a JSON array of objects, that has exactly this name."""
-    entries = parse_json(Storage(spark, rule_file).read_text(rule_file), f"The rule file {rule_file}")
+    storage = Storage(spark, rule_file)
+    if not storage.exists(rule_file):
+        raise ConfigurationError(f"The rule file {rule_file} does not exist.")
+    entries = parse_json(storage.read_text(rule_file), f"The rule file {rule_file}")
     if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
         raise ConfigurationError(f"The rule file {rule_file} must hold a JSON array of objects.")
     for entry in entries:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.errors import ConfigurationError
+from feedgate.storage import literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +34,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
     rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def test_an_unusable_entry_ends_with_a_message(spark, rule_file, name, message):
         validate_dataset(spark, name, rule_file)
 
 
+def test_an_empty_folder_has_no_rows_and_no_columns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    checked = validate_columns(spark, str(tmp_path / "in"), {"a": ["not_null", "min_row_count"]}, str(tmp_path / "out"))
+    assert rows_of(checked.select("check_name", "status")) == [("min_row_count", "failed"), ("not_null", "error")]
+
+
 def test_the_rule_file_as_a_table(spark, rule_file):
     entries = read_rule_entries(spark, rule_file).select("entry_no", "dataset_name", "min_rows", "numeric_values")
     assert rows_of(entries)[:3] == [(1, "People", None, None), (2, "people", 9, ["Age"]), (3, "people", 1, None)]
@@ -112,3 +118,17 @@ def test_a_misfit_nulls_only_its_own_field(spark, tmp_path):
     assert list(map(tuple, typed.collect())) == [(7, None, None, "unit.price,day"), (None, 100.0, None, "id")]
     with pytest.raises(ConfigurationError, match="Declare id"):
         read_typed_csv(spark, source, "id array<int>")
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("header", ["Name,Age,", "Name,Age,Age", "\ufeffName,Age,Note", '\ufeff"Name","Age","Note"'])
+def test_awkward_headers_can_be_read(spark, tmp_path, header, multiline):
+    rows = read_csv(spark, write_text(tmp_path / "in.csv", f"{header}\nAnn,1,x\n"), multiline=multiline)
+    assert rows.columns[0] == "Name" and rows_of(rows) == [("Ann", "1", "x")]
+
+
+def test_missing_files_end_with_a_message(spark, tmp_path):
+    with pytest.raises(ConfigurationError, match="does not exist"):
+        validate_dataset(spark, "people", str(tmp_path / "rules.json"))
+    with pytest.raises(ConfigurationError, match="does not exist"):
+        validate_columns(spark, str(tmp_path / "in.csv"), {}, str(tmp_path / "out"))

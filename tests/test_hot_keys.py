@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from feedgate.operators.ranking import latest_rows, top_rows
 from feedgate.operators.sequence import running_max, running_min, running_sum, with_previous
 from feedgate.operators.skew import find_hot_keys, salted_join, with_group_totals
+from feedgate.store.lineage import trace_copies
 from tests.support import physical_plan, rows_of, settings
 
 SHUFFLES_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -79,3 +80,16 @@ def test_best_rows_are_cut_down_before_the_shuffle(rows):
         assert "Partial" in physical_plan(best).split("Exchange")[1]
     in_rising_order = sorted(rows.collect(), key=lambda row: (row.value or -1, row.id))
     assert {row.key: row.id for row in latest.collect()} == {row.key: row.id for row in in_rising_order}
+
+
+def test_a_long_chain_below_a_hot_source_is_traced(spark):
+    copies = spark.range(1, 90_000).selectExpr(
+        "id AS event_id",
+        "TIMESTAMP_NTZ '2023-08-31 00:00:00' AS happened_at",
+        "if(id = 1, 'put', 'copy') AS operation",
+        "string(id) AS path",
+        "string(least(id - 1, 5)) AS source_path",
+    )
+    with settings(spark, SHUFFLES_ONLY):
+        traced = trace_copies(copies).groupBy("root_event_id", "traced", "hops").count()
+        assert rows_of(traced) == [*[(1, True, hops, 1) for hops in (1, 2, 3, 4)], (1, True, 5, 89_994)]
