@@ -1,7 +1,7 @@
 """Running a suite on a table.
 
-However many checks a suite has, each function here scans the table once, and the aggregating
-ones shuffle only counters.
+However many checks a suite has, they share one scan of the table, and only counters or samples are
+shuffled. The exceptions, :func:`probe` and :func:`early_samples`, usually read far less than that.
 """
 
 import json
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from feedgate.errors import ChecksFailed, ConfigurationError
 from feedgate.functions.columns import ColumnOrName, quoted
 from feedgate.functions.values import empty_as_null
-from feedgate.operators.ranking import top_rows
+from feedgate.operators.ranking import first_rows, top_rows
 from feedgate.plans.checks import ERROR, FAILED, PASSED, Check, MinRowCount, ValueCheck
 from feedgate.plans.suite import Suite
 
@@ -136,6 +136,12 @@ def failure_samples(rows: DataFrame, suite: Suite, order_by: Sequence[str] = (),
     return top_rows(violations(rows, suite), ["check_name", "column_name"], order, size)
 
 
+def early_samples(rows: DataFrame, check: ValueCheck, size: int = SAMPLE_SIZE) -> DataFrame:
+    """Like :func:`failure_samples` for one check, but whichever rows come first: reading stops once it has them."""
+    found = first_rows(violations(rows, Suite.of(check)), size).coalesce(1)
+    return found.withColumn("place", F.expr("int(monotonically_increasing_id() + 1)"))
+
+
 def _value_tests(rows: DataFrame, suite: Suite) -> dict[ValueCheck, Column]:
     schema = rows.schema
     absent = [check.column for check in suite.value_checks if check.column not in schema.names]
@@ -148,10 +154,8 @@ def _verdicts(rows: DataFrame, suite: Suite, by: Sequence[str], known: Mapping[C
     """Measure all checks that are neither blocked nor ``known`` in one aggregation, and judge them."""
     schema, groups = rows.schema, list(map(quoted, by))
     blocked = suite.blocked(schema)
-    observed = [
-        None if check in blocked else known[check] if check in known else check.observe(schema)
-        for check in suite.checks
-    ]
+    settled = {**known, **dict.fromkeys(blocked)}
+    observed = [settled[check] if check in settled else check.observe(schema) for check in suite.checks]
     scanning = [check for check, number in zip(suite.checks, observed) if isinstance(number, Column)]
     if not by and not rows.isStreaming and all(isinstance(check, MinRowCount) for check in scanning):
         rows = rows.limit(max((check.rows_needed for check in scanning), default=0))

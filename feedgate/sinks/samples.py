@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.dialects import SAMPLE_CSV
+from feedgate.functions.columns import quoted
 from feedgate.sources.csv import read_delimited
 from feedgate.storage import join_path, literal_path
 
@@ -18,22 +19,25 @@ def write_samples(samples: DataFrame, output: str, errors: Mapping[str, str] | N
     by its label. The whole ``samples`` folder is replaced, so nothing remains of checks that now
     pass or no longer run; the rest of ``output`` is left alone.
     """
-    options = {name: str(value) for name, value in SAMPLE_CSV.write_options().items()}
-    lines = samples.select(
-        F.concat_ws("_", "column_name", "check_name").alias("sample_name"),
-        "place",
-        F.to_csv("record", options).alias("line"),
-    )
-    for label, error in (errors or {}).items():
-        line = F.to_csv(F.struct(F.lit(error)), options)
-        lines = lines.union(samples.sparkSession.range(1).select(F.lit(label), F.lit(1), line))
     folder = join_path(output, "samples")
-    ordered = lines.repartition("sample_name").sortWithinPartitions("sample_name", "place").drop("place")
-    ordered.write.option("partitionOverwriteMode", "static").partitionBy("sample_name").mode("overwrite").text(folder)
+    # The files have no header, so the fields go by position and their own names cannot clash.
+    names = samples.schema["record"].dataType.names
+    fields = [f"record.{quoted(name)} AS field_{index}" for index, name in enumerate(names)] or ["'' AS field"]
+    named = samples.withColumn("sample_name", F.concat_ws("_", "column_name", "check_name"))
+    _write(named.sortWithinPartitions("sample_name", "place").selectExpr("sample_name", *fields), folder, "overwrite")
+    if errors:
+        lines = F.explode(F.create_map(*[F.lit(text) for pair in errors.items() for text in pair]))
+        _write(samples.sparkSession.range(1).select(lines.alias("sample_name", "error")), folder, "append")
     return folder
 
 
 def read_samples(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The saved sample rows of a table with that schema, and their ``sample_name``."""
+    """The saved rows of a table with that schema, and their ``sample_name``. Error lines do not fit it."""
     named = StructType([*schema.fields, StructField("sample_name", StringType())])
     return read_delimited(spark, literal_path(join_path(output, "samples")), SAMPLE_CSV, named)
+
+
+def _write(rows: DataFrame, folder: str, mode: str) -> None:
+    # A dynamic overwrite, if the session asked for it, would keep the samples of checks that now pass.
+    writer = rows.write.options(**SAMPLE_CSV.write_options(), partitionOverwriteMode="static")
+    writer.partitionBy("sample_name").csv(folder, mode=mode)

@@ -4,14 +4,15 @@ Inputs are read as text. The rules then see what the sender wrote, and no pass i
 inferring types.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.errors import ConfigurationError
-from feedgate.operators.evaluate import failure_samples, report
+from feedgate.operators.evaluate import SAMPLE_SIZE, early_samples, failure_samples, report
 from feedgate.plans.checks import FAILED, ValueCheck
 from feedgate.plans.rules import RuleBook
 from feedgate.plans.suite import Suite, parse_json
@@ -20,6 +21,9 @@ from feedgate.sources.csv import read_csv
 from feedgate.storage import Storage, join_path
 from feedgate.workspace import save_table
 
+# With this many violations, a sample is usually complete within the first hundredth of the input.
+_COMMON_VIOLATIONS = 100 * SAMPLE_SIZE
+
 
 def find_entry(spark: SparkSession, dataset_name: str, rule_file: str) -> dict[str, Any]:
     """The first entry of the rule file, a JSON array of objects, that has exactly this name."""
@@ -70,14 +74,23 @@ def validate_columns(
     return check_and_sample(read_csv(spark, input_path, multiline=multiline), suite, output_path)
 
 
-def check_and_sample(rows: DataFrame, suite: Suite, output_path: str, order_by: Sequence[str] = ()) -> DataFrame:
+def check_and_sample(rows: DataFrame, suite: Suite, output_path: str) -> DataFrame:
     """Save the report to ``output_path/report`` and samples of each failed check to ``output_path/samples``.
 
-    One pass counts all violations. A second one, only if a value check failed, samples them all.
+    One pass counts all violations, and the counts decide how to sample. Common violations are
+    taken from the start of the input. Rare ones, if there are any, share one more pass.
     """
     saved = save_table(report(rows, suite), join_path(output_path, "report"), mode="overwrite")
-    details = {(row.check_name, row.column_name): row.detail for row in saved.where(saved.status == FAILED).collect()}
-    failed = [check for check in suite.checks if (check.name, check.column) in details]
-    errors = {check.label: details[check.name, check.column] for check in failed if not isinstance(check, ValueCheck)}
-    write_samples(failure_samples(rows, Suite.of(*failed), order_by), output_path, errors)
+    failures = {(row.check_name, row.column_name): row for row in saved.where(saved.status == FAILED).collect()}
+    common, rare, errors = [], [], {}
+    for check in suite.checks:
+        if (failure := failures.get((check.name, check.column))) is None:
+            continue
+        if not isinstance(check, ValueCheck):
+            errors[check.label] = failure.detail
+        elif failure.observed >= _COMMON_VIOLATIONS:
+            common.append(early_samples(rows, check))
+        else:
+            rare.append(check)
+    write_samples(reduce(DataFrame.union, common, failure_samples(rows, Suite.of(*rare))), output_path, errors)
     return saved

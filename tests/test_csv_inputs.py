@@ -86,6 +86,12 @@ def test_a_passing_rerun_leaves_no_stale_sample_and_spares_other_files(spark, tm
     assert visible_files(output / "samples") == {} and (output / "notes.txt").read_text() == "keep"
 
 
+def test_common_and_rare_violations_are_both_sampled(spark, tmp_path):
+    source = write_text(tmp_path / "in.csv", "a,b\n" + "".join(f"{n},\n" for n in range(5000)) + "last,1\n")
+    validate_columns(spark, source, {"a": ["is_numeric"], "b": ["not_null"]}, str(tmp_path / "out"))
+    assert feed_lines(tmp_path / "out" / "samples") == [*(f"{n}," for n in range(10)), "last,1"]
+
+
 @pytest.mark.parametrize(
     ("text", "columns", "row_count"),
     [("", 0, 0), ("a,b\n", 2, 0), ("a,b,c\n1,2\n1,2,3,4\n", 3, 2), ("a,b\r\n1,2\r\n", 2, 1)],

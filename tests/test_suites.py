@@ -21,7 +21,7 @@ from feedgate import (
     require_passed,
     violations,
 )
-from feedgate.operators.evaluate import with_reasons
+from feedgate.operators.evaluate import early_samples, with_reasons
 from tests.support import frame, physical_plan, rows_of
 
 ENTRY = {
@@ -140,6 +140,19 @@ def test_samples_are_the_first_rows_of_each_check(spark):
     assert rows_of(samples.select("column_name", "record.id")) == [*[("a", id) for id in range(10)], ("b", 94)]
 
 
+def test_early_samples_do_not_read_on(spark):
+    endless = spark.range(10**15, numPartitions=10_000).selectExpr("id", "if(id % 2 = 0, NULL, 1) AS v")
+    samples = early_samples(endless, ValueCheck(NOT_NULL, "v"), size=3)
+    assert rows_of(samples.select("place", "record.id")) == [(1, 0), (2, 2), (3, 4)]
+
+
+def test_a_suite_of_hundreds_of_checks(spark):
+    rows = spark.range(300).selectExpr(*[f"if(id = {index}, 'x', string(id)) AS c{index}" for index in range(300)])
+    suite = Suite.from_entry({"not_null": rows.columns, "is_numeric": rows.columns})
+    assert [row.observed for row in report(rows, suite).collect()] == [0] * 300 + [1] * 300
+    assert violations(rows, suite).count() == 300
+
+
 def test_registered_rules_work_in_both_rule_formats(people):
     rules = RuleBook()
     rules.register("short", lambda value: F.length(value) > 2, "Long values.")
