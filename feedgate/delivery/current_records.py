@@ -44,7 +44,7 @@ class CurrentContacts:
         """
         invalid = is_invalid(load, self._suite)
         set_aside = with_reasons(load.where(invalid), self._suite)
-        set_aside.write.parquet(join_path(self._set_aside, f"load={load_name}"), mode="overwrite")
+        save_table(set_aside, join_path(self._set_aside, f"load={load_name}"), replace=True)
         current = self.read()
         candidates = latest_rows(load.where(~invalid).select(*current.columns), [KEY], RECENCY)
         known = current.select(KEY, F.struct(*RECENCY).alias("known"))
@@ -66,7 +66,7 @@ def write_snapshot(
     rows = rows.where(f"{KEY} != ''").where(landed_on <= F.lit(day))
     if earlier:
         rows = rows.where(landed_on > F.lit(earlier[0])).unionByName(earlier[1])
-    return save_table(latest_rows(rows, [KEY], RECENCY), join_path(folder, f"snapshot_{day:%Y%m%d}"), "overwrite")
+    return save_table(latest_rows(rows, [KEY], RECENCY), join_path(folder, f"snapshot_{day:%Y%m%d}"), replace=True)
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> DataFrame:

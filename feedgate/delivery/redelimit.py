@@ -59,7 +59,7 @@ class LandedFeeds:
         refused = decided.where("file_id != owner.file_id").selectExpr(
             "file_id", "feed_name", "owner.file_id AS delivered_file_id"
         )
-        refused = save_table(refused, join_path(self._records, "refused"), mode="overwrite")
+        refused = save_table(refused, join_path(self._records, "refused"), replace=True)
         self._write(area, decided.where("owner.new AND file_id = owner.file_id").select("file_id", "feed_name"))
         return refused
 

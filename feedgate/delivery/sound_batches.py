@@ -12,7 +12,7 @@ from feedgate.plans.checks import PASSED
 from feedgate.plans.suite import Suite
 from feedgate.sinks.folders import read_feeds, write_feeds
 from feedgate.storage import join_path
-from feedgate.workspace import materialize, new_folder
+from feedgate.workspace import materialize, new_folder, save_table
 
 
 def deliver_sound_batches(
@@ -28,7 +28,7 @@ def deliver_sound_batches(
     judged = verdicts(rows, suite, BATCH)
     batches = materialize(judged.selectExpr("*", f"if(size({failed}) = 0, {name}, NULL) AS feed_name"))
     held = batches.selectExpr(*BATCH, f"inline({failed})")
-    held.write.parquet(join_path(reports, f"held_{run_date:%Y%m%d}"), mode="overwrite")
+    save_table(held, join_path(reports, f"held_{run_date:%Y%m%d}"), replace=True)
     sound = batches.where("feed_name IS NOT NULL").select(*BATCH)
     passing = salted_join(rows, sound, BATCH, ["row_id"], "left_semi")
     write_feeds(passing, F.expr(name), destination, replace=replace, columns=rows.columns)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.landing.record_checks import located, violating_records
 from feedgate.landing.rule_entries import read_datasets
+from feedgate.operators.skew import salted_join
 from feedgate.plans.checks import ERROR, FAILED, MISSING_COLUMNS, PASSED, SKIPPED
 from feedgate.sources.landing import LandingArea
 from feedgate.workspace import materialize
@@ -37,7 +38,7 @@ def report_datasets(area: LandingArea, datasets: DataFrame, gated: bool = False)
 
     Records are read by position under the header of the folder's first file that has one. A
     dataset without files gets the single row 'source' with status 'error'. If ``gated``, a
-    dataset that lacks an expected column has its other checks skipped and its records left unread.
+    dataset that lacks an expected column has its other checks skipped and its records left unparsed.
     """
     folders = area.catalog.groupBy("folder").agg(
         F.expr("sum(record_count) AS record_count"),
@@ -50,9 +51,10 @@ def report_datasets(area: LandingArea, datasets: DataFrame, gated: bool = False)
         .withColumn("stopped", F.expr("coalesce(size(missing) > 0, false)") & gated)
     )
     to_scan = sources.where("NOT stopped AND size(checks) > 0").select("folder", "dataset", "checks")
-    per_file = materialize(area.catalog.select("folder", "file_id", "header_line_no").join(to_scan, "folder"))
+    records = area.records(area.catalog.select("folder", "file_id", "header_line_no")).drop("fields")
+    records = salted_join(records, to_scan, ["folder"], ["file_id", "line_no"])
     check = ["dataset", "check_name", "column_name"]
-    counts = violating_records(area, per_file).groupBy(*check).agg(F.expr("count(*) AS violations"))
+    counts = violating_records(records).groupBy(*check).agg(F.expr("count(*) AS violations"))
     return (
         sources.selectExpr("*", _REPORT_ROWS)
         .join(counts, check, "left")

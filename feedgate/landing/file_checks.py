@@ -53,7 +53,7 @@ def check_values(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """Per dataset, file and value check: the violating records, or 'error' if the file lacks the column."""
     per_file = _files_with_checks(area.summaries(), datasets.where("size(value_checks) > 0"))
     check = ["dataset", "file_id", "check_name", "column_name"]
-    counts = violating_records(area, per_file).groupBy(*check).agg(F.expr("count(*) AS violations"))
+    counts = violating_records(area.records(per_file)).groupBy(*check).agg(F.expr("count(*) AS violations"))
     return (
         per_file.selectExpr("dataset", "file_id", "inline(checks)")
         .join(counts, check, "left")
@@ -69,7 +69,7 @@ def judge_files(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """One ``verdict`` per dataset and file. The records of files with a faulty header are not examined."""
     per_file = _files_with_checks(area.summaries(), datasets)
     bad_records = (
-        violating_records(area, per_file.where("header_fault IS NULL"))
+        violating_records(area.records(per_file.where("header_fault IS NULL")))
         .groupBy("dataset", "file_id")
         .agg(F.expr("count(DISTINCT line_no) AS violating"))
     )

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import with_column_once
-from feedgate.functions.csv_fields import position_in, value_at
+from feedgate.functions.csv_fields import position_in, raw_fields, value_at
 from feedgate.plans.rules import RuleBook
-from feedgate.sources.landing import LandingArea
 
 
 def located(value_checks: str, header: str) -> Column:
@@ -14,13 +13,13 @@ def located(value_checks: str, header: str) -> Column:
     return F.transform(value_checks, lambda check: check.withField("field_no", position_in(header, check.column_name)))
 
 
-def violating_records(area: LandingArea, per_file: DataFrame, rules: RuleBook | None = None) -> DataFrame:
-    """One row per record and check that it fails, with ``check_name``, ``column_name`` and its file's row.
+def violating_records(records: DataFrame, rules: RuleBook | None = None) -> DataFrame:
+    """Each record once per check that it fails, with that ``check_name`` and ``column_name`` and the ``value``.
 
-    ``per_file`` has file_id, header_line_no and the :func:`located` array ``checks``. Every line
-    is split once, however many checks its file has, and only checked fields are unquoted.
+    ``records`` has ``line_text`` and the :func:`located` array ``checks``. A line is split once,
+    however many checks it has, and only checked fields are unquoted.
     """
     rules = rules or RuleBook()
-    cells = area.records(per_file).selectExpr("*", "inline(checks)").where("field_no IS NOT NULL")
-    cells = with_column_once(cells, "value", value_at("fields", "field_no")).drop("checks", "fields")
-    return cells.where(rules.violated(F.col("check_name"), F.col("value")))
+    cells = records.withColumn("fields", raw_fields("line_text")).selectExpr("*", "inline(checks)")
+    cells = with_column_once(cells.where("field_no IS NOT NULL"), "value", value_at("fields", "field_no"))
+    return cells.where(rules.violated(F.col("check_name"), F.col("value"))).drop("checks", "fields")

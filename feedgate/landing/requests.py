@@ -17,7 +17,7 @@ from feedgate.plans.rules import IS_NUMERIC, NOT_NULL, RuleBook
 from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import read_table
 from feedgate.storage import join_path
-from feedgate.workspace import materialize, new_folder
+from feedgate.workspace import materialize, new_folder, save_table
 
 REQUEST_RULES = (NOT_NULL, IS_NUMERIC)
 
@@ -81,7 +81,8 @@ def run_requests(area: LandingArea, requests: DataFrame, output_path: str, rules
     per_file = checks.where("field_no IS NOT NULL").groupBy("file_id", "header_line_no").agg(
         F.expr("collect_set(struct(check_name, column_name, field_no)) AS checks")
     )
-    found = materialize(violating_records(area, materialize(per_file), rules).select(*_CHECK, "line_no", "line_text"))
+    found = violating_records(area.records(materialize(per_file)), rules)
+    found = materialize(found.select(*_CHECK, "line_no", "line_text"))
     samples = top_rows(found, _CHECK, ["line_no"], SAMPLE_SIZE).groupBy(*_CHECK).agg(
         F.expr("collect_list(struct(place, line_no, line_text)) AS samples")
     )
@@ -91,15 +92,15 @@ def run_requests(area: LandingArea, requests: DataFrame, output_path: str, rules
     results = materialize(
         results.selectExpr("*", _OBSERVED).selectExpr(*key, _STATUS, "observed", "output_path", "samples")
     )
-    saved = results.selectExpr(*key, "output_path", "inline(samples)")
-    saved.write.parquet(join_path(output_path, "samples"), mode="overwrite")
+    sampled = results.selectExpr(*key, "output_path", "inline(samples)")
+    save_table(sampled, join_path(output_path, "samples"), replace=True)
     return results.select(*key, "status", "observed")
 
 
 def _checks_on_files(area: LandingArea, requests: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per request and check. A request that cannot run has one row without a check."""
     files = area.summaries().select("path", "file_id", "header_line_no", "header", "record_count")
-    named = salted_join(materialize(parse_requests(requests)), files, ["path"], ["request_id"], "left")
+    named = salted_join(parse_requests(requests), files, ["path"], ["request_id"], "left")
     is_value_rule = F.col("check_name").isin([rule.name for rule in rules])
     return (
         named.where("file_id IS NULL OR checks IS NULL OR size(checks) > 0")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedgate.dialects import SAMPLE_CSV
 from feedgate.functions.columns import quoted
 from feedgate.sources.csv import read_delimited
-from feedgate.storage import join_path, literal_path
+from feedgate.storage import Storage, join_path, literal_path
 
 
 def write_samples(samples: DataFrame, output: str, errors: Mapping[str, str] | None = None) -> str:
@@ -24,7 +24,8 @@ def write_samples(samples: DataFrame, output: str, errors: Mapping[str, str] | N
     names = samples.schema["record"].dataType.names
     fields = [f"record.{quoted(name)} AS field_{index}" for index, name in enumerate(names)] or ["'' AS field"]
     named = samples.withColumn("sample_name", F.concat_ws("_", "column_name", "check_name"))
-    _write(named.sortWithinPartitions("sample_name", "place").selectExpr("sample_name", *fields), folder, "overwrite")
+    records = named.sortWithinPartitions("sample_name", "place").selectExpr("sample_name", *fields)
+    _write(records, folder, Storage(samples.sparkSession, folder).write_mode(folder, replace=True))
     if errors:
         lines = F.explode(F.create_map(*[F.lit(text) for pair in errors.items() for text in pair]))
         _write(samples.sparkSession.range(1).select(lines.alias("sample_name", "error")), folder, "append")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from feedgate.errors import DestinationExists
+
 # Folders that feedgate keeps beside its outputs start with this; Spark's readers skip them.
 CONTROL_PREFIX = "_feedgate-"
 
@@ -49,6 +51,20 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def write_mode(self, folder: str, replace: bool) -> str:
+        """The save mode for a Spark write to ``folder``.
+
+        Overwriting empties a folder, so it is allowed only for one that an earlier write produced.
+        A mistyped path then costs an error rather than somebody's files.
+        """
+        if not self.exists(folder):
+            return "errorifexists"
+        if not replace:
+            raise DestinationExists(f"{folder} already exists.")
+        if not self.exists(join_path(folder, "_SUCCESS")) and not all(map(_is_written_by_spark, self.children(folder))):
+            raise DestinationExists(f"{folder} holds files that are not an earlier output, so it is not replaced.")
+        return "overwrite"
+
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
@@ -84,3 +100,7 @@ class Storage:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+
+def _is_written_by_spark(name: str) -> bool:
+    return name.startswith(("part-", "_temporary", ".spark-staging")) or "=" in name

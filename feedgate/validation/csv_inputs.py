@@ -80,7 +80,7 @@ def check_and_sample(rows: DataFrame, suite: Suite, output_path: str) -> DataFra
     One pass counts all violations, and the counts decide how to sample. Common violations are
     taken from the start of the input. Rare ones, if there are any, share one more pass.
     """
-    saved = save_table(report(rows, suite), join_path(output_path, "report"), mode="overwrite")
+    saved = save_table(report(rows, suite), join_path(output_path, "report"), replace=True)
     failures = {(row.check_name, row.column_name): row for row in saved.where(saved.status == FAILED).collect()}
     common, rare, errors = [], [], {}
     for check in suite.checks:

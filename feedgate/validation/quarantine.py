@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedgate.contacts import VALID_ROW, read_contacts
 from feedgate.operators.evaluate import with_reasons
 from feedgate.plans.rules import IS_NUMERIC
 from feedgate.plans.suite import Suite
-from feedgate.storage import join_path, literal_path
-from feedgate.workspace import new_folder
+from feedgate.storage import join_path
+from feedgate.workspace import new_folder, save_table
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
@@ -21,20 +20,13 @@ def routed(rows: DataFrame, suite: Suite) -> DataFrame:
 
 
 def split_rows(rows: DataFrame, suite: Suite, output_path: str) -> DataFrame:
-    """Write the accepted table and the quarantine below ``output_path/rows``, and return both read back.
+    """Write the tables ``destination=accepted`` and ``destination=quarantine`` below ``output_path/rows``.
 
     They are the two partitions of one write. The input is therefore read once, no row can end up
-    in both or neither, and a rerun replaces both even if one of them is now empty.
+    in both or neither, and a rerun replaces both even if one of them is now empty. Returns both
+    read back; a filter on ``destination`` reads only the one that it names.
     """
-    marked = routed(rows, suite)
-    writer = marked.write.option("partitionOverwriteMode", "static").partitionBy("destination")
-    writer.parquet(join_path(output_path, "rows"), mode="overwrite")
-    return read_split(rows.sparkSession, output_path, marked.schema)
-
-
-def read_split(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
-    """Both tables; a filter on ``destination`` reads only the one that it names."""
-    return spark.read.schema(schema).parquet(literal_path(join_path(output_path, "rows")))
+    return save_table(routed(rows, suite), join_path(output_path, "rows"), replace=True, partition_by=["destination"])
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.errors import ConfigurationError
-from feedgate.storage import literal_path
+from feedgate.storage import Storage, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,10 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet and return the written table."""
-    rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+def save_table(rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as Parquet, in place of all of an earlier table if ``replace``, and return the written table."""
+    spark = rows.sparkSession
+    mode = Storage(spark, path).write_mode(path, replace) if replace else "errorifexists"
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from feedgate.sinks.folders import read_feed_files, read_feeds, write_feeds
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sinks.ledger import Ledger
 from feedgate.sources.csv import read_delimited
+from feedgate.workspace import save_table
 from tests.support import feed_lines, frame, rows_of, visible_files, write_text
 
 PADDING = "".join(map(chr, range(0x21)))
@@ -61,6 +62,15 @@ def test_a_feed_is_replaced_only_on_request(spark, tmp_path):
     assert feed_lines(write_feed(spark.range(5, 6), path, overwrite=True)) == ["5"]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    write_text(tmp_path / "invoice.pdf", "keep")
+    with pytest.raises(DestinationExists, match="not an earlier output"):
+        write_feed(spark.range(1), str(tmp_path), overwrite=True)
+    with pytest.raises(DestinationExists, match="not an earlier output"):
+        save_table(spark.range(1), str(tmp_path), replace=True)
+    assert visible_files(tmp_path) == {"invoice.pdf": b"keep"}
+
+
 def test_named_feeds_keep_awkward_names(spark, tmp_path):
     names = ["a.csv", "é +%20=.csv", "_x", "[1]*"]
     rows = frame(spark, enumerate(names), "id int, name string")
