@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from feedgate.dialects import FEED, Dialect
 from feedgate.functions.csv_fields import feed_line, field_value, field_values
 from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name
+from feedgate.operators.ranking import top_rows
 from feedgate.operators.skew import salted_join
-from feedgate.sinks.files import read_line_parts, write_line_parts
+from feedgate.sinks.files import path_in, read_line_parts, with_existence, write_line_parts
 from feedgate.sinks.folders import write_feed
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sources.csv import read_csv
 from feedgate.sources.landing import LandingArea
-from feedgate.storage import CONTROL_PREFIX, join_path
+from feedgate.storage import CONTROL_PREFIX, Storage, join_path
 from feedgate.workspace import materialize, new_folder, save_table
 
+_FEED_SCHEMA = "feed_name string, file_id bigint"
+
 
 def redelimit_csv(
     spark: SparkSession,
@@ -38,29 +41,30 @@ def redelimit_csv(
 class LandedFeeds:
     """A destination with one feed folder per landed file, named after the file and its arrival day.
 
-    A feed is never overwritten. A name belongs to the file that an earlier run delivered under
-    it, or else to the earliest landed, and other files of that name are recorded as refused.
+    Nothing in the destination is ever overwritten. A free name goes to the earliest landed file
+    that asks for it, and all other files of that name are recorded as refused. Names are claimed
+    before any feed is written, so the next run can finish the feeds of a stopped one.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
-        self.destination = destination
-        self._records = join_path(destination, f"{CONTROL_PREFIX}records")
-        self._parts = KeyedTable(
-            spark, join_path(self._records, "delivered"), "path string, feed_name string, file_id bigint", ["path"]
-        )
+        self.spark, self.destination = spark, destination
+        records = join_path(destination, f"{CONTROL_PREFIX}records")
+        self._owners = KeyedTable(spark, join_path(records, "owners"), _FEED_SCHEMA, ["feed_name"])
+        self._parts = KeyedTable(spark, join_path(records, "parts"), f"path string, {_FEED_SCHEMA}", ["path"])
+        self._refused = join_path(records, "refused")
 
     def deliver(self, area: LandingArea) -> DataFrame:
-        """Write the feeds that are not there yet, and return the saved list of refused files."""
+        """Write the feeds that are not there yet, and return the saved list of refused files.
+
+        A refused file's ``owner_file_id`` is null if its name was taken by something else than a landed file.
+        """
         named = area.files.select("file_id", "landed_at", feed_name(file_name("path"), "landed_at").alias("feed_name"))
-        delivered = self._parts.read().select("feed_name", "file_id", F.lit(False).alias("new"))
-        claims = named.withColumn("new", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
-        owners = claims.groupBy("feed_name").agg(F.expr("min(struct(new, landed_at, file_id)) AS owner"))
-        decided = materialize(salted_join(named, owners, ["feed_name"], ["file_id"]))
-        refused = decided.where("file_id != owner.file_id").selectExpr(
-            "file_id", "feed_name", "owner.file_id AS delivered_file_id"
-        )
-        refused = save_table(refused, join_path(self._records, "refused"), replace=True)
-        self._write(area, decided.where("owner.new AND file_id = owner.file_id").select("file_id", "feed_name"))
+        self._claim_free_names(named)
+        owners = self._owners.read()
+        owned = salted_join(named, owners.toDF("feed_name", "owner_file_id"), ["feed_name"], ["file_id"], "left")
+        refused = owned.where("NOT file_id <=> owner_file_id").select("file_id", "feed_name", "owner_file_id")
+        refused = save_table(refused, self._refused, replace=True)
+        self._write(area, owners.join(self._parts.read(), "feed_name", "left_anti"))
         return refused
 
     def read(self) -> DataFrame:
@@ -68,6 +72,14 @@ class LandedFeeds:
         lines = read_line_parts(self._parts.read())
         return lines.select("feed_name", "file_id", field_values("line", FEED.separator).alias("field_values"))
 
+    def _claim_free_names(self, named: DataFrame) -> None:
+        earliest = top_rows(named, ["feed_name"], ["landed_at", "file_id"], 1)
+        free = earliest.join(self._owners.read(), "feed_name", "left_anti").select("feed_name", "file_id")
+        if Storage(self.spark, self.destination).exists(self.destination):
+            paths = free.withColumn("path", path_in(self.spark, self.destination, F.col("feed_name")))
+            free = with_existence(paths).where("NOT exists")
+        self._owners.upsert(free)
+
     def _write(self, area: LandingArea, feeds: DataFrame) -> None:
         headers = area.summaries().selectExpr("file_id", "header_line_no", "size(header) AS header_count")
         per_file = materialize(feeds.join(headers, "file_id"))

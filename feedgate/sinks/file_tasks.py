@@ -97,6 +97,14 @@ def digest_files(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield counted.append_column("content_sha256", pa.array(digests, pa.string()))
 
 
+def look_up_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add whether anything exists at each row's ``path``."""
+    for batch in batches:
+        located = map(_locate, batch["path"].to_pylist())
+        found = [file_system.get_file_info(path).type != fs.FileType.NotFound for file_system, path in located]
+        yield batch.append_column("exists", pa.array(found, pa.bool_()))
+
+
 def _joined_runs(batches: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
     for batch in filter(len, batches):
         names, parts = batch["name"], batch["part"]

@@ -60,6 +60,23 @@ def test_landed_feeds_are_never_overwritten(spark, tmp_path):
     assert [row.field_values for row in feeds.read().collect()] == [['"q"', "a|b"], ["short", None]]
 
 
+def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_path, monkeypatch):
+    def stop(*args):
+        raise InterruptedError
+
+    write_text(tmp_path / "taken_20230831.csv" / "part-00000.csv", "keep")
+    area = landing_area(spark, {"taken.csv": ["h", "new"], "free.csv": ["h", "1"]})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("feedgate.delivery.redelimit.write_line_parts", stop)
+        LandedFeeds(spark, str(tmp_path)).deliver(area)
+    write_text(tmp_path / "free_20230831.csv" / "part-00000.csv", "left by the stopped run")
+    assert rows_of(LandedFeeds(spark, str(tmp_path)).deliver(area)) == [(1, "taken_20230831.csv", None)]
+    assert visible_files(tmp_path) == {
+        "free_20230831.csv/part-00000.csv": b"1\n",
+        "taken_20230831.csv/part-00000.csv": b"keep",
+    }
+
+
 def test_a_rerun_leaves_the_same_archive(spark, tmp_path):
     area = landing_area(spark, {"a/x.csv": ["old"], "b/x.csv": ["\ufeffh", "", '"open'], "README": []})
     for _ in range(2):
