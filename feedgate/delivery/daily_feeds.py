@@ -1,14 +1,16 @@
 """One feed per arrival day, in a backfill that can be stopped and run again."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgate.functions.columns import quoted
 from feedgate.functions.paths import date_stamp
-from feedgate.sinks.folders import write_feeds
+from feedgate.sinks.folders import read_feeds, write_feeds
 from feedgate.sinks.ledger import Ledger
 
 
@@ -22,7 +24,8 @@ class DailyFeeds:
     def __init__(
         self, spark: SparkSession, destination: str, feed: str, columns: Sequence[str], day: str = "landed_at"
     ):
-        self.destination, self.feed, self.columns, self.day = destination, feed, list(columns), day
+        self.spark, self.destination = spark, destination
+        self.feed, self.columns, self.day = feed, list(columns), day
         self._ledger = Ledger(spark, destination, feed)
 
     def finished(self) -> dict[str, int]:
@@ -49,3 +52,17 @@ class DailyFeeds:
             rows = rows.where(f"date({quoted(self.day)}) NOT IN ({finished_days})")
         name = F.concat(F.lit(prefix), date_stamp(quoted(self.day)), F.lit(suffix))
         return write_feeds(rows, name, self.destination, replace=True, columns=self.columns)
+
+    def control_totals(self, schema: str | StructType, key: str) -> DataFrame:
+        """Per feed as stored: its rows, its distinct, lowest and highest ``key``, and the run that finished it.
+
+        ``finished_by_run`` is null for a feed that a stopped run left behind.
+        """
+        runs = F.from_json(F.lit(json.dumps(self.finished())), "map<string, int>")
+        totals = read_feeds(self.spark, self.destination, schema).groupBy("feed_name").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(quoted(key)).alias("distinct_rows"),
+            F.min(quoted(key)).alias(f"min_{key}"),
+            F.max(quoted(key)).alias(f"max_{key}"),
+        )
+        return totals.withColumn("finished_by_run", F.try_element_at(runs, "feed_name"))

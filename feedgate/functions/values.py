@@ -39,6 +39,11 @@ def is_plain_number(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_PLAIN_NUMBER)
 
 
+def is_whole_number(text: ColumnOrName) -> Column:
+    """Whether the whole text is an optional sign and up to 38 digits, leading zeros aside; null for null."""
+    return as_column(text).rlike(_WHOLE_NUMBER)
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and the infinities. Spark sorts NaN above infinity, so one test covers all three."""
     return F.abs(number) < float("inf")
@@ -57,22 +62,16 @@ def as_finite_double(text: ColumnOrName) -> Column:
     return F.when(reads_as_double(text), F.when(is_finite(number), number))
 
 
-def as_whole_number(text: ColumnOrName) -> Column:
-    """An optional sign and up to 38 significant digits as ``decimal(38,0)``, or null."""
-    text = as_column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.cast("decimal(38,0)"))
-
-
 def as_int(text: ColumnOrName) -> Column:
     """An optional sign and digits within 32 bits as an int, or null. Padding and ``42.0`` do not fit."""
     text = as_column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    return F.when(is_whole_number(text), text.try_cast("int"))
 
 
 def as_bigint(text: ColumnOrName) -> Column:
     """An optional sign and digits within 64 bits as a bigint, or null."""
     text = as_column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return F.when(is_whole_number(text), text.try_cast("bigint"))
 
 
 def as_boolean(text: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedgate.storage import join_path
 
@@ -44,12 +45,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def arriving_files(spark: SparkSession, schema: str, files_per_increment: int | None = None) -> DataStreamReader:
+    """A reader for files that appear in a folder, however old they are.
+
+    By default Spark would silently skip a file that is a week older than the newest one.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_increment: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear anywhere below ``folder`` as rows of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder)
+    return arriving_files(spark, SCHEMAS[name], files_per_increment).parquet(folder, recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedgate.functions.columns import quoted
 from feedgate.functions.paths import date_stamp
 from feedgate.plans.suite import Suite
 from feedgate.sources.csv import csv_options
-from feedgate.sources.tables import empty_table
+from feedgate.sources.tables import arriving_files, empty_table
 from feedgate.storage import Storage
 from feedgate.streaming.job import StreamingJob
 from feedgate.validation.quarantine import routed
@@ -50,10 +50,8 @@ class StreamingFeeds(StreamingJob):
 
     def watch(self, inbox: str, files_per_increment: int | None = None, multiline: bool = True) -> DataFrame:
         """The stream of the files that appear in ``inbox``. A file with another header stops the job."""
-        reader = self.spark.readStream.schema(self._as_text).options(**csv_options(multiline))
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        return reader.csv(inbox)
+        reader = arriving_files(self.spark, self._as_text, files_per_increment)
+        return reader.options(**csv_options(multiline)).csv(inbox)
 
     def read(self) -> DataFrame:
         """All feeds, with ``feed_date`` as YYYYMMDD, or null where ``day`` was no date."""

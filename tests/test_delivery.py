@@ -95,6 +95,10 @@ def test_a_backfill_resumes_without_touching_finished_feeds(spark, tmp_path):
 
     assert run().deliver(rows, before=date(2023, 8, 2)) == ["people_20230801.csv"]
     run().write_unfinished(rows.where("row_id = 2"))
+    assert rows_of(run().control_totals("row_id bigint", "row_id")) == [
+        ("people_20230801.csv", 2, 2, 0, 1, 1),
+        ("people_20230802.csv", 1, 1, 2, 2, None),
+    ]
     finished = visible_files(tmp_path / "people_20230801.csv")
     assert run().deliver(rows) == ["people_20230802.csv", "people_20230804.csv"]
     assert run().deliver(rows) == []

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
+from feedgate.landing.column_types import infer_types, rewritten_codes
 from feedgate.landing.dataset_suites import report_datasets
 from feedgate.landing.requests import run_requests
 from feedgate.landing.resends import find_resends
 from feedgate.landing.rule_entries import datasets
 from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import SCHEMAS
-from tests.support import frame, landing_area, rows_of, settings
+from tests.support import frame, landing_area, physical_plan, rows_of, settings
 
 
 def test_requests_save_ten_records_per_failed_check(spark, tmp_path):
@@ -49,6 +50,28 @@ def test_a_dataset_is_read_by_position_under_its_first_header(spark):
     assert rows_of(checked) == [("min_rows", "passed", 2), ("numeric_values", "failed", 1)]
 
 
+def test_integer_types_end_exactly_at_their_limits(spark):
+    expected = {
+        "-2147483648": "int",
+        "000000000000000000000000000000000000000002147483647": "int",
+        "2147483648": "bigint",
+        "-9223372036854775808": "bigint",
+        "9223372036854775808": "decimal",
+        "-" + "9" * 38: "decimal",
+        "9" * 39: "double",
+    }
+    area = landing_area(spark, {"in/a": [",".join(expected)] * 2})
+    assert {row.column_name: row.inferred_type for row in infer_types(area).collect()} == expected
+
+
+def test_rewritten_codes_are_shown_as_they_were_written(spark):
+    expected = {"007": "7", "+7": "7", "-007": "-7", "-0": "0", "00": "0", "+" + "9" * 38: "9" * 38}
+    area = landing_area(spark, {"in/a": ["a,b,c,d,e,f", "1,1,1,1,1,1", ",".join(expected), "02,02,02,02,02,02"]})
+    found = rewritten_codes(area)
+    assert {row.example_text: row.example_result for row in found.collect()} == expected
+    assert "SortAggregate" not in physical_plan(found)
+
+
 def test_waiting_times_ignore_the_sessions_daylight_saving(spark):
     area = landing_area(spark, {"in/a": ["h", "1"], "in/b": ["h", "1"]})
     times = "if(file_id = 1, TIMESTAMP_NTZ '2023-03-12 02:30:00', TIMESTAMP_NTZ '2023-03-12 03:10:00.9') AS landed_at"

@@ -1,5 +1,6 @@
 """Streams that are cut, reordered, restarted and made to repeat an increment."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -141,7 +142,8 @@ def test_csv_files_are_appended_to_dated_feeds_once(spark, tmp_path):
     write_text(tmp_path / "inbox" / "b.csv", 'Id,At,Note\n007,2023-08-31 23:59:59," a|\nb "\n2,soon,x\n')
     new_job().catch_up(new_job().watch(str(tmp_path / "inbox")))
     forget_last_increment(tmp_path / "job")
-    write_text(tmp_path / "inbox" / "a.csv", "Id,At,Note\n3,2023-08-31T01:00:00, \n")
+    long_delayed = write_text(tmp_path / "inbox" / "a.csv", "Id,At,Note\n3,2023-08-31T01:00:00, \n")
+    os.utime(long_delayed, (10**9, 10**9))
     new_job().catch_up(new_job().watch(str(tmp_path / "inbox")))
     assert rows_of(new_job().read().drop("At")) == [
         ("007", "a|\nb", "20230831"), ("2", "x", None), ("3", None, "20230831")

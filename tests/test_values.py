@@ -75,7 +75,7 @@ def test_typed_columns_are_judged_by_value_not_by_print(spark):
             },
         ),
         (values.as_bigint, {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "7\n": None}),
-        (values.as_whole_number, {"00" + "9" * 38: Decimal("9" * 38), "9" * 39: None, "-0": Decimal(0)}),
+        (values.is_whole_number, {"00" + "9" * 38: True, "9" * 39: False, "-0": True, "+": False}),
         (values.as_finite_double, {"1e3": 1000.0, "1e999": None, "NaN": None, "-Inf": None, "x": None}),
         (values.as_boolean, {"TRUE": True, "false": False, "t": None, " true": None}),
         (values.as_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "0000-01-01": None, "2023-2-3": None}),
