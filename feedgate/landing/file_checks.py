@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.landing.record_checks import located, violating_records
 from feedgate.landing.rule_entries import read_datasets
+from feedgate.operators.skew import salted_join
 from feedgate.plans.checks import (
     DEFAULT_MIN_ROW_COUNT,
     ERROR,
@@ -35,8 +36,7 @@ def check_headers(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """Per dataset with expected columns and file of it: the missing names, and whether the column count fits."""
     wrong_count = f"printf('{WRONG_COLUMN_COUNT}', expected_count, column_count)"
     return (
-        area.summaries()
-        .join(datasets.where("size(expected_columns) > 0"), "folder")
+        _per_dataset(area, datasets.where("size(expected_columns) > 0"))
         .selectExpr(
             "dataset",
             "file_id",
@@ -51,7 +51,7 @@ def check_headers(area: LandingArea, datasets: DataFrame) -> DataFrame:
 
 def check_values(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """Per dataset, file and value check: the violating records, or 'error' if the file lacks the column."""
-    per_file = _files_with_checks(area.summaries(), datasets.where("size(value_checks) > 0"))
+    per_file = _files_with_checks(area, datasets.where("size(value_checks) > 0"))
     check = ["dataset", "file_id", "check_name", "column_name"]
     counts = violating_records(area.records(per_file)).groupBy(*check).agg(F.expr("count(*) AS violations"))
     return (
@@ -67,7 +67,7 @@ def check_values(area: LandingArea, datasets: DataFrame) -> DataFrame:
 
 def judge_files(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """One ``verdict`` per dataset and file. The records of files with a faulty header are not examined."""
-    per_file = _files_with_checks(area.summaries(), datasets)
+    per_file = _files_with_checks(area, datasets)
     bad_records = (
         violating_records(area.records(per_file.where("header_fault IS NULL")))
         .groupBy("dataset", "file_id")
@@ -87,13 +87,18 @@ def judge_files(area: LandingArea, datasets: DataFrame) -> DataFrame:
     )
 
 
-def _files_with_checks(summaries: DataFrame, datasets: DataFrame) -> DataFrame:
+def _per_dataset(area: LandingArea, datasets: DataFrame) -> DataFrame:
+    """Each file's summary once for every dataset on its folder."""
+    return salted_join(area.summaries(), datasets, ["folder"], ["file_id"])
+
+
+def _files_with_checks(area: LandingArea, datasets: DataFrame) -> DataFrame:
     required = "concat(coalesce(expected_columns, array()), value_checks.column_name)"
     header_fault = f"""CASE
         WHEN header IS NULL THEN 'no_header'
         WHEN size(array_except({required}, header)) > 0 THEN 'missing_columns' END AS header_fault"""
     return materialize(
-        summaries.join(datasets, "folder")
+        _per_dataset(area, datasets)
         .withColumn("checks", located("value_checks", "header"))
         .selectExpr("dataset", "file_id", "header_line_no", "record_count", "min_rows", "checks", header_fault)
     )

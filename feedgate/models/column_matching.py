@@ -43,7 +43,8 @@ def match_columns(area: LandingArea, datasets: DataFrame, min_similarity: float
     expected = datasets.selectExpr("dataset", "folder", "explode(expected_columns) AS column_name")
     looks = materialize(_column_looks(shapes, expected))
     known = looks.groupBy("dataset", "folder").agg(F.expr("collect_set(column_name) AS columns"))
-    lacking = area.catalog.join(known, "folder").where("size(array_except(columns, header)) > 0")
+    files = salted_join(area.catalog, known, ["folder"], ["file_id"])
+    lacking = files.where("size(array_except(columns, header)) > 0")
     suspects = materialize(header_fields(lacking, "dataset", "columns").withColumnRenamed("column_name", "header_name"))
     candidates = _by_name(suspects).unionByName(_by_content(suspects, shapes, looks, min_similarity))
     best_last = "struct(strength, confidence, -field_no AS place, column_name, method)"
@@ -64,7 +65,7 @@ def _column_looks(shapes: DataFrame, expected: DataFrame) -> DataFrame:
     named = shapes.withColumnRenamed("header_name", "column_name")
     seen = named.groupBy(*column, "shape").agg(F.expr("sum(count) AS seen"))
     totals = expected.join(named.groupBy(*column).agg(F.expr("sum(count) AS total")), column)
-    return seen.join(totals, column).selectExpr("dataset", *column, "shape", "seen / total AS share")
+    return salted_join(seen, totals, column, ["shape"]).selectExpr("dataset", *column, "shape", "seen / total AS share")
 
 
 def _by_name(suspects: DataFrame) -> DataFrame:

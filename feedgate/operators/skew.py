@@ -51,10 +51,12 @@ def salted_join(
     ``spread_by`` names columns that tell the rows of one key apart. Hashing them, rather than
     drawing a random number, sends a row to the same slice when a task is repeated. Only the
     lookup rows of hot keys are copied. Without hot keys, or with a lookup so small that Spark
-    broadcasts it, this is a plain join. The keys must have the same types on both sides.
+    broadcasts it, this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of hot keys.")
+    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
+        raise ValueError("The keys must have the same types on both sides, or equal keys would hash differently.")
     if hot_keys is None:
         hot_keys = {} if is_broadcast_size(lookup) else find_hot_keys(rows, keys)
     if not hot_keys:

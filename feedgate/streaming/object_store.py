@@ -85,7 +85,7 @@ class ExportOutcomes(StreamingJob):
         nearby = self._steps.read().where(
             f"happened_at BETWEEN TIMESTAMP_NTZ '{first}' - {wait} AND TIMESTAMP_NTZ '{last}' + {wait}"
         )
-        affected = salted_join(nearby, new.select("path").distinct(), ["path"], ["event_id"], "left_semi").distinct()
+        affected = salted_join(nearby.distinct(), new.select("path").distinct(), ["path"], ["event_id"], "left_semi")
         self._table.upsert(self._outcomes(affected).where(f"happened_at <= TIMESTAMP_NTZ '{last}'"), increment)
 
     def _outcomes(self, steps: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 import feedgate
-from tests.support import assert_matches_definition, data_folder
+from feedgate.operators import skew
+from feedgate.operators.skew import find_hot_keys
+from tests.support import assert_matches_definition, data_folder, settings
 
 _LIBRARY = Path(feedgate.__file__).parent
 
@@ -22,6 +24,23 @@ def _job_for(definition: Path):
 
 
 JOBS = [_job_for(definition) for definition in sorted(_LIBRARY.glob("*/sql/*.sql"))]
+SALTING = {
+    "clipped_numeric_bounds",
+    "configured_dataset_suites",
+    "copy_lineage",
+    "database_reference_check",
+    "dated_copy_retention",
+    "dated_file_copies",
+    "dated_file_names",
+    "file_header_checks",
+    "gated_file_verdicts",
+    "header_drift",
+    "redelimit_landed_files",
+    "requested_column_suites",
+    "resent_batches",
+    "resent_files",
+    "validated_feed_delivery",
+}
 every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
@@ -38,3 +57,17 @@ def test_on_odd_rows(spark, odd_folder, job):
 @every_job
 def test_on_empty_tables(spark, empty_folder, job):
     assert_matches_definition(spark, job, empty_folder)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in SALTING], ids=lambda job: job.__name__)
+def test_with_every_repeated_key_salted(spark, odd_folder, job, monkeypatch):
+    found = []
+
+    def find_even_lukewarm_keys(rows, keys):
+        found.append(find_hot_keys(rows, keys, min_slice_rows=1))
+        return found[-1]
+
+    monkeypatch.setattr(skew, "find_hot_keys", find_even_lukewarm_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_definition(spark, job, odd_folder)
+    assert any(found)

@@ -41,6 +41,11 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, how):
     assert rows_of(salted_join(rows, lookup, ["key"], ["id"], how, hot_keys)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark, rows):
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(rows, spark.range(5).selectExpr("int(id) AS key"), ["key"], ["id"])
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
     with settings(spark, SHUFFLES_ONLY):

@@ -69,6 +69,22 @@ def test_the_running_report_equals_a_batch_run(spark, stream_through, odd_contac
     assert rows_of(final) == rows_of(report(odd_contacts, SOUND_DELIVERY, ["dataset_name"]))
 
 
+def test_a_job_can_keep_running_with_few_state_partitions(spark, tmp_path):
+    inbox, usual = tmp_path / "inbox", spark.conf.get("spark.sql.shuffle.partitions")
+    inbox.mkdir()
+    job = RunningReport(spark, str(tmp_path / "job"), SOUND_DELIVERY)
+    query = job.start(stream_table(spark, str(inbox), "contacts"), every="100 milliseconds", state_partitions=2)
+    try:
+        for number, status in enumerate(["failed", "passed"]):
+            contacts(spark, [{}]).write.parquet(str(inbox / str(number)))
+            query.processAllAvailable()
+            assert job.read().where("check_name = 'min_rows'").first().status == status
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "job" / "progress" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_each_row_is_routed_once(spark, stream_through, odd_contacts):
     def new_job(folder):
         return StreamingQuarantine(spark, folder, VALID_ROW, SCHEMAS["contacts"])

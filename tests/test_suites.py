@@ -119,6 +119,13 @@ def test_a_suite_is_one_scan_and_one_shuffle_without_python(spark, odd_folder):
     assert "ReadSchema: struct<name:string,age:string,balance:string>" in plan
 
 
+def test_counts_from_one_pass_equal_those_of_each_check_alone(spark, odd_folder):
+    rows = spark.read.parquet(f"{odd_folder}/contacts.parquet")
+    suite = Suite.from_entry({rule.name: ["name", "age", "updated_at"] for rule in RuleBook()})
+    alone = [violations(rows, Suite.of(check)).count() for check in suite.checks]
+    assert [row.observed for row in report(rows, suite).collect()] == alone
+
+
 def test_null_tests_reach_the_scan(spark, odd_folder):
     rows = spark.read.parquet(f"{odd_folder}/contacts.parquet")
     plan = physical_plan(violations(rows, Suite.on_columns(NOT_NULL, ["name", "age"])))
