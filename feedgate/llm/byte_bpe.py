@@ -32,8 +32,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # One contraction per step makes the recursion quadratic in a word's length, so longer words go through a heap.
 MAX_RECURSION_BYTES = 512
 
-_SLICE_BYTES = 2 << 20
-_QUERY_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 20
+_QUERY_BYTES = 1 << 18
 
 MERGE_TABLE = """
 CREATE TABLE merges AS

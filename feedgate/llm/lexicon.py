@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from feedgate.llm.arrays import hash_spans, lists, unpack_binaries
 
-MAX_BYTES = 96 << 20
+MAX_BYTES = 64 << 20
 
 
 class Lexicon:
@@ -32,6 +32,8 @@ class Lexicon:
         self._uses[rows] += 1
         if self._words.nbytes + self._ids.nbytes + 16 * len(self._rows) > self._max_bytes:
             self._forget()
+        # Growing the arrays leaves their old copies in the allocator.
+        pa.default_memory_pool().release_unused()
         return lists(per_word.offsets.to_numpy()[offsets], per_word.values)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
