@@ -64,7 +64,7 @@ def similar_groups(
         signed = materialize(_signed(texts, shingle_words, exact))
         sets = signed.where("is_own_band").select("doc_id", "n_shingles", *_DIGEST)
         copies = _copies(sets)
-        members = _bucket_members(signed.join(copies, ["doc_id", *_DIGEST], "left_anti"))
+        members = _bucket_members(signed, sets.join(copies, ["doc_id", *_DIGEST], "left_anti").select("doc_id"))
         candidates = materialize(_candidates(texts, members, shingle_words))
         comparer = _Comparer(candidates, exact, block_shingles)
         blocks = comparer.blocks(candidates, "anchor")
@@ -120,17 +120,18 @@ def _copies(sets: DataFrame) -> DataFrame:
     return materialize(sets.join(materialize(extremes.where("first < last")), _DIGEST).where("doc_id > first"))
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
+def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
     """(signature, doc_id) of the buckets in which every pair of similar documents meets, with their size and first.
 
     Similar documents share at least ``overlap`` signatures. Each can thus leave its ``overlap - 1`` most
-    crowded buckets, and they still meet in the least crowded one that they share.
+    crowded buckets, and they still meet in the least crowded one that they share. Only ``originals`` become
+    members; the copies are left out late, when few signatures are left to shuffle.
     """
     entries = signed.where("doc_id IS NOT NULL").select("doc_id", "overlap", F.explode("signatures").alias("signature"))
     shared = materialize(entries.groupBy("signature").count().where("count > 1"))
     band = F.col("signature").bitwiseAND(BAND_MASK)
     crowding = F.dense_rank().over(Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "signature"))
-    ranked = entries.join(shared, "signature").withColumn("crowding", crowding)
+    ranked = entries.join(shared, "signature").join(originals, "doc_id", "left_semi").withColumn("crowding", crowding)
     members = materialize(ranked.where("crowding >= overlap").select("signature", "doc_id"))
     buckets = members.groupBy("signature").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
     return materialize(members.join(materialize(buckets.where("size > 1")), "signature"))
@@ -147,7 +148,8 @@ def _candidates(texts: DataFrame, members: DataFrame, shingle_words: int) -> Dat
         return {"doc_id": batch["doc_id"], "anchor": batch["anchor"]} | sets
 
     returns = "doc_id bigint, anchor bigint, weight bigint, shingles array<bigint>"
-    return flat_map_texts(texts.join(anchors, "doc_id"), with_sets, returns)
+    # The anchors grow with the corpus, so they are joined the same way at every size.
+    return flat_map_texts(texts.join(anchors.hint("merge"), "doc_id"), with_sets, returns)
 
 
 class _Comparer:
