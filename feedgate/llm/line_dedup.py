@@ -101,7 +101,9 @@ class LineLedger:
             )
 
         outcomes = let(F.split(F.coalesce("text", F.lit("")), "\n"), outcome)
-        return with_fields(documents.join(drops, same_row, "left"), outcomes).drop(doc_id, text_hash, dropped)
+        # The lines to drop grow with the corpus, so they are joined the same way at every size.
+        joined = documents.join(drops.hint("merge"), same_row, "left")
+        return with_fields(joined, outcomes).drop(doc_id, text_hash, dropped)
 
     def _references(self) -> DataFrame:
         added = self._journal.read("references", f"{_KEYS}, doc_id bigint")
