@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets are linked at once, and only the first of them goes on.
 2. Signatures that two documents share form buckets. Each document leaves its most crowded buckets, as
    far as the guaranteed overlap of similar sets allows, which removes those that only share boilerplate.
-3. Each document left follows the first member of its largest bucket, its *anchor*. Blocks of an anchor's
-   followers are compared exactly, with the anchor in each, so a group of any size is joined in linear time.
+3. Each document left gets an *anchor*, the least id within two buckets' reach. An anchor's documents are
+   compared exactly in blocks that all borrow the same few of them, so a group of any size joins in linear time.
 4. Buckets that still span several components and blocks are settled by comparing those blocks in pairs.
 
 Pairs of documents are never listed, no task gets more than two blocks, and no link is lost.
@@ -25,6 +25,7 @@ from feedgate.llm.components import connected_components
 from feedgate.llm.corpus import read_corpus_table
 from feedgate.llm.shingle_sets import BAND_MASK, PartEnum, link_block, shingle_sets
 from feedgate.llm.tasks import Columns, flat_map_texts
+from feedgate.operators.ranking import top_rows
 from feedgate.workspace import materialize, new_folder, save_table, scratch_tables
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,7 @@ BLOCK_SHINGLES = 500_000
 
 # What a document counts for in a block besides its shingles, so that a block of tiny sets is bounded too.
 _DOCUMENT_WEIGHT = 200
+_ENVOYS = 16
 _DIGEST = ["digest_a", "digest_b"]
 _SIGNED = (
     "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, is_own_band boolean, "
@@ -65,7 +67,7 @@ def similar_groups(
         sets = signed.where("is_own_band").select("doc_id", "n_shingles", *_DIGEST)
         copies = _copies(sets)
         members = _bucket_members(signed, sets.join(copies, ["doc_id", *_DIGEST], "left_anti").select("doc_id"))
-        candidates = materialize(_candidates(texts, members, shingle_words))
+        candidates = materialize(_candidates(texts, _anchors(members), shingle_words))
         comparer = _Comparer(candidates, exact, block_shingles)
         blocks = comparer.blocks(candidates, "anchor")
         components = connected_components(comparer.around_anchors(blocks).union(copies.select("doc_id", "first")))
@@ -121,7 +123,7 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
-    """(signature, doc_id) of the buckets in which every pair of similar documents meets, with their size and first.
+    """(signature, doc_id) of the buckets in which every pair of similar documents meets, with their first.
 
     Similar documents share at least ``overlap`` signatures. Each can thus leave its ``overlap - 1`` most
     crowded buckets, and they still meet in the least crowded one that they share. Only ``originals`` become
@@ -133,14 +135,19 @@ def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
     crowding = F.dense_rank().over(Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "signature"))
     ranked = entries.join(shared, "signature").join(originals, "doc_id", "left_semi").withColumn("crowding", crowding)
     members = materialize(ranked.where("crowding >= overlap").select("signature", "doc_id"))
-    buckets = members.groupBy("signature").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    return materialize(members.join(materialize(buckets.where("size > 1")), "signature"))
+    buckets = members.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return materialize(members.join(materialize(buckets.where("first < last").drop("last")), "signature"))
 
 
-def _candidates(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+def _anchors(members: DataFrame) -> DataFrame:
+    """Two steps give near copies one anchor, yet cannot chain unrelated documents into a giant group."""
+    nearest = members.groupBy("doc_id").agg(F.min("first").alias("nearest"))
+    buckets = materialize(members.join(nearest, "doc_id").groupBy("signature").agg(F.min("nearest").alias("anchor")))
+    return materialize(members.join(buckets, "signature").groupBy("doc_id").agg(F.min("anchor").alias("anchor")))
+
+
+def _candidates(texts: DataFrame, anchors: DataFrame, shingle_words: int) -> DataFrame:
     """The documents that are in any bucket, with their anchor and their whole shingle set."""
-    largest = F.min(F.struct(-F.col("size"), "first"))["first"]
-    anchors = materialize(members.groupBy("doc_id").agg(largest.alias("anchor")))
 
     def with_sets(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
@@ -159,16 +166,20 @@ class _Comparer:
         self._sets = candidates.select("doc_id", "shingles")
         self._threshold, self._block_shingles = threshold, block_shingles
 
-    def blocks(self, documents: DataFrame, key: str) -> DataFrame:
+    def blocks(self, documents: DataFrame, key: str, *kept: str) -> DataFrame:
         """Deal the documents of each ``key`` into ``n_slices`` blocks of bounded weight."""
-        documents = documents.select("doc_id", "weight", key)
+        documents = documents.select("doc_id", "weight", key, *kept)
         slices = documents.groupBy(key).agg(F.ceil(F.sum("weight") / self._block_shingles).alias("n_slices"))
         dealt = documents.join(materialize(slices), key)
         return materialize(dealt.withColumn("block", F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "n_slices"))))
 
     def around_anchors(self, blocks: DataFrame) -> DataFrame:
-        placed = blocks.select(F.col("block").alias("tile"), F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
-        return self._link(placed.distinct())
+        """Each block on its own. The blocks of one anchor all borrow its envoys, which tie their groups together."""
+        split = blocks.where("n_slices > 1")
+        envoys = top_rows(split, ["anchor"], [F.hash("doc_id"), "doc_id"], _ENVOYS).select("anchor", "doc_id")
+        lent = split.select("anchor", "block").distinct().join(envoys, "anchor")
+        placed = blocks.select("block", "doc_id").union(lent.select("block", "doc_id"))
+        return self._link(placed.selectExpr("block AS tile", "doc_id", "doc_id AS component"))
 
     def across_blocks(self, blocks: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame | None:
         """The links that blocks on their own may have missed; None if no bucket leaves room for one."""
@@ -186,7 +197,8 @@ class _Comparer:
         # A component of more than a block is a party of its own, so that its blocks need not meet each other.
         weights = unsettled.groupBy("component").agg((F.sum("weight") > self._block_shingles).alias("is_joined"))
         party = F.expr("struct(is_joined, if(is_joined, component, anchor) AS id)")
-        dealt = self.blocks(unsettled.join(materialize(weights), "component").withColumn("party", party), "party")
+        in_parties = unsettled.join(materialize(weights), "component").withColumn("party", party)
+        dealt = self.blocks(in_parties, "party", "component")
         present = materialize(members.join(dealt, "doc_id").select("signature", "party", "n_slices").distinct())
         others = present.toDF("signature", "other", "n_other_slices")
         meetings = present.join(others, "signature").where("party < other OR (party = other AND NOT party.is_joined)")
@@ -201,13 +213,15 @@ class _Comparer:
         return self._link(tiles.join(dealt, "block"))
 
     def _link(self, placed: DataFrame) -> DataFrame:
+        """Links between the ``component`` that each document is known to be in, so that none is found twice."""
         threshold = self._threshold
 
         def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
-            doc_ids = tile["doc_id"].to_numpy()
-            roots = doc_ids[link_block(*unpack_lists(tile["shingles"].combine_chunks()), threshold)]
-            return pa.table({"doc_id": doc_ids[roots != doc_ids], "linked_id": roots[roots != doc_ids]})
+            tile = tile.sort_by("component")
+            known = tile["component"].to_numpy()
+            reached = known[link_block(*unpack_lists(tile["shingles"].combine_chunks()), threshold)]
+            ends = np.unique([known[known != reached], reached[known != reached]], axis=1)
+            return pa.table({"doc_id": ends[0], "linked_id": ends[1]})
 
-        tiles = placed.select("tile", "doc_id").join(self._sets, "doc_id").groupBy("tile")
+        tiles = placed.select("tile", "doc_id", "component").join(self._sets, "doc_id").groupBy("tile")
         return tiles.applyInArrow(link, "doc_id bigint, linked_id bigint")
