@@ -9,6 +9,7 @@ Parquet files, so that Spark commits them on any file system and a lost executor
 - ``index/``: for each block the ``first_token`` of the whole array. It is written last and completes the store.
 """
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from feedgate.errors import ConfigurationError
 from feedgate.llm.arrays import binaries, lists, offsets_of, unpack_lists
@@ -38,7 +39,8 @@ _BLOCKS = (
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
+_LEXICON_BYTES = 128 << 20
 _ROW_GROUP_BYTES = 8 << 20
 
 
@@ -117,12 +119,17 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class _Encoder:
     def __init__(self, definition: str, word_by_word: bool):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._lexicon = Lexicon(self._encode_words) if word_by_word else None
         self.greatest_id = max(self._tokenizer.get_vocab().values())
+        self._lexicon = Lexicon(self._encode_words, _LEXICON_BYTES) if word_by_word else None
+        if word_by_word:
+            # No word holds a line feed, so as a token it marks where each ends, which is cheaper than offsets.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.fill_null("")
@@ -133,13 +140,13 @@ class _Encoder:
         return self._lexicon.encode(words.flatten(), offsets_of(words.value_lengths().to_numpy()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            parts.append(lists(offsets_of(counts), np.array(encoding.ids, np.int32)))
-        return pa.concat_arrays(parts)
+        spelled, parts = words.cast(pa.string()).to_numpy(zero_copy_only=False), []
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            text = "\n".join(spelled[start : start + _WORDS_PER_CALL]) + "\n"
+            parts.append(np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32))
+        ids = np.concatenate(parts)
+        is_end = ids == self._tokenizer.token_to_id("\n")
+        return lists(np.concatenate([[0], np.flatnonzero(is_end) - np.arange(len(spelled))]), ids[~is_end])
 
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
