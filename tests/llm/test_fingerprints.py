@@ -12,9 +12,8 @@ def test_estimates_hold_between_very_unequal_texts(spark):
     pair = frame(spark, [(short, long)], "short string, long string")
     sketches = pair.select(*(prints.sketch(F.col(name)).alias(name) for name in ("short", "long")))
     short, long = F.col("short"), F.col("long")
-    result = sketches.select(
-        prints.containment(short, long), prints.resemblance(short, long), F.size(long), F.size(prints.merge(short, long))
-    )
+    estimates = prints.containment(short, long), prints.resemblance(short, long)
+    result = sketches.select(*estimates, F.size(long), F.size(prints.merge(short, long)))
     assert not any(word in physical_plan(result) for word in ("Python", "Exchange"))
     assert tuple(result.first()) == pytest.approx((0.75, 3000 / 41_000, 5000, 5125), rel=0.1)
 

@@ -61,7 +61,8 @@ def test_columns_stay_and_the_length_follows_the_text(spark):
     rows = [(1, "a common line"), (2, "own\na common line"), (3, None)]
     documents = with_clashing_columns(texts(spark, rows).selectExpr("*", "7L AS n_chars"), "kept_text", "high")
     others = ("kept_text", "high", "odd.name")
-    assert rows_of(drop_shared_lines(documents)) == [(*rows[0], 7, *others), (2, "own", 3, *others), (3, None, 7, *others)]
+    expected = [(1, "a common line", 7), (2, "own", 3), (3, None, 7)]
+    assert rows_of(drop_shared_lines(documents)) == [(*row, *others) for row in expected]
 
 
 def test_cuckoo_filter_misses_nothing_and_forgets_what_is_removed():
