@@ -8,11 +8,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.delivery.archive import snapshot_source
+from feedgate.delivery.archive import SNAPSHOT_FORMATS, snapshot_source
 from feedgate.delivery.database_exports import export_query
 from feedgate.delivery.redelimit import redelimit_csv
-from feedgate.dialects import FEED, LOSSLESS_FEED
-from feedgate.errors import ChecksFailed, FeedgateError
+from feedgate.dialects import FEED, LOSSLESS_FEED, Dialect
+from feedgate.errors import ChecksFailed, ConfigurationError, FeedgateError
 from feedgate.operators.evaluate import require_passed
 from feedgate.session import get_session
 from feedgate.sources.database import Database
@@ -35,24 +35,32 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _validate_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
-    checked = validate_dataset(spark, args.dataset_name, args.rule_file, args.gated, multiline=args.multiline)
+    checked = validate_dataset(
+        spark, args.dataset_name, args.rule_file, args.gated, output_path=args.output, **_reading(args)
+    )
     _print_report(materialize(checked), args.strict)
 
 
 def _validate_columns(spark: SparkSession, args: argparse.Namespace) -> None:
-    checked = validate_columns(
-        spark, args.input, args.validations, args.output, args.expected_count, multiline=args.multiline
-    )
+    checked = validate_columns(spark, args.input, args.validations, args.output, args.expected_count, **_reading(args))
     _print_report(checked, args.strict)
 
 
+def _reading(args: argparse.Namespace) -> dict[str, bool]:
+    return {"multiline": args.multiline, "infer_types": args.infer_types}
+
+
 def _redelimit(spark: SparkSession, args: argparse.Namespace) -> None:
     dialect = LOSSLESS_FEED if args.lossless else FEED
-    print(redelimit_csv(spark, args.source, args.destination, args.run_date, dialect, args.overwrite, args.multiline))
+    options = {"overwrite": args.overwrite, "multiline": args.multiline, "drop_surplus": args.drop_surplus}
+    print(redelimit_csv(spark, args.source, args.destination, args.run_date, dialect, **options))
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(snapshot_source(spark, args.source, args.archive, args.run_date, args.multiline))
+    dialect = args.separator and Dialect(args.separator, args.header, trim=False, keep_empty=True)
+    if not dialect and not args.header:
+        raise ConfigurationError("--no-header needs --separator.")
+    print(snapshot_source(spark, args.source, args.archive, args.run_date, args.multiline, args.format, dialect))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     checking = argparse.ArgumentParser(add_help=False, parents=[reading])
     checking.add_argument("--strict", action="store_true", help="exit with status 1 unless every check passes")
+    checking.add_argument("--infer-types", action="store_true", help="judge numbers as numbers, not by their spelling")
     dating = argparse.ArgumentParser(add_help=False, parents=[reading])
     dating.add_argument(
         "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="YYYY-MM-DD; default today in UTC"
@@ -93,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("dataset_name")
     command.add_argument("rule_file")
     command.add_argument("--gated", action="store_true", help="skip the other checks if an expected column is missing")
+    command.add_argument("--output", help="folder for the report, the failure samples and all failing rows")
     command.set_defaults(run=_validate_dataset)
 
     command = commands.add_parser("validate-columns", parents=[checking], help="check a CSV input by rules per column")
@@ -107,11 +117,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("destination")
     command.add_argument("--overwrite", action="store_true", help="replace a feed of the same name and day")
     command.add_argument("--lossless", action="store_true", help="keep the header and the padding of values")
+    command.add_argument("--drop-surplus", action="store_true", help="drop values beyond the header instead of failing")
     command.set_defaults(run=_redelimit)
 
     command = commands.add_parser("snapshot", parents=[dating], help="keep an unchanged copy under a dated name")
     command.add_argument("source")
     command.add_argument("archive")
+    command.add_argument("--format", choices=SNAPSHOT_FORMATS, default="csv", help="the format of a folder")
+    command.add_argument("--separator", help="the separator of a CSV folder, if it is not the comma")
+    command.add_argument("--no-header", dest="header", action="store_false", help="its files have no header")
     command.set_defaults(run=_snapshot)
 
     command = commands.add_parser("export", help="export a database table through SQL to one pipe-delimited file")

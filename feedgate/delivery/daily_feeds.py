@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from feedgate.functions.paths import date_stamp
 from feedgate.sinks.folders import read_feeds, write_feeds
 from feedgate.sinks.ledger import Ledger
 
+_DAY = timedelta(days=1)
+
 
 class DailyFeeds:
     """The feed folders ``<feed>_YYYYMMDD.csv`` in ``destination``, and a ledger of the finished ones.
@@ -38,7 +40,7 @@ class DailyFeeds:
         While rows are still arriving, pass today as ``before`` to leave the current day open.
         """
         if before is not None:
-            rows = rows.where(f"date({quoted(self.day)}) < DATE '{before}'")
+            rows = rows.where(F.col(quoted(self.day)) < self._midnight(rows, before))
         names = self.write_unfinished(rows)
         self._ledger.append(feeds=names)
         return names
@@ -46,10 +48,13 @@ class DailyFeeds:
     def write_unfinished(self, rows: DataFrame) -> list[str]:
         """Write the feeds of the days that are not finished, all in one pass, without marking them finished."""
         prefix, suffix = f"{self.feed}_", ".csv"
-        stamps = [name.removeprefix(prefix).removesuffix(suffix) for name in self.finished()]
-        if stamps:
-            finished_days = ", ".join(f"DATE '{date.fromisoformat(stamp)}'" for stamp in stamps)
-            rows = rows.where(f"date({quoted(self.day)}) NOT IN ({finished_days})")
+        done = {date.fromisoformat(name.removeprefix(prefix).removesuffix(suffix)) for name in self.finished()}
+        # Comparing the column itself with the ends of each run of finished days lets the scan skip them.
+        time = F.col(quoted(self.day))
+        starts = sorted(day for day in done if day - _DAY not in done)
+        ends = sorted(day + _DAY for day in done if day + _DAY not in done)
+        outside = [(time < self._midnight(rows, a)) | (time >= self._midnight(rows, b)) for a, b in zip(starts, ends)]
+        rows = rows.where(_all_of(outside))
         name = F.concat(F.lit(prefix), date_stamp(quoted(self.day)), F.lit(suffix))
         return write_feeds(rows, name, self.destination, replace=True, columns=self.columns)
 
@@ -66,3 +71,13 @@ class DailyFeeds:
             F.max(quoted(key)).alias(f"max_{key}"),
         )
         return totals.withColumn("finished_by_run", F.try_element_at(runs, "feed_name"))
+
+    def _midnight(self, rows: DataFrame, day: date) -> Column:
+        return F.lit(day).cast(rows.schema[self.day].dataType)
+
+
+def _all_of(conditions: Sequence[Column]) -> Column:
+    """Joined as a balanced tree, because years of weeks in a chain would overflow the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(True)
+    return _all_of(conditions[::2]) & _all_of(conditions[1::2])

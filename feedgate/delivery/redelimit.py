@@ -10,13 +10,14 @@ from feedgate.functions.csv_fields import feed_line, field_value, field_values
 from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name
 from feedgate.operators.ranking import top_rows
 from feedgate.operators.skew import salted_join
-from feedgate.sinks.files import path_in, read_line_parts, with_existence, write_line_parts
-from feedgate.sinks.folders import write_feed
+from feedgate.sinks.files import path_in, with_existence, write_line_folders
+from feedgate.sinks.folders import stored_name, write_feed
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sources.csv import read_csv
 from feedgate.sources.landing import LandingArea
-from feedgate.storage import CONTROL_PREFIX, Storage, join_path
-from feedgate.workspace import materialize, new_folder, save_table
+from feedgate.sources.tables import empty_table
+from feedgate.storage import CONTROL_PREFIX, Storage, join_path, literal_path
+from feedgate.workspace import materialize, new_folder, save_table, session_settings
 
 _FEED_SCHEMA = "feed_name string, file_id bigint"
 
@@ -29,13 +30,16 @@ def redelimit_csv(
     dialect: Dialect = FEED,
     overwrite: bool = False,
     multiline: bool = True,
+    drop_surplus: bool = False,
 ) -> str:
     """Write the headed CSV ``source`` to ``destination/<name>_YYYYMMDD.csv`` and return that path.
 
     One pass and no shuffle. Values stay text, so a code such as 007 arrives as it was sent.
+    A line with more values than the header fails the job, unless ``drop_surplus`` allows losing them.
     """
     path = join_path(destination, dated_feed_name(spark, source, run_date))
-    return write_feed(read_csv(spark, source, multiline=multiline), path, dialect, overwrite)
+    rows = read_csv(spark, source, multiline=multiline, reject_surplus=not drop_surplus)
+    return write_feed(rows, path, dialect, overwrite)
 
 
 class LandedFeeds:
@@ -43,14 +47,15 @@ class LandedFeeds:
 
     Nothing in the destination is ever overwritten. A free name goes to the earliest landed file
     that asks for it, and all other files of that name are recorded as refused. Names are claimed
-    before any feed is written, so the next run can finish the feeds of a stopped one.
+    before any feed is written, so the next run can finish the feeds of a stopped one. A feed is
+    renamed into place when it is complete.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
         self.spark, self.destination = spark, destination
         records = join_path(destination, f"{CONTROL_PREFIX}records")
         self._owners = KeyedTable(spark, join_path(records, "owners"), _FEED_SCHEMA, ["feed_name"])
-        self._parts = KeyedTable(spark, join_path(records, "parts"), f"path string, {_FEED_SCHEMA}", ["path"])
+        self._finished = KeyedTable(spark, join_path(records, "finished"), _FEED_SCHEMA, ["feed_name"])
         self._refused = join_path(records, "refused")
 
     def deliver(self, area: LandingArea) -> DataFrame:
@@ -64,25 +69,37 @@ class LandedFeeds:
         owned = salted_join(named, owners.toDF("feed_name", "owner_file_id"), ["feed_name"], ["file_id"], "left")
         refused = owned.where("NOT file_id <=> owner_file_id").select("file_id", "feed_name", "owner_file_id")
         refused = save_table(refused, self._refused, replace=True)
-        self._write(area, owners.join(self._parts.read(), "feed_name", "left_anti"))
+        self._write(area, owners.join(self._finished.read(), "feed_name", "left_anti"))
         return refused
 
     def read(self) -> DataFrame:
-        """Every record of every feed, as ``feed_name``, its source ``file_id`` and ``field_values``."""
-        lines = read_line_parts(self._parts.read())
-        return lines.select("feed_name", "file_id", field_values("line", FEED.separator).alias("field_values"))
+        """Every record in the destination's feeds, as ``feed_name``, its source ``file_id`` and ``field_values``."""
+        if not Storage(self.spark, self.destination).children(self.destination):
+            return empty_table(self.spark, f"{_FEED_SCHEMA}, field_values array<string>")
+        # Named by a pattern, folders are read even if their names start with a dot or an underscore.
+        folders = join_path(literal_path(self.destination), "*")
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            lines = self.spark.read.text(folders, lineSep="\n", pathGlobFilter="part-*.csv", recursiveFileLookup=True)
+        values = field_values("value", FEED.separator)
+        records = lines.select(stored_name(depth=2).alias("stored_name"), values.alias("field_values"))
+        owners = materialize(self._owners.read().withColumn("stored_name", storable_name("feed_name")))
+        owned = salted_join(records, owners, ["stored_name"], ["field_values"])
+        return owned.select("feed_name", "file_id", "field_values")
 
     def _claim_free_names(self, named: DataFrame) -> None:
         earliest = top_rows(named, ["feed_name"], ["landed_at", "file_id"], 1)
-        free = earliest.join(self._owners.read(), "feed_name", "left_anti").select("feed_name", "file_id")
-        if Storage(self.spark, self.destination).exists(self.destination):
-            paths = free.withColumn("path", path_in(self.spark, self.destination, F.col("feed_name")))
-            free = with_existence(paths).where("NOT exists")
-        self._owners.upsert(free)
+        self._owners.upsert(self._absent(earliest.join(self._owners.read(), "feed_name", "left_anti")))
 
-    def _write(self, area: LandingArea, feeds: DataFrame) -> None:
+    def _absent(self, feeds: DataFrame) -> DataFrame:
+        """The feeds under whose names the destination holds nothing."""
+        path = path_in(self.spark, self.destination, F.col("feed_name"))
+        return with_existence(feeds.select("feed_name", "file_id", path.alias("path"))).where("NOT exists").drop("path")
+
+    def _write(self, area: LandingArea, unfinished: DataFrame) -> None:
+        """Publish the feeds that a stopped run has not published already, and record all as finished."""
         headers = area.summaries().selectExpr("file_id", "header_line_no", "size(header) AS header_count")
-        per_file = materialize(feeds.join(headers, "file_id"))
+        per_file = materialize(self._absent(unfinished).join(headers, "file_id"))
         under_header = F.expr("slice(concat(fields, array_repeat('', header_count)), 1, header_count)")
         lines = area.records(per_file).select(
             F.col("feed_name").alias("name"),
@@ -91,8 +108,8 @@ class LandedFeeds:
         )
         # A file without records still gets its feed, which is empty.
         placeholders = per_file.selectExpr("feed_name AS name", "-1L AS position", "string(NULL) AS line")
-        parts = write_line_parts(lines.union(placeholders), self.destination)
-        self._parts.upsert(parts.join(per_file.withColumn("name", storable_name("feed_name")), "name"))
+        write_line_folders(lines.union(placeholders), self.destination)
+        self._finished.upsert(unfinished.join(area.files, "file_id", "left_semi"))
 
 
 def redelimit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import BATCH, HAS_NAME, HAS_NUMERIC_AGE, RUN_DATE, SOUND_DELIVERY, read_contacts
+from feedgate.functions.paths import storable_name
 from feedgate.operators.evaluate import verdicts
 from feedgate.operators.skew import salted_join
 from feedgate.plans.checks import PASSED
 from feedgate.plans.suite import Suite
 from feedgate.sinks.folders import read_feeds, write_feeds
-from feedgate.storage import join_path
+from feedgate.storage import Storage, join_path
 from feedgate.workspace import materialize, new_folder, save_table
 
 
@@ -22,6 +23,7 @@ def deliver_sound_batches(
 
     The others are listed with their failed checks in ``reports/held_YYYYMMDD``. Returns the
     ``verdicts`` of every batch with its ``feed_name``, which is null if the batch was held.
+    With ``replace``, a dataset whose batches are now all held loses its feed of that date.
     """
     failed = f"filter(checks, check -> check.status != '{PASSED}')"
     name = f"dataset_name || '_{run_date:%Y%m%d}.csv'"
@@ -31,7 +33,11 @@ def deliver_sound_batches(
     save_table(held, join_path(reports, f"held_{run_date:%Y%m%d}"), replace=True)
     sound = batches.where("feed_name IS NOT NULL").select(*BATCH)
     passing = salted_join(rows, sound, BATCH, ["row_id"], "left_semi")
-    write_feeds(passing, F.expr(name), destination, replace=replace, columns=rows.columns)
+    written = write_feeds(passing, F.expr(name), destination, replace=replace, columns=rows.columns)
+    if replace:
+        storage = Storage(rows.sparkSession, destination)
+        of_datasets = {feed for (feed,) in batches.select(storable_name(F.expr(name))).distinct().collect()}
+        storage.set_aside(destination, of_datasets.difference(written).intersection(storage.children(destination)))
     return batches
 
 

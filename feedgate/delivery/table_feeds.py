@@ -1,5 +1,7 @@
 """Feeds cut from a table: by year, by month end, by SQL, or whole and without loss."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from feedgate.sinks.folders import read_feed_files, read_feeds, write_feed, writ
 from feedgate.sources.csv import read_delimited
 from feedgate.sources.tables import read_table
 from feedgate.sources.views import query_view
+from feedgate.storage import Storage
 from feedgate.workspace import new_folder
 
 BRANCH_SUMMARY = """
@@ -29,9 +32,16 @@ GROUP BY branch;
 
 
 def deliver_by_year(rows: DataFrame, day: str, feed: str, folder: str) -> list[str]:
-    """Write one file ``<feed>_YYYY.csv`` per year of ``day``, and ``<feed>_undated.csv`` for rows without one."""
+    """Write one file ``<feed>_YYYY.csv`` per year of ``day``, and ``<feed>_undated.csv`` for rows without one.
+
+    This feed's files from an earlier run are replaced, or set aside if their year now has no rows.
+    """
     year = F.coalesce(F.date_format(day, "yyyy"), F.lit("undated"))
-    return write_named_files(rows, F.concat(F.lit(f"{feed}_"), year, F.lit(".csv")), folder)
+    names = write_named_files(rows, F.concat(F.lit(f"{feed}_"), year, F.lit(".csv")), folder)
+    storage = Storage(rows.sparkSession, folder)
+    of_feed = re.compile(rf"{re.escape(feed)}_([+-]?[0-9]{{4,6}}|undated)\.csv")
+    storage.set_aside(folder, set(filter(of_feed.fullmatch, storage.children(folder))) - set(names))
+    return names
 
 
 def deliver_month_ends(

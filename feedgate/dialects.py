@@ -15,13 +15,15 @@ class Dialect:
     """A CSV variant with Spark's quoting: double quotes, and backslash escapes inside them.
 
     ``trim`` drops characters up to U+0020 around each value on writing. ``keep_empty`` reads a
-    quoted empty field as the empty string; otherwise it is null, like an unquoted one.
+    quoted empty field as the empty string; otherwise it is null, like an unquoted one. Without
+    ``multiline`` no value may hold a line break, and many tasks can read one file.
     """
 
     separator: str
     header: bool
     trim: bool
     keep_empty: bool = False
+    multiline: bool = True
 
     def write_options(self) -> dict[str, str | bool]:
         return {
@@ -31,7 +33,7 @@ class Dialect:
         }
 
     def read_options(self) -> dict[str, str | bool]:
-        options = {**self._layout(), "multiLine": True, "mode": "FAILFAST"}
+        options = {**self._layout(), "multiLine": self.multiline, "mode": "FAILFAST"}
         if self.keep_empty:
             # Spark nulls every field that equals nullValue, quoted or not. With a value that
             # no file holds, only bare empty fields become null.

@@ -63,6 +63,7 @@ def feed_line(values: ColumnOrName) -> Column:
 
     def written(value: Column) -> Column:
         in_quotes = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
-        return F.when(value.rlike(r'[|"\r\n]'), in_quotes).otherwise(value)
+        # Readers drop a byte order mark at the start of a file, but not one inside quotes.
+        return F.when(value.rlike(r'[|"\r\n]|\A\x{FEFF}'), in_quotes).otherwise(value)
 
     return F.array_join(F.transform(F.transform(values, trim_controls), written), "|", "")

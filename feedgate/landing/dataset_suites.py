@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.csv_fields import field_values
 from feedgate.landing.record_checks import located, violating_records
 from feedgate.landing.rule_entries import read_datasets
 from feedgate.operators.skew import salted_join
 from feedgate.plans.checks import ERROR, FAILED, MISSING_COLUMNS, PASSED, SKIPPED
 from feedgate.sources.landing import LandingArea
-from feedgate.workspace import materialize
+from feedgate.storage import join_path
+from feedgate.workspace import materialize, new_folder, save_table
 
+_CHECK = ["dataset", "check_name", "column_name"]
 _REPORT_ROWS = """inline(if(
     record_count IS NULL,
     array(struct('source' AS check_name, string(NULL) AS column_name, int(NULL) AS field_no)),
@@ -40,26 +43,55 @@ def report_datasets(area: LandingArea, datasets: DataFrame, gated: bool = False)
     dataset without files gets the single row 'source' with status 'error'. If ``gated``, a
     dataset that lacks an expected column has its other checks skipped and its records left unparsed.
     """
+    sources = _sources(area, datasets, gated)
+    return _report(sources, _violations(area, sources))
+
+
+def save_failing_records(area: LandingArea, datasets: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
+    """Save every record behind a failed value check, and the report; return both as saved, the report first.
+
+    ``output_path/failing_records`` is partitioned by dataset, rule and column, and holds each record's
+    ``field_values`` under the dataset's header. A rerun replaces all of it. The lines are parsed once:
+    the report counts the saved records.
+    """
+    sources = _sources(area, datasets, gated=False)
+    padded = F.concat(field_values("line_text"), F.array_repeat(F.lit(None).cast("string"), F.col("header_count")))
+    values = F.slice(padded, 1, F.col("header_count")).alias("field_values")
+    failing = _violations(area, sources).select("file_id", "line_no", values, *_CHECK)
+    saved = save_table(failing, join_path(output_path, "failing_records"), replace=True, partition_by=_CHECK)
+    # A partition named by the empty text is read back as null.
+    saved = saved.fillna("", ["dataset"]).select(*_CHECK, "file_id", "line_no", "field_values")
+    return save_table(_report(sources, saved), join_path(output_path, "report"), replace=True), saved
+
+
+def _sources(area: LandingArea, datasets: DataFrame, gated: bool) -> DataFrame:
     folders = area.catalog.groupBy("folder").agg(
         F.expr("sum(record_count) AS record_count"),
         F.expr("coalesce(min_by(header, if(header IS NULL, NULL, file_id)), array()) AS header"),
     )
-    sources = materialize(
+    return materialize(
         datasets.join(folders, "folder", "left")
         .withColumn("checks", located("value_checks", "header"))
         .withColumn("missing", F.array_except("expected_columns", "header"))
         .withColumn("stopped", F.expr("coalesce(size(missing) > 0, false)") & gated)
     )
-    to_scan = sources.where("NOT stopped AND size(checks) > 0").select("folder", "dataset", "checks")
-    records = area.records(area.catalog.select("folder", "file_id", "header_line_no")).drop("fields")
-    records = salted_join(records, to_scan, ["folder"], ["file_id", "line_no"])
-    check = ["dataset", "check_name", "column_name"]
-    counts = violating_records(records).groupBy(*check).agg(F.expr("count(*) AS violations"))
+
+
+def _violations(area: LandingArea, sources: DataFrame) -> DataFrame:
+    """The gate and the rules pick the files first, so no line of another file is joined or parsed."""
+    to_scan = sources.where("NOT stopped AND exists(checks, check -> check.field_no IS NOT NULL)")
+    to_scan = to_scan.selectExpr("folder", "dataset", "checks", "size(header) AS header_count")
+    files = salted_join(area.catalog.select("folder", "file_id", "header_line_no"), to_scan, ["folder"], ["file_id"])
+    return violating_records(area.records(materialize(files.drop("folder"))))
+
+
+def _report(sources: DataFrame, violations: DataFrame) -> DataFrame:
+    counts = violations.groupBy(*_CHECK).agg(F.expr("count(*) AS violations"))
     return (
         sources.selectExpr("*", _REPORT_ROWS)
-        .join(counts, check, "left")
+        .join(counts, _CHECK, "left")
         .selectExpr("*", _OBSERVED, _EXPECTED)
-        .selectExpr(*check, _STATUS, "observed", "expected", _MESSAGE)
+        .selectExpr(*_CHECK, _STATUS, "observed", "expected", _MESSAGE)
     )
 
 
@@ -72,3 +104,9 @@ def schema_gated_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated report for the datasets that have files: required columns first, then the other rules."""
     gated = report_datasets(LandingArea.open(spark, data_dir), read_datasets(spark, data_dir), gated=True)
     return gated.where("check_name != 'source'").drop("expected")
+
+
+def dataset_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records that fail a value check of their dataset, as saved for their senders to repair."""
+    area, datasets = LandingArea.open(spark, data_dir), read_datasets(spark, data_dir)
+    return save_failing_records(area, datasets, new_folder(spark, "dataset-checks"))[1]

@@ -21,18 +21,21 @@ from feedgate.workspace import materialize, new_folder, save_table
 
 REQUEST_RULES = (NOT_NULL, IS_NUMERIC)
 
-# A standard JSON object of string lists. from_json alone would also let through single quotes,
-# numbers in the lists and text after the closing brace.
-_SPACE = r"[ \t\n\r]*+"
-_STRING = rf'{_SPACE}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
-_MEMBER = rf"{_STRING}:{_SPACE}\[(?:{_STRING}(?:,{_STRING})*+|{_SPACE})\]{_SPACE}"
-_RULES_OBJECT = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
-
+# An object made of standard JSON tokens only. from_json, which checks the grammar, would also take single quotes.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_JSON_TOKENS = rf"\A[ \t\n\r]*+\{{(?:{_STRING}|true|false|null|[-+.0-9eE\[\]{{}}:, \t\n\r])*+\z"
+_STRING_LIST = rf"\A\[(?:{_STRING}(?:,{_STRING})*+)?\]\z"
+
+# Wrapped in a list, anything after the object is a second element or an error.
+_MEMBERS = """transform(
+    from_json('[' || validations || ']', 'array<map<string, variant>>'),
+    object -> transform(map_entries(object), member -> struct(member.key AS key, to_json(member.value) AS json)))"""
 # The parsed map keeps repeated keys; a key counts only where it does not come again.
-_LISTED_CHECKS = """flatten(transform(
-    filter(members, (member, index) -> NOT array_contains(slice(members.key, index + 2, size(members)), member.key)),
-    member -> transform(
-        array_distinct(member.value), rule -> struct(member.key AS column_name, rule AS check_name))))"""
+_LAST_MEMBERS = """filter(
+    members, (member, index) -> NOT array_contains(slice(members.key, index + 2, size(members)), member.key))"""
+_LISTED_CHECKS = """flatten(transform(members, member -> transform(
+    array_distinct(from_json(member.json, 'array<string>')),
+    rule -> struct(member.key AS column_name, rule AS check_name))))"""
 _OBSERVED = f"""CASE
     WHEN check_name = 'column_count' THEN column_count
     WHEN check_name = 'min_row_count' THEN least(record_count, {DEFAULT_MIN_ROW_COUNT + 1})
@@ -53,13 +56,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     usable = (
         F.expr("output_path != ''")
         & F.col("expected_count").rlike(r"\A *[+-]?[0-9]+ *\z")
-        & F.col("validations").rlike(_RULES_OBJECT)
+        & F.col("validations").rlike(_JSON_TOKENS)
+        & F.col("validations").rlike(r"\}[ \t\n\r]*+\z")
     )
-    members = F.when(usable, F.map_entries(F.from_json("validations", "map<string, array<string>>")))
+    all_lists = F.forall("members", lambda member: member.json.rlike(_STRING_LIST))
     return (
         requests.drop("requested_at")
         .distinct()
-        .withColumn("members", members)
+        .withColumn("objects", F.when(usable, F.expr(_MEMBERS)))
+        .withColumn("members", F.expr("if(size(objects) = 1, objects[0], NULL)"))
+        .withColumn("members", F.expr(_LAST_MEMBERS))
+        .withColumn("members", F.when(all_lists, F.col("members")))
         .selectExpr(
             "request_id",
             "s3_path AS path",
@@ -82,8 +89,9 @@ def run_requests(area: LandingArea, requests: DataFrame, output_path: str, rules
         F.expr("collect_set(struct(check_name, column_name, field_no)) AS checks")
     )
     found = violating_records(area.records(materialize(per_file)), rules)
-    found = materialize(found.select(*_CHECK, "line_no", "line_text"))
-    samples = top_rows(found, _CHECK, ["line_no"], SAMPLE_SIZE).groupBy(*_CHECK).agg(
+    found = materialize(found.select(*_CHECK, "line_no"))
+    sampled_lines = materialize(top_rows(found, _CHECK, ["line_no"], SAMPLE_SIZE))
+    samples = area.lines.join(sampled_lines, ["file_id", "line_no"]).groupBy(*_CHECK).agg(
         F.expr("collect_list(struct(place, line_no, line_text)) AS samples")
     )
     evidence = found.groupBy(*_CHECK).agg(F.expr("count(*) AS violations")).join(samples, _CHECK)

@@ -8,6 +8,7 @@ from feedgate.functions import workdays
 from feedgate.functions.workdays import MonthEndWindow
 from feedgate.monitoring.daily import with_arrival_day
 from feedgate.sources.tables import read_table
+from feedgate.workspace import materialize
 
 
 def window_completeness(rows: DataFrame, window: MonthEndWindow = MonthEndWindow()) -> DataFrame:
@@ -16,12 +17,10 @@ def window_completeness(rows: DataFrame, window: MonthEndWindow = MonthEndWindow
     Only months whose whole window lies within the span of all arrivals are reported. Each
     dataset's daily counts become one map, which the calendar bounds, so no join is needed.
     """
-    dated = with_arrival_day(rows)
-    span = dated.select(F.expr("struct(min(landed_on) AS first, max(landed_on) AS last)")).scalar()
+    daily = materialize(with_arrival_day(rows).groupBy("dataset_name", "landed_on").count())
+    span = daily.select(F.expr("struct(min(landed_on) AS first, max(landed_on) AS last)")).scalar()
     per_dataset = (
-        dated.groupBy("dataset_name", "landed_on")
-        .count()
-        .groupBy("dataset_name")
+        daily.groupBy("dataset_name")
         .agg(F.expr("map_from_entries(collect_list(struct(landed_on, count))) AS rows_on"))
         .withColumn("span", span)
     )

@@ -1,7 +1,7 @@
 """Running a suite on a table.
 
 However many checks a suite has, they share one scan of the table, and only counters or samples are
-shuffled. The exceptions, :func:`probe` and :func:`early_samples`, usually read far less than that.
+shuffled. The exception is :func:`probe`, which may stop early and never scans more than twice.
 """
 
 import json
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from feedgate.errors import ChecksFailed, ConfigurationError
 from feedgate.functions.columns import ColumnOrName, quoted
 from feedgate.functions.values import empty_as_null
-from feedgate.operators.ranking import first_rows, top_rows
+from feedgate.operators.ranking import top_rows
 from feedgate.plans.checks import ERROR, FAILED, PASSED, Check, MinRowCount, ValueCheck
 from feedgate.plans.suite import Suite
 
@@ -62,20 +62,18 @@ def verdicts(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame
 def probe(rows: DataFrame, suite: Suite) -> DataFrame:
     """A quick report in which a value check observes 1 if any row violates it, else 0.
 
-    Reading stops at the first row that settles an open check. The checks that hold share one
-    last full scan, and Parquet statistics let it skip most of the data for null tests.
+    Reading stops at the first violating row, and Parquet statistics let it skip most of the data
+    for null tests. The checks that this row does not break are then settled in one aggregation.
     """
     blocked = suite.blocked(rows.schema)
-    open_checks = {check: check.violated(rows.schema) for check in suite.value_checks if check not in blocked}
-    known = dict.fromkeys(open_checks, 0)
-    while open_checks:
-        found = rows.where(reduce(or_, open_checks.values())).select(*open_checks.values()).first()
-        if found is None:
-            break
-        for check, violated in zip(list(open_checks), found):
-            if violated:
-                known[check] = 1
-                del open_checks[check]
+    tests = {check: check.violated(rows.schema) for check in suite.value_checks if check not in blocked}
+    known = dict.fromkeys(tests, 0)
+    if tests and (first := rows.where(reduce(or_, tests.values())).select(*tests.values()).first()):
+        known |= zip(tests, map(int, first))
+        if still_open := {check: test for check, test in tests.items() if not known[check]}:
+            suspects = rows.where(reduce(or_, still_open.values()))
+            counts = suspects.agg(*map(F.count_if, still_open.values())).first()
+            known |= {check: min(count, 1) for check, count in zip(still_open, counts)}
     return _verdicts(rows, suite, (), known).select(F.inline("checks"))
 
 
@@ -136,12 +134,6 @@ def failure_samples(rows: DataFrame, suite: Suite, order_by: Sequence[str] = (),
     return top_rows(violations(rows, suite), ["check_name", "column_name"], order, size)
 
 
-def early_samples(rows: DataFrame, check: ValueCheck, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Like :func:`failure_samples` for one check, but whichever rows come first: reading stops once it has them."""
-    found = first_rows(violations(rows, Suite.of(check)), size).coalesce(1)
-    return found.withColumn("place", F.expr("int(monotonically_increasing_id() + 1)"))
-
-
 def _value_tests(rows: DataFrame, suite: Suite) -> dict[ValueCheck, Column]:
     schema = rows.schema
     absent = [check.column for check in suite.value_checks if check.column not in schema.names]

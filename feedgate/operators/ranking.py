@@ -23,12 +23,3 @@ def top_rows(
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that is greatest in ``order``, where null is least."""
     return top_rows(rows, keys, [F.desc_nulls_last(quoted(name)) for name in order], 1, "_place").drop("_place")
-
-
-def first_rows(rows: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` rows, fetched now from as few partitions as possible.
-
-    Inside a larger plan, ``limit`` would still start a task for every partition.
-    """
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.takeAsList(size), rows._jdf.schema()), spark)

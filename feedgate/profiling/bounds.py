@@ -1,10 +1,8 @@
 """Range limits that junk values cannot inflate, found by iterated sigma clipping."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,7 @@ from feedgate.operators.skew import salted_join
 from feedgate.profiling.exact import PER_COLUMN
 from feedgate.workspace import materialize
 
-MAX_VALUES_PER_TASK = 200_000
-
-_RESULT_SCHEMA = (
-    "value_count bigint, kept_count bigint, rounds int, lower_bound double, upper_bound double, kept_mean double"
-)
-_RESULT_COLUMNS = [column.split()[0] for column in _RESULT_SCHEMA.split(", ")]
+_RESULT_COLUMNS = ("value_count", "kept_count", "rounds", "lower_bound", "upper_bound", "kept_mean")
 # The square of a very large or very small double is infinite or zero. Sums are therefore taken
 # in three units, each for groups up to some magnitude, and the one that suits a group is used.
 _UNITS = {"1e-130": 2.0**600, "1e130": 1.0, "double('inf')": 2.0**-600}
@@ -28,64 +21,19 @@ _UNITS = {"1e-130": 2.0**600, "1e130": 1.0, "double('inf')": 2.0**-600}
 _SLACK = 1e-12
 
 
-def clip_outliers(
-    numbers: DataFrame,
-    by: Sequence[str],
-    deviations: float = 4.0,
-    max_rounds: int = 20,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clip_outliers(numbers: DataFrame, by: Sequence[str], deviations: float = 4.0, max_rounds: int = 20) -> DataFrame:
     """Per group, drop each ``number`` beyond ``deviations`` from the mean, again and again until none is.
 
-    Equal numbers are counted first. A group that then has at most ``max_values_per_task`` is
-    finished by one task. A larger one stays spread out, at the price of an aggregation per step.
+    Equal numbers are counted first, and each step is one aggregation over those counts. What a group
+    keeps is always an interval, so its whole state is the limits ``low`` and ``high``.
     """
     reach = deviations * (1 + _SLACK)
     counted = materialize(numbers.where("number IS NOT NULL").groupBy(*by, "number").agg(F.expr("count(*) AS weight")))
-    large = counted.groupBy(*by).count().where(F.col("count") > max_values_per_task)
-    large = materialize(large.select(*by))
-    small = salted_join(counted, large, by, ["number"], "left_anti")
-    clipped = small.groupBy(*by).applyInArrow(
-        _clip_in_memory(reach, max_rounds), f"{counted.select(*by).schema.toDDL()}, {_RESULT_SCHEMA}"
-    )
-    if large.isEmpty():
-        return clipped
     # Measuring from the median keeps a one-pass variance free of cancellation.
     starts = numbers.groupBy(*by).agg(
         F.expr("count(number) AS value_count"), F.expr("percentile_approx(number, 0.5, 100) AS centre")
     )
-    starts = materialize(starts.join(large, list(by)))
-    return clipped.unionByName(_clip_in_steps(counted, starts, by, reach, max_rounds))
-
-
-def _clip_in_memory(reach: float, max_rounds: int) -> Callable[[pa.Table], pa.Table]:
-    def clip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("number")
-        numbers, weights = group["number"].to_numpy(), group["weight"].to_numpy()
-        value_count = weights.sum()
-        for rounds in range(max_rounds + 1):
-            # Scaling by a power of two is exact, and keeps the squares finite.
-            _, exponent = np.frexp(np.abs(numbers).max())
-            scaled = np.ldexp(numbers, -exponent)
-            centre = scaled[weights.argmax()]
-            shift = np.average(scaled - centre, weights=weights)
-            squares = (scaled - centre - shift) ** 2
-            inside = squares <= reach**2 * np.average(squares, weights=weights)
-            if inside.all() or rounds == max_rounds:
-                break
-            numbers, weights = numbers[inside], weights[inside]
-        mean = np.ldexp(centre + shift, exponent)
-        results = (value_count, weights.sum(), np.int32(rounds), numbers[0], numbers[-1], mean)
-        keys = group.drop_columns(["number", "weight"]).slice(0, 1)
-        return pa.table([*keys.columns, *([result] for result in results)], names=keys.column_names + _RESULT_COLUMNS)
-
-    return clip
-
-
-def _clip_in_steps(
-    counted: DataFrame, starts: DataFrame, by: Sequence[str], reach: float, max_rounds: int
-) -> DataFrame:
-    """What a group keeps is always an interval, so its whole state is the limits ``low`` and ``high``."""
+    starts = materialize(starts.where("value_count > 0"))
     state, settled = starts.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"), []
     for rounds in range(max_rounds + 1):
         progress = Observation()

@@ -2,14 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split a skewed join even when that costs the following aggregation a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that may drop no late event keep state that outgrows the executors' heap.
+# Streams that may drop no late event keep state that outgrows the executors' heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
+    # Split a skewed join even when that costs the following aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every expression makes wide suites several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

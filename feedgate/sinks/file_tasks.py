@@ -21,7 +21,6 @@ Batches = Iterable[pa.RecordBatch]
 
 _COPY_BYTES = 8 * 1024 * 1024
 _FILES_PER_BATCH = 4096
-_LINES_PER_BATCH = 10_000
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -68,18 +67,20 @@ def publish_files(batches: Batches, destination: str, staging: str) -> Iterator[
     yield from _as_batches(published)
 
 
-def read_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Repeat each input row for every line of the part at its ``path``, with the line as ``line``."""
+def publish_folders(batches: Batches, staged: str, destination: str) -> Iterator[pa.RecordBatch]:
+    """Move each named folder from ``staged`` to ``destination``, unless an earlier attempt has done so."""
     for batch in batches:
-        owners: list[int] = []
-        lines: list[bytes] = []
-        for index, path in enumerate(batch["path"].to_pylist()):
-            own_lines = b"".join(_chunks(path)).split(b"\n")[:-1]
-            owners += [index] * len(own_lines)
-            lines += own_lines
-            if lines and (len(lines) >= _LINES_PER_BATCH or index == len(batch) - 1):
-                yield batch.drop_columns("path").take(owners).append_column("line", pa.array(lines, pa.string()))
-                owners, lines = [], []
+        for name in batch["name"].to_pylist():
+            (file_system, source), (_, target) = _locate(f"{staged}/{name}"), _locate(f"{destination}/{name}")
+            if file_system.get_file_info(source).type == fs.FileType.NotFound:
+                continue
+            if file_system.type_name in ("local", "hdfs"):
+                file_system.move(source, target)
+            else:
+                # An object store cannot rename a folder.
+                for part in file_system.get_file_info(fs.FileSelector(source)):
+                    file_system.move(part.path, f"{target}/{part.base_name}")
+        yield batch
 
 
 def digest_files(batches: Batches) -> Iterator[pa.RecordBatch]:

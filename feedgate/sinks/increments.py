@@ -1,6 +1,10 @@
-"""An append-only Parquet table that a stream adds to."""
+"""Append-only Parquet tables that a stream adds to."""
+
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.sources.tables import empty_table
@@ -23,3 +27,23 @@ class IncrementLog:
         if not Storage(self.spark, path).exists(path):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(literal_path(path)).select(*self._columns)
+
+
+class DailyLog:
+    """Like :class:`IncrementLog` with the folders ``day=D/increment=N``, so a read opens only the days it needs."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        self.spark, self.path, self.schema, self._time_column = spark, path, schema, time_column
+        self._columns = StructType.fromDDL(schema).names
+
+    def append(self, rows: DataFrame, increment: int) -> None:
+        places = {"day": F.col(self._time_column).cast("date"), "increment": F.lit(increment)}
+        writer = rows.select(*self._columns).withColumns(places).hint("rebalance", "day").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(places))
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        stored = set(Storage(self.spark, self.path).children(self.path))
+        folders = [literal_path(join_path(self.path, f"day={day}")) for day in days if f"day={day}" in stored]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

@@ -25,10 +25,11 @@ def write_samples(samples: DataFrame, output: str, errors: Mapping[str, str] | N
     fields = [f"record.{quoted(name)} AS field_{index}" for index, name in enumerate(names)] or ["'' AS field"]
     named = samples.withColumn("sample_name", F.concat_ws("_", "column_name", "check_name"))
     records = named.sortWithinPartitions("sample_name", "place").selectExpr("sample_name", *fields)
-    _write(records, folder, Storage(samples.sparkSession, folder).write_mode(folder, replace=True))
-    if errors:
-        lines = F.explode(F.create_map(*[F.lit(text) for pair in errors.items() for text in pair]))
-        _write(samples.sparkSession.range(1).select(lines.alias("sample_name", "error")), folder, "append")
+    with Storage(samples.sparkSession, folder).writing(folder, replace=True) as target:
+        _append(records, target)
+        if errors:
+            lines = F.explode(F.create_map(*[F.lit(text) for pair in errors.items() for text in pair]))
+            _append(samples.sparkSession.range(1).select(lines.alias("sample_name", "error")), target)
     return folder
 
 
@@ -38,7 +39,5 @@ def read_samples(spark: SparkSession, output: str, schema: StructType) -> DataFr
     return read_delimited(spark, literal_path(join_path(output, "samples")), SAMPLE_CSV, named)
 
 
-def _write(rows: DataFrame, folder: str, mode: str) -> None:
-    # A dynamic overwrite, if the session asked for it, would keep the samples of checks that now pass.
-    writer = rows.write.options(**SAMPLE_CSV.write_options(), partitionOverwriteMode="static")
-    writer.partitionBy("sample_name").csv(folder, mode=mode)
+def _append(rows: DataFrame, folder: str) -> None:
+    rows.write.options(**SAMPLE_CSV.write_options()).partitionBy("sample_name").csv(folder, mode="append")

@@ -5,12 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.dialects import Dialect
 from feedgate.errors import ConfigurationError
 from feedgate.functions import values
 from feedgate.functions.columns import quoted
+from feedgate.functions.csv_fields import field_values
+
+_MISFIT = "_feedgate_misfit"
 
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
     "string": lambda text: text,
@@ -33,12 +36,15 @@ def csv_options(multiline: bool = True) -> dict[str, bool]:
     return {"header": True, "enforceSchema": False, "multiLine": multiline}
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, multiline: bool = True, reject_surplus: bool = False
+) -> DataFrame:
     """Read a comma-separated file or folder with a header. Empty fields are null.
 
     Every column is text unless ``infer_types`` is set, which costs a second pass over the data
-    and turns codes such as 007 into numbers. All files must have the same header; this is not
-    checked if it has unnamed or repeated columns. An empty file or folder has no rows and no columns.
+    and turns codes such as 007 into numbers. All files must have the same header; if it has unnamed
+    or repeated columns, checking that takes a pass too. Values beyond the header's last column are
+    dropped, or with ``reject_surplus`` fail the job. An empty file or folder has no rows and no columns.
     """
     options = csv_options(multiline)
     try:
@@ -49,17 +55,43 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multilin
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return spark.range(0).select()
         raise
-    if _has_made_up_names(rows.columns):
-        return spark.read.schema(rows.schema).options(**options).csv(path, enforceSchema=True)
-    return rows
-
-
-def _has_made_up_names(names: Sequence[str]) -> bool:
-    """Whether Spark numbered unnamed or repeated columns, which then match no file's header."""
+    if _may_be_numbered(rows.columns):
+        lines = spark.read.schema(", ".join(f"_{index} string" for index in range(len(rows.columns) + 1)))
+        lines = lines.csv(path, multiLine=multiline)
+        header = lines.first()
+        if list(header) != [*rows.columns, None]:
+            # Spark's own check would hold the names that it made up against each file.
+            _require_header(lines, header, path)
+            options["enforceSchema"] = True
+    if not reject_surplus or not rows.columns:
+        return spark.read.schema(rows.schema).options(**options).csv(path) if options["enforceSchema"] else rows
+    schema = StructType([*rows.schema.fields, StructField(_MISFIT, StringType())])
+    surplus = F.slice(field_values(_MISFIT), len(rows.columns) + 1, F.length(_MISFIT))
+    complaint = F.raise_error(F.concat(F.lit("A line has more values than its header: "), _MISFIT))
+    fits = F.when(F.size(F.array_compact(surplus)) > 0, complaint).otherwise(True)
+    rows = spark.read.schema(schema).options(**options).csv(path, columnNameOfCorruptRecord=_MISFIT)
+    return rows.where(F.col(_MISFIT).isNull() | fits).drop(_MISFIT)
+
+
+def _may_be_numbered(names: Sequence[str]) -> bool:
+    """Whether the names look like those that Spark gives to unnamed or repeated columns."""
     numbered = [name.removesuffix(str(index)).lower() for index, name in enumerate(names) if name.endswith(str(index))]
     return "_c" in numbered or len(set(numbered)) < len(numbered)
 
 
+def _require_header(lines: DataFrame, header: Sequence[str | None], path: str) -> None:
+    """Fail unless every file of ``lines``, which were read without a header, starts with ``header``."""
+    if len(lines.inputFiles()) == 1:
+        return
+    is_header = F.array(*lines.columns).eqNullSafe(F.array(*(F.lit(name).cast("string") for name in header)))
+    numbered = lines.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", is_header.alias("is_header"), F.monotonically_increasing_id().alias("position")
+    )
+    starts = numbered.groupBy("file_path").agg(F.min_by("is_header", "position").alias("conforms"))
+    if stray := starts.where("NOT conforms").first():
+        raise ConfigurationError(f"In {path} a header does not conform to the others: {stray.file_path}")
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType, multiline: bool = True) -> DataFrame:
     """Read a headed CSV under a declared schema, keeping the rows that do not fit it.
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.csv_fields import field_values, raw_fields
 from feedgate.functions.paths import folder_of
-from feedgate.operators.skew import estimated_bytes, salted_join
+from feedgate.operators.skew import salted_join
 from feedgate.sources.tables import read_table
 from feedgate.workspace import materialize
 
 LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_MIN_BYTES_PER_CORE = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,13 +44,13 @@ class LandingArea:
 
         The header comes as ``header_line_no``, as ``header_text`` without a byte order mark and as
         ``header``, the array of names with null for an unnamed column. Each task reduces its
-        lines to one row per file, so no line is shuffled.
+        lines to two numbers per file; then only the first few lines of the files are read again.
         """
-        per_file = self.filled_lines().groupBy("file_id").agg(
-            F.expr("count(*) - 1 AS record_count"),
-            F.expr("min(line_no) AS header_line_no"),
-            F.expr("min_by(line_text, line_no) AS header_text"),
-        )
+        counts = F.expr("count(*) - 1 AS record_count"), F.expr("min(line_no) AS header_line_no")
+        counted = materialize(self.filled_lines().groupBy("file_id").agg(*counts))
+        early = self.lines.where(F.col("line_no") <= counted.select(F.max("header_line_no")).scalar())
+        texts = early.selectExpr("file_id", "line_no AS header_line_no", "line_text AS header_text")
+        per_file = counted.join(texts, ["file_id", "header_line_no"])
         return (
             self.listing()
             .join(per_file, "file_id", "left")
@@ -76,10 +75,6 @@ class LandingArea:
         lines stay where they are. Otherwise they are shuffled once, large files in slices.
         """
         lines = self.lines if lines is None else lines
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        if estimated_bytes(self.lines) < cores * _MIN_BYTES_PER_CORE:
-            # Too few splits to occupy the cluster; parsing lines costs far more than moving them.
-            lines = lines.repartition(cores, "file_id", F.expr("line_no div 1000"))
         return salted_join(lines, per_file, ["file_id"], ["line_no"])
 
     def records(self, per_file: DataFrame) -> DataFrame:

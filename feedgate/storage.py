@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,8 @@ from feedgate.errors import DestinationExists
 # Folders that feedgate keeps beside its outputs start with this; Spark's readers skip them.
 CONTROL_PREFIX = "_feedgate-"
 
+_SPARK_FILE = re.compile(r"\.?(part-[0-9]{5,}.*|_SUCCESS(\.crc)?)|_temporary|\.spark-staging-.*")
+
 
 def join_path(folder: str, *names: str) -> str:
     """Join path segments, whether or not ``folder`` ends in a slash."""
@@ -51,19 +53,33 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def write_mode(self, folder: str, replace: bool) -> str:
-        """The save mode for a Spark write to ``folder``.
+    @contextmanager
+    def writing(self, folder: str, replace: bool) -> Iterator[str]:
+        """The path to write the new content of ``folder`` to. It must not exist yet unless ``replace``.
 
-        Overwriting empties a folder, so it is allowed only for one that an earlier write produced.
-        A mistyped path then costs an error rather than somebody's files.
+        A replacement is staged and swapped in only once it is complete, so a failed run leaves the
+        earlier output as it was. Only a folder that holds nothing but Spark's files is replaced, so
+        a mistyped path costs an error and nobody's files are moved.
         """
         if not self.exists(folder):
-            return "errorifexists"
+            yield folder
+            return
         if not replace:
             raise DestinationExists(f"{folder} already exists.")
-        if not self.exists(join_path(folder, "_SUCCESS")) and not all(map(_is_written_by_spark, self.children(folder))):
+        if not self._is_spark_output(folder):
             raise DestinationExists(f"{folder} holds files that are not an earlier output, so it is not replaced.")
-        return "overwrite"
+        parent, _, name = self.uri(folder).rpartition("/")
+        with self.staging_folder(parent) as staging:
+            yield join_path(staging, name)
+            self.set_aside(parent, [name])
+            self.rename(join_path(staging, name), folder)
+
+    def set_aside(self, folder: str, names: Iterable[str]) -> None:
+        """Move these children of ``folder`` into a new hidden folder of it, where no reader finds them."""
+        superseded = join_path(folder, f"{CONTROL_PREFIX}superseded", uuid.uuid4().hex)
+        for name in names:
+            self.make_folder(superseded)
+            self.rename(join_path(folder, name), join_path(superseded, name))
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -101,6 +117,8 @@ class Storage:
         finally:
             self._fs.delete(self._path(folder), True)
 
-
-def _is_written_by_spark(name: str) -> bool:
-    return name.startswith(("part-", "_temporary", ".spark-staging")) or "=" in name
+    def _is_spark_output(self, folder: str) -> bool:
+        if self.file_size(folder) is not None:
+            return False
+        others = (name for name in self.children(folder) if not _SPARK_FILE.fullmatch(name))
+        return all("=" in name and self._is_spark_output(join_path(folder, name)) for name in others)

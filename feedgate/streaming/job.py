@@ -1,11 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgate.storage import join_path
+from feedgate.workspace import session_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -17,6 +19,9 @@ class StreamingJob(ABC):
     increment's number, so that the second time changes nothing.
     """
 
+    # Session settings that the job needs. One that a checkpoint has recorded keeps its recorded value.
+    _settings: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -35,14 +40,10 @@ class StreamingJob(ABC):
         """
         writer = self._writer(stream).option("checkpointLocation", self._path("progress"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
+        settings = self._settings | ({_PARTITIONS: str(state_partitions)} if state_partitions else {})
         # A query copies the session's settings when it starts.
-        settings.set(_PARTITIONS, str(state_partitions or usual))
-        try:
+        with session_settings(stream.sparkSession, settings):
             return writer.start()
-        finally:
-            settings.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, and stop."""

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedgate.landing.file_checks import check_values
+from feedgate.operators.skew import salted_join
 from feedgate.sinks.increments import IncrementLog
 from feedgate.sources.landing import LandingArea
 from feedgate.streaming.job import StreamingJob
+from feedgate.workspace import materialize, scratch_tables
 
+_MAX_RANGES = 64
 _LOG_SCHEMA = "dataset string, file_id bigint, check_name string, column_name string, observed bigint, status string"
 
 
@@ -27,9 +30,21 @@ class LandedFileChecks(StreamingJob):
         return stream.writeStream.foreachBatch(self._check)
 
     def _check(self, files: DataFrame, increment: int) -> None:
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is None:
-            return
-        # File ids rise with arrival, so this range lets the scan skip the lines of nearly all other files.
-        area = LandingArea(files, self.lines.where(F.col("file_id").between(lowest, highest)))
-        self._log.append(check_values(area, self.datasets), increment)
+        with scratch_tables(self.spark):
+            files = materialize(files)
+            lines = materialize(lines_of(files, self.lines))
+            self._log.append(check_values(LandingArea(files, lines), self.datasets), increment)
+
+
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of ``files``, behind a filter on ranges of their ids that lets the scan skip other files.
+
+    Files arrive in any order, so one old id gets a range of its own instead of widening the others'.
+    """
+    lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
+    if lowest is None:
+        return lines.limit(0)
+    stretch = F.shiftright("file_id", ((highest - lowest) // _MAX_RANGES).bit_length())
+    ranges = files.groupBy(stretch).agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).collect()
+    in_range = " OR ".join(f"file_id BETWEEN {row.low}L AND {row.high}L" for row in ranges)
+    return salted_join(lines.where(in_range), files.select("file_id"), ["file_id"], ["line_no"], "left_semi")

@@ -7,19 +7,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedgate.functions.paths import file_name
 from feedgate.operators.sequence import running_min
 from feedgate.operators.skew import salted_join
-from feedgate.sinks.increments import IncrementLog
+from feedgate.session import STATE_ON_DISK
+from feedgate.sinks.increments import DailyLog
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.store.objects import EXPORT_ROOT, FEED_FILE, IS_WRITE
 from feedgate.streaming.job import StreamingJob
+from feedgate.workspace import materialize, scratch_tables
 
 
 class StoreInventory(StreamingJob):
     """The objects that exist, each with its last write and its number of distinct writes.
 
     The state remembers deleted paths too, so a late older write cannot revive one. As no event
-    may be dropped, it also remembers every event id; run this job on the RocksDB state store.
+    may be dropped, it also remembers the id of every write, and is therefore kept in RocksDB.
     """
 
+    _settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "path string, event_id bigint, happened_at timestamp_ntz, size_bytes bigint, write_count bigint"
@@ -30,7 +34,9 @@ class StoreInventory(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.select("event_id", "happened_at", "operation", "path", "size_bytes")
-        per_path = events.dropDuplicates(["event_id"]).groupBy("path").agg(
+        # A repeated delete changes nothing, so only writes, which are counted, need their ids in the state.
+        counted_once = events.where(IS_WRITE).dropDuplicates(["event_id"]).union(events.where(f"NOT {IS_WRITE}"))
+        per_path = counted_once.groupBy("path").agg(
             F.expr("max(struct(happened_at, event_id, operation, size_bytes)) AS last"),
             F.expr(f"count_if({IS_WRITE}) AS write_count"),
         )
@@ -45,8 +51,8 @@ class ExportOutcomes(StreamingJob):
     """For each written export part, the first copy to the agreed name within ``max_wait_seconds``, if any.
 
     A stream-stream join would report an unfinished export only once a watermark had passed, and
-    would drop the copies logged after that. Instead parts and copies are logged, and each
-    increment matches again the parts that its own events can affect.
+    would drop the copies logged after that. Instead parts and copies are logged by day, and each
+    increment reads the days that its own events touch to match again the parts they can affect.
     """
 
     def __init__(
@@ -59,9 +65,8 @@ class ExportOutcomes(StreamingJob):
     ):
         super().__init__(spark, folder)
         self.root, self.feed_file, self.max_wait_seconds = root, feed_file, int(max_wait_seconds)
-        self._steps = IncrementLog(
-            spark, self._path("steps"), "path string, event_id bigint, happened_at timestamp_ntz, is_copy boolean"
-        )
+        step = "path string, event_id bigint, happened_at timestamp_ntz, is_copy boolean"
+        self._steps = DailyLog(spark, self._path("steps"), step, "happened_at")
         schema = "event_id bigint, path string, status string, copy_event_id bigint, wait_seconds bigint"
         self._table = KeyedTable(spark, self._path("outcomes"), schema, ["event_id"])
 
@@ -76,17 +81,20 @@ class ExportOutcomes(StreamingJob):
         return exported.writeStream.foreachBatch(self._match)
 
     def _match(self, steps: DataFrame, increment: int) -> None:
-        self._steps.append(steps, increment)
-        new = self._steps.read(increment)
-        first, last = new.selectExpr("string(min(happened_at))", "string(max(happened_at))").first()
-        if first is None:
-            return
         wait = f"INTERVAL {self.max_wait_seconds} SECONDS"
-        nearby = self._steps.read().where(
-            f"happened_at BETWEEN TIMESTAMP_NTZ '{first}' - {wait} AND TIMESTAMP_NTZ '{last}' + {wait}"
-        )
-        affected = salted_join(nearby.distinct(), new.select("path").distinct(), ["path"], ["event_id"], "left_semi")
-        self._table.upsert(self._outcomes(affected).where(f"happened_at <= TIMESTAMP_NTZ '{last}'"), increment)
+        with scratch_tables(self.spark):
+            new = materialize(steps)
+            self._steps.append(new, increment)
+            around = new.selectExpr(f"explode(sequence(date(happened_at - {wait}), date(happened_at + {wait})))")
+            days = sorted(day for (day,) in around.distinct().collect())
+            if not days:
+                return
+            nearby = self._steps.read(days).distinct()
+            affected = salted_join(nearby, new.select("path").distinct(), ["path"], ["event_id"], "left_semi")
+            # A part is judged only if every day on which its copy may lie has been read.
+            waiting = F.expr(f"sequence(date(happened_at), date(happened_at + {wait}))")
+            is_covered = F.forall(waiting, lambda day: day.isin(days))
+            self._table.upsert(self._outcomes(affected).where(is_covered), increment)
 
     def _outcomes(self, steps: DataFrame) -> DataFrame:
         """Walk each path's steps backwards in time, carrying the earliest copy seen so far."""

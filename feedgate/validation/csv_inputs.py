@@ -1,18 +1,17 @@
 """Validating a CSV input, by its entry in a rule file or by rules given per column.
 
-Inputs are read as text. The rules then see what the sender wrote, and no pass is spent on
-inferring types.
+Inputs are read as text, so that the rules see what the sender wrote. With ``infer_types`` they
+see numbers as numbers instead, whatever their spelling, at the price of one more pass.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.errors import ConfigurationError
-from feedgate.operators.evaluate import SAMPLE_SIZE, early_samples, failure_samples, report
+from feedgate.operators.evaluate import failure_samples, report, violations
 from feedgate.plans.checks import FAILED, ValueCheck
 from feedgate.plans.rules import RuleBook
 from feedgate.plans.suite import Suite, parse_json
@@ -21,9 +20,6 @@ from feedgate.sources.csv import read_csv
 from feedgate.storage import Storage, join_path
 from feedgate.workspace import save_table
 
-# With this many violations, a sample is usually complete within the first hundredth of the input.
-_COMMON_VIOLATIONS = 100 * SAMPLE_SIZE
-
 
 def find_entry(spark: SparkSession, dataset_name: str, rule_file: str) -> dict[str, Any]:
     """The first entry of the rule file, a JSON array of objects, that has exactly this name."""
@@ -46,17 +42,21 @@ def validate_dataset(
     gated: bool = False,
     rules: RuleBook | None = None,
     multiline: bool = True,
+    infer_types: bool = False,
+    output_path: str | None = None,
 ) -> DataFrame:
     """Report every check of the dataset's entry on the CSV files at the entry's ``s3_path``, in one pass.
 
     A failed check does not stop the others, except that with ``gated`` a missing expected column
-    skips them all without reading the data.
+    skips them all without reading the data. Given ``output_path``, the report and samples are
+    saved as by :func:`check_and_sample`, and all failing rows in the table ``output_path/failing_rows``.
     """
     entry = find_entry(spark, dataset_name, rule_file)
     if not entry.get("s3_path"):
         raise ConfigurationError(f"The entry named {dataset_name!r} gives no s3_path to read.")
     suite = Suite.from_entry(entry, rules, gated)
-    checked = report(read_csv(spark, entry["s3_path"], multiline=multiline), suite)
+    rows = read_csv(spark, entry["s3_path"], infer_types, multiline)
+    checked = report(rows, suite) if output_path is None else check_and_sample(rows, suite, output_path, keep_all=True)
     return checked.select(F.lit(dataset_name).alias("dataset"), "*")
 
 
@@ -68,29 +68,28 @@ def validate_columns(
     expected_count: int | str | None = None,
     rules: RuleBook | None = None,
     multiline: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Check a CSV input against ``{"column": ["rule", ...]}``, save the evidence and return the report."""
     suite = Suite.from_column_rules(validations, expected_count, rules)
-    return check_and_sample(read_csv(spark, input_path, multiline=multiline), suite, output_path)
+    return check_and_sample(read_csv(spark, input_path, infer_types, multiline), suite, output_path)
 
 
-def check_and_sample(rows: DataFrame, suite: Suite, output_path: str) -> DataFrame:
+def check_and_sample(rows: DataFrame, suite: Suite, output_path: str, keep_all: bool = False) -> DataFrame:
     """Save the report to ``output_path/report`` and samples of each failed check to ``output_path/samples``.
 
-    One pass counts all violations, and the counts decide how to sample. Common violations are
-    taken from the start of the input. Rare ones, if there are any, share one more pass.
+    One pass counts all violations. If there are any, the failed checks share a second one, which
+    picks the same samples however the input is split. ``keep_all`` also saves every violating row
+    to ``output_path/failing_rows``, as :func:`violations` gives them.
     """
     saved = save_table(report(rows, suite), join_path(output_path, "report"), replace=True)
-    failures = {(row.check_name, row.column_name): row for row in saved.where(saved.status == FAILED).collect()}
-    common, rare, errors = [], [], {}
-    for check in suite.checks:
-        if (failure := failures.get((check.name, check.column))) is None:
-            continue
-        if not isinstance(check, ValueCheck):
-            errors[check.label] = failure.detail
-        elif failure.observed >= _COMMON_VIOLATIONS:
-            common.append(early_samples(rows, check))
-        else:
-            rare.append(check)
-    write_samples(reduce(DataFrame.union, common, failure_samples(rows, Suite.of(*rare))), output_path, errors)
+    details = {(row.check_name, row.column_name): row.detail for row in saved.where(saved.status == FAILED).collect()}
+    failed = [check for check in suite.checks if (check.name, check.column) in details]
+    on_values = Suite.of(*(check for check in failed if isinstance(check, ValueCheck)))
+    errors = {check.label: details[check.name, check.column] for check in failed if check not in on_values.checks}
+    write_samples(failure_samples(rows, on_values), output_path, errors)
+    if keep_all:
+        # Parquet cannot store a record without fields, which is what an empty input has.
+        failing = violations(rows if rows.columns else rows.withColumn("value", F.lit("")), on_values)
+        save_table(failing, join_path(output_path, "failing_rows"), replace=True)
     return saved

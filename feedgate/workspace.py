@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +73,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 def save_table(rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet, in place of all of an earlier table if ``replace``, and return the written table."""
     spark = rows.sparkSession
-    mode = Storage(spark, path).write_mode(path, replace) if replace else "errorifexists"
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    with Storage(spark, path).writing(path, replace) if replace else nullcontext(path) as target:
+        rows.write.parquet(target, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 

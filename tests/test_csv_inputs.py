@@ -86,10 +86,26 @@ def test_a_passing_rerun_leaves_no_stale_sample_and_spares_other_files(spark, tm
     assert visible_files(output / "samples") == {} and (output / "notes.txt").read_text() == "keep"
 
 
-def test_common_and_rare_violations_are_both_sampled(spark, tmp_path):
-    source = write_text(tmp_path / "in.csv", "a,b\n" + "".join(f"{n},\n" for n in range(5000)) + "last,1\n")
-    validate_columns(spark, source, {"a": ["is_numeric"], "b": ["not_null"]}, str(tmp_path / "out"))
-    assert feed_lines(tmp_path / "out" / "samples") == [*(f"{n}," for n in range(10)), "last,1"]
+@pytest.mark.parametrize(("n_violations", "n_files"), [(999, 1), (1000, 1), (1000, 7)])
+def test_the_samples_do_not_depend_on_the_count_or_the_split(spark, tmp_path, n_violations, n_files):
+    lines = [f"{1000 + number},\n" for number in reversed(range(n_violations))] + ["last,1\n"]
+    for number in range(n_files):
+        write_text(tmp_path / "in" / f"{number}.csv", "a,b\n" + "".join(lines[number::n_files]))
+    validate_columns(spark, str(tmp_path / "in"), {"a": ["is_numeric"], "b": ["not_null"]}, str(tmp_path / "out"))
+    assert feed_lines(tmp_path / "out" / "samples") == [*(f"{1000 + number}," for number in range(10)), "last,1"]
+
+
+def test_a_dataset_hands_back_all_its_failing_rows(spark, rule_file, tmp_path):
+    validate_dataset(spark, "people", rule_file, output_path=str(tmp_path / "out"))
+    failing = spark.read.parquet(str(tmp_path / "out" / "failing_rows")).select("column_name", "record.Address")
+    assert rows_of(failing) == [("Age", "x"), ("Age", "z"), ("Name", "x"), ("Name", "y")]
+
+
+def test_inferred_numbers_are_not_judged_by_their_spelling(spark, tmp_path):
+    source, output = write_text(tmp_path / "in.csv", "a\n+7\n1e7\nNaN\n"), str(tmp_path / "out")
+    for infer, violations in ((False, 3), (True, 1)):
+        checked = validate_columns(spark, source, {"a": ["is_numeric"]}, output, infer_types=infer)
+        assert checked.first().observed == violations
 
 
 @pytest.mark.parametrize(
@@ -105,9 +121,13 @@ def test_odd_files(spark, tmp_path, text, columns, row_count):
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, multiline):
-    write_text(tmp_path / "1.csv", "a,b\n1,2\n")
-    write_text(tmp_path / "2.csv", "b,a\n2,1\n")
+@pytest.mark.parametrize("header", ["a,b", "Name,Address1,Address2,Age", "c0,c1", "Name,Age,", "Name,Age,Age"])
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, header, multiline):
+    names = header.split(",")
+    for file_name in ("1.csv", "2.csv"):
+        write_text(tmp_path / file_name, f"{header}\n{','.join('1' * len(names))}\n")
+    assert read_csv(spark, str(tmp_path), multiline=multiline).count() == 2
+    write_text(tmp_path / "3.csv", f"{','.join(names[::-1])}\n{','.join('2' * len(names))}\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path), multiline=multiline).collect()
 

@@ -1,19 +1,23 @@
 """What the delivery jobs leave in storage, also when they are run again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from feedgate import DestinationExists, LandingArea, redelimit_csv, snapshot_source
+from feedgate import ConfigurationError, DestinationExists, Dialect, LandingArea, redelimit_csv, snapshot_source
 from feedgate.contacts import SOUND_DELIVERY, VALID_ROW
+from feedgate.delivery import redelimit
 from feedgate.delivery.archive import archive_landed_files
 from feedgate.delivery.current_records import CurrentContacts
 from feedgate.delivery.daily_feeds import DailyFeeds
 from feedgate.delivery.reconciliation import reconcile
 from feedgate.delivery.redelimit import LandedFeeds
 from feedgate.delivery.sound_batches import deliver_sound_batches
+from feedgate.delivery.table_feeds import deliver_by_year
 from feedgate.monitoring.daily import ReportHistory
+from feedgate.sinks import files
+from feedgate.validation.corrections import TrackedQuarantine
 from feedgate.validation.quarantine import split_rows
 from tests.support import contacts, feed_lines, frame, landing_area, rows_of, visible_files, write_text
 
@@ -29,6 +33,70 @@ def test_redelimiting_keeps_codes_and_refuses_a_second_run(spark, tmp_path):
         redelimit_csv(spark, source, f"{tmp_path}/out", DAY)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_redelimiting_loses_no_surplus_value_unasked(spark, tmp_path, multiline):
+    harmless = write_text(tmp_path / "harmless.csv", "a,b\nshort\n1,2,\n")
+    assert feed_lines(redelimit_csv(spark, harmless, str(tmp_path), DAY, multiline=multiline)) == ["1|2", "short|"]
+    source = write_text(tmp_path / "long.csv", "a,b\n1,,LOST\n")
+    with pytest.raises(Exception, match="more values than its header: 1,,LOST"):
+        redelimit_csv(spark, source, str(tmp_path / "refused"), DAY, multiline=multiline)
+    assert feed_lines(redelimit_csv(spark, source, str(tmp_path), DAY, drop_surplus=True)) == ["1|"]
+
+
+def test_snapshots_keep_other_formats(spark, tmp_path):
+    archive, lines = str(tmp_path / "archive"), ['""||"a|b"', ' x |y,z|"say \\"hi\\""']
+    piped = Path(write_text(tmp_path / "piped" / "1.csv", "\n".join(lines))).parent
+    pipes = Dialect("|", header=False, trim=True, keep_empty=True)
+    assert feed_lines(snapshot_source(spark, str(piped), archive, DAY, dialect=pipes)) == sorted(lines)
+    with pytest.raises(ConfigurationError, match="format or dialect"):
+        snapshot_source(spark, str(piped), archive, DAY)
+    table = spark.range(4).selectExpr("array(id, NULL) AS values", "id % 2 AS half")
+    table.write.partitionBy("half").parquet(str(tmp_path / "table"))
+    copy = snapshot_source(spark, str(tmp_path / "table"), archive, DAY, source_format="parquet")
+    assert rows_of(spark.read.parquet(copy)) == rows_of(table)
+
+
+def test_a_failed_snapshot_leaves_the_earlier_one(spark, tmp_path):
+    write_text(tmp_path / "in" / "1.csv", "a,b\n1,2\n")
+    path = snapshot_source(spark, str(tmp_path / "in"), str(tmp_path / "archive"), DAY)
+    write_text(tmp_path / "in" / "2.csv", "a,b\n1,2,3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        snapshot_source(spark, str(tmp_path / "in"), str(tmp_path / "archive"), DAY)
+    assert feed_lines(path) == ["1,2", "a,b"]
+
+
+def test_a_row_that_changes_its_year_is_in_the_new_file_only(spark, tmp_path):
+    write_text(tmp_path / "others_1999.csv", "keep")
+    for day in (date(1999, 1, 1), None, date(2000, 1, 1)):
+        deliver_by_year(frame(spark, [(1, day)], "id int, day date"), "day", "accounts", str(tmp_path))
+    assert visible_files(tmp_path) == {"accounts_2000.csv": b"1|2000-01-01\n", "others_1999.csv": b"keep"}
+
+
+def test_a_batch_that_is_now_held_is_no_longer_delivered(spark, tmp_path):
+    for name in ("Ann", None):
+        rows = contacts(spark, [{}, {"name": name}, {"dataset_name": "south"}, {"dataset_name": "south"}])
+        deliver_sound_batches(rows, SOUND_DELIVERY, str(tmp_path / "feeds"), str(tmp_path), DAY, replace=True)
+    assert {name.split("/")[0] for name in visible_files(tmp_path / "feeds")} == {"south_20230831.csv"}
+
+
+def test_quarantined_rows_are_closed_by_strictly_later_rows_in_any_order_of_loads(spark, tmp_path):
+    def row(row_id, second, **fields):
+        landed_at = datetime(2023, 8, 1) + timedelta(seconds=second)
+        return {"row_id": row_id, "account_no": "a", "landed_at": landed_at} | fields
+
+    early = [row(1, 0, name=""), row(2, 0), row(3, 0, name=None, account_no=""), row(4, 0, age="x", account_no="b")]
+    late = [row(6, 1.9), row(5, 1.9), row(7, 1.9, age=None), row(8, 5, account_no="b", dataset_name="south")]
+    quarantine = TrackedQuarantine(spark, str(tmp_path))
+    for load in (late, early):
+        quarantine.load(contacts(spark, load))
+    assert rows_of(quarantine.read().drop("dataset_name", "account_no")) == [
+        (1, "corrected", 5, 1),
+        (3, "keyless", None, None),
+        (4, "open", None, None),
+        (7, "open", None, None),
+    ]
+
+
 def test_a_snapshot_of_a_file_has_its_bytes(spark, tmp_path):
     for text in ("first", 'a;b\r\n"ragged\n\n'):
         source = write_text(tmp_path / "in" / "a.csv.gz", text)
@@ -57,24 +125,29 @@ def test_landed_feeds_are_never_overwritten(spark, tmp_path):
         "x_20230831.csv/part-00000.csv": b'"\\"q\\""|"a|b"\nshort|\n',
         "y_20230831.csv/part-00000.csv": b"",
     }
-    assert [row.field_values for row in feeds.read().collect()] == [['"q"', "a|b"], ["short", None]]
+    assert rows_of(feeds.read()) == [("x_20230831.csv", 2, ['"q"', "a|b"]), ("x_20230831.csv", 2, ["short", None])]
+
 
+@pytest.mark.parametrize("published", [False, True], ids=["while writing", "after publishing"])
+def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_path, monkeypatch, published):
+    name = "write_line_folders" if published else "write_line_parts"
+    step = getattr(files, name)
 
-def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_path, monkeypatch):
-    def stop(*args):
+    def stop_after_it(*args):
+        step(*args)
         raise InterruptedError
 
     write_text(tmp_path / "taken_20230831.csv" / "part-00000.csv", "keep")
     area = landing_area(spark, {"taken.csv": ["h", "new"], "free.csv": ["h", "1"]})
+    whole = {"free_20230831.csv/part-00000.csv": b"1\n", "taken_20230831.csv/part-00000.csv": b"keep"}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("feedgate.delivery.redelimit.write_line_parts", stop)
+        patch.setattr(redelimit if published else files, name, stop_after_it)
         LandedFeeds(spark, str(tmp_path)).deliver(area)
-    write_text(tmp_path / "free_20230831.csv" / "part-00000.csv", "left by the stopped run")
-    assert rows_of(LandedFeeds(spark, str(tmp_path)).deliver(area)) == [(1, "taken_20230831.csv", None)]
-    assert visible_files(tmp_path) == {
-        "free_20230831.csv/part-00000.csv": b"1\n",
-        "taken_20230831.csv/part-00000.csv": b"keep",
-    }
+    assert visible_files(tmp_path) == (whole if published else {"taken_20230831.csv/part-00000.csv": b"keep"})
+    feeds = LandedFeeds(spark, str(tmp_path))
+    assert rows_of(feeds.deliver(area)) == [(1, "taken_20230831.csv", None)]
+    assert visible_files(tmp_path) == whole
+    assert rows_of(feeds.read()) == [("free_20230831.csv", 2, ["1"])]
 
 
 def test_a_rerun_leaves_the_same_archive(spark, tmp_path):

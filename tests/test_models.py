@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -80,6 +81,22 @@ def test_the_forecast_learns_the_calendar_and_ignores_later_rows(spark):
     assert rows_of(blind.drop("actual_rows")) == rows_of(forecast.drop("actual_rows"))
 
 
+def test_the_forecast_clearly_beats_the_mean_on_a_million_rows(spark):
+    draw, batches = random.Random(8), []
+    for offset in range(184):
+        day = datetime(2023, 3, 1) + timedelta(days=offset)
+        busy = (0.2 if day.weekday() >= 5 else 1) * (2 if day.day >= 26 or day.day <= 2 else 1)
+        arrivals = [f"set_{draw.randrange(12)}" for _ in range(round(90 * busy * draw.uniform(0.7, 1.3)))]
+        batches += [(name, day, 1 + int(draw.lognormvariate(4, 1))) for name in arrivals]
+    trained = Counter()
+    for name, day, n in batches:
+        trained[name] += n * (day.month < 8)
+    assert sum(trained.values()) > 1_000_000
+    rows = frame(spark, batches, "dataset_name string, landed_at timestamp_ntz, n int")
+    forecast = forecast_volumes(rows.selectExpr("*", "explode(sequence(1, n))"), TRAINING, AUGUST)
+    assert error_against_the_mean(forecast.collect(), trained) <= 0.9
+
+
 def test_columns_are_recognized_after_their_names_are_hidden(spark):
     folder = data_folder("sf0.1")
     area, entries = LandingArea.open(spark, folder), read_table(spark, folder, "dataset_configs")

@@ -8,13 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate import FEED, LOSSLESS_FEED, DestinationExists, write_feed, write_named_file
+from feedgate import FEED, LOSSLESS_FEED, NOT_NULL, DestinationExists, Suite, write_feed, write_named_file
+from feedgate.operators.evaluate import failure_samples
 from feedgate.sinks import file_tasks
 from feedgate.sinks.files import copy_file, join_parts, write_line_files, write_line_parts, write_named_files
 from feedgate.sinks.folders import read_feed_files, read_feeds, write_feeds
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sinks.ledger import Ledger
+from feedgate.sinks.samples import write_samples
 from feedgate.sources.csv import read_delimited
+from feedgate.validation.quarantine import split_rows
 from feedgate.workspace import save_table
 from tests.support import feed_lines, frame, rows_of, visible_files, write_text
 
@@ -62,13 +65,31 @@ def test_a_feed_is_replaced_only_on_request(spark, tmp_path):
     assert feed_lines(write_feed(spark.range(5, 6), path, overwrite=True)) == ["5"]
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
-    write_text(tmp_path / "invoice.pdf", "keep")
+@pytest.mark.parametrize("name", ["invoice.pdf", "price=list.pdf", "year=2023/invoice.pdf", "part-time.txt"])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, name):
+    write_text(tmp_path / "_SUCCESS", "")
+    write_text(tmp_path / name, "keep")
     with pytest.raises(DestinationExists, match="not an earlier output"):
         write_feed(spark.range(1), str(tmp_path), overwrite=True)
     with pytest.raises(DestinationExists, match="not an earlier output"):
         save_table(spark.range(1), str(tmp_path), replace=True)
-    assert visible_files(tmp_path) == {"invoice.pdf": b"keep"}
+    assert visible_files(tmp_path) == {name: b"keep"}
+
+
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
+    suite, failing = Suite.on_columns(NOT_NULL, ["a"]), failing_at_the_end(spark)
+    writers = [
+        lambda rows: write_feed(rows, str(tmp_path / "feed"), overwrite=True),
+        lambda rows: save_table(rows, str(tmp_path / "extract"), replace=True),
+        lambda rows: split_rows(rows, suite, str(tmp_path / "quarantine")),
+        lambda rows: write_samples(failure_samples(rows, suite), str(tmp_path / "checks")),
+    ]
+    for write in writers:
+        write(spark.range(3).selectExpr("id", "string(NULL) AS a"))
+        before = visible_files(tmp_path)
+        with pytest.raises(Exception, match="is not true"):
+            write(failing.selectExpr("id", "string(NULL) AS a"))
+        assert visible_files(tmp_path) == before
 
 
 def test_named_feeds_keep_awkward_names(spark, tmp_path):
@@ -124,12 +145,12 @@ def test_lines_keep_their_order_across_parts(spark, tmp_path):
     }
 
 
-def test_large_files_are_spliced_by_many_tasks(spark, tmp_path):
+def test_files_of_several_parts_are_spliced_by_many_tasks(spark, tmp_path):
     lines = spark.range(5000).selectExpr("if(id < 2, 'small', 'large') AS name", "id AS position", "id || 'é' AS line")
     staging = f"file:{tmp_path}/staging"
     parts = write_line_parts(lines, f"{staging}/parts", lines_per_part=100)
     (tmp_path / "out").mkdir()
-    join_parts(parts, str(tmp_path / "out"), staging, splice_bytes=500)
+    join_parts(parts, str(tmp_path / "out"), staging)
     assert (tmp_path / "staging" / "whole").exists()
     assert visible_files(tmp_path / "out") == {
         "large": "".join(f"{id}é\n" for id in range(2, 5000)).encode(),

@@ -3,8 +3,10 @@
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgate import NOT_NULL, Suite, report
 from feedgate.contacts import SOUND_DELIVERY, VALID_ROW
@@ -12,12 +14,13 @@ from feedgate.landing.file_checks import check_values
 from feedgate.landing.rule_entries import read_datasets
 from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import SCHEMAS, read_table, stream_table
-from feedgate.streaming.landed_files import LandedFileChecks
+from feedgate.streaming.landed_files import LandedFileChecks, lines_of
 from feedgate.streaming.object_store import ExportOutcomes, StoreInventory
 from feedgate.streaming.reports import NewestFailures, RunningReport, ViolationWindows
 from feedgate.streaming.routing import StreamingFeeds, StreamingQuarantine
 from feedgate.validation.quarantine import routed
-from tests.support import contacts, frame, rows_of, write_text
+from feedgate.workspace import shared_folder
+from tests.support import contacts, frame, rows_of, settings, write_text
 
 NOON = datetime(2023, 8, 31, 12)
 PART, FEED = "s3://outbound.invalid/feeds/a/part-0.csv", "s3://outbound.invalid/feeds/a/feed.csv"
@@ -164,3 +167,35 @@ def test_csv_files_are_appended_to_dated_feeds_once(spark, tmp_path):
     assert rows_of(new_job().read().drop("At")) == [
         ("007", "a|\nb", "20230831"), ("2", "x", None), ("3", None, "20230831")
     ]
+
+
+def test_one_old_file_does_not_widen_the_scan(spark):
+    lines = spark.range(100_000).selectExpr("id AS file_id", "0L AS line_no")
+    guarded = lines.withColumn("line_no", F.expr("if(file_id BETWEEN 10 AND 99000, raise_error('read'), 0L)"))
+    arrived = frame(spark, [(3,), (99_990,), (99_995,)], "file_id bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(lines_of(arrived, guarded)) == [(3, 0), (99_990, 0), (99_995, 0)]
+
+
+def test_a_late_event_reads_only_its_own_day_and_leaves_no_intermediate_table(spark, tmp_path):
+    day, shared = 86_400, Path(urlparse(shared_folder(spark)).path)
+    job, inbox = ExportOutcomes(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    shared.mkdir(parents=True, exist_ok=True)
+    tables = set(shared.iterdir())
+    events(spark, *((number, number * day, "put", PART, None) for number in range(3))).write.parquet(f"{inbox}/1")
+    job.catch_up(stream_table(spark, inbox, "object_events"))
+    # The day in between is damaged on purpose, so reading it would fail.
+    for part in (tmp_path / "job" / "steps" / "day=2023-09-01").rglob("part-*"):
+        part.write_text("made-up damage")
+    events(spark, (7, 5, "copy", FEED, PART), (8, 2 * day + 9, "copy", FEED, PART)).write.parquet(f"{inbox}/2")
+    job.catch_up(stream_table(spark, inbox, "object_events"))
+    assert rows_of(job.read().select("event_id", "wait_seconds")) == [(0, 5), (1, None), (2, 9)]
+    assert set(shared.iterdir()) == tables
+
+
+def test_the_inventory_keeps_its_state_in_rocksdb_from_a_default_session(spark, tmp_path):
+    events(spark, (1, 0, "put", PART, None)).write.parquet(str(tmp_path / "inbox"))
+    job = StoreInventory(spark, str(tmp_path / "job"))
+    job.catch_up(stream_table(spark, str(tmp_path / "inbox"), "object_events"), state_partitions=1)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

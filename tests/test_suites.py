@@ -21,7 +21,7 @@ from feedgate import (
     require_passed,
     violations,
 )
-from feedgate.operators.evaluate import early_samples, with_reasons
+from feedgate.operators.evaluate import with_reasons
 from tests.support import frame, physical_plan, rows_of
 
 ENTRY = {
@@ -147,10 +147,18 @@ def test_samples_are_the_first_rows_of_each_check(spark):
     assert rows_of(samples.select("column_name", "record.id")) == [*[("a", id) for id in range(10)], ("b", 94)]
 
 
-def test_early_samples_do_not_read_on(spark):
-    endless = spark.range(10**15, numPartitions=10_000).selectExpr("id", "if(id % 2 = 0, NULL, 1) AS v")
-    samples = early_samples(endless, ValueCheck(NOT_NULL, "v"), size=3)
-    assert rows_of(samples.select("place", "record.id")) == [(1, 0), (2, 2), (3, 4)]
+def test_a_probe_scans_twice_at_most(spark):
+    rows = spark.range(8000, numPartitions=8).selectExpr(*[f"nullif(id, {7000 + n}) AS c{n}" for n in range(6)], "id")
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    probed = probe(rows.mapInArrow(counting, rows.schema), Suite.on_columns(NOT_NULL, rows.columns))
+    assert [row.observed for row in probed.collect()] == [1] * 6 + [0]
+    assert read.value <= 2 * 8000
 
 
 def test_a_suite_of_hundreds_of_checks(spark):
