@@ -11,6 +11,7 @@ Pairs of documents are never listed, no task gets more than two blocks, and no l
 """
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ BLOCK_SHINGLES = 500_000
 # What a document counts for in a block besides its shingles, so that a block of tiny sets is bounded too.
 _DOCUMENT_WEIGHT = 200
 _ENVOYS = 16
+# Signatures are the largest shuffle. Taking them in parts, one after the other, divides the disk it needs.
+_PASSES = 2
 _DIGEST = ["digest_a", "digest_b"]
 _SIGNED = (
     "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, is_own_band boolean, "
@@ -130,15 +133,20 @@ def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
     members; the copies are left out late, when few signatures are left to shuffle.
     """
     entries = signed.where("doc_id IS NOT NULL").select("doc_id", "overlap", F.explode("signatures").alias("signature"))
-    shared = materialize(entries.groupBy("signature").count().where("count > 1"))
+    shared = [_with_counts(entries.where(f"pmod(signature >> 8, {_PASSES}) = {part}")) for part in range(_PASSES)]
     band = F.col("signature").bitwiseAND(BAND_MASK)
     crowding = F.dense_rank().over(Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "signature"))
-    ranked = entries.join(shared, "signature").join(originals, "doc_id", "left_semi").withColumn("crowding", crowding)
+    ranked = reduce(DataFrame.union, shared).join(originals, "doc_id", "left_semi").withColumn("crowding", crowding)
     members = materialize(ranked.where("crowding >= overlap").select("signature", "doc_id"))
     buckets = members.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return materialize(members.join(materialize(buckets.where("first < last").drop("last")), "signature"))
 
 
+def _with_counts(entries: DataFrame) -> DataFrame:
+    """The few entries whose signature occurs more than once, with its ``count``."""
+    return materialize(entries.join(materialize(entries.groupBy("signature").count().where("count > 1")), "signature"))
+
+
 def _anchors(members: DataFrame) -> DataFrame:
     """Two steps give near copies one anchor, yet cannot chain unrelated documents into a giant group."""
     nearest = members.groupBy("doc_id").agg(F.min("first").alias("nearest"))
