@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from feedgate.llm.arrays import hash_spans, lists, unpack_binaries
 
-MAX_BYTES = 64 << 20
+MAX_BYTES = 48 << 20
 
 
 class Lexicon:

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside Spark tasks, in slices of bounded size."""
 
+import gc
 import sys
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -17,10 +18,17 @@ from pyspark.sql.types import DataType, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)
 
 Columns = dict[str, Any]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session has chosen a size itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to at most ``limit``; a larger row is a run of its own."""
     ends = np.cumsum(sizes)
@@ -43,10 +51,12 @@ def sliced_udf(function: Callable[..., Any], returns: str, *inputs: Column, limi
 
     It returns one value per row: an array, or for a struct a dict of arrays.
     """
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for batch in batches:
             arrays = batch.flatten()
             for rows in slices(sizes_of(arrays[0]), limit):
@@ -61,9 +71,11 @@ def flat_map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Turn each slice of about ``limit`` bytes of ``text`` into any number of rows."""
+    limit_batches(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for batch in batches:
             for part in slices(sizes_of(batch["text"]), limit):
                 yield pa.RecordBatch.from_struct_array(_typed(function(batch[part]), pa.struct(schema)))
@@ -87,6 +99,13 @@ def per_worker(spark: SparkSession, make: Callable[[Any], Any], recipe: Any) ->
     return get
 
 
+def _release_memory() -> None:
+    """Workers are reused, so hand what earlier tasks have left behind back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _typed(values: Any, arrow_type: pa.DataType) -> pa.Array:
     if isinstance(values, dict):
         fields = list(arrow_type)
