@@ -26,7 +26,7 @@ from feedgate.llm.arrays import binaries, lists, offsets_of, unpack_lists
 from feedgate.llm.corpus import read_corpus_table, vocabulary_path
 from feedgate.llm.elias_fano import EliasFano
 from feedgate.llm.lexicon import Lexicon
-from feedgate.llm.tasks import per_worker, sizes_of, slices
+from feedgate.llm.tasks import limit_batches, per_worker, sizes_of, slices
 from feedgate.operators.sequence import running_sum
 from feedgate.storage import join_path, literal_path
 from feedgate.workspace import new_folder, save_table, scratch_tables
@@ -64,6 +64,7 @@ def write_token_store(
     spark = documents.sparkSession
     if not 0 <= end_id < 2**31:
         raise ConfigurationError(f"{end_id} is not a token id.")
+    limit_batches(spark)
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder = per_worker(spark, lambda recipe: _Encoder(recipe, word_by_word), definition)
 
