@@ -1,8 +1,17 @@
 import pytest
 
 import corpus_pipeline
-from feedgate.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality, secret_scan, sharding
-from feedgate.llm import token_store, toxicity
+from feedgate.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    quality,
+    secret_scan,
+    sharding,
+    token_store,
+    toxicity,
+)
 from feedgate.llm.corpus import read_corpus_table
 from feedgate.workspace import materialize
 from tests.llm.corpora import odd_rows, prose, write_corpus
