@@ -26,6 +26,7 @@ REPORT_SCHEMA = (
     "message string, detail string"
 )
 
+_PROBED_ROWS = 100
 _SPECS_SCHEMA = (
     "array<struct<name: string, column: string, blocked: string, expected: bigint, "
     "lowest: bigint, highest: bigint, message: string, detail_format: string>>"
@@ -62,18 +63,17 @@ def verdicts(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame
 def probe(rows: DataFrame, suite: Suite) -> DataFrame:
     """A quick report in which a value check observes 1 if any row violates it, else 0.
 
-    Reading stops at the first violating row, and Parquet statistics let it skip most of the data
-    for null tests. The checks that this row does not break are then settled in one aggregation.
+    A first scan stops after a few violating rows. Unless it reached the end, the checks that those
+    rows do not break share one more, in which Parquet statistics let null tests skip most of the data.
     """
     blocked = suite.blocked(rows.schema)
     tests = {check: check.violated(rows.schema) for check in suite.value_checks if check not in blocked}
-    known = dict.fromkeys(tests, 0)
-    if tests and (first := rows.where(reduce(or_, tests.values())).select(*tests.values()).first()):
-        known |= zip(tests, map(int, first))
-        if still_open := {check: test for check, test in tests.items() if not known[check]}:
-            suspects = rows.where(reduce(or_, still_open.values()))
-            counts = suspects.agg(*map(F.count_if, still_open.values())).first()
-            known |= {check: min(count, 1) for check, count in zip(still_open, counts)}
+    found = rows.where(reduce(or_, tests.values())).select(*tests.values()).take(_PROBED_ROWS) if tests else []
+    known = {check: int(any(row[number] for row in found)) for number, check in enumerate(tests)}
+    still_open = {check: test for check, test in tests.items() if not known[check]}
+    if still_open and len(found) == _PROBED_ROWS:
+        counts = rows.where(reduce(or_, still_open.values())).agg(*map(F.count_if, still_open.values())).first()
+        known |= {check: min(count, 1) for check, count in zip(still_open, counts)}
     return _verdicts(rows, suite, (), known).select(F.inline("checks"))
 
 

@@ -148,7 +148,8 @@ def test_samples_are_the_first_rows_of_each_check(spark):
 
 
 def test_a_probe_scans_twice_at_most(spark):
-    rows = spark.range(8000, numPartitions=8).selectExpr(*[f"nullif(id, {7000 + n}) AS c{n}" for n in range(6)], "id")
+    late = [f"if(id >= {7000 + 150 * number}, NULL, id) AS c{number}" for number in range(6)]
+    rows = spark.range(8000, numPartitions=8).selectExpr(*late, "id")
     read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
