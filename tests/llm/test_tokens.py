@@ -23,9 +23,9 @@ AWKWARD = st.text(" \n\t\r\x0b\x1c\x85\xa0   　'stAΣİéà©́中1².,<|
 
 
 @cache
-def reference_bpe():
+def tiktoken_bpe():
     ranks = byte_bpe.read_ranks(vocabulary_path(byte_bpe.RANK_FILE))
-    return tiktoken.Encoding("reference", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("expected", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
@@ -52,7 +52,7 @@ def packed(ids):
 @given(st.lists(AWKWARD.filter(lambda text: all(ord(char) < 0x1FB00 for char in text)), min_size=1, max_size=20))
 def test_byte_bpe_equals_tiktoken_and_decodes(corpus):
     encoded = codec().encode(pa.array(corpus))
-    assert encoded.to_pylist() == [reference_bpe().encode_ordinary(text) for text in corpus]
+    assert encoded.to_pylist() == [tiktoken_bpe().encode_ordinary(text) for text in corpus]
     assert codec().decode(encoded).to_pylist() == [text.encode() for text in corpus]
 
 
@@ -60,14 +60,14 @@ def test_words_on_either_side_of_the_recursion_limit():
     chance = random.Random(1)
     lengths = (byte_bpe.MAX_RECURSION_BYTES, byte_bpe.MAX_RECURSION_BYTES + 1, 20_000)
     corpus = ["".join(chance.choices(letters, k=n)) for n in lengths for letters in ("a", "ab", "etaoinsh", "=-")]
-    assert codec().encode(pa.array(corpus)).to_pylist() == [reference_bpe().encode_ordinary(text) for text in corpus]
+    assert codec().encode(pa.array(corpus)).to_pylist() == [tiktoken_bpe().encode_ordinary(text) for text in corpus]
 
 
 def test_byte_bpe_digests_of_sample_and_odd_rows(spark, tmp_path):
     documents = sample_texts() + odd_rows()
     expected = []
     for doc_id, text in documents:
-        ids = reference_bpe().encode_ordinary(text or "")
+        ids = tiktoken_bpe().encode_ordinary(text or "")
         digests = (hashlib.sha256(content).hexdigest() for content in (packed(ids), (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     result = byte_bpe.byte_bpe_digests(spark, write_corpus(tmp_path, documents))
