@@ -1,4 +1,6 @@
-"""Addressing columns."""
+"""Addressing and combining columns."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +25,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The OR of the conditions, false without any.
+
+    It is a balanced tree, because a chain of some hundred overflows the stack of Spark's analyzer.
+    """
+    terms = list(conditions) or [F.lit(False)]
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return any_of(terms[:middle]) | any_of(terms[middle:])

@@ -6,15 +6,13 @@ shuffled. The exception is :func:`probe`, which may stop early and never scans m
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.errors import ChecksFailed, ConfigurationError
-from feedgate.functions.columns import ColumnOrName, quoted
+from feedgate.functions.columns import ColumnOrName, any_of, quoted
 from feedgate.functions.values import empty_as_null
 from feedgate.operators.ranking import top_rows
 from feedgate.plans.checks import ERROR, FAILED, PASSED, Check, MinRowCount, ValueCheck
@@ -68,11 +66,11 @@ def probe(rows: DataFrame, suite: Suite) -> DataFrame:
     """
     blocked = suite.blocked(rows.schema)
     tests = {check: check.violated(rows.schema) for check in suite.value_checks if check not in blocked}
-    found = rows.where(reduce(or_, tests.values())).select(*tests.values()).take(_PROBED_ROWS) if tests else []
+    found = rows.where(any_of(tests.values())).select(*tests.values()).take(_PROBED_ROWS) if tests else []
     known = {check: int(any(row[number] for row in found)) for number, check in enumerate(tests)}
     still_open = {check: test for check, test in tests.items() if not known[check]}
     if still_open and len(found) == _PROBED_ROWS:
-        counts = rows.where(reduce(or_, still_open.values())).agg(*map(F.count_if, still_open.values())).first()
+        counts = rows.where(any_of(still_open.values())).agg(*map(F.count_if, still_open.values())).first()
         known |= {check: min(count, 1) for check, count in zip(still_open, counts)}
     return _verdicts(rows, suite, (), known).select(F.inline("checks"))
 
@@ -87,7 +85,7 @@ def require_passed(suite_report: DataFrame) -> None:
 
 def is_invalid(rows: DataFrame, suite: Suite) -> Column:
     """Whether a row of ``rows`` breaks any value check of the suite."""
-    return reduce(or_, _value_tests(rows, suite).values(), F.lit(False))
+    return any_of(_value_tests(rows, suite).values())
 
 
 def with_reasons(rows: DataFrame, suite: Suite) -> DataFrame:
@@ -101,7 +99,7 @@ def tally(rows: DataFrame, suite: Suite, by: Sequence[ColumnOrName], *extra: Col
     tests = _value_tests(rows, suite)
     return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        F.count_if(reduce(or_, tests.values(), F.lit(False))).alias("invalid_rows"),
+        F.count_if(any_of(tests.values())).alias("invalid_rows"),
         *[F.count_if(violated).alias(check.label) for check, violated in tests.items()],
         *extra,
     )
@@ -119,7 +117,7 @@ def violations(rows: DataFrame, suite: Suite) -> DataFrame:
     ]
     candidates = F.array(*broken).cast("array<struct<check_name: string, column_name: string>>")
     return (
-        rows.where(reduce(or_, tests.values(), F.lit(False)))
+        rows.where(any_of(tests.values()))
         .select(F.inline(candidates), F.struct("*").alias("record"))
         .where("check_name IS NOT NULL")
     )
