@@ -3,12 +3,11 @@
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate import NOT_NULL, Suite, report
+from feedgate import NOT_NULL, Suite, report, workspace
 from feedgate.contacts import SOUND_DELIVERY, VALID_ROW
 from feedgate.landing.file_checks import check_values
 from feedgate.landing.rule_entries import read_datasets
@@ -19,7 +18,6 @@ from feedgate.streaming.object_store import ExportOutcomes, StoreInventory
 from feedgate.streaming.reports import NewestFailures, RunningReport, ViolationWindows
 from feedgate.streaming.routing import StreamingFeeds, StreamingQuarantine
 from feedgate.validation.quarantine import routed
-from feedgate.workspace import shared_folder
 from tests.support import contacts, frame, rows_of, settings, write_text
 
 NOON = datetime(2023, 8, 31, 12)
@@ -177,11 +175,11 @@ def test_one_old_file_does_not_widen_the_scan(spark):
         assert rows_of(lines_of(arrived, guarded)) == [(3, 0), (99_990, 0), (99_995, 0)]
 
 
-def test_a_late_event_reads_only_its_own_day_and_leaves_no_intermediate_table(spark, tmp_path):
-    day, shared = 86_400, Path(urlparse(shared_folder(spark)).path)
+def test_a_late_event_reads_only_its_own_day_and_leaves_no_intermediate_table(spark, tmp_path, monkeypatch):
+    day, shared = 86_400, tmp_path / "shared"
+    # Other sessions may be writing to the configured folder.
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
     job, inbox = ExportOutcomes(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
-    shared.mkdir(parents=True, exist_ok=True)
-    tables = set(shared.iterdir())
     events(spark, *((number, number * day, "put", PART, None) for number in range(3))).write.parquet(f"{inbox}/1")
     job.catch_up(stream_table(spark, inbox, "object_events"))
     # The day in between is damaged on purpose, so reading it would fail.
@@ -190,7 +188,7 @@ def test_a_late_event_reads_only_its_own_day_and_leaves_no_intermediate_table(sp
     events(spark, (7, 5, "copy", FEED, PART), (8, 2 * day + 9, "copy", FEED, PART)).write.parquet(f"{inbox}/2")
     job.catch_up(stream_table(spark, inbox, "object_events"))
     assert rows_of(job.read().select("event_id", "wait_seconds")) == [(0, 5), (1, None), (2, 9)]
-    assert set(shared.iterdir()) == tables
+    assert list(shared.iterdir()) == []
 
 
 def test_the_inventory_keeps_its_state_in_rocksdb_from_a_default_session(spark, tmp_path):
