@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from feedgate.errors import ConfigurationError
-from feedgate.llm.arrays import binaries, lists, offsets_of, unpack_lists
+from feedgate.llm.arrays import binaries, lists, offsets_of, unpack_binaries, unpack_lists
 from feedgate.llm.corpus import read_corpus_table, vocabulary_path
 from feedgate.llm.elias_fano import EliasFano
 from feedgate.llm.lexicon import Lexicon
@@ -43,6 +43,10 @@ _WORDS_PER_CALL = 128
 _LEXICON_BYTES = 128 << 20
 _ROW_GROUP_BYTES = 8 << 20
 
+# The UTF-8 of every combining mark starts with this byte or a greater one.
+_FIRST_MARK_BYTE = 0xCC
+_FOLDING_PROBE = "The Quick. Brown, fox.), JUMPS,... e.g. over,it's"
+
 
 def write_token_store(
     documents: DataFrame,
@@ -128,6 +132,8 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.greatest_id = max(self._tokenizer.get_vocab().values())
         self._lexicon = Lexicon(self._encode_words, _LEXICON_BYTES) if word_by_word else None
+        probe = pa.array([_FOLDING_PROBE])
+        self._may_fold = self._encode_whole(probe).equals(self._encode_whole(_folded(probe)))
         if word_by_word:
             # No word holds a line feed, so as a token it marks where each ends, which is cheaper than offsets.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -135,11 +141,14 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.fill_null("")
         if self._lexicon is None:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        words = pc.ascii_split_whitespace(texts)
+            return self._encode_whole(texts)
+        words = pc.ascii_split_whitespace(_folded(texts) if self._may_fold else texts)
         return self._lexicon.encode(words.flatten(), offsets_of(words.value_lengths().to_numpy()))
 
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         spelled, parts = words.cast(pa.string()).to_numpy(zero_copy_only=False), []
         for start in range(0, len(spelled), _WORDS_PER_CALL):
@@ -150,6 +159,21 @@ class _Encoder:
         return lists(np.concatenate([[0], np.flatnonzero(is_end) - np.arange(len(spelled))]), ids[~is_end])
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case, and a space between such a letter and a comma or full stop.
+
+    To a tokenizer that does both itself they are the same texts, with a third fewer distinct words.
+    A capital that a combining mark may follow stays, because its small letter could compose differently.
+    """
+    data, offsets = unpack_binaries(texts)
+    data = np.append(data, np.uint8(0))
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    data[capitals[data[capitals + 1] < _FIRST_MARK_BYTE]] += ord("a") - ord("A")
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return binaries(offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))).view(pa.string())
+
+
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(literal_path(join_path(path, "blocks")))
 

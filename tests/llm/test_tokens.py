@@ -114,6 +114,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     compare()
 
 
+def test_folding_case_and_stops_changes_no_id():
+    # Made up for the test: stops at the ends of texts and in runs, and capitals whose small letters compose.
+    stops = [".a", "B", ",C.", "", "IT'S.'S a..b,.c 1.5 É.", "e.\u0301 <|ENDOFTEXT|>.", "Z"]
+    corpus = [*stops, "J\u030c W\u030a. J\u1dc2\u030c,", *(text for _, text in sample_texts())]
+    encoder = token_store._Encoder(vocabulary_path("word_bpe_49k.json").read_text("utf-8"), word_by_word=True)
+    assert encoder._may_fold
+    assert encoder.encode(pa.array(corpus)).to_pylist() == [library_ids(text) for text in corpus]
+    assert not token_store._Encoder(vocabulary_path("byte_bpe_50k.json").read_text("utf-8"), True)._may_fold
+
+
 def test_a_small_lexicon_forgets_without_changing_results():
     lexicon = Lexicon(lambda words: pa.array([list(word) for word in words.to_pylist()]), max_bytes=3000)
     for seed in range(20):
