@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from feedgate.errors import DestinationExists
 # Folders that feedgate keeps beside its outputs start with this; Spark's readers skip them.
 CONTROL_PREFIX = "_feedgate-"
 
+_CONCURRENT_RENAMES = 16
 _SPARK_FILE = re.compile(r"\.?(part-[0-9]{5,}.*|_SUCCESS(\.crc)?)|_temporary|\.spark-staging-.*")
 
 
@@ -77,9 +79,9 @@ class Storage:
     def set_aside(self, folder: str, names: Iterable[str]) -> None:
         """Move these children of ``folder`` into a new hidden folder of it, where no reader finds them."""
         superseded = join_path(folder, f"{CONTROL_PREFIX}superseded", uuid.uuid4().hex)
-        for name in names:
+        if targets := {join_path(folder, name): join_path(superseded, name) for name in names}:
             self.make_folder(superseded)
-            self.rename(join_path(folder, name), join_path(superseded, name))
+            self.rename_all(targets)
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -90,6 +92,11 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def rename_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each key to its value, several at once, since on an object store each is a slow copy."""
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(self.rename, targets.keys(), targets.values()))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
