@@ -23,7 +23,8 @@ def _job_for(definition: Path):
     raise LookupError(f"No job is named after {definition}")
 
 
-JOBS = [_job_for(definition) for definition in sorted(_LIBRARY.glob("*/sql/*.sql"))]
+# The corpus jobs read other tables and are tested with their own subpackage.
+JOBS = [_job_for(file) for file in sorted(_LIBRARY.glob("*/sql/*.sql")) if file.parent.parent.name != "llm"]
 SALTING = {
     "clipped_numeric_bounds",
     "configured_dataset_suites",
