@@ -46,11 +46,12 @@ def assign_shards(
     result = new_folder(spark, "shards")
     with scratch_tables(spark):
         metadata = F.struct(*(F.col(quoted(name)) for name in dimensions)).alias("metadata")
-        rows = materialize(documents.select("doc_id", *_measures(), metadata))
+        # The root's number is stored: as a constant it would be folded, and the first join left without a key.
+        rows = materialize(documents.select("doc_id", *_measures(), metadata, F.lit(0).alias("shard")))
         axes = [_Axis(F.col("metadata")[field.name], field.dataType) for field in rows.schema["metadata"].dataType]
         total, *full_widths = rows.agg(F.zeroifnull(F.sum("size")), *(axis.width for axis in axes)).first()
         n_shards = n_shards or max(1, math.ceil(total / target_bytes))
-        rows = rows.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)})
+        rows = rows.withColumn("n_leaves", F.lit(n_shards))
         for _ in range((n_shards - 1).bit_length()):
             rows = materialize(_split_nodes(rows, axes, full_widths))
         numbered = running_sum(rows, ["shard"], ["doc_id", "text_crc32", "size", "metadata"], F.lit(1), "slot")

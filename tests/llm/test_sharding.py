@@ -6,6 +6,7 @@ import pytest
 
 from feedgate.errors import ConfigurationError
 from feedgate.llm.sharding import assign_shards, balanced_shards, shard_boxes, write_shards
+from feedgate.operators import sequence
 from tests.llm.corpora import odd_rows, sample_texts, texts, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
@@ -49,3 +50,18 @@ def test_ties_and_odd_rows_are_all_placed_and_written(spark, tmp_path):
 def test_exactly_one_target_is_needed(spark):
     with pytest.raises(ConfigurationError):
         assign_shards(texts(spark, []), ["text"], target_bytes=1, n_shards=1)
+
+
+def test_every_level_joins_its_nodes_on_a_key(spark, monkeypatch):
+    plans, materialize = [], sequence.materialize
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(sequence, "materialize", recording)
+    documents = spark.range(8).selectExpr("id AS doc_id", "'text' AS text", "id AS year")
+    assignment = assign_shards(documents, ["year"], n_shards=4)
+    assert [row.shard for row in assignment.orderBy("doc_id").collect()] == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert any("HashJoin" in plan for plan in plans)
+    assert not any("NestedLoop" in plan or "Cartesian" in plan for plan in plans)
