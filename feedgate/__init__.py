@@ -1,10 +1,10 @@
 """Validate tabular data on Spark and deliver it as feeds. Importing this starts no session."""
 
-from feedgate.delivery.archive import snapshot_source
 from feedgate.delivery.database_exports import export_changes, export_query, extract_table
 from feedgate.delivery.redelimit import redelimit_csv
+from feedgate.delivery.snapshots import audit_snapshot, read_manifest, snapshot_source
 from feedgate.dialects import FEED, LOSSLESS_FEED, Dialect
-from feedgate.errors import ChecksFailed, ConfigurationError, DestinationExists, FeedgateError
+from feedgate.errors import ChecksFailed, ConfigurationError, CopyMismatch, DestinationExists, FeedgateError
 from feedgate.functions.workdays import MonthEndWindow
 from feedgate.operators.evaluate import failure_samples, probe, report, require_passed, violations
 from feedgate.plans.checks import ColumnCount, ExpectedColumns, MinRowCount, MinRows, ValueCheck
@@ -12,7 +12,7 @@ from feedgate.plans.rules import IS_NUMERIC, MANDATORY_VALUES, NOT_NULL, NUMERIC
 from feedgate.plans.suite import Suite
 from feedgate.sinks.files import write_named_file
 from feedgate.sinks.folders import write_feed
-from feedgate.sources.csv import read_csv, read_typed_csv
+from feedgate.sources.csv import read_csv, read_numbered_csv, read_typed_csv
 from feedgate.sources.database import Database
 from feedgate.sources.landing import LandingArea
 from feedgate.validation.csv_inputs import validate_columns, validate_dataset
@@ -27,6 +27,7 @@ __all__ = [
     "ChecksFailed",
     "ColumnCount",
     "ConfigurationError",
+    "CopyMismatch",
     "Database",
     "DestinationExists",
     "Dialect",
@@ -39,12 +40,15 @@ __all__ = [
     "RuleBook",
     "Suite",
     "ValueCheck",
+    "audit_snapshot",
     "export_changes",
     "export_query",
     "extract_table",
     "failure_samples",
     "probe",
     "read_csv",
+    "read_manifest",
+    "read_numbered_csv",
     "read_typed_csv",
     "redelimit_csv",
     "report",

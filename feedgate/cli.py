@@ -5,14 +5,15 @@ import os
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.delivery.archive import SNAPSHOT_FORMATS, snapshot_source
 from feedgate.delivery.database_exports import export_query
 from feedgate.delivery.redelimit import redelimit_csv
-from feedgate.dialects import FEED, LOSSLESS_FEED, Dialect
-from feedgate.errors import ChecksFailed, ConfigurationError, FeedgateError
+from feedgate.delivery.snapshots import INTACT, audit_snapshot, snapshot_source
+from feedgate.dialects import FEED, LOSSLESS_FEED
+from feedgate.errors import ChecksFailed, FeedgateError
 from feedgate.operators.evaluate import require_passed
 from feedgate.session import get_session
 from feedgate.sources.database import Database
@@ -22,6 +23,8 @@ from feedgate.workspace import materialize
 PASSWORD_VARIABLE = "FEEDGATE_DB_PASSWORD"
 EXIT_CHECKS_FAILED, EXIT_UNUSABLE = 1, 2
 
+_FAULTS_PRINTED = 100
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -46,21 +49,26 @@ def _validate_columns(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_report(checked, args.strict)
 
 
-def _reading(args: argparse.Namespace) -> dict[str, bool]:
-    return {"multiline": args.multiline, "infer_types": args.infer_types}
+def _reading(args: argparse.Namespace) -> dict[str, Any]:
+    return {"multiline": args.multiline, "infer_types": args.infer_types, "folder_columns": args.folder_column}
 
 
 def _redelimit(spark: SparkSession, args: argparse.Namespace) -> None:
     dialect = LOSSLESS_FEED if args.lossless else FEED
-    options = {"overwrite": args.overwrite, "multiline": args.multiline, "drop_surplus": args.drop_surplus}
-    print(redelimit_csv(spark, args.source, args.destination, args.run_date, dialect, **options))
+    options = {"multiline": args.multiline, "drop_surplus": args.drop_surplus, "folder_columns": args.folder_column}
+    print(redelimit_csv(spark, args.source, args.destination, args.run_date, dialect, args.overwrite, **options))
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    dialect = args.separator and Dialect(args.separator, args.header, trim=False, keep_empty=True)
-    if not dialect and not args.header:
-        raise ConfigurationError("--no-header needs --separator.")
-    print(snapshot_source(spark, args.source, args.archive, args.run_date, args.multiline, args.format, dialect))
+    print(snapshot_source(spark, args.source, args.archive, args.run_date))
+
+
+def _audit_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    faults = materialize(audit_snapshot(spark, args.snapshot).where(f"status != '{INTACT}'"))
+    for fault in faults.orderBy("relative_path").take(_FAULTS_PRINTED):
+        print(f"{fault.status:11}{fault.relative_path}")
+    if count := faults.count():
+        raise ChecksFailed(f"Files that differ from the manifest: {count}.")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,12 +93,15 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no value holds a line break, so large files may be split between tasks",
+        help="no value holds a line break, so large files need no survey of their quotes",
+    )
+    reading.add_argument(
+        "--folder-column", action="append", default=[], metavar="NAME", help="add the text of folders named NAME=text"
     )
     checking = argparse.ArgumentParser(add_help=False, parents=[reading])
     checking.add_argument("--strict", action="store_true", help="exit with status 1 unless every check passes")
     checking.add_argument("--infer-types", action="store_true", help="judge numbers as numbers, not by their spelling")
-    dating = argparse.ArgumentParser(add_help=False, parents=[reading])
+    dating = argparse.ArgumentParser(add_help=False)
     dating.add_argument(
         "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="YYYY-MM-DD; default today in UTC"
     )
@@ -112,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--expected-count", type=int, help="number of columns, for the column_count rule")
     command.set_defaults(run=_validate_columns)
 
-    command = commands.add_parser("redelimit", parents=[dating], help="turn a headed CSV into a dated feed")
+    command = commands.add_parser("redelimit", parents=[reading, dating], help="turn a headed CSV into a dated feed")
     command.add_argument("source")
     command.add_argument("destination")
     command.add_argument("--overwrite", action="store_true", help="replace a feed of the same name and day")
@@ -123,11 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("snapshot", parents=[dating], help="keep an unchanged copy under a dated name")
     command.add_argument("source")
     command.add_argument("archive")
-    command.add_argument("--format", choices=SNAPSHOT_FORMATS, default="csv", help="the format of a folder")
-    command.add_argument("--separator", help="the separator of a CSV folder, if it is not the comma")
-    command.add_argument("--no-header", dest="header", action="store_false", help="its files have no header")
     command.set_defaults(run=_snapshot)
 
+    command = commands.add_parser("audit-snapshot", help="compare a snapshot with its manifest, byte for byte")
+    command.add_argument("snapshot")
+    command.set_defaults(run=_audit_snapshot)
+
     command = commands.add_parser("export", help="export a database table through SQL to one pipe-delimited file")
     command.add_argument("url", help="JDBC URL")
     command.add_argument("table")

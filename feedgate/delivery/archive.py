@@ -1,63 +1,22 @@
-"""Keeping unchanged copies under date-stamped names."""
+"""Keeping unchanged copies of landed files under date-stamped names."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contacts import RUN_DATE
-from feedgate.dialects import HEADED_CSV, Dialect
-from feedgate.errors import ConfigurationError
-from feedgate.functions.paths import copy_name, dated_copy_name, feed_name, file_name
+from feedgate.functions.paths import copy_name, feed_name, file_name
 from feedgate.operators.ranking import latest_rows
 from feedgate.operators.skew import with_group_totals
-from feedgate.sinks.files import copy_file, path_in, with_digests, write_line_files
-from feedgate.sinks.folders import write_feed
-from feedgate.sources.csv import csv_options
+from feedgate.sinks.lines import path_in, write_line_files
+from feedgate.sources.file_trees import with_digests
 from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import read_table
-from feedgate.storage import Storage, join_path
+from feedgate.storage import join_path
 from feedgate.workspace import materialize, new_folder
 
 ARCHIVE_ROOT = "s3://archive.invalid/daily/"
-SNAPSHOT_FORMATS = ("csv", "parquet", "orc")
-
-
-def snapshot_source(
-    spark: SparkSession,
-    source: str,
-    archive: str,
-    run_date: date,
-    multiline: bool = True,
-    source_format: str = "csv",
-    dialect: Dialect | None = None,
-) -> str:
-    """Copy ``source`` to ``archive`` with ``_YYYYMMDD`` before the last dot of its name; return the new path.
-
-    A single file, of any format, is copied byte for byte. A folder keeps its ``source_format``,
-    one of csv, parquet and orc, and every value as written. CSV is headed and comma-separated
-    unless a ``dialect`` is given; a ragged line, an unnamed column or the sign of another separator
-    stops the copy rather than being altered. Another copy on the same day replaces the first once
-    it is complete.
-    """
-    if source_format not in SNAPSHOT_FORMATS:
-        raise ConfigurationError(f"The format must be one of {', '.join(SNAPSHOT_FORMATS)}.")
-    path = join_path(archive, dated_copy_name(spark, source, run_date))
-    if Storage(spark, source).file_size(source) is not None:
-        return copy_file(spark, source, path)
-    if source_format != "csv":
-        rows = spark.read.load(source, source_format, mergeSchema=True)
-        with Storage(spark, path).writing(path, replace=True) as target:
-            rows.write.save(target, source_format)
-        return path
-    options = csv_options(multiline) | {"mode": "FAILFAST"}
-    if dialect:
-        options |= replace(dialect, multiline=multiline).read_options()
-    rows = spark.read.options(**options).csv(source)
-    if dialect is None and len(rows.columns) == 1:
-        raise ConfigurationError(f"{source} reads as one column. Give its format or dialect.")
-    return write_feed(rows, path, replace(dialect or HEADED_CSV, trim=False), overwrite=True)
 
 
 def archive_landed_files(area: LandingArea, archive: str) -> DataFrame:
@@ -66,11 +25,11 @@ def archive_landed_files(area: LandingArea, archive: str) -> DataFrame:
     Returns the copies with their source ``file_id`` and their ``path``.
     """
     named = area.files.select("file_id", "landed_at", copy_name(file_name("path"), "landed_at").alias("copy_name"))
-    copies = materialize(latest_rows(named, ["copy_name"], ["landed_at", "file_id"]).select("copy_name", "file_id"))
-    lines = area.join_lines(copies).selectExpr("copy_name AS name", "line_no AS position", "line_text AS line")
-    # A file without lines still gets its copy, which is empty.
-    write_line_files(lines.union(copies.selectExpr("copy_name", "-1L", "string(NULL)")), archive)
-    return copies.withColumn("path", path_in(copies.sparkSession, archive, F.col("copy_name")))
+    path = path_in(named.sparkSession, archive, F.col("copy_name")).alias("path")
+    latest = latest_rows(named, ["copy_name"], ["landed_at", "file_id"])
+    copies = materialize(latest.select("copy_name", "file_id", path))
+    write_line_files(copies, area.join_lines(copies.select("file_id")), F.col("line_text"), archive)
+    return copies
 
 
 def plan_names(files: DataFrame, run_date: date, archive: str) -> DataFrame:

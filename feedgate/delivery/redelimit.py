@@ -1,22 +1,26 @@
 """Turning comma-separated sources into pipe-delimited feeds under dated names."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.dialects import FEED, Dialect
-from feedgate.functions.csv_fields import feed_line, field_value, field_values
-from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name
+from feedgate.functions.csv_fields import feed_line, field_value, field_values, raw_fields
+from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name, uri_segment
 from feedgate.operators.ranking import top_rows
 from feedgate.operators.skew import salted_join
-from feedgate.sinks.files import path_in, with_existence, write_line_folders
-from feedgate.sinks.folders import stored_name, write_feed
+from feedgate.sinks.folders import write_feed
 from feedgate.sinks.keyed_table import KeyedTable
+from feedgate.sinks.lines import path_in, write_line_folders
 from feedgate.sources.csv import read_csv
+from feedgate.sources.file_trees import with_existence
 from feedgate.sources.landing import LandingArea
 from feedgate.sources.tables import empty_table
 from feedgate.storage import CONTROL_PREFIX, Storage, join_path, literal_path
+from feedgate.tasks.renames import SUCCESS_MARKER
 from feedgate.workspace import materialize, new_folder, save_table, session_settings
 
 _FEED_SCHEMA = "feed_name string, file_id bigint"
@@ -31,14 +35,16 @@ def redelimit_csv(
     overwrite: bool = False,
     multiline: bool = True,
     drop_surplus: bool = False,
+    folder_columns: Sequence[str] = (),
 ) -> str:
     """Write the headed CSV ``source`` to ``destination/<name>_YYYYMMDD.csv`` and return that path.
 
-    One pass and no shuffle. Values stay text, so a code such as 007 arrives as it was sent.
-    A line with more values than the header fails the job, unless ``drop_surplus`` allows losing them.
+    Nothing is shuffled. Values stay text, so a code such as 007 arrives as it was sent, and a folder
+    such as ``branch=007`` adds a last field only if ``folder_columns`` names it. A line with more values
+    than the header fails the job, unless ``drop_surplus`` allows losing them; a failed job leaves no feed.
     """
     path = join_path(destination, dated_feed_name(spark, source, run_date))
-    rows = read_csv(spark, source, multiline=multiline, reject_surplus=not drop_surplus)
+    rows = read_csv(spark, source, multiline=multiline, reject_surplus=not drop_surplus, folder_columns=folder_columns)
     return write_feed(rows, path, dialect, overwrite)
 
 
@@ -48,7 +54,7 @@ class LandedFeeds:
     Nothing in the destination is ever overwritten. A free name goes to the earliest landed file
     that asks for it, and all other files of that name are recorded as refused. Names are claimed
     before any feed is written, so the next run can finish the feeds of a stopped one. A feed is
-    renamed into place when it is complete.
+    renamed into place when it is complete, and has a ``_SUCCESS`` marker once all its parts are there.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
@@ -74,41 +80,46 @@ class LandedFeeds:
 
     def read(self) -> DataFrame:
         """Every record in the destination's feeds, as ``feed_name``, its source ``file_id`` and ``field_values``."""
-        if not Storage(self.spark, self.destination).children(self.destination):
+        storage = Storage(self.spark, self.destination)
+        if not storage.children(self.destination):
             return empty_table(self.spark, f"{_FEED_SCHEMA}, field_values array<string>")
         # Named by a pattern, folders are read even if their names start with a dot or an underscore.
         folders = join_path(literal_path(self.destination), "*")
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            lines = self.spark.read.text(folders, lineSep="\n", pathGlobFilter="part-*.csv", recursiveFileLookup=True)
-        values = field_values("value", FEED.separator)
-        records = lines.select(stored_name(depth=2).alias("stored_name"), values.alias("field_values"))
+            lines = self.spark.read.text(folders, lineSep="\n", pathGlobFilter="part-*", recursiveFileLookup=True)
+        # Parts that lie deeper have been staged or set aside.
+        uri, depth = "_metadata.file_path", len(re.split("/+", storage.uri(join_path(self.destination, "feed/part"))))
+        records = lines.where(F.size(F.split(uri, "/+")) == depth).select(
+            uri_segment(uri, 2).alias("stored_name"), field_values("value", FEED.separator).alias("field_values")
+        )
         owners = materialize(self._owners.read().withColumn("stored_name", storable_name("feed_name")))
         owned = salted_join(records, owners, ["stored_name"], ["field_values"])
         return owned.select("feed_name", "file_id", "field_values")
 
     def _claim_free_names(self, named: DataFrame) -> None:
         earliest = top_rows(named, ["feed_name"], ["landed_at", "file_id"], 1)
-        self._owners.upsert(self._absent(earliest.join(self._owners.read(), "feed_name", "left_anti")))
+        unowned = earliest.join(self._owners.read(), "feed_name", "left_anti")
+        self._owners.upsert(self._looked_up(unowned).where("NOT exists"))
 
-    def _absent(self, feeds: DataFrame) -> DataFrame:
-        """The feeds under whose names the destination holds nothing."""
+    def _looked_up(self, feeds: DataFrame, suffix: str = "") -> DataFrame:
+        """The feeds with their ``path``, and whether anything ``exists`` there, or at ``suffix`` within it."""
         path = path_in(self.spark, self.destination, F.col("feed_name"))
-        return with_existence(feeds.select("feed_name", "file_id", path.alias("path"))).where("NOT exists").drop("path")
+        places = feeds.select("feed_name", "file_id", F.concat(path, F.lit(suffix)).alias("path"))
+        return with_existence(places).withColumn("path", path)
 
     def _write(self, area: LandingArea, unfinished: DataFrame) -> None:
         """Publish the feeds that a stopped run has not published already, and record all as finished."""
-        headers = area.summaries().selectExpr("file_id", "header_line_no", "size(header) AS header_count")
-        per_file = materialize(self._absent(unfinished).join(headers, "file_id"))
-        under_header = F.expr("slice(concat(fields, array_repeat('', header_count)), 1, header_count)")
-        lines = area.records(per_file).select(
-            F.col("feed_name").alias("name"),
-            F.col("line_no").alias("position"),
-            feed_line(F.transform(under_header, field_value)).alias("line"),
-        )
-        # A file without records still gets its feed, which is empty.
-        placeholders = per_file.selectExpr("feed_name AS name", "-1L AS position", "string(NULL) AS line")
-        write_line_folders(lines.union(placeholders), self.destination)
+        unpublished = self._looked_up(unfinished, f"/{SUCCESS_MARKER}").where("NOT exists")
+        headers = area.catalog.selectExpr("file_id", "header_line_no", "size(header) AS header_count")
+        per_file = materialize(self._looked_up(unpublished).join(headers, "file_id"))
+        # On an object store, each task of a stopped run may have left one feed half moved.
+        torn = per_file.where("exists").select(storable_name("feed_name")).collect()
+        Storage(self.spark, self.destination).set_aside(self.destination, [name for (name,) in torn])
+        records = area.records(per_file).select("file_id", "line_no", "line_text", "header_count")
+        padded = F.concat(raw_fields("line_text"), F.array_repeat(F.lit(""), F.col("header_count")))
+        line = feed_line(F.transform(F.slice(padded, 1, F.col("header_count")), field_value))
+        write_line_folders(per_file, records, line, self.destination)
         self._finished.upsert(unfinished.join(area.files, "file_id", "left_semi"))
 
 

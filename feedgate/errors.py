@@ -13,5 +13,9 @@ class ChecksFailed(FeedgateError):
     """A report holds checks that did not pass, and the caller asked to stop on that."""
 
 
+class CopyMismatch(FeedgateError):
+    """A copy differs from its source, which may have changed while it was being copied."""
+
+
 class DestinationExists(FeedgateError, FileExistsError):
     """A write would replace something that the caller did not allow it to replace."""

@@ -9,6 +9,9 @@ from feedgate.functions.columns import ColumnOrName, as_column
 
 STAMP_FORMAT = "yyyyMMdd"
 
+# What Spark writes in a folder's name for a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def file_name(path: ColumnOrName) -> Column:
     """The text after the last slash: all of it without one, empty if the path ends in one."""
@@ -20,6 +23,19 @@ def folder_of(path: ColumnOrName) -> Column:
     return F.regexp_extract(path, r"(?s)\A.*/", 0)
 
 
+def uri_segment(uri: ColumnOrName, depth: int) -> Column:
+    """From a file's percent-encoded URI: its name at ``depth`` 1, its folder's at 2."""
+    return _unescaped(F.split_part(uri, F.lit("/"), F.lit(-depth)))
+
+
+def folder_value(uri: ColumnOrName, column: str) -> Column:
+    """The text of the innermost folder ``<column>=<text>`` in a file's URI, as a partitioned write encodes it."""
+    segments, prefix = F.split(_unescaped(uri), "/"), f"{column}="
+    named = F.filter(F.slice(segments, 1, F.size(segments) - 1), lambda folder: folder.startswith(prefix))
+    written = F.nullif(F.substr(F.try_element_at(named, F.lit(-1)), F.lit(len(prefix) + 1)), F.lit(_NULL_FOLDER))
+    return F.coalesce(_unescaped(written), written)
+
+
 def extension(name: ColumnOrName) -> Column:
     """A file name from its last dot on; empty without one."""
     return F.regexp_extract(name, r"\.[^.]*+\z", 0)
@@ -67,5 +83,10 @@ def dated_copy_name(spark: SparkSession, source: str, run_date: date) -> str:
     return _evaluate(spark, copy_name(file_name(F.lit(source.rstrip("/"))), run_date))
 
 
+def _unescaped(text: ColumnOrName) -> Column:
+    """Undo percent-encoding, in which a plus sign is not a space; null if the text is not so encoded."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _evaluate(spark: SparkSession, constant: Column) -> str:
     return spark.sql("VALUES (0)").select(constant).first()[0]

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedgate.dialects import SAMPLE_CSV
 from feedgate.functions.columns import quoted
+from feedgate.functions.paths import folder_value
 from feedgate.sources.csv import read_delimited
+from feedgate.sources.csv_ranges import FILE_COLUMN
 from feedgate.storage import Storage, join_path, literal_path
 
 
@@ -35,8 +37,8 @@ def write_samples(samples: DataFrame, output: str, errors: Mapping[str, str] | N
 
 def read_samples(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """The saved rows of a table with that schema, and their ``sample_name``. Error lines do not fit it."""
-    named = StructType([*schema.fields, StructField("sample_name", StringType())])
-    return read_delimited(spark, literal_path(join_path(output, "samples")), SAMPLE_CSV, named)
+    rows = read_delimited(spark, literal_path(join_path(output, "samples")), SAMPLE_CSV, schema, with_file=True)
+    return rows.withColumn("sample_name", folder_value(FILE_COLUMN, "sample_name")).drop(FILE_COLUMN)
 
 
 def _append(rows: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
-"""Reading CSV files and folders."""
+"""Reading CSV files and folders. A folder stands for all files below it, apart from hidden ones."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,8 +13,20 @@ from feedgate.errors import ConfigurationError
 from feedgate.functions import values
 from feedgate.functions.columns import quoted
 from feedgate.functions.csv_fields import field_values
+from feedgate.functions.paths import folder_value
+from feedgate.sources.csv_ranges import (
+    COMPRESSED,
+    FILE_COLUMN,
+    LINE_COLUMN,
+    CsvFiles,
+    CutFiles,
+    fair_range_bytes,
+    schema_of_lines,
+)
+from feedgate.storage import Storage
 
 _MISFIT = "_feedgate_misfit"
+_LEAST_NUMBERED_RANGE_BYTES = 4096
 
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
     "string": lambda text: text,
@@ -29,15 +42,21 @@ _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
 def csv_options(multiline: bool = True) -> dict[str, bool]:
     """Options for comma-separated input with a header.
 
-    A file whose header differs from the schema is an error rather than being read by position.
-    ``multiline`` allows line breaks inside quotes, at the price that one task reads each file;
-    turn it off for very large files that have none.
+    A file whose header differs from the schema is an error rather than being read by position, and
+    folder names such as ``branch=007`` add no column. ``multiline`` allows line breaks inside quotes;
+    turning it off saves the survey of large files that have none.
     """
-    return {"header": True, "enforceSchema": False, "multiLine": multiline}
+    return {"header": True, "enforceSchema": False, "multiLine": multiline, "recursiveFileLookup": True}
 
 
 def read_csv(
-    spark: SparkSession, path: str, infer_types: bool = False, multiline: bool = True, reject_surplus: bool = False
+    spark: SparkSession,
+    path: str,
+    infer_types: bool = False,
+    multiline: bool = True,
+    reject_surplus: bool = False,
+    folder_columns: Sequence[str] = (),
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Read a comma-separated file or folder with a header. Empty fields are null.
 
@@ -45,32 +64,81 @@ def read_csv(
     and turns codes such as 007 into numbers. All files must have the same header; if it has unnamed
     or repeated columns, checking that takes a pass too. Values beyond the header's last column are
     dropped, or with ``reject_surplus`` fail the job. An empty file or folder has no rows and no columns.
+
+    Each of ``folder_columns`` adds the text of the nearest folder named ``<column>=<text>`` above a row's file.
+    A large file is read by many tasks, in ranges of ``range_bytes`` or of the size of Spark's splits.
+    """
+    schema = header_schema(spark, path, multiline)
+    if not schema.names:
+        return spark.range(0).select()
+    if clashing := [name for name in folder_columns if name.lower() in map(str.lower, schema.names)]:
+        raise ConfigurationError(f"The files in {path} already have the column {clashing[0]}.")
+    files = CsvFiles(spark, [path], csv_options(multiline), range_bytes)
+    header, options = schema.names, {}
+    if _may_be_numbered(header):
+        unnamed = ", ".join(f"_{index} string" for index in range(len(header) + 1))
+        first_line = spark.read.schema(unnamed).options(**csv_options(multiline)).csv(path, header=False).first()
+        if list(first_line) != [*header, None]:
+            # Spark's own check would hold the names that it made up against each file.
+            _require_header(files.uncut(unnamed, header=False), first_line, path)
+            header, options = first_line[:-1], {"enforceSchema": True}
+    if infer_types and files.are_cut:
+        schema = _inferred_schema(files.read(schema, header, **options))
+    elif infer_types:
+        schema = spark.read.options(**csv_options(multiline)).csv(path, inferSchema=True).schema
+    if reject_surplus:
+        flagged = StructType([*schema.fields, StructField(_MISFIT, StringType())])
+        rows = files.read(flagged, header, bool(folder_columns), columnNameOfCorruptRecord=_MISFIT, **options)
+        rows = rows.where(F.col(_MISFIT).isNull() | _has_no_surplus(len(schema))).drop(_MISFIT)
+    else:
+        rows = files.read(schema, header, bool(folder_columns), **options)
+    return rows.select("*", *(folder_value(FILE_COLUMN, name).alias(name) for name in folder_columns)).drop(FILE_COLUMN)
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, line_column: str = "first_line", range_bytes: int | None = None
+) -> DataFrame:
+    """Read one uncompressed CSV file with a header as text, and add the line on which each record starts.
+
+    Lines count from 1, with empty ones and those inside quoted values, so the number is the one that an editor
+    shows. The file is read in one range per core, or in more if it is large, and nothing is shuffled.
     """
-    options = csv_options(multiline)
+    storage = Storage(spark, path)
+    uri, size = storage.uri(path), storage.file_size(path)
+    if size is None or re.search(COMPRESSED, path):
+        raise ConfigurationError(f"{path} is not an uncompressed file.")
+    range_bytes = range_bytes or fair_range_bytes(spark, size, _LEAST_NUMBERED_RANGE_BYTES)
+    file = CutFiles(spark, [(uri, size, uri)], csv_options(), range_bytes, numbered=True)
+    schema = file.header_schema()
+    if line_column.lower() in map(str.lower, schema.names):
+        raise ConfigurationError(f"{path} already has the column {line_column}.")
+    return file.read(schema).withColumnRenamed(LINE_COLUMN, line_column)
+
+
+def header_schema(spark: SparkSession, path: str, multiline: bool = True) -> StructType:
+    """The input's columns, all as text, from the start of one file. An empty input has none."""
     try:
-        rows = spark.read.options(**options, inferSchema=infer_types).csv(path)
+        return spark.read.options(**csv_options(multiline)).csv(path).schema
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise ConfigurationError(f"The input {path} does not exist.") from error
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return spark.range(0).select()
+            return StructType()
         raise
-    if _may_be_numbered(rows.columns):
-        lines = spark.read.schema(", ".join(f"_{index} string" for index in range(len(rows.columns) + 1)))
-        lines = lines.csv(path, multiLine=multiline)
-        header = lines.first()
-        if list(header) != [*rows.columns, None]:
-            # Spark's own check would hold the names that it made up against each file.
-            _require_header(lines, header, path)
-            options["enforceSchema"] = True
-    if not reject_surplus or not rows.columns:
-        return spark.read.schema(rows.schema).options(**options).csv(path) if options["enforceSchema"] else rows
-    schema = StructType([*rows.schema.fields, StructField(_MISFIT, StringType())])
-    surplus = F.slice(field_values(_MISFIT), len(rows.columns) + 1, F.length(_MISFIT))
+
+
+def _has_no_surplus(n_columns: int) -> Column:
+    """True for a misfit line whose extra fields are all empty; any other fails the job."""
+    surplus = F.slice(field_values(_MISFIT), n_columns + 1, F.length(_MISFIT))
     complaint = F.raise_error(F.concat(F.lit("A line has more values than its header: "), _MISFIT))
-    fits = F.when(F.size(F.array_compact(surplus)) > 0, complaint).otherwise(True)
-    rows = spark.read.schema(schema).options(**options).csv(path, columnNameOfCorruptRecord=_MISFIT)
-    return rows.where(F.col(_MISFIT).isNull() | fits).drop(_MISFIT)
+    return F.when(F.size(F.array_compact(surplus)) > 0, complaint).otherwise(True)
+
+
+def _inferred_schema(text: DataFrame) -> StructType:
+    """The types that Spark's reader infers, from rows that many tasks have read."""
+    line = F.to_csv(F.struct("*"), {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    found = schema_of_lines(text.select(line), inferSchema=True).fields or text.schema.fields
+    return StructType([StructField(name, field.dataType) for name, field in zip(text.columns, found, strict=True)])
 
 
 def _may_be_numbered(names: Sequence[str]) -> bool:
@@ -102,8 +170,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType, mul
     unsupported = [field.name for field in fields if field.dataType.simpleString() not in _CONVERSIONS]
     if unsupported:
         raise ConfigurationError(f"Declare {', '.join(unsupported)} as one of: {', '.join(_CONVERSIONS)}.")
-    as_text = ", ".join(f"{quoted(field.name)} string" for field in fields)
-    text = spark.read.schema(as_text).options(**csv_options(multiline)).csv(path)
+    as_text = StructType([StructField(field.name, StringType()) for field in fields])
+    text = CsvFiles(spark, [path], csv_options(multiline)).read(as_text, as_text.names)
     columns, misfits = [], []
     for field in fields:
         written = text[quoted(field.name)]
@@ -114,7 +182,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType, mul
 
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], dialect: Dialect, schema: str | StructType
+    spark: SparkSession, paths: str | Sequence[str], dialect: Dialect, schema: str | StructType, with_file: bool = False
 ) -> DataFrame:
-    """Read back files that were written in ``dialect``. A line that does not fit the schema is an error."""
-    return spark.read.schema(schema).options(**dialect.read_options()).csv(paths)
+    """Read back files that were written in ``dialect``. A line that does not fit the schema is an error.
+
+    ``with_file`` adds the URI of each row's file as ``FILE_COLUMN``.
+    """
+    files = CsvFiles(spark, [paths] if isinstance(paths, str) else paths, dialect.read_options())
+    return files.read(StructType.fromDDL(schema) if isinstance(schema, str) else schema, with_file=with_file)

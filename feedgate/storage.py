@@ -1,19 +1,23 @@
 """Listing, renaming and small control files, on any file system that Spark can read."""
 
+import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
 from feedgate.errors import DestinationExists
+from feedgate.tasks.renames import SUCCESS_MARKER
+from feedgate.tasks.stores import is_mounted, locate, renames_atomically
 
 # Folders that feedgate keeps beside its outputs start with this; Spark's readers skip them.
 CONTROL_PREFIX = "_feedgate-"
 
 _CONCURRENT_RENAMES = 16
+_CAN_CONCATENATE = "fs.capability.paths.concat"
 _SPARK_FILE = re.compile(r"\.?(part-[0-9]{5,}.*|_SUCCESS(\.crc)?)|_temporary|\.spark-staging-.*")
 
 
@@ -31,8 +35,8 @@ class Storage:
     """The Hadoop file system that holds ``location``. No table data passes through it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self, path: str) -> str:
@@ -55,33 +59,72 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The length in bytes of each file in ``folder``, by its name."""
+        files = (status for status in self._fs.listStatus(self._path(folder)) if status.isFile())
+        return {status.getPath().getName(): status.getLen() for status in files}
+
     @contextmanager
     def writing(self, folder: str, replace: bool) -> Iterator[str]:
         """The path to write the new content of ``folder`` to. It must not exist yet unless ``replace``.
 
-        A replacement is staged and swapped in only once it is complete, so a failed run leaves the
-        earlier output as it was. Only a folder that holds nothing but Spark's files is replaced, so
-        a mistyped path costs an error and nobody's files are moved.
+        The content is staged and gets its name only once it is complete, so a failed run leaves
+        nothing under that name, or the earlier output as it was, and can simply be repeated. Only a
+        folder that holds nothing but Spark's files is replaced, so a mistyped path costs an error
+        and nobody's files are moved.
         """
-        if not self.exists(folder):
-            yield folder
-            return
-        if not replace:
-            raise DestinationExists(f"{folder} already exists.")
-        if not self._is_spark_output(folder):
-            raise DestinationExists(f"{folder} holds files that are not an earlier output, so it is not replaced.")
+        self._require_writable(folder, replace)
         parent, _, name = self.uri(folder).rpartition("/")
         with self.staging_folder(parent) as staging:
-            yield join_path(staging, name)
-            self.set_aside(parent, [name])
-            self.rename(join_path(staging, name), folder)
+            staged = {name: join_path(staging, "content")}
+            yield staged[name]
+            # Another job may have taken the name meanwhile.
+            self._require_writable(folder, replace)
+            if not renames_atomically(staging) and self.exists(marker := join_path(staged[name], SUCCESS_MARKER)):
+                # Such a store moves the parts one by one, and a receiver must not see the marker before the last.
+                staged[join_path(name, SUCCESS_MARKER)] = join_path(staging, SUCCESS_MARKER)
+                self.rename(marker, join_path(staging, SUCCESS_MARKER))
+            self.swap_in(parent, staged)
+
+    def swap_in(self, folder: str, staged: Mapping[str, str]) -> None:
+        """Give each staged path its name in ``folder``, in order, after setting aside what has those names.
+
+        If a rename fails, the ones before it are undone.
+        """
+        taken = [name for name in reversed(staged) if "/" not in name and self.exists(join_path(folder, name))]
+        moves = self._ways_aside(folder, taken) | {path: join_path(folder, name) for name, path in staged.items()}
+        with ExitStack() as undo:
+            for source, target in moves.items():
+                self.rename(source, target)
+                undo.callback(self.rename, target, source)
+            undo.pop_all()
+
+    def replace_file(self, staged: str, path: str) -> None:
+        """Move a staged file to ``path``. A store that cannot overwrite by renaming has the earlier file set aside."""
+        folder, _, name = path.rpartition("/")
+        if self._fs.isDirectory(self._path(path)):
+            raise DestinationExists(f"{path} is a folder, so it is not replaced by a file.")
+        # Where Hadoop has left a checksum beside the earlier file, that must go with it.
+        if is_mounted(staged) and not self.exists(join_path(folder, f".{name}.crc")):
+            os.replace(locate(staged)[1], locate(self.uri(path))[1])
+        else:
+            self.swap_in(folder, {name: staged})
 
     def set_aside(self, folder: str, names: Iterable[str]) -> None:
         """Move these children of ``folder`` into a new hidden folder of it, where no reader finds them."""
-        superseded = join_path(folder, f"{CONTROL_PREFIX}superseded", uuid.uuid4().hex)
-        if targets := {join_path(folder, name): join_path(superseded, name) for name in names}:
-            self.make_folder(superseded)
-            self.rename_all(targets)
+        self.rename_all(self._ways_aside(folder, names))
+
+    def can_concatenate(self, path: str) -> bool:
+        """Whether the file system joins files itself, as HDFS does by relinking their blocks."""
+        return self._fs.hasPathCapability(self._path(path), _CAN_CONCATENATE)
+
+    def concatenate(self, parts: Sequence[str], whole: str) -> None:
+        """Have the file system join non-empty ``parts``, which it may use up, into a new file in their folder."""
+        sources = self._gateway.new_array(self._path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = self._path(part)
+        self._fs.create(self._path(whole), False).close()
+        self._fs.concat(self._path(whole), sources)
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -124,6 +167,20 @@ class Storage:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def _require_writable(self, folder: str, replace: bool) -> None:
+        if not self.exists(folder):
+            return
+        if not replace:
+            raise DestinationExists(f"{folder} already exists.")
+        if not self._is_spark_output(folder):
+            raise DestinationExists(f"{folder} holds files that are not an earlier output, so it is not replaced.")
+
+    def _ways_aside(self, folder: str, names: Iterable[str]) -> dict[str, str]:
+        superseded = join_path(folder, f"{CONTROL_PREFIX}superseded", uuid.uuid4().hex)
+        if targets := {join_path(folder, name): join_path(superseded, name) for name in names}:
+            self.make_folder(superseded)
+        return targets
+
     def _is_spark_output(self, folder: str) -> bool:
         if self.file_size(folder) is not None:
             return False

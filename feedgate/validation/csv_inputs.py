@@ -1,10 +1,11 @@
 """Validating a CSV input, by its entry in a rule file or by rules given per column.
 
 Inputs are read as text, so that the rules see what the sender wrote. With ``infer_types`` they
-see numbers as numbers instead, whatever their spelling, at the price of one more pass.
+see numbers as numbers instead, whatever their spelling, at the price of one more pass. Rules
+see the value of a folder such as ``branch=007`` only if ``folder_columns`` names it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from feedgate.errors import ConfigurationError
 from feedgate.operators.evaluate import failure_samples, report, violations
-from feedgate.plans.checks import FAILED, ValueCheck
+from feedgate.plans.checks import FAILED, SKIPPED, ValueCheck
 from feedgate.plans.rules import RuleBook
 from feedgate.plans.suite import Suite, parse_json
 from feedgate.sinks.samples import write_samples
-from feedgate.sources.csv import read_csv
+from feedgate.sources.csv import header_schema, read_csv
 from feedgate.storage import Storage, join_path
 from feedgate.workspace import save_table
 
@@ -44,6 +45,7 @@ def validate_dataset(
     multiline: bool = True,
     infer_types: bool = False,
     output_path: str | None = None,
+    folder_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Report every check of the dataset's entry on the CSV files at the entry's ``s3_path``, in one pass.
 
@@ -55,7 +57,9 @@ def validate_dataset(
     if not entry.get("s3_path"):
         raise ConfigurationError(f"The entry named {dataset_name!r} gives no s3_path to read.")
     suite = Suite.from_entry(entry, rules, gated)
-    rows = read_csv(spark, entry["s3_path"], infer_types, multiline)
+    rows = _stopped_at_gate(spark, entry["s3_path"], suite, multiline, folder_columns) if gated else None
+    if rows is None:
+        rows = read_csv(spark, entry["s3_path"], infer_types, multiline, folder_columns=folder_columns)
     checked = report(rows, suite) if output_path is None else check_and_sample(rows, suite, output_path, keep_all=True)
     return checked.select(F.lit(dataset_name).alias("dataset"), "*")
 
@@ -69,10 +73,12 @@ def validate_columns(
     rules: RuleBook | None = None,
     multiline: bool = True,
     infer_types: bool = False,
+    folder_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Check a CSV input against ``{"column": ["rule", ...]}``, save the evidence and return the report."""
     suite = Suite.from_column_rules(validations, expected_count, rules)
-    return check_and_sample(read_csv(spark, input_path, infer_types, multiline), suite, output_path)
+    rows = read_csv(spark, input_path, infer_types, multiline, folder_columns=folder_columns)
+    return check_and_sample(rows, suite, output_path)
 
 
 def check_and_sample(rows: DataFrame, suite: Suite, output_path: str, keep_all: bool = False) -> DataFrame:
@@ -93,3 +99,12 @@ def check_and_sample(rows: DataFrame, suite: Suite, output_path: str, keep_all:
         failing = violations(rows if rows.columns else rows.withColumn("value", F.lit("")), on_values)
         save_table(failing, join_path(output_path, "failing_rows"), replace=True)
     return saved
+
+
+def _stopped_at_gate(
+    spark: SparkSession, path: str, suite: Suite, multiline: bool, folder_columns: Sequence[str]
+) -> DataFrame | None:
+    """The input's columns without any rows, if its header is all that the suite will look at."""
+    names = [*header_schema(spark, path, multiline).names, *folder_columns]
+    columns = spark.range(0).select(*(F.lit("").alias(name) for name in names))
+    return columns if SKIPPED in suite.blocked(columns.schema).values() else None

@@ -28,3 +28,7 @@ def test_delivery_commands_print_the_new_path(spark, tmp_path, capsys):
         assert main([command, source, str(tmp_path / folder), "--run-date", "2023-08-31"], spark) == 0
         assert capsys.readouterr().out == f"{tmp_path}/{folder}/in_20230831.csv\n"
     assert feed_lines(tmp_path / "feeds") == ["Ann|007"]
+    assert main(["audit-snapshot", f"{tmp_path}/archive/in_20230831.csv"], spark) == 0
+    write_text(tmp_path / "archive" / "in_20230831.csv", "Name,Age\nAnn,008\n")
+    assert main(["audit-snapshot", f"{tmp_path}/archive/in_20230831.csv"], spark) == 1
+    assert capsys.readouterr().out.startswith("changed")

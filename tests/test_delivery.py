@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from feedgate import ConfigurationError, DestinationExists, Dialect, LandingArea, redelimit_csv, snapshot_source
+from feedgate import ConfigurationError, DestinationExists, LandingArea, redelimit_csv
 from feedgate.contacts import SOUND_DELIVERY, VALID_ROW
 from feedgate.delivery import redelimit
 from feedgate.delivery.archive import archive_landed_files
@@ -16,7 +16,7 @@ from feedgate.delivery.redelimit import LandedFeeds
 from feedgate.delivery.sound_batches import deliver_sound_batches
 from feedgate.delivery.table_feeds import deliver_by_year
 from feedgate.monitoring.daily import ReportHistory
-from feedgate.sinks import files
+from feedgate.sinks import lines
 from feedgate.validation.corrections import TrackedQuarantine
 from feedgate.validation.quarantine import split_rows
 from tests.support import contacts, feed_lines, frame, landing_area, rows_of, visible_files, write_text
@@ -39,30 +39,20 @@ def test_redelimiting_loses_no_surplus_value_unasked(spark, tmp_path, multiline)
     assert feed_lines(redelimit_csv(spark, harmless, str(tmp_path), DAY, multiline=multiline)) == ["1|2", "short|"]
     source = write_text(tmp_path / "long.csv", "a,b\n1,,LOST\n")
     with pytest.raises(Exception, match="more values than its header: 1,,LOST"):
-        redelimit_csv(spark, source, str(tmp_path / "refused"), DAY, multiline=multiline)
+        redelimit_csv(spark, source, str(tmp_path), DAY, multiline=multiline)
+    assert not (tmp_path / "long_20230831.csv").exists()
     assert feed_lines(redelimit_csv(spark, source, str(tmp_path), DAY, drop_surplus=True)) == ["1|"]
 
 
-def test_snapshots_keep_other_formats(spark, tmp_path):
-    archive, lines = str(tmp_path / "archive"), ['""||"a|b"', ' x |y,z|"say \\"hi\\""']
-    piped = Path(write_text(tmp_path / "piped" / "1.csv", "\n".join(lines))).parent
-    pipes = Dialect("|", header=False, trim=True, keep_empty=True)
-    assert feed_lines(snapshot_source(spark, str(piped), archive, DAY, dialect=pipes)) == sorted(lines)
-    with pytest.raises(ConfigurationError, match="format or dialect"):
-        snapshot_source(spark, str(piped), archive, DAY)
-    table = spark.range(4).selectExpr("array(id, NULL) AS values", "id % 2 AS half")
-    table.write.partitionBy("half").parquet(str(tmp_path / "table"))
-    copy = snapshot_source(spark, str(tmp_path / "table"), archive, DAY, source_format="parquet")
-    assert rows_of(spark.read.parquet(copy)) == rows_of(table)
-
-
-def test_a_failed_snapshot_leaves_the_earlier_one(spark, tmp_path):
-    write_text(tmp_path / "in" / "1.csv", "a,b\n1,2\n")
-    path = snapshot_source(spark, str(tmp_path / "in"), str(tmp_path / "archive"), DAY)
-    write_text(tmp_path / "in" / "2.csv", "a,b\n1,2,3\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        snapshot_source(spark, str(tmp_path / "in"), str(tmp_path / "archive"), DAY)
-    assert feed_lines(path) == ["1,2", "a,b"]
+def test_folder_names_reach_a_feed_only_on_request_and_as_text(spark, tmp_path):
+    source = str(tmp_path / "in.csv")
+    write_text(tmp_path / "in.csv" / "branch=007" / "a=9" / "x.csv", "a,b\n1,2\n")
+    write_text(tmp_path / "in.csv" / "y.csv", "a,b\n3,4\n")
+    assert feed_lines(redelimit_csv(spark, source, str(tmp_path / "plain"), DAY)) == ["1|2", "3|4"]
+    with_branch = redelimit_csv(spark, source, str(tmp_path / "asked"), DAY, folder_columns=["branch"])
+    assert feed_lines(with_branch) == ["1|2|007", "3|4|"]
+    with pytest.raises(ConfigurationError, match="already have the column a"):
+        redelimit_csv(spark, source, str(tmp_path / "clash"), DAY, folder_columns=["a"])
 
 
 def test_a_row_that_changes_its_year_is_in_the_new_file_only(spark, tmp_path):
@@ -97,21 +87,8 @@ def test_quarantined_rows_are_closed_by_strictly_later_rows_in_any_order_of_load
     ]
 
 
-def test_a_snapshot_of_a_file_has_its_bytes(spark, tmp_path):
-    for text in ("first", 'a;b\r\n"ragged\n\n'):
-        source = write_text(tmp_path / "in" / "a.csv.gz", text)
-        assert snapshot_source(spark, source, str(tmp_path / "archive"), DAY) == f"{tmp_path}/archive/a.csv_20230831.gz"
-    assert set(visible_files(tmp_path).values()) == {text.encode()} and len(visible_files(tmp_path)) == 2
-
-
-def test_a_snapshot_of_a_folder_replaces_that_days_copy(spark, tmp_path):
-    write_text(tmp_path / "in.csv" / "1.csv", "code,note\n007, padded \n")
-    before = visible_files(tmp_path / "in.csv")
-    for source in (f"{tmp_path}/in.csv", f"{tmp_path}/in.csv/"):
-        assert feed_lines(snapshot_source(spark, source, str(tmp_path / "archive"), DAY)) == [
-            "007, padded ", "code,note"
-        ]
-    assert visible_files(tmp_path / "in.csv") == before
+def feed_contents(destination):
+    return {name.partition("/part-")[0]: content for name, content in visible_files(destination).items()}
 
 
 def test_landed_feeds_are_never_overwritten(spark, tmp_path):
@@ -121,17 +98,15 @@ def test_landed_feeds_are_never_overwritten(spark, tmp_path):
     feeds = LandedFeeds(spark, str(tmp_path))
     assert feeds.deliver(LandingArea(area.files.where("file_id > 1"), area.lines)).count() == 0
     assert rows_of(feeds.deliver(area)) == [(1, "x_20230831.csv", 2)]
-    assert visible_files(tmp_path) == {
-        "x_20230831.csv/part-00000.csv": b'"\\"q\\""|"a|b"\nshort|\n',
-        "y_20230831.csv/part-00000.csv": b"",
-    }
+    assert feed_contents(tmp_path) == {"x_20230831.csv": b'"\\"q\\""|"a|b"\nshort|\n', "y_20230831.csv": b""}
+    assert len(list(tmp_path.glob("*.csv/_SUCCESS"))) == 2
     assert rows_of(feeds.read()) == [("x_20230831.csv", 2, ['"q"', "a|b"]), ("x_20230831.csv", 2, ["short", None])]
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["while writing", "after publishing"])
-def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_path, monkeypatch, published):
-    name = "write_line_folders" if published else "write_line_parts"
-    step = getattr(files, name)
+@pytest.mark.parametrize("stopped", ["while writing", "while moving parts", "after publishing"])
+def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_path, monkeypatch, stopped):
+    module, name = (lines, "_stage") if stopped == "while writing" else (redelimit, "write_line_folders")
+    step = getattr(module, name)
 
     def stop_after_it(*args):
         step(*args)
@@ -139,14 +114,18 @@ def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_pa
 
     write_text(tmp_path / "taken_20230831.csv" / "part-00000.csv", "keep")
     area = landing_area(spark, {"taken.csv": ["h", "new"], "free.csv": ["h", "1"]})
-    whole = {"free_20230831.csv/part-00000.csv": b"1\n", "taken_20230831.csv/part-00000.csv": b"keep"}
+    whole = {"free_20230831.csv": b"1\n", "taken_20230831.csv": b"keep"}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(redelimit if published else files, name, stop_after_it)
+        patch.setattr(module, name, stop_after_it)
         LandedFeeds(spark, str(tmp_path)).deliver(area)
-    assert visible_files(tmp_path) == (whole if published else {"taken_20230831.csv/part-00000.csv": b"keep"})
+    assert feed_contents(tmp_path) == ({"taken_20230831.csv": b"keep"} if stopped == "while writing" else whole)
+    marker, before = tmp_path / "free_20230831.csv" / "_SUCCESS", visible_files(tmp_path)
+    if stopped == "while moving parts":
+        marker.unlink()
     feeds = LandedFeeds(spark, str(tmp_path))
     assert rows_of(feeds.deliver(area)) == [(1, "taken_20230831.csv", None)]
-    assert visible_files(tmp_path) == whole
+    assert feed_contents(tmp_path) == whole and marker.exists()
+    assert (visible_files(tmp_path) == before) == (stopped == "after publishing")
     assert rows_of(feeds.read()) == [("free_20230831.csv", 2, ["1"])]
 
 

@@ -2,23 +2,20 @@
 
 import random
 from datetime import datetime
-from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate import FEED, LOSSLESS_FEED, NOT_NULL, DestinationExists, Suite, write_feed, write_named_file
+from feedgate import FEED, LOSSLESS_FEED, NOT_NULL, DestinationExists, Suite, write_feed
 from feedgate.operators.evaluate import failure_samples
-from feedgate.sinks import file_tasks
-from feedgate.sinks.files import copy_file, join_parts, write_line_files, write_line_parts, write_named_files
-from feedgate.sinks.folders import read_feed_files, read_feeds, write_feeds
+from feedgate.sinks.folders import read_feeds, write_feeds
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sinks.ledger import Ledger
 from feedgate.sinks.samples import write_samples
 from feedgate.sources.csv import read_delimited
+from feedgate.storage import Storage
 from feedgate.validation.quarantine import split_rows
-from feedgate.workspace import save_table
+from feedgate.workspace import save_table, session_settings
 from tests.support import feed_lines, frame, rows_of, visible_files, write_text
 
 PADDING = "".join(map(chr, range(0x21)))
@@ -92,6 +89,48 @@ def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
         assert visible_files(tmp_path) == before
 
 
+def test_a_failed_first_write_leaves_nothing_and_can_be_repeated(spark, tmp_path):
+    with pytest.raises(Exception, match="is not true"):
+        write_feed(failing_at_the_end(spark), str(tmp_path / "feed"))
+    assert list(tmp_path.iterdir()) == []
+    assert feed_lines(write_feed(spark.range(1), str(tmp_path / "feed"))) == ["0"]
+
+
+def test_a_name_that_is_taken_during_the_write_is_left_alone(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    with pytest.raises(DestinationExists), Storage(spark, path).writing(path, replace=False) as target:
+        spark.range(1).write.csv(target)
+        write_feed(spark.range(7, 8), path)
+    assert feed_lines(tmp_path) == ["7"]
+
+
+def test_a_failed_swap_puts_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    path, rename = write_feed(spark.range(1), str(tmp_path / "feed")), Storage.rename
+
+    def refuse_staged(self, source, target):
+        if "staging" in source:
+            raise InterruptedError
+        rename(self, source, target)
+
+    monkeypatch.setattr(Storage, "rename", refuse_staged)
+    with pytest.raises(InterruptedError):
+        write_feed(spark.range(5), path, overwrite=True)
+    assert feed_lines(path) == ["0"]
+
+
+def test_the_marker_comes_last_where_folders_may_move_file_by_file(spark, tmp_path, monkeypatch):
+    seen, rename = [], Storage.rename
+
+    def watched(self, source, target):
+        rename(self, source, target)
+        seen.append((feed_lines(tmp_path / "feed"), (tmp_path / "feed" / "_SUCCESS").exists()))
+
+    monkeypatch.setattr(Storage, "rename", watched)
+    with session_settings(spark, {"fs.viewfs.mounttable.outputs.link./data": f"file://{tmp_path}"}):
+        write_feed(spark.range(1), "viewfs://outputs/data/feed")
+    assert seen == [([], False), (["0"], False), (["0"], True)]
+
+
 def test_named_feeds_keep_awkward_names(spark, tmp_path):
     names = ["a.csv", "é +%20=.csv", "_x", "[1]*"]
     rows = frame(spark, enumerate(names), "id int, name string")
@@ -111,73 +150,6 @@ def test_named_feeds_are_published_all_or_none(spark, tmp_path):
     assert rows_of(read_feeds(spark, str(tmp_path), "id int")) == [("0", 2), ("1", 3)]
 
 
-def test_a_named_file_replaces_only_itself(spark, tmp_path):
-    write_text(tmp_path / "other.csv", "keep")
-    path = str(tmp_path / "feed.csv")
-    write_named_file(spark.range(1000, numPartitions=5), path)
-    assert Path(path).read_text().split() == list(map(str, range(1000)))
-    with pytest.raises(Exception, match="is not true"):
-        write_named_file(failing_at_the_end(spark), path)
-    assert len(Path(path).read_text().split()) == 1000
-    write_named_file(spark.range(0), path)
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"feed.csv": "", "other.csv": "keep"}
-
-
-def test_named_files(spark, tmp_path):
-    for _ in range(2):
-        assert write_named_files(
-            spark.range(6), F.expr("'é ' || id % 2 || '.csv'"), str(tmp_path)
-        ) == ["é 0.csv", "é 1.csv"]
-    assert len(list(tmp_path.iterdir())) == 2
-    assert rows_of(read_feed_files(spark, str(tmp_path), "id int")) == sorted(
-        (f"é {id % 2}.csv", id) for id in range(6)
-    )
-
-
-def test_lines_keep_their_order_across_parts(spark, tmp_path):
-    lines = spark.range(30_000).selectExpr(
-        "if(id = 7, 'small.gz', 'large') AS name", "29999 - id AS position", "string(id) AS line"
-    )
-    write_line_files(lines, str(tmp_path), lines_per_part=1000)
-    assert visible_files(tmp_path) == {
-        "large": "".join(f"{id}\n" for id in reversed(range(30_000)) if id != 7).encode(),
-        "small.gz": b"7\n",
-    }
-
-
-def test_files_of_several_parts_are_spliced_by_many_tasks(spark, tmp_path):
-    lines = spark.range(5000).selectExpr("if(id < 2, 'small', 'large') AS name", "id AS position", "id || 'é' AS line")
-    staging = f"file:{tmp_path}/staging"
-    parts = write_line_parts(lines, f"{staging}/parts", lines_per_part=100)
-    (tmp_path / "out").mkdir()
-    join_parts(parts, str(tmp_path / "out"), staging)
-    assert (tmp_path / "staging" / "whole").exists()
-    assert visible_files(tmp_path / "out") == {
-        "large": "".join(f"{id}é\n" for id in range(2, 5000)).encode(),
-        "small": "0é\n1é\n".encode(),
-    }
-
-
-@pytest.mark.parametrize("size", [0, 1000, 10_001])
-def test_a_file_is_copied_byte_for_byte(spark, tmp_path, size):
-    content = random.Random(size).randbytes(size)
-    (tmp_path / "source.gz").write_bytes(content)
-    copy_file(spark, str(tmp_path / "source.gz"), str(tmp_path / "archive" / "copy.gz"), part_bytes=1000)
-    assert visible_files(tmp_path) == {"archive/copy.gz": content, "source.gz": content}
-
-
-def test_a_publishing_task_can_be_repeated(tmp_path):
-    staged = [write_text(tmp_path / "staging" / text, text) for text in "abc"]
-    parts = [{"name": name, "path": f"file:{path}", "start": 0, "size": 1} for name, path in zip("xyy", staged)]
-    for _ in range(2):
-        list(
-            file_tasks.publish_files(
-                [pa.RecordBatch.from_pylist(parts)], f"file:{tmp_path}", f"file:{tmp_path}/staging"
-            )
-        )
-    assert ((tmp_path / "x").read_text(), (tmp_path / "y").read_text()) == ("a", "bc")
-
-
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     draw, expected = random.Random(4), {}
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3)
