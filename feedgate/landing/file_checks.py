@@ -22,7 +22,7 @@ from feedgate.workspace import materialize
 def check_sizes(area: LandingArea, min_rows: int = 2, min_row_count: int = DEFAULT_MIN_ROW_COUNT) -> DataFrame:
     """Both size rules per file: at least ``min_rows`` records, and more than ``min_row_count``."""
     enough, more = f"record_count >= {int(min_rows)}", f"record_count > {int(min_row_count)}"
-    return area.summaries().selectExpr(
+    return area.record_counts().selectExpr(
         "file_id",
         "record_count",
         f"{enough} AS min_rows_passed",
@@ -89,7 +89,7 @@ def judge_files(area: LandingArea, datasets: DataFrame) -> DataFrame:
 
 def _per_dataset(area: LandingArea, datasets: DataFrame) -> DataFrame:
     """Each file's summary once for every dataset on its folder."""
-    return salted_join(area.summaries(), datasets, ["folder"], ["file_id"])
+    return salted_join(area.catalog, datasets, ["folder"], ["file_id"])
 
 
 def _files_with_checks(area: LandingArea, datasets: DataFrame) -> DataFrame:

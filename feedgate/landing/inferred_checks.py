@@ -34,7 +34,7 @@ def check_inferred_values(area: LandingArea, datasets: DataFrame) -> DataFrame:
     ``is_numeric`` runs wherever ``numeric_values`` does. In an integer or double column it finds only NaN
     and the infinities. One pass counts the values of each kind, which gives the type and every verdict.
     """
-    of_datasets = salted_join(area.summaries(), datasets.where("size(value_checks) > 0"), ["folder"], ["file_id"])
+    of_datasets = salted_join(area.catalog, datasets.where("size(value_checks) > 0"), ["folder"], ["file_id"])
     checks = of_datasets.select("dataset", "file_id", "header_line_no", F.inline(located("value_checks", "header")))
     checks = materialize(checks)
     per_file = checks.where("field_no IS NOT NULL").groupBy("file_id", "header_line_no")

@@ -17,7 +17,7 @@ def select_by_header(area: LandingArea, names: Sequence[str]) -> DataFrame:
     A column that a file lacks is null; files that have none of them are not read.
     """
     positions = F.array(*[position_in("header", F.lit(name)) for name in names])
-    per_file = area.summaries().select("file_id", "header_line_no", positions.alias("positions"))
+    per_file = area.catalog.select("file_id", "header_line_no", positions.alias("positions"))
     records = area.records(materialize(per_file.where("size(array_compact(positions)) > 0")))
     values = [value_at("fields", F.expr(f"positions[{index}]")).alias(name) for index, name in enumerate(names)]
     return records.select("file_id", "line_no", *values)
@@ -25,7 +25,7 @@ def select_by_header(area: LandingArea, names: Sequence[str]) -> DataFrame:
 
 def malformed_records(area: LandingArea) -> DataFrame:
     """The records that repeat their header, end inside a quote or have the wrong number of fields."""
-    per_file = area.summaries().where("record_count > 0")
+    per_file = area.catalog.where("record_count > 0")
     records = area.records(
         materialize(per_file.selectExpr("file_id", "header_line_no", "header_text", "size(header) AS header_count"))
     )

@@ -107,7 +107,7 @@ def run_requests(area: LandingArea, requests: DataFrame, output_path: str, rules
 
 def _checks_on_files(area: LandingArea, requests: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per request and check. A request that cannot run has one row without a check."""
-    files = area.summaries().select("path", "file_id", "header_line_no", "header", "record_count")
+    files = area.catalog.select("path", "file_id", "header_line_no", "header", "record_count")
     named = salted_join(parse_requests(requests), files, ["path"], ["request_id"], "left")
     is_value_rule = F.col("check_name").isin([rule.name for rule in rules])
     return (

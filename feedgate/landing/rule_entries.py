@@ -52,7 +52,7 @@ def delivered_columns(area: LandingArea) -> DataFrame:
     """Per folder and header name, how many files and records have it. A null name stands for the folder itself."""
     names = "explode(array_append(coalesce(array_distinct(array_compact(header)), array()), NULL)) AS column_name"
     return (
-        area.summaries()
+        area.catalog
         .selectExpr("folder", "record_count", names)
         .groupBy("folder", "column_name")
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(record_count) AS record_count"))

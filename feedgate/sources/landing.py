@@ -20,6 +20,8 @@ from feedgate.workspace import materialize
 
 LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+_EARLY_LINES = 3
+
 
 @dataclass(frozen=True)
 class LandingArea:
@@ -39,34 +41,34 @@ class LandingArea:
     def filled_lines(self) -> DataFrame:
         return self.lines.where("ltrim(line_text) != ''")
 
-    def summaries(self) -> DataFrame:
+    def record_counts(self) -> DataFrame:
+        """Each listed ``file_id`` with its ``record_count``, from one scan that reduces the lines to a number."""
+        counted = self.filled_lines().groupBy("file_id").count()
+        return self.files.join(counted, "file_id", "left").selectExpr("file_id", "nvl(count - 1, 0) AS record_count")
+
+    @cached_property
+    def catalog(self) -> DataFrame:
         """One row per listed file, with its ``record_count`` and its header, which is null if it has none.
 
         The header comes as ``header_line_no``, as ``header_text`` without a byte order mark and as
-        ``header``, the array of names with null for an unnamed column. Each task reduces its
-        lines to two numbers per file; then only the first few lines of the files are read again.
+        ``header``, the array of names with null for an unnamed column. One scan counts the lines and
+        keeps the text of each file's first few. Only a file that starts with more blank lines than
+        that has its header looked up afterwards. The result is computed once, as a written table.
         """
-        counts = F.expr("count(*) - 1 AS record_count"), F.expr("min(line_no) AS header_line_no")
-        counted = materialize(self.filled_lines().groupBy("file_id").agg(*counts))
-        early = self.lines.where(F.col("line_no") <= counted.select(F.max("header_line_no")).scalar())
-        texts = early.selectExpr("file_id", "line_no AS header_line_no", "line_text AS header_text")
-        per_file = counted.join(texts, ["file_id", "header_line_no"])
-        return (
-            self.listing()
-            .join(per_file, "file_id", "left")
-            .withColumns(
-                {
-                    "record_count": F.zeroifnull("record_count"),
-                    "header_text": F.regexp_replace("header_text", LEADING_BYTE_ORDER_MARK, ""),
-                }
-            )
-            .withColumn("header", field_values("header_text"))
+        early_text = F.expr(f"if(line_no < {_EARLY_LINES}, line_text, NULL) AS text")
+        runs = self.filled_lines().groupBy("file_id", early_text).agg(F.count("*"), F.min("line_no"))
+        counted = runs.toDF("file_id", "text", "n_lines", "line_no").groupBy("file_id").agg(
+            F.expr("sum(n_lines) - 1 AS record_count"),
+            F.expr("min(line_no) AS header_line_no"),
+            F.expr("min_by(text, line_no) AS header_text"),
         )
-
-    @cached_property
-    def catalog(self) -> DataFrame:
-        """:meth:`summaries`, computed once, for jobs that use them several times."""
-        return materialize(self.summaries())
+        per_file = materialize(_with_header(self.listing().join(counted, "file_id", "left").fillna(0, "record_count")))
+        is_late = F.expr("header_line_no IS NOT NULL AND header_text IS NULL")
+        if per_file.where(is_late).isEmpty():
+            return per_file
+        texts = self.lines.selectExpr("file_id", "line_no AS header_line_no", "line_text AS header_text")
+        late = materialize(per_file.where(is_late).drop("header_text")).join(texts, ["file_id", "header_line_no"])
+        return per_file.where(~is_late).unionByName(materialize(_with_header(late)))
 
     def join_lines(self, per_file: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         """All lines of the files in ``per_file``, or those among ``lines``, each with its file's row.
@@ -84,3 +86,8 @@ class LandingArea:
         """
         joined = self.join_lines(per_file, self.filled_lines())
         return joined.where("line_no > header_line_no").withColumn("fields", raw_fields("line_text"))
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    unmarked = files.withColumn("header_text", F.regexp_replace("header_text", LEADING_BYTE_ORDER_MARK, ""))
+    return unmarked.withColumn("header", field_values("header_text"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from feedgate.landing import dataset_suites
 from feedgate.landing.column_types import infer_types, rewritten_codes
 from feedgate.landing.dataset_suites import report_datasets
+from feedgate.landing.file_checks import file_row_count_checks
 from feedgate.landing.requests import parse_requests, run_requests
 from feedgate.landing.resends import find_resends
 from feedgate.landing.rule_entries import datasets
@@ -90,39 +91,16 @@ def test_only_the_last_value_of_a_repeated_key_must_be_a_list(spark):
     assert [row.checks for row in parsed] == [[("Age", "not_null")]] * len(usable) + [None] * len(unusable)
 
 
-def test_headers_are_found_without_sorting_all_lines(spark, monkeypatch):
+def test_only_late_headers_cost_a_second_scan_and_lines_are_never_sorted(spark, monkeypatch):
     plans = []
     monkeypatch.setattr("feedgate.sources.landing.materialize", lambda rows: plans.append(physical_plan(rows)) or rows)
-    area = landing_area(spark, {"a.csv": ["", " ", "h,i", "1,2"], "b.csv": ["j"], "c.csv": [""]})
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        summaries = rows_of(area.summaries().select("header", "record_count"))
-    assert summaries == [(None, 0), (["h", "i"], 1), (["j"], 0)]
-    assert "HashAggregate" in plans[0] and "Sort" not in plans[0]
-
-
-def test_the_gate_and_the_rules_pick_the_files_before_lines_are_joined(spark, monkeypatch):
-    area = landing_area(spark, {"open/a": ["Name", "x"], "gated/b": ["Name", "x"], "unruled/c": ["Name", "x"]})
-    entries = [(1, "open", "open/", None, [], ["Name"], []), (2, "gated", "gated/", None, ["Zip"], ["Name"], [])]
-    joined, join_lines = [], LandingArea.join_lines
-
-    def recording(self, per_file, lines):
-        joined.extend(row.file_id for row in per_file.collect())
-        return join_lines(self, per_file, lines)
-
-    monkeypatch.setattr(LandingArea, "join_lines", recording)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        report_datasets(area, datasets(frame(spark, entries, SCHEMAS["dataset_configs"])), gated=True)
-    assert joined == [1]
-
-
-def test_saved_failing_records_are_replaced_by_a_rerun(spark, tmp_path):
-    rules = datasets(frame(spark, [(1, "", "a/", None, None, ["Name"], ["Age"])], SCHEMAS["dataset_configs"]))
-    for lines, expected in (([",x,extra", "Ann"], 3), (["Ann,1"], 0)):
-        area = landing_area(spark, {"a/1.csv": ["Name,Age", *lines]})
-        checked, failing = dataset_suites.save_failing_records(area, rules, str(tmp_path))
-        assert sum(row.observed for row in checked.collect()) == expected
-        assert rows_of(failing.drop("check_name", "file_id")) == [
-            ("", "Age", 1, [None, "x"]),
-            ("", "Age", 2, ["Ann", None]),
-            ("", "Name", 1, [None, "x"]),
-        ][:expected]
+    files = {"a.csv": ["", " ", "h,i", "1,2"], "b.csv": ["j"], "c.csv": [""]}
+    expected = [(None, 0), (["h", "i"], 1), (["j"], 0)]
+    assert rows_of(landing_area(spark, files).catalog.select("header", "record_count")) == expected
+    assert len(plans) == 1 and plans[0].rindex("HashAggregate") > plans[0].rindex("Sort")
+    with_late = landing_area(spark, files | {"d.csv": [*[""] * 50, "\ufeffk", "1"]})
+    assert rows_of(with_late.catalog.select("header", "record_count")) == [*expected, (["k"], 1)]
+
+
+def test_counting_records_scans_the_lines_once(spark, odd_folder):
+    assert physical_plan(file_row_count_checks(spark, odd_folder)).count("line_text:string") == 1

@@ -101,7 +101,7 @@ def test_columns_are_recognized_after_their_names_are_hidden(spark):
     folder = data_folder("sf0.1")
     area, entries = LandingArea.open(spark, folder), read_table(spark, folder, "dataset_configs")
     northern = datasets(entries).where("dataset LIKE '%north'")
-    sound = area.summaries().join(northern, "folder").where("header = expected_columns AND record_count > 0")
+    sound = area.catalog.join(northern, "folder").where("header = expected_columns AND record_count > 0")
     hidden = {row.file_id: row for row in sound.collect()[::4]}
     headers = [row.header_text for row in hidden.values()]
     is_hidden = F.col("file_id").isin(list(hidden)) & F.col("line_text").isin(headers)
