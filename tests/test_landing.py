@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from feedgate.landing import dataset_suites
 from feedgate.landing.column_types import infer_types, rewritten_codes
 from feedgate.landing.dataset_suites import report_datasets
 from feedgate.landing.file_checks import file_row_count_checks
