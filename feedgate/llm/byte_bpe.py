@@ -4,10 +4,15 @@ Words become rows of token positions. Each step of the recursion joins adjacent
 table and contracts the leftmost pair of least rank in every word at once, until no word has a pair
 left. Decoding joins ids to the vocabulary and aggregates their bytes in order. Nothing is shuffled,
 and a worker remembers the words it has encoded.
+
+One contraction per step is quadratic in a word's length, so words go to the query in overlapping windows.
+That is exact: tokens are a word's encoding if each two neighbours are neighbours in the encoding of some text.
 """
 
 import base64
-import heapq
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -23,17 +28,19 @@ from feedgate.llm.arrays import binaries, lists, offsets_of, ragged, unpack_bina
 from feedgate.llm.columns import with_fields
 from feedgate.llm.corpus import read_corpus_table, vocabulary_path
 from feedgate.llm.lexicon import Lexicon
+from feedgate.llm.pieces import pieces
 from feedgate.llm.tasks import Columns, per_worker, sizes_of, sliced_udf, slices
 
 # The published pattern by which byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# One contraction per step makes the recursion quadratic in a word's length, so longer words go through a heap.
-MAX_RECURSION_BYTES = 512
+WINDOW_BYTES = 64
 
+# The places of ``_phrase_starts``, as a pattern.
+_PHRASE_START = rb"(?:(?<=[\x21-\x7f])|(?<=[^\x80\x81\x9a\xc2][\x80-\xff]))[ \n]"
 _SLICE_BYTES = 1 << 20
-_QUERY_BYTES = 1 << 18
+_QUERY_ROWS = 1 << 18
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -77,7 +84,9 @@ GROUP BY text
 def encode(documents: DataFrame, rank_file: str | Path) -> DataFrame:
     """Add ``token_ids``: each text's ids by the ranks in ``rank_file``, as the tiktoken library gives them.
 
-    There are no special tokens. A null or empty text has no ids. Rows are taken one by one, whatever their ids.
+    There are no special tokens. A null or empty text has no ids. A long one is taken a megabyte at a time, so
+    beyond its ids memory follows only its longest run without white space. Rows are taken one by one, whatever
+    their ids, and an empty table gives no rows.
     """
     codec = _shared_codec(documents.sparkSession, rank_file)
     ids = sliced_udf(lambda texts: codec().encode(texts), "array<int>", F.col("text"), limit=_SLICE_BYTES)
@@ -138,7 +147,7 @@ class Codec:
     """One worker's database with the vocabulary and the merge table."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+        self._ranks, self._spellings = ranks, {rank: token for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._phrases = Lexicon(self._encode_phrases)
@@ -148,55 +157,90 @@ class Codec:
         ).create("vocabulary")
         self._database.execute(MERGE_TABLE)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, text_offsets = unpack_binaries(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_phrase_starts(data)] = is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._phrases.encode(binaries(cuts, data), np.searchsorted(cuts, text_offsets))
+    def encode(self, texts: pa.Array, piece_bytes: int = _SLICE_BYTES) -> pa.ListArray:
+        counts, ids = np.zeros(len(texts), np.int64), [pa.array([], pa.int32())]
+        for piece in pieces(texts, _PHRASE_START, piece_bytes):
+            data, text_offsets = unpack_binaries(piece.texts)
+            is_cut = np.zeros(len(data) + 1, bool)
+            is_cut[_phrase_starts(data)] = is_cut[text_offsets] = True
+            cuts = np.flatnonzero(is_cut)
+            encoded = self._phrases.encode(binaries(cuts, data), np.searchsorted(cuts, text_offsets))
+            counts[piece.rows] += encoded.value_lengths().to_numpy()
+            ids.append(encoded.flatten())
+        return lists(offsets_of(counts), pa.concat_arrays(ids))
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         ids, offsets = encoded.flatten(), offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
-        text, position = (values.astype(np.int32) for values in ragged(np.diff(offsets)))
-        found = self._query(DECODE_TEXTS, id_rows=pa.table({"text": text, "position": position, "id": ids}))
-        row_of_text = pc.index_in(pa.array(np.arange(len(encoded), dtype=np.int32)), found["text"])
-        pieces = found["pieces"].combine_chunks().take(row_of_text)
-        is_whole = pieces.value_lengths().fill_null(0).to_numpy() == np.diff(offsets)
-        return pc.if_else(is_whole, pc.binary_join(pieces, b"").fill_null(b""), None)
+        (n_known, n_bytes), decoded = np.zeros((2, len(encoded)), np.int64), [np.zeros(0, np.uint8)]
+        for start in range(0, len(ids), _QUERY_ROWS):
+            own = ids[start : start + _QUERY_ROWS]
+            position = np.arange(start, start + len(own), dtype=np.int32)
+            text = np.repeat(np.arange(len(encoded), dtype=np.int32), np.diff(offsets.clip(start, start + len(own))))
+            found = self._query(DECODE_TEXTS, id_rows=pa.table({"text": text, "position": position, "id": own}))
+            text, tokens = (column.combine_chunks() for column in found.sort_by("text").columns)
+            data, borders = unpack_binaries(pc.binary_join(tokens, b""))
+            n_known[text.to_numpy()] += tokens.value_lengths().to_numpy()
+            n_bytes[text.to_numpy()] += np.diff(borders)
+            decoded.append(data)
+        return pc.if_else(n_known == np.diff(offsets), binaries(offsets_of(n_bytes), np.concatenate(decoded)), None)
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         spelled = phrases.cast(pa.string()).to_numpy(zero_copy_only=False)
         split = pa.array([self._split(phrase) for phrase in spelled], pa.list_(pa.string()))
         coded = split.flatten().cast(pa.binary()).dictionary_encode()
-        words = coded.dictionary
-        ids = pa.concat_arrays([self._encode_words(words[part]) for part in slices(sizes_of(words), _QUERY_BYTES)])
-        per_word = ids.take(coded.indices)
+        per_word = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
         return lists(per_word.offsets.to_numpy()[split.offsets.to_numpy()], per_word.values)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
         """A word that is a token stays whole, even if no merges lead to it."""
-        spelled = words.to_numpy(zero_copy_only=False)
-        whole = np.array([self._ranks.get(word, -1) for word in spelled], np.int32)
-        data, offsets = unpack_binaries(words)
-        is_long = (np.diff(offsets) > MAX_RECURSION_BYTES) & (whole < 0)
-        word, position = (values.astype(np.int32) for values in ragged(np.diff(offsets)))
-        token = self._byte_ids[data]
-        next_token = np.roll(token, -1)
-        next_token[offsets[1:] - 1] = -1
-        byte_rows = pa.table({"word": word, "position": position, "token": token, "next_token": next_token})
-        merged = self._query(CONTRACT_WORDS, byte_rows=byte_rows.filter(((whole < 0) & ~is_long)[word]))
-        word, position, token = (column.to_numpy() for column in merged.columns)
-
-        long_words = {number: _contract_with_heap(spelled[number], self._ranks) for number in np.flatnonzero(is_long)}
-        counts = np.bincount(word, minlength=len(words)) + (whole >= 0)
-        counts[is_long] = [len(ids) for ids in long_words.values()]
-        starts = offsets_of(counts)
-        ids = np.zeros(starts[-1], np.int32)
-        ids[starts[word] + position] = token
-        ids[starts[:-1][whole >= 0]] = whole[whole >= 0]
-        for number, own in long_words.items():
-            ids[starts[number] : starts[number + 1]] = own
-        return lists(starts, ids)
+        ids = {word: array("i", [self._ranks[word]]) for word in words if word in self._ranks}
+        pending, contracted = [word for word in words if word not in ids], {}
+        wanted = {word[:WINDOW_BYTES] for word in pending}
+        while pending:
+            contracted.update(self._contract(list(wanted)))
+            wanted.clear()
+            ids.update((word, found) for word in pending if (found := self._stitch(word, contracted, wanted)))
+            pending = [word for word in pending if word not in ids]
+        in_order = [ids[word] for word in words]
+        return lists(offsets_of(list(map(len, in_order))), np.frombuffer(b"".join(in_order), np.int32))
+
+    def _stitch(self, word: bytes, contracted: dict[bytes, array], wanted: set[bytes]) -> array | None:
+        """The word's ids, if all its windows are ``contracted``; the missing ones are added to ``wanted``.
+
+        Each window starts with the last few tokens so far, and with more of them until it leaves the first as it
+        is. After a missing window the next ones are guessed, so that a few queries serve a word of any length.
+        """
+        ids, is_certain = contracted[word[:WINDOW_BYTES]][:], True
+        for start in range(WINDOW_BYTES, len(word), WINDOW_BYTES):
+            fresh, n_reopened = word[start : start + WINDOW_BYTES], 2
+            while True:
+                reopened = ids[-n_reopened:]
+                window = b"".join(map(self._spellings.get, reopened)) + fresh
+                if window not in contracted:
+                    wanted.update(text for text in (window, fresh) if text not in contracted)
+                    ids, is_certain = array("i", contracted.get(fresh, ())), False
+                    break
+                if n_reopened >= len(ids) or contracted[window][0] == reopened[0]:
+                    ids[-n_reopened:] = contracted[window]
+                    break
+                n_reopened *= 2
+        return ids if is_certain else None
+
+    def _contract(self, windows: list[bytes]) -> Iterator[tuple[bytes, array]]:
+        spelled = pa.array(windows, pa.binary())
+        for part in slices(sizes_of(spelled), _QUERY_ROWS):
+            data, offsets = unpack_binaries(spelled[part])
+            word, position = (values.astype(np.int32) for values in ragged(np.diff(offsets)))
+            token = self._byte_ids[data]
+            next_token = np.roll(token, -1)
+            next_token[offsets[1:] - 1] = -1
+            byte_rows = pa.table({"word": word, "position": position, "token": token, "next_token": next_token})
+            merged = self._query(CONTRACT_WORDS, byte_rows=byte_rows)
+            word, position, token = (column.to_numpy() for column in merged.columns)
+            starts, in_order = offsets_of(np.bincount(word)), np.zeros(len(token), np.int32)
+            in_order[starts[word] + position] = token
+            ids = array("i", in_order.tobytes())
+            yield from zip(windows[part], (ids[start:end] for start, end in pairwise(starts.tolist())))
 
     def _query(self, sql: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
@@ -215,20 +259,3 @@ def _phrase_starts(data: np.ndarray) -> np.ndarray:
     # In UTF-8, all white space beyond ASCII has one of these as its second last byte.
     may_be_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(second_last, (0x80, 0x81, 0x9A, 0xC2)))
     return at[~may_be_space]
-
-
-def _contract_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same contractions in the same order as ``CONTRACT_WORDS``, in O(n log n)."""
-    end_of, start_before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
-    pairs = [(rank, at, at + 2) for at in range(len(word) - 1) if (rank := ranks.get(word[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = end_of[start]
-        if middle is None or middle == len(word) or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, None, start
-        for first, last in ((start_before[start], end), (start, end_of[end] if end < len(word) else None)):
-            if first >= 0 and last is not None and (rank := ranks.get(word[first:last])) is not None:
-                heapq.heappush(pairs, (rank, first, last))
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end is not None]

@@ -9,6 +9,7 @@ Parquet files, so that Spark commits them on any file system and a lost executor
 - ``index/``: for each block the ``first_token`` of the whole array. It is written last and completes the store.
 """
 
+import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -20,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from feedgate.errors import ConfigurationError
 from feedgate.llm.arrays import binaries, lists, offsets_of, unpack_binaries, unpack_lists
@@ -45,7 +48,17 @@ _ROW_GROUP_BYTES = 8 << 20
 
 # The UTF-8 of every combining mark starts with this byte or a greater one.
 _FIRST_MARK_BYTE = 0xCC
-_FOLDING_PROBE = "The Quick. Brown, fox.), JUMPS,... e.g. over,it's"
+
+# The steps of a tokenizer file that are known to treat each word on its own.
+_NORMAL_FORM, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLIT_AT_SPACES = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, {"type": "BertPreTokenizer"})
+_SPLIT_BY_CLASS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def write_token_store(
@@ -60,7 +73,8 @@ def write_token_store(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. No special tokens are added, and their
     strings in a text are ordinary text. Set ``word_by_word`` for a tokenizer that drops white space and
-    never looks across it: the ids are the same, but a worker then encodes each distinct word once.
+    never looks across it: the ids are the same, but a worker then encodes each distinct word once. A file
+    whose normalizer and pre-tokenizer do not show that is refused.
 
     A null or empty text is the end id alone. Rows without an id come first. Rows that share an id are all
     kept, in a fixed order. An empty table gives an empty store.
@@ -70,6 +84,8 @@ def write_token_store(
         raise ConfigurationError(f"{end_id} is not a token id.")
     limit_batches(spark)
     definition = Path(tokenizer_file).read_text("utf-8")
+    if word_by_word and not _is_word_by_word(Tokenizer.from_str(definition)):
+        raise ConfigurationError(f"{tokenizer_file} may keep white space or look across it. Encode whole texts.")
     encoder = per_worker(spark, lambda recipe: _Encoder(recipe, word_by_word), definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +148,8 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.greatest_id = max(self._tokenizer.get_vocab().values())
         self._lexicon = Lexicon(self._encode_words, _LEXICON_BYTES) if word_by_word else None
-        probe = pa.array([_FOLDING_PROBE])
-        self._may_fold = self._encode_whole(probe).equals(self._encode_whole(_folded(probe)))
+        normalizers, splitters = _steps(self._tokenizer.normalizer), _steps(self._tokenizer.pre_tokenizer)
+        self._may_fold = _LOWER_CASE in normalizers and splitters[:1] == [_SPLIT_BY_CLASS]
         if word_by_word:
             # No word holds a line feed, so as a token it marks where each ends, which is cheaper than offsets.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -159,6 +175,24 @@ class _Encoder:
         return lists(np.concatenate([[0], np.flatnonzero(is_end) - np.arange(len(spelled))]), ids[~is_end])
 
 
+def _steps(component: Normalizer | PreTokenizer | None) -> list[dict]:
+    """The definitions of what the component does, in order."""
+    if component is None:
+        return []
+    definition = json.loads(component.__getstate__())
+    return definition.get("normalizers", definition.get("pretokenizers", [definition]))
+
+
+def _is_word_by_word(tokenizer: Tokenizer) -> bool:
+    first, *later = _steps(tokenizer.pre_tokenizer) or [None]
+    return (
+        all(step in (_NORMAL_FORM, _LOWER_CASE, _SQUEEZE_SPACES) for step in _steps(tokenizer.normalizer))
+        and first in (*_SPLIT_AT_SPACES, _SPLIT_BY_CLASS)
+        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation", "Split") for step in later)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 def _folded(texts: pa.Array) -> pa.Array:
     """The texts with A-Z in lower case, and a space between such a letter and a comma or full stop.
 

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import random
 import zlib
 from functools import cache
@@ -9,8 +10,10 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedgate import ConfigurationError
 from feedgate.llm import byte_bpe, token_store
 from feedgate.llm.corpus import vocabulary_path
 from feedgate.llm.elias_fano import EliasFano
@@ -56,13 +59,33 @@ def test_byte_bpe_equals_tiktoken_and_decodes(corpus):
     assert codec().decode(encoded).to_pylist() == [text.encode() for text in corpus]
 
 
-def test_words_on_either_side_of_the_recursion_limit():
+def test_words_of_one_window_and_of_many():
     chance = random.Random(1)
-    lengths = (byte_bpe.MAX_RECURSION_BYTES, byte_bpe.MAX_RECURSION_BYTES + 1, 20_000)
-    corpus = ["".join(chance.choices(letters, k=n)) for n in lengths for letters in ("a", "ab", "etaoinsh", "=-")]
+    lengths = (byte_bpe.WINDOW_BYTES, byte_bpe.WINDOW_BYTES + 1, 777, 20_000)
+    alphabets = ("a", "ab", "etaoinsh", "=-", "-", " ", "中文字", "0123456789")
+    corpus = [lead + "".join(chance.choices(own, k=n)) for n in lengths for own in alphabets for lead in ("", " ")]
     assert codec().encode(pa.array(corpus)).to_pylist() == [tiktoken_bpe().encode_ordinary(text) for text in corpus]
 
 
+def test_a_merge_at_the_end_of_a_word_may_change_all_its_tokens():
+    # A vocabulary made up for the test, in which later pairs merge first, so that windows must be reopened.
+    letters = [chr(code) for code in range(0x100, 0x180)]
+    tokens = [*(bytes([value]) for value in range(256)), *(letter.encode() for letter in letters)]
+    tokens += reversed([(left + right).encode() for left, right in zip(letters, letters[1:])])
+    ranks, corpus = dict(zip(tokens, range(len(tokens)))), ["".join(letters[:n]) for n in (127, 128)]
+    expected = tiktoken.Encoding("made up", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert byte_bpe.Codec(ranks).encode(pa.array(corpus)).to_pylist() == expected.encode_ordinary_batch(corpus)
+
+
+def test_a_long_text_is_encoded_and_decoded_in_pieces():
+    corpus = ["before", " ".join(text or "" for _, text in odd_rows()) * 2, "after"]
+    encoded = codec().encode(pa.array(corpus), piece_bytes=100_000)
+    assert encoded.to_pylist() == tiktoken_bpe().encode_ordinary_batch(corpus)
+    assert codec().decode(encoded).to_pylist() == [text.encode() for text in corpus]
+    short = pa.array([corpus[1][:300]])
+    assert codec().encode(short, piece_bytes=1) == codec().encode(short)
+
+
 def test_byte_bpe_digests_of_sample_and_odd_rows(spark, tmp_path):
     documents = sample_texts() + odd_rows()
     expected = []
@@ -80,6 +103,11 @@ def test_encoding_and_decoding_apart(spark):
     documents = with_clashing_columns(texts(spark, [(1, "Grüße 🙂"), (2, None)]), "token_ids", "decoded")
     decoded = byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks)
     assert rows_of(decoded.select("doc_id", "decoded")) == [(1, "Grüße 🙂".encode()), (2, b"")]
+    both_ways = byte_bpe.round_trip(with_clashing_columns(documents.drop("odd.name"), "n_tokens"), ranks)
+    assert rows_of(both_ways.select("doc_id", "decoded", "token_ids", F.col("n_tokens") > 0)) == [
+        (1, "Grüße 🙂".encode(), "token_ids", True),
+        (2, b"", "token_ids", False),
+    ]
     odd_ids = frame(spark, [(1, None), (2, [0, 99_999]), (3, [None])], "doc_id bigint, token_ids array<int>")
     assert rows_of(byte_bpe.decode(odd_ids, ranks).select("doc_id", "decoded")) == [(1, b""), (2, None), (3, None)]
 
@@ -121,7 +149,17 @@ def test_folding_case_and_stops_changes_no_id():
     encoder = token_store._Encoder(vocabulary_path("word_bpe_49k.json").read_text("utf-8"), word_by_word=True)
     assert encoder._may_fold
     assert encoder.encode(pa.array(corpus)).to_pylist() == [library_ids(text) for text in corpus]
-    assert not token_store._Encoder(vocabulary_path("byte_bpe_50k.json").read_text("utf-8"), True)._may_fold
+
+
+def test_a_tokenizer_that_keeps_white_space_is_refused_word_by_word(spark, tmp_path):
+    with pytest.raises(ConfigurationError, match="white space"):
+        write_token_store(texts(spark, []), str(tmp_path / "store"), vocabulary_path("byte_bpe_50k.json"), 2, True)
+
+
+def test_case_is_not_folded_for_a_tokenizer_that_keeps_it():
+    definition = json.dumps(json.loads(vocabulary_path("word_bpe_49k.json").read_text("utf-8")) | {"normalizer": None})
+    expected = Tokenizer.from_str(definition).encode("The END.", add_special_tokens=False).ids
+    assert token_store._Encoder(definition, word_by_word=True).encode(pa.array(["The END."])).to_pylist() == [expected]
 
 
 def test_a_small_lexicon_forgets_without_changing_results():
