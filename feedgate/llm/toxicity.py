@@ -6,16 +6,19 @@ leak for what no cue explains. Training on document labels thus gives the blame
 insult counts as much in a long document as in a short one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import GOLDEN, find_sorted, hash_spans
 from feedgate.llm.columns import private_name, with_fields
 from feedgate.llm.corpus import is_held_out, read_corpus_table
+from feedgate.llm.pieces import any_byte_of, pieces
 from feedgate.llm.tasks import Columns, flat_map_texts, per_worker, sliced_udf
 from feedgate.llm.training import labelled_sample, minimise, sigmoid
 from feedgate.llm.words import NOT_ALPHANUMERIC, Words
@@ -23,9 +26,8 @@ from feedgate.workspace import scratch_tables
 
 MAX_TRAINING_DOCUMENTS = 60_000
 MAX_TRAINING_BYTES = 128 << 20
-MAX_CUES = 20_000
 
-_MAX_CANDIDATES = 1_000_000
+_SENTENCE_ENDS = b".!?\n"
 _LONGEST_ENDING = 6
 _SHORTEST_STEM = 4
 _SENTENCE_BIAS = -8.0
@@ -49,21 +51,22 @@ class ToxicityModel:
 
         Sentences end at ``.``, ``!``, ``?`` and line feeds, and are given from their first word to their last
         in code points, the end exclusive. Only the text counts, and rows are scored one by one. A null or empty
-        text has the score of the leak.
+        text has the score of the leak. A long one is taken a megabyte of sentences at a time. No rows give none.
         """
         finder, weights, leak = per_worker(documents.sparkSession, _CueFinder, self.cues), self.weights, self.leak
 
         def judge(texts: pa.Array) -> Columns:
-            words = Words.of(texts, NOT_ALPHANUMERIC)
-            first_words, last_words, instance, cue = finder().sentences(words)
-            logits = _SENTENCE_BIAS + np.bincount(instance, weights[cue], len(first_words))
-            text, scores = words.text_of(first_words), sigmoid(logits)
-            offending = [[] for _ in range(len(texts))]
-            for number in np.unique(text[scores >= sentence_threshold]):
-                own = (text == number) & (scores >= sentence_threshold)
-                spans = words.code_point_spans(number, words.starts[first_words[own]], words.ends[last_words[own]])
-                offending[number] = [(*span, score) for span, score in zip(spans, scores[own].tolist())]
-            hazard = np.bincount(text, np.logaddexp(0, logits), len(texts))
+            hazard, offending = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+            for first_row, skipped, words in _in_pieces(texts):
+                first_words, last_words, instance, cue = finder().sentences(words)
+                logits = _SENTENCE_BIAS + np.bincount(instance, weights[cue], len(first_words))
+                text, scores = words.text_of(first_words), sigmoid(logits)
+                for number in np.unique(text[scores >= sentence_threshold]):
+                    own = (text == number) & (scores >= sentence_threshold)
+                    spans = words.code_point_spans(number, words.starts[first_words[own]], words.ends[last_words[own]])
+                    found = zip(spans, scores[own].tolist())
+                    offending[first_row + number] += [(skipped + a, skipped + b, score) for (a, b), score in found]
+                hazard += np.bincount(first_row + text, np.logaddexp(0, logits), len(texts))
             return {"score": 1 - (1 - leak) * np.exp(-hazard), "offending": offending}
 
         return with_fields(documents, sliced_udf(judge, _SCORES, F.col("text")))
@@ -80,28 +83,30 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_bytes: int = MAX_TRAINING_BYTES,
-    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic), using at most ``max_documents`` of them and ``max_bytes`` of their text.
 
-    Spark counts the sample's words and stems by label, and picks up to ``max_cues`` that lean toxic. Only
-    their occurrences reach the fit. Labels other than 0 and 1 are ignored, and a document with both is toxic.
-    Without toxic examples there are no cues, and every text scores below a half.
+    Spark counts the sample's words and stems by label, and all that lean toxic become cues. Only
+    their occurrences reach the fit. A text has fewer features than bytes, so ``max_bytes`` bounds both, and
+    nothing else does. Labels other than 0 and 1 are ignored, and a document with both is toxic. Without toxic
+    examples there are no cues, and every text scores below a half.
     """
     spark = documents.sparkSession
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     with scratch_tables(spark):
         sample = labelled_sample(documents, labels, max_documents, max_bytes)
         n_toxic, n_documents = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-        cues = _choose_cues(sample, (n_toxic + 1) / (n_documents + 2), max_cues)
+        cues = _choose_cues(sample, (n_toxic + 1) / (n_documents + 2))
         finder = per_worker(spark, _CueFinder, cues["cue"])
 
         def occurrences(batch: pa.RecordBatch) -> Columns:
-            words = Words.of(batch["text"], NOT_ALPHANUMERIC)
-            first_words, _, instance, cue = finder().sentences(words)
-            text = words.text_of(first_words[instance])
-            located = {"sentence": first_words[instance] - words.first[text], "cue": cue}
-            return {name: batch[name].take(text) for name in ("doc_id", "label")} | located
+            found = []
+            for first_row, skipped, words in _in_pieces(batch["text"]):
+                first_words, _, instance, cue = finder().sentences(words)
+                text = words.text_of(first_words[instance])
+                found.append([first_row + text, skipped + first_words[instance] - words.first[text], cue])
+            row, sentence, cue = np.hstack(found)
+            return {name: batch[name].take(row) for name in ("doc_id", "label")} | {"sentence": sentence, "cue": cue}
 
         found = flat_map_texts(sample, occurrences, "doc_id bigint, label int, sentence int, cue int").toArrow()
     found = found.sort_by([(name, "ascending") for name in ("doc_id", "sentence", "cue")])
@@ -130,6 +135,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_pieces(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
+    """The words of whole sentences, with the row of their first text and the code points skipped in it."""
+    skipped = 0
+    for piece in pieces(texts, any_byte_of(_SENTENCE_ENDS)):
+        yield piece.rows.start, skipped, Words.of(piece.texts, NOT_ALPHANUMERIC)
+        skipped = 0 if piece.is_last else skipped + pc.utf8_length(piece.texts)[0].as_py()
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of each feature: every word, and every stem that lacks its last few bytes."""
     owners, hashes = [np.arange(len(words.starts))], [words.hashes()]
@@ -155,7 +168,7 @@ class _CueFinder:
     def sentences(self, words: Words) -> tuple[np.ndarray, ...]:
         """The first and last words of the sentences with cues, and each distinct pair of such a sentence and a cue."""
         word, cue = self.find(words)
-        stops = np.flatnonzero(np.isin(words.raw, list(b".!?\n"), kind="table"))
+        stops = np.flatnonzero(np.isin(words.raw, list(_SENTENCE_ENDS), kind="table"))
         borders = np.concatenate([[0], np.searchsorted(words.starts, stops)])
         sentence, cue = np.unique([np.searchsorted(borders, word, side="right") - 1, cue], axis=1)
         sentences, instance = np.unique(sentence, return_inverse=True)
@@ -168,23 +181,25 @@ def _document_counts(sample: DataFrame, among: np.ndarray | None = None) -> Data
     known = None if among is None else per_worker(sample.sparkSession, np.asarray, among)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(batch["text"], NOT_ALPHANUMERIC)
-        if finder:
-            (word, number), features = finder().find(words), known()
-        else:
-            word, hashes = _features(words)
-            features, number = np.unique(hashes, return_inverse=True)
-        pairs, _ = np.unique(number * len(batch) + words.text_of(word), return_counts=True)
-        number, n_documents = np.unique(pairs // len(batch), return_counts=True)
-        return {"cue": features[number], "n": n_documents}
+        held = []
+        for _, _, words in _in_pieces(batch["text"]):
+            if finder:
+                (word, number), features = finder().find(words), known()
+            else:
+                word, hashes = _features(words)
+                features, number = np.unique(hashes, return_inverse=True)
+            pairs, _ = np.unique(number * len(batch) + words.text_of(word), return_counts=True)
+            held.append(features[pairs // len(batch)])
+        cue, n_holders = np.unique(np.concatenate(held), return_counts=True)
+        # A text of several pieces is alone in its slice, and counts once.
+        return {"cue": cue, "n": np.minimum(n_holders, len(batch))}
 
     return flat_map_texts(sample, count, "cue bigint, n bigint").groupBy("cue").agg(F.sum("n").alias("n"))
 
 
-def _choose_cues(sample: DataFrame, base_rate: float, max_cues: int) -> dict[str, np.ndarray]:
-    """The features with the most evidence of leaning toxic, in hash order, with their share of toxic documents."""
-    in_toxic = _document_counts(sample.where("label = 1")).where("n > 1")
-    candidates = in_toxic.orderBy(F.desc("n"), "cue").limit(_MAX_CANDIDATES).toArrow().sort_by("cue")
+def _choose_cues(sample: DataFrame, base_rate: float) -> dict[str, np.ndarray]:
+    """The features that lean toxic, in hash order, with their share of toxic documents and the evidence for it."""
+    candidates = _document_counts(sample.where("label = 1")).where("n > 1").toArrow().sort_by("cue")
     cue, toxic = candidates["cue"].to_numpy(), candidates["n"].to_numpy()
     in_clean = _document_counts(sample.where("label = 0"), cue).toArrow()
     clean = np.zeros(len(cue))
@@ -192,8 +207,7 @@ def _choose_cues(sample: DataFrame, base_rate: float, max_cues: int) -> dict[str
 
     share = toxic / (toxic + clean)
     evidence = toxic * np.log(share / base_rate) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - base_rate))
-    leaning = np.flatnonzero(share >= base_rate + (1 - base_rate) / 3)
-    chosen = np.sort(leaning[np.argsort(-evidence[leaning], kind="stable")[:max_cues]])
+    chosen = share >= base_rate + (1 - base_rate) / 3
     return {"cue": cue[chosen], "share": (toxic / (toxic + clean + 1))[chosen], "evidence": evidence[chosen]}
 
 

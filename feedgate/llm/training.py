@@ -15,8 +15,9 @@ _REMEMBERED_STEPS = 10
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """A fixed pseudo-random sample (doc_id, text, label) of the documents that ``labels`` (doc_id, label) covers.
 
-    It has at most ``max_documents`` rows and ``max_bytes`` of text, and is everything if that fits. Null ids
-    and labels are ignored. An id counts once, with its greatest label and one of its texts.
+    It has at most ``max_documents`` rows and ``max_bytes`` of text, and is everything if that fits. A text
+    that alone exceeds ``max_bytes`` is never in it. Null ids and labels are ignored. An id counts once, with its
+    greatest label and one of its texts.
     """
     rated = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
