@@ -35,8 +35,10 @@ _END = np.uint64(0)
 _ROW_GROUP_BYTES = 8 << 20
 _SEGMENTS = "array<struct<row: bigint, doc_id: bigint, n_tokens: bigint>>"
 _BLOCKS = f"block bigint, role int, n_tokens bigint, n_texts bigint, segments {_SEGMENTS}, words binary, codes binary"
-_REQUESTS = "shard bigint, block bigint, role int, ngrams binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, retained_counts binary, n_new bigint, n_retained_new bigint"
+# A byte for each count, and eight more for each that is ``_LARGE`` or above.
+_COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
+_REQUESTS = f"shard bigint, block bigint, role int, ngrams binary, counts {_COUNTS}"
+_ANSWERS = f"shard bigint, block bigint, counts {_COUNTS}, retained {_COUNTS}, n_new bigint, n_retained_new bigint"
 
 
 class Totals(NamedTuple):
@@ -74,11 +76,10 @@ class CountedCorpus:
         sizes = np.zeros((3, 2), np.int64)
         for role, *size in self._blocks.groupBy("role").sum("n_tokens", "n_texts").collect():
             sizes[role] = size
-        n_tokens = int(sizes[:, 0].sum())
-        self._count_type = np.min_scalar_type(n_tokens)
-        n_shards = max(math.ceil(n_tokens / block_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_blocks = math.ceil(sizes[:, 0].sum() / block_tokens)
+        self._n_shards = max(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
         # One order after the other, so that the disks hold only one order's shuffle at a time.
-        answers = [_save_packed(self._answered(length, n_shards)) for length in range(1, order + 1)]
+        answers = [_save_packed(self._answered(length)) for length in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
         distinct = answers[0].agg(*(F.zeroifnull(F.sum(name)) for name in ("n_new", "n_retained_new"))).first()
         self.totals = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist(), distinct[0])
@@ -91,11 +92,11 @@ class CountedCorpus:
     def map_deleted_blocks(self, function: Callable[[CountedBlock], pa.Table], returns: str) -> DataFrame:
         """Apply ``function`` to the blocks of ``DELETED`` texts, with the counts of the ``RETAINED`` ones."""
         blocks = self._blocks.where(F.col("role") == DELETED)
-        answers = self._answers.where(F.length("retained_counts") > 0)
-        return self._map(blocks, answers, "retained_counts", self.retained_totals, function, returns)
+        answers = self._answers.where(F.length("retained.small") > 0)
+        return self._map(blocks, answers, "retained", self.retained_totals, function, returns)
 
-    def _answered(self, length: int, n_shards: int) -> DataFrame:
-        lead, count_type = self._order - 1, self._count_type
+    def _answered(self, length: int) -> DataFrame:
+        lead, n_shards = self._order - 1, self._n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -103,20 +104,20 @@ class CountedCorpus:
                     yield _requests(batch.slice(row, 1), length, lead, n_shards)
 
         requests = self._blocks.drop("segments").mapInArrow(ask, _REQUESTS)
-        answers = requests.groupBy("shard").applyInArrow(lambda shard: _answers(shard, count_type), _ANSWERS)
-        return answers.withColumn("length", F.lit(length))
+        return requests.groupBy("shard").applyInArrow(_answers, _ANSWERS).withColumn("length", F.lit(length))
 
     def _map(
         self, blocks: DataFrame, answers: DataFrame, column: str, totals: Totals, function: Callable, returns: str
     ) -> DataFrame:
-        order, count_type = self._order, self._count_type
+        order = self._order
 
         def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
             in_order = answered.sort_by([("length", "ascending"), ("shard", "ascending")])
-            return function(_counted(block, _numbers(in_order[column], count_type)[0], order, totals))
+            return function(_counted(block, _unpacked_counts(in_order[column]), order, totals))
 
-        answers = answers.select("block", "length", "shard", column)
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, returns)
+        sides = blocks, answers.select("block", "length", "shard", column)
+        blocks, answers = (rows.repartition(self._n_shards, "block").groupBy("block") for rows in sides)
+        return blocks.cogroup(answers).applyInArrow(apply, returns)
 
 
 class _TokenStream:
@@ -143,7 +144,8 @@ class _TokenStream:
             "n_texts": [np.count_nonzero(tokens[self._lead :] == _END)],
             "segments": pa.ListArray.from_arrays([0, len(segments)], segments),
             "words": [coded.dictionary.to_numpy().tobytes()],
-            "codes": [coded.indices.to_numpy().tobytes()],
+            # All first bytes, then all second ones and so on, because the high bytes compress to almost nothing.
+            "codes": [coded.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
         }
         self._tokens, self._segments, self.n_tokens = [tokens[self.n_tokens :].copy()], [], 0
         return pa.record_batch(block)
@@ -182,8 +184,23 @@ def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return binaries(offsets * numbers.itemsize, numbers)
 
 
+def _packed_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    large = np.flatnonzero(counts >= _LARGE)
+    small = _packed(np.minimum(counts, _LARGE).astype(np.uint8), offsets)
+    parts = small, _packed(counts[large].astype(np.int64), np.searchsorted(large, offsets))
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def _unpacked_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    small, large = packed.flatten()
+    counts = _numbers(small, np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = _numbers(large, np.int64)[0]
+    return counts
+
+
 def _tokens(block: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return _numbers(block["words"], np.uint64)[0][_numbers(block["codes"], np.int32)[0]]
+    codes = np.column_stack(list(_numbers(block["codes"], np.uint8)[0].reshape(4, -1))).view(np.int32).ravel()
+    return _numbers(block["words"], np.uint64)[0][codes]
 
 
 def _before(values: np.ndarray, tokens: np.ndarray, at_start: int) -> np.ndarray:
@@ -208,24 +225,23 @@ def _requests(block: pa.RecordBatch, length: int, lead: int, n_shards: int) -> p
     shards = ((ngrams >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
     offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
     sender = {name: pa.repeat(block[name][0], len(offsets) - 1) for name in ("block", "role")}
-    entries = {"ngrams": _packed(ngrams, offsets), "counts": _packed(counts.astype(np.uint32), offsets)}
+    entries = {"ngrams": _packed(ngrams, offsets), "counts": _packed_counts(counts, offsets)}
     return pa.record_batch({"shard": shards[offsets[:-1]]} | sender | entries)
 
 
-def _answers(requests: pa.Table, count_type: np.dtype) -> pa.Table:
+def _answers(requests: pa.Table) -> pa.Table:
     """One answer to each request. The first also says how many distinct n-grams of training the shard has."""
-    (ngrams, offsets), (counts, _) = _numbers(requests["ngrams"], np.uint64), _numbers(requests["counts"], np.uint32)
+    (ngrams, offsets), counts = _numbers(requests["ngrams"], np.uint64), _unpacked_counts(requests["counts"])
     roles, sizes = requests["role"].to_numpy(), np.diff(offsets)
     role, code = np.repeat(roles, sizes), np.unique(ngrams, return_inverse=True)[1]
-    totals = np.bincount(code, counts * (role != UNSEEN)).astype(count_type)
-    retained = np.bincount(code, counts * (role == RETAINED)).astype(count_type)
+    totals, retained = np.bincount(code, counts * (role != UNSEEN)), np.bincount(code, counts * (role == RETAINED))
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": _packed(totals[code], offsets),
-            "retained_counts": _packed(retained[code[role == DELETED]], offsets_of(sizes * (roles == DELETED))),
+            "counts": _packed_counts(totals[code], offsets),
+            "retained": _packed_counts(retained[code[role == DELETED]], offsets_of(sizes * (roles == DELETED))),
             "n_new": is_first * np.count_nonzero(totals),
             "n_retained_new": is_first * np.count_nonzero(retained),
         }

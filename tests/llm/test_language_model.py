@@ -63,7 +63,7 @@ def chained(seed, n_words):
     return " ".join(f"W{word}" for word in words[2:])
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 1 << 20), (3, 700), (4, 1 << 20)])
+@pytest.mark.parametrize(("order", "block_tokens"), [(1, 1 << 20), (3, 2500), (4, 1 << 20)])
 def test_weights_and_scores_equal_those_of_a_plain_model(spark, order, block_tokens):
     rows = [(number, chained(number, number % 90)) for number in range(300)] + odd_rows()
     documents = with_clashing_columns(texts(spark, rows), "role", "row", "score", "block")
