@@ -32,7 +32,7 @@ def pieces(texts: pa.Array, cut_before: bytes, limit: int = SLICE_BYTES) -> Iter
     next_cut = re.compile(cut_before).search
     for rows in slices(sizes_of(texts), limit):
         data, offsets = unpack_binaries(texts[rows])
-        while cut := next_cut(data, offsets[0] + limit):
+        while offsets[0] + limit < len(data) and (cut := next_cut(data, offsets[0] + limit)):
             yield Piece(rows, binaries(np.array([offsets[0], cut.start()]), data).view(pa.string()), False)
             offsets[0] = cut.start()
         yield Piece(rows, binaries(offsets, data).view(pa.string()), True)
