@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import quoted
 from feedgate.llm.columns import let
 
 SHINGLE_WORDS = 5
@@ -36,9 +37,18 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
     return let(F.transform(words, lambda word: F.xxhash64(word)), retained)
 
 
+def digest(text: Column) -> Column:
+    """A 64-bit hash of the whole text, which tells texts apart that are too short for a sketch. Null is empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def with_sketches(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> DataFrame:
-    """Add the ``sketch`` of each row's text. Rows are taken one by one, whatever their ids."""
-    return documents.withColumn("sketch", sketch(F.col("text"), shingle_words, scale))
+    """Add the ``sketch`` and the ``digest`` of each row's text.
+
+    Rows are taken one by one, whatever their ids, with memory in proportion to one text. No rows give none.
+    """
+    text = F.col("text")
+    return documents.withColumns({"sketch": sketch(text, shingle_words, scale), "digest": digest(text)})
 
 
 def coarsen(hashes: Column, scale: int) -> Column:
@@ -56,20 +66,29 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches give 1, even empty ones."""
+def resemblance(first: Column, second: Column, digests: tuple[Column, Column] | None = None) -> Column:
+    """The estimated Jaccard similarity.
+
+    Two empty sketches say nothing. Then the texts' ``digests`` decide between 1 and 0; without them it is null.
+    """
     shared = F.size(F.array_intersect(first, second))
-    return let(shared, lambda n: F.coalesce(F.try_divide(n, F.size(first) + F.size(second) - n), F.lit(1.0)))
+    estimate = let(shared, lambda n: F.try_divide(n, F.size(first) + F.size(second) - n))
+    return F.coalesce(estimate, (digests[0] == digests[1]).cast("double")) if digests else estimate
 
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as comma-separated hexadecimal numbers."""
-    return F.array_join(F.transform(hashes, lambda value: F.hex(value)), ",")
+def as_text(hashes: Column, text_digest: Column) -> Column:
+    """A fingerprint: the sketch as comma-separated hexadecimal numbers, or ``=`` and the digest if it is empty."""
+    listed = F.array_join(F.transform(hashes, lambda value: F.hex(value)), ",")
+    return F.when(F.size(hashes) > 0, listed).otherwise(F.concat(F.lit("="), F.hex(text_digest)))
 
 
 def merge_groups(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The merged sketch of each group, or of all rows, as one row per ``hash`` so that it may have any size."""
-    return sketched.select(*keys, F.explode("sketch").alias("hash")).distinct()
+    """The merged sketch of each group, or of all rows, as one row per ``hash`` so that it may have any size.
+
+    The keys, whatever their names, are the fields of the column ``group``.
+    """
+    group = [F.struct(*map(quoted, keys)).alias("group")] if keys else []
+    return sketched.select(*group, F.explode("sketch").alias("hash")).distinct()
 
 
 def containment_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:

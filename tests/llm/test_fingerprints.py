@@ -38,7 +38,18 @@ def test_containment_in_a_merged_collection(spark):
     assert prints.containment_in(prints.with_sketches(texts(spark, [])), merged).count() == 0
 
 
-def test_empty_sketches_resemble_each_other_only(spark):
-    empty, filled = prints.sketch(F.lit(None).cast("string")), prints.sketch(F.lit("a b"), scale=1)
-    measures = prints.resemblance(empty, empty), prints.resemblance(empty, filled), prints.as_text(empty)
-    assert tuple(spark.range(1).select(*measures).first()) == (1.0, 0.0, "")
+def test_digests_decide_between_empty_sketches(spark):
+    pairs = [("Erinst resh.", "Erinst resh."), ("Erinst resh.", "SE!!"), (None, ""), (None, "x")]
+    one, other = (prints.sketch(F.col(name), scale=2**40) for name in ("one", "other"))
+    digests = prints.digest(F.col("one")), prints.digest(F.col("other"))
+    same_print = prints.as_text(one, digests[0]) == prints.as_text(other, digests[1])
+    measures = prints.resemblance(one, other), prints.resemblance(one, other, digests), same_print
+    found = frame(spark, pairs, "one string, other string").select(*measures).collect()
+    assert list(map(tuple, found)) == [(None, 1.0, True), (None, 0.0, False)] * 2
+
+
+def test_a_key_may_be_named_like_the_hashes(spark):
+    sketched = prints.with_sketches(with_clashing_columns(texts(spark, [(1, "a")]), "hash"), scale=1)
+    merged = prints.merge_groups(sketched, ["hash", "odd.name"])
+    assert rows_of(merged.select("group.*")) == [("hash", "odd.name")]
+    assert rows_of(prints.containment_in(sketched, merged)) == [(1, 1.0)]
