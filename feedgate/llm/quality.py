@@ -3,8 +3,13 @@
 One weight vector gives every text a latent score ``s``, and ordered thresholds cut it into grades with a
 logistic link: ``P(grade >= g) = sigmoid(s - threshold[g - 1])``. The expected grade ranks documents, and a
 tail probability selects them. Executors hash the texts; the fit sees only the features of a bounded sample.
+
+Most features are shares of the text, which fade in a long one. So the beginnings of words also count by their mere
+presence. There are enough of those to learn any sample by heart, so each may weigh only as far as the grades of
+the texts that have it stand out.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.errors import ConfigurationError
-from feedgate.llm.arrays import lists, mix, offsets_of, unpack_lists
+from feedgate.llm.arrays import hash_spans, lists, mix, offsets_of, unpack_lists
 from feedgate.llm.columns import with_fields
 from feedgate.llm.corpus import is_held_out, read_corpus_table
-from feedgate.llm.tasks import Columns, flat_map_texts, per_worker, sliced_udf
+from feedgate.llm.pieces import any_byte_of, pieces
+from feedgate.llm.tasks import SLICE_BYTES, Columns, flat_map_texts, per_worker, sliced_udf
 from feedgate.llm.training import labelled_sample, minimise, sigmoid
 from feedgate.llm.words import WHITE_SPACE, Words
 from feedgate.workspace import scratch_tables
@@ -24,7 +30,11 @@ from feedgate.workspace import scratch_tables
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_BYTES = 24 << 20
 
-_FEATURE_BITS = 18
+# Shares and bins take the first features, and beginnings of words all the others.
+_FEATURE_BITS, _SHARE_BITS = 22, 18
+_BEGINNING_BYTES = (5, 7)
+# The evidence, as a G statistic, that a beginning may reach by chance.
+_CHANCE_EVIDENCE = 10.0
 _RIDGE = 0.3
 _STEPS = 80
 _SHARE_BINS = 10
@@ -42,14 +52,17 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``expected_grade`` and ``tail_probabilities``, whose element ``g`` is the chance of at least grade ``g``.
 
-        Only the text counts, and rows are scored one by one. A null text is scored as the empty one.
+        Only the text counts, and rows are scored one by one. A null text is scored as the empty one, and a long
+        one is taken in pieces with the same result. No rows give none.
         """
-        model = per_worker(documents.sparkSession, tuple, (self.weights, self.thresholds))
+        used, thresholds = np.flatnonzero(self.weights), self.thresholds
+        model = per_worker(
+            documents.sparkSession, lambda sparse: np.bincount(*sparse, 1 << _FEATURE_BITS), (used, self.weights[used])
+        )
 
         def grade(texts: pa.Array) -> Columns:
-            weights, thresholds = model()
             text, feature, value = _features(texts)
-            latent = np.bincount(text, weights[feature] * value, len(texts))
+            latent = np.bincount(text, model()[feature] * value, len(texts))
             tails = np.column_stack([np.ones(len(texts)), sigmoid(latent[:, None] - thresholds)])
             offsets = tails.shape[1] * np.arange(len(texts) + 1)
             return {"expected_grade": tails[:, 1:].sum(axis=1), "tail_probabilities": lists(offsets, tails.ravel())}
@@ -87,7 +100,7 @@ def fit_quality_model(
         rows = flat_map_texts(sample, featurise, returns).toArrow().sort_by("doc_id")
     (feature, offsets), (value, _) = (unpack_lists(rows[name].combine_chunks()) for name in ("features", "values"))
     grades = np.concatenate([rows["label"].to_numpy(), np.arange(n_grades)])
-    return _fit(np.repeat(np.arange(len(rows)), np.diff(offsets)), feature.astype(np.int64), value, grades, n_grades)
+    return _fit(np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(offsets)), feature, value, grades, n_grades)
 
 
 def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,49 +123,98 @@ def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, piece_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, hashed feature and value of each nonzero entry, ordered by text.
 
-    Words, and word shapes that mean the same in any language, count by the square root of their share.
-    A text's length and its shares of distinct words and word pairs are binned.
+    Words, and word shapes that mean the same in any language, count by the square root of their share, and
+    beginnings of words by 1. A text's length and its shares of distinct words and word pairs are binned.
     """
-    words = Words.of(texts, WHITE_SPACE)
-    hashes, text = words.hashes(), np.repeat(np.arange(len(texts)), words.counts)
-    previous = np.where(np.diff(text, prepend=-1) == 0, np.roll(hashes, 1), 0)
-    first, last, after = (words.raw[at] for at in (words.starts, words.ends - 1, words.ends))
-    shapes = np.minimum((words.ends - words.starts) // 4, 5) * 4 + (hashes == previous) * 2 + (after == ord("\n"))
-    shapes = mix((shapes << 16 | _BYTE_CLASS[first] << 8 | _BYTE_CLASS[last]).astype(np.uint64))
-
-    def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(text << _FEATURE_BITS | _bucket(values), return_counts=True)
-
-    by_word, by_shape, by_pair = tally(hashes), tally(shapes), tally(mix(previous) + hashes)
-    n_words = np.maximum(words.counts, 1)
+    n_words, tallies = np.zeros(len(texts), np.int64), None
+    for piece in pieces(texts, b"(?<=" + any_byte_of(WHITE_SPACE) + b")", piece_bytes):
+        words = Words.of(piece.texts, WHITE_SPACE)
+        hashes, text = words.hashes(), np.repeat(np.arange(piece.rows.start, piece.rows.stop), words.counts)
+        if not n_words[piece.rows.start]:
+            last_word = np.zeros(1, np.uint64)
+        chain = np.concatenate([last_word, hashes])
+        previous, last_word = np.where(np.diff(text, prepend=piece.rows.start) == 0, chain[:-1], 0), chain[-1:]
+        first, last, after = (words.raw[at] for at in (words.starts, words.ends - 1, words.ends))
+        shapes = np.minimum((words.ends - words.starts) // 4, 5) * 4 + (hashes == previous) * 2 + (after == ord("\n"))
+        shapes = mix((shapes << 16 | _BYTE_CLASS[first] << 8 | _BYTE_CLASS[last]).astype(np.uint64))
+        kinds = _share(hashes), _share(shapes), _share(mix(previous) + hashes), _beginnings(words)
+        own = [np.unique(text << _FEATURE_BITS | features, return_counts=True) for features in kinds]
+        tallies = list(map(_added, tallies, own)) if tallies else own
+        n_words[piece.rows] += words.counts
+
+    (by_word, by_shape, by_pair, (beginnings, _)), divisors = tallies, np.maximum(n_words, 1)
     distinct = (np.bincount(keys >> _FEATURE_BITS, minlength=len(texts)) for keys, _ in (by_word, by_pair))
-    bins = [np.log2(words.counts + 1).astype(np.int64), *(_SHARE_BINS * count // n_words for count in distinct)]
-    binned = [_bucket(mix((kind << 8 | values).astype(np.uint64))) for kind, values in enumerate(bins, 1 << 32)]
-
-    keys, counts = map(np.concatenate, zip(by_word, by_shape))
-    values = np.concatenate([np.sqrt(counts / n_words[keys >> _FEATURE_BITS]), np.ones(len(binned) * len(texts))])
-    keys = np.concatenate([keys, *(np.arange(len(texts)) << _FEATURE_BITS | feature for feature in binned)])
-    order = np.argsort(keys, kind="stable")
+    bins = [np.log2(n_words + 1).astype(np.int64), *(_SHARE_BINS * count // divisors for count in distinct)]
+    binned = [_share(mix((kind << 8 | values).astype(np.uint64))) for kind, values in enumerate(bins, 1 << 32)]
+
+    shares, counts = map(np.concatenate, zip(by_word, by_shape))
+    present = np.concatenate([beginnings, *(np.arange(len(texts)) << _FEATURE_BITS | feature for feature in binned)])
+    values = np.concatenate([np.sqrt(counts / divisors[shares >> _FEATURE_BITS]), np.ones(len(present))])
+    keys = np.concatenate([shares, present])
+    order = np.argsort(keys >> _FEATURE_BITS, kind="stable")
     return keys[order] >> _FEATURE_BITS, keys[order] & ((1 << _FEATURE_BITS) - 1), values[order]
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
+def _share(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SHARE_BITS)).astype(np.int64)
+
+
+def _beginnings(words: Words) -> np.ndarray:
+    ends = (np.minimum(words.ends, words.starts + length) for length in _BEGINNING_BYTES)
+    hashes = np.stack([hash_spans(words.folded, words.starts, own) >> np.uint64(32) for own in ends]).view(np.int64)
+    return (1 << _SHARE_BITS) + (hashes * ((1 << _FEATURE_BITS) - (1 << _SHARE_BITS)) >> 32)
+
+
+def _added(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, entry = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
+    return keys, np.bincount(entry, np.concatenate([one[1], other[1]]))
 
 
 def _fit(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.ndarray, n_grades: int) -> QualityModel:
-    """Maximise the ridge-penalised likelihood. Thresholds stay ordered because their gaps are exponentials."""
-    n_weights = 1 << _FEATURE_BITS
+    """Maximise the penalised likelihood. Scaling a feature's values scales the width of its weight's prior."""
+    scales = np.zeros(1 << _FEATURE_BITS)
+    scales[feature] = 1
+    beginnings, evidence = _evidence(feature, grades.astype(np.int16)[text])
+    scales[beginnings] = 1 - _CHANCE_EVIDENCE / np.maximum(evidence, _CHANCE_EVIDENCE)
+    used, kept = np.flatnonzero(scales), (scales > 0)[feature]
+    entries = text[kept].astype(np.int64), np.searchsorted(used, feature[kept]), value[kept] * scales[feature[kept]]
+
+    below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    marginal = np.log(below / (1 - below))
+    start = np.concatenate([np.zeros(len(used)), marginal[:1], np.log(np.diff(marginal))])
+    weights, thresholds, _ = _unpack(minimise(_objective(*entries, grades, n_grades), start, _STEPS), n_grades)
+    scales[used] *= weights
+    return QualityModel(scales, thresholds)
+
+
+def _evidence(feature: np.ndarray, grade: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings in use, and the G statistic of the grades they occur with against those of all beginnings."""
+    is_beginning = feature >= 1 << _SHARE_BITS
+    feature, grade = feature[is_beginning], grade[is_beginning]
+    beginnings, holders = np.unique(feature, return_counts=True)
+    evidence = np.zeros(len(beginnings))
+    for own in np.unique(grade):
+        seen, counts = np.unique(feature[grade == own], return_counts=True)
+        places = np.searchsorted(beginnings, seen)
+        evidence[places] += 2 * counts * np.log(counts / holders[places] / np.mean(grade == own))
+    return beginnings, evidence
+
 
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gaps = np.exp(np.minimum(point[n_weights + 1 :], 10))
-        return point[:n_weights], point[n_weights] + np.concatenate([[0], np.cumsum(gaps)]), gaps
+def _unpack(point: np.ndarray, n_grades: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, the thresholds and their gaps. Thresholds stay ordered because the gaps are exponentials."""
+    n_weights = len(point) - (n_grades - 1)
+    gaps = np.exp(np.minimum(point[n_weights + 1 :], 10))
+    return point[:n_weights], point[n_weights] + np.concatenate([[0], np.cumsum(gaps)]), gaps
+
+
+def _objective(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.ndarray, n_grades: int) -> Callable:
+    """The negative log-likelihood of the grades plus the ridge penalty, with its gradient."""
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds, gaps = unpack(point)
+        weights, thresholds, gaps = _unpack(point, n_grades)
         latent = np.bincount(text, weights[feature] * value, len(grades))
         borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
         at_least, above = sigmoid(latent - borders[grades]), sigmoid(latent - borders[grades + 1])
@@ -160,10 +222,7 @@ def _fit(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.nd
         lower, upper = at_least * (1 - at_least) / likelihood, above * (1 - above) / likelihood
         by_border = np.bincount(grades, lower, n_grades + 1) - np.bincount(grades + 1, upper, n_grades + 1)
         by_offset = np.cumsum(by_border[1:-1][::-1])[::-1] * np.concatenate([[1], gaps])
-        by_weight = np.bincount(feature, (upper - lower)[text] * value, n_weights) + _RIDGE * weights
+        by_weight = np.bincount(feature, (upper - lower)[text] * value, len(weights)) + _RIDGE * weights
         return _RIDGE / 2 * (weights @ weights) - np.log(likelihood).sum(), np.concatenate([by_weight, by_offset])
 
-    below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
-    marginal = np.log(below / (1 - below))
-    start = np.concatenate([np.zeros(n_weights), marginal[:1], np.log(np.diff(marginal))])
-    return QualityModel(*unpack(minimise(objective, start, _STEPS))[:2])
+    return objective
