@@ -1,16 +1,61 @@
 """The rated texts and the insults here are made up for the tests."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from feedgate.llm import quality, toxicity
 from feedgate.llm.quality import fit_quality_model, graded_quality
 from feedgate.llm.toxicity import fit_toxicity_model, toxicity_scores
 from feedgate.llm.training import labelled_sample
+from feedgate.llm.words import NOT_ALPHANUMERIC, Words
 from tests.llm.corpora import odd_rows, prose, sample_rows, texts, with_clashing_columns, write_corpus
 from tests.support import data_folder, frame, rows_of
 
 
+def logistic(value):
+    return 1 / (1 + math.exp(-value))
+
+
+def test_the_ordinal_loss_and_its_gradient_equal_plain_formulas():
+    chance = np.random.default_rng(0)
+    matrix, grades, point = chance.random((30, 4)), chance.integers(0, 4, 30), chance.normal(size=7)
+
+    def plain_loss(point):
+        weights, thresholds = point[:4], [point[4] + sum(map(math.exp, point[5 : 5 + n])) for n in range(3)]
+        tails = [[1, *(logistic(row @ weights - threshold) for threshold in thresholds), 0] for row in matrix]
+        return 0.3 / 2 * sum(weights**2) - sum(math.log(own[g] - own[g + 1]) for own, g in zip(tails, grades))
+
+    loss, gradient = quality._objective(*np.indices(matrix.shape).reshape(2, -1), matrix.ravel(), grades, 4)(point)
+    slopes = [(plain_loss(point + step) - plain_loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    assert [loss, *gradient] == pytest.approx([plain_loss(point), *slopes], rel=1e-5)
+
+
+def test_tail_probabilities_and_expected_grades_equal_plain_formulas(spark):
+    rows, thresholds = odd_rows(), [-1.0, 0.5, 2.0]
+    features = [quality._features(pa.array([text], pa.string()))[1:] for _, text in rows]
+    weights = np.zeros(1 << quality._FEATURE_BITS)
+    for feature, _ in features:
+        weights[feature] = np.sin(feature) / 3
+    model = quality.QualityModel(weights, np.array(thresholds))
+    scored = {(row.doc_id, row.text): row for row in model.score(texts(spark, rows)).collect()}
+    for row, entries in zip(rows, features):
+        latent = sum(weights[feature] * value for feature, value in zip(*entries))
+        tails = [1, *(logistic(latent - threshold) for threshold in thresholds), 0]
+        assert scored[row].tail_probabilities == pytest.approx(tails[:-1])
+        assert scored[row].expected_grade == pytest.approx(sum(g * (tails[g] - tails[g + 1]) for g in range(4)))
+
+
+def test_features_do_not_depend_on_the_pieces_of_a_text():
+    corpus = pa.array(["short", f"  {prose(1, 300, 20)}\nso so so\n\n{prose(2, 50)} ", None, "so"])
+    whole, in_pieces = (sorted(zip(*quality._features(corpus, limit))) for limit in (1 << 20, 7))
+    assert whole == in_pieces
+
+
 def test_grades_are_recovered_on_held_out_texts(spark):
     chance = random.Random(0)
 
@@ -35,6 +80,32 @@ def test_quality_of_held_out_sample_documents(spark):
     assert np.mean([row.keep == labels[row.doc_id] for row in scored if row.doc_id in labels]) > 0.93
 
 
+def test_each_grade_is_recognised_in_held_out_sample_documents(spark):
+    grades = {doc_id: good * (2 - toxic) for doc_id, good, toxic in sample_rows("labels", "sf0.1")}
+    scored = graded_quality(spark, data_folder("sf0.1")).where("held_out").collect()
+    for grade, least_share in enumerate((0.9, 0.65, 0.95)):
+        found = [round(row.expected_grade) for row in scored if grades.get(row.doc_id) == grade]
+        assert found.count(grade) > least_share * len(found)
+
+
+def test_sentence_scores_and_their_noisy_or_equal_plain_formulas(spark):
+    cue_weights = {"blockhead": 9.0, "oaf": 4.5, "é": 3.0}
+    hashes = Words.of(pa.array(list(cue_weights)), NOT_ALPHANUMERIC).hashes().view(np.int64)
+    model = toxicity.ToxicityModel(np.sort(hashes), np.array(list(cue_weights.values()))[np.argsort(hashes)], 0.02)
+    of_several_pieces = ("🙂 " + "calm words. " * 100_000 + "You OAF é!") * 2
+    rows = [(1, "oaf oaf, é? Blockhead oaf\noaf"), (2, of_several_pieces), *odd_rows()]
+    for row in model.score(texts(spark, rows)).collect():
+        harmless, offending = 1 - 0.02, []
+        for sentence in re.finditer(r"[^.!?\n]+", row.text or ""):
+            words = list(re.finditer(r"[0-9A-Za-z\x80-\U0010ffff]+", sentence[0]))
+            if cues := {word[0].encode().lower().decode() for word in words} & cue_weights.keys():
+                score = logistic(sum(map(cue_weights.get, cues)) - 8)
+                span = sentence.start() + words[0].start(), sentence.start() + words[-1].end()
+                harmless, offending = harmless * (1 - score), offending + [*span, score] * (score >= 0.3)
+        found = [value for sentence in row.offending for value in sentence]
+        assert [row.score, *found] == pytest.approx([1 - harmless, *offending])
+
+
 def test_sentences_are_blamed_from_document_labels(spark):
     chance = random.Random(0)
 
@@ -69,8 +140,9 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     held_out = [row.id for row in spark.range(200).where("crc32(string(id)) % 5 = 0").collect()]
     documents = [(number, "blockhead" if number in held_out else "friend") for number in range(200)]
     labels = [(number, int(number not in held_out), int(number in held_out)) for number in range(200)]
-    scored = toxicity_scores(spark, write_corpus(tmp_path, documents, labels=labels))
-    assert scored.where("predicted = 1").count() == 0
+    folder = write_corpus(tmp_path, documents, labels=labels)
+    assert toxicity_scores(spark, folder).where("predicted = 1").count() == 0
+    assert graded_quality(spark, folder).where("NOT keep").count() == 0
 
 
 def test_the_training_sample_keeps_both_bounds(spark):

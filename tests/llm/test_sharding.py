@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedgate.errors import ConfigurationError
@@ -21,6 +22,26 @@ def test_sample_shards_are_balanced_and_slots_gapless(spark):
         assert abs(sum(row.size for row in own) - sum(row.size for row in rows) / 8) <= max(row.size for row in rows)
 
 
+def plain_tree(rows, first_shard, n_leaves, full_widths):
+    """(doc_id, shard) for rows of (doc_id, size, x, y)."""
+    if n_leaves == 1:
+        return [(row[0], first_shard) for row in rows]
+    axis = max((2, 3), key=lambda own: np.ptp([row[own] for row in rows]) / full_widths[own])
+    rows, n_left = sorted(rows, key=lambda row: row[axis]), (n_leaves + 1) // 2
+    sizes = np.array([row[1] for row in rows])
+    cut = np.count_nonzero(np.cumsum(sizes) - sizes / 2 <= sizes.sum() * n_left / n_leaves)
+    left = plain_tree(rows[:cut], first_shard, n_left, full_widths)
+    return left + plain_tree(rows[cut:], first_shard + n_left, n_leaves - n_left, full_widths)
+
+
+def test_shards_equal_the_leaves_of_a_recursive_tree(spark):
+    chance = random.Random(1)
+    rows = [(number, chance.randint(1, 99), chance.expovariate(1), chance.gauss(0, 50)) for number in range(300)]
+    documents = frame(spark, rows, "doc_id bigint, n int, x double, y double")
+    assignment = assign_shards(documents.selectExpr("*", "repeat('a', n - 1) AS text"), ["x", "y"], n_shards=7)
+    assert_same_rows(rows_of(assignment.select("doc_id", "shard")), plain_tree(rows, 0, 7, np.ptp(rows, axis=0)))
+
+
 def test_nodes_are_cut_at_the_median_of_their_widest_dimension(spark):
     # After the cut along x, the left half still has nearly all of x's range and the right half all of y's.
     chance = random.Random(0)
