@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,12 @@ def redelimit_csv(
     Nothing is shuffled. Values stay text, so a code such as 007 arrives as it was sent, and a folder
     such as ``branch=007`` adds a last field only if ``folder_columns`` names it. A line with more values
     than the header fails the job, unless ``drop_surplus`` allows losing them; a failed job leaves no feed.
+    A source without even a header gives an empty feed.
     """
     path = join_path(destination, dated_feed_name(spark, source, run_date))
     rows = read_csv(spark, source, multiline=multiline, reject_surplus=not drop_surplus, folder_columns=folder_columns)
+    if not rows.columns:
+        rows, dialect = rows.select(F.lit("")), replace(dialect, header=False)
     return write_feed(rows, path, dialect, overwrite)
 
 

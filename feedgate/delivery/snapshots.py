@@ -19,7 +19,7 @@ from feedgate.functions.paths import dated_copy_name
 from feedgate.sources.file_trees import Tree, list_tree, with_digests
 from feedgate.sources.tables import empty_table
 from feedgate.storage import CONTROL_PREFIX, Storage, join_path, literal_path
-from feedgate.tasks import trees
+from feedgate.tasks import stores, trees
 from feedgate.workspace import scratch_tables
 
 RANGE_BYTES = 256 << 20
@@ -46,6 +46,8 @@ def snapshot_source(
     root, target = join_path(origin.uri(source), ""), join_path(storage.uri(archive), name, "")
     if target.startswith(root) or root.startswith(target):
         raise ConfigurationError(f"{source} and its snapshot in {archive} would lie within one another.")
+    if not (stores.can_reach(origin.uri(source)) and stores.can_reach(storage.uri(archive))):
+        raise ConfigurationError(f"Arrow's file systems must be able to open {source} and {archive}.")
     with storage.staging_folder(archive) as staging, scratch_tables(spark):
         tree = list_tree(spark, source)
         ranges, copy, manifest = tree.ranges(range_bytes), join_path(staging, "copy"), join_path(staging, "manifest")
@@ -73,7 +75,7 @@ def read_manifest(spark: SparkSession, snapshot: str) -> DataFrame:
 def audit_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read a snapshot again and give every file's ``relative_path`` and its ``status`` against the manifest.
 
-    It is intact, changed, missing or unexpected. ``recorded_bytes`` and ``found_bytes`` are null for the last two.
+    It is intact, changed, missing (``found_bytes`` is null) or unexpected (``recorded_bytes`` is null).
     """
     manifest, storage = read_manifest(spark, snapshot), Storage(spark, snapshot)
     nothing = Tree(storage.uri(snapshot), empty_table(spark, "relative_path string, size_bytes bigint"), 0, 0)

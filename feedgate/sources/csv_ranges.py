@@ -53,7 +53,7 @@ class CsvFiles:
         self._range_bytes = range_bytes or fair_range_bytes(spark, total_bytes)
         if total_bytes >= 2 * self._range_bytes:
             large = listing.where(self._is_large(listing)).select("path", "length", "_metadata.file_path").collect()
-            self._large = large if large and stores.is_readable(large[0].path) else []
+            self._large = large if large and stores.can_reach(large[0].path) else []
 
     @property
     def are_cut(self) -> bool:

@@ -35,12 +35,13 @@ def exists(uri: str) -> bool:
     return describe(uri).type != fs.FileType.NotFound
 
 
-def is_readable(uri: str) -> bool:
-    """Whether Arrow knows the file's store and is let in."""
+def can_reach(uri: str) -> bool:
+    """Whether Arrow knows the store of ``uri`` and is let in."""
     try:
-        return describe(uri).is_file
+        describe(uri)
     except (OSError, ValueError, NotImplementedError):
         return False
+    return True
 
 
 def is_mounted(uri: str) -> bool:

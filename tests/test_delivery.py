@@ -44,6 +44,11 @@ def test_redelimiting_loses_no_surplus_value_unasked(spark, tmp_path, multiline)
     assert feed_lines(redelimit_csv(spark, source, str(tmp_path), DAY, drop_surplus=True)) == ["1|"]
 
 
+def test_an_empty_source_gives_an_empty_feed(spark, tmp_path):
+    path = redelimit_csv(spark, write_text(tmp_path / "in.csv", ""), str(tmp_path), DAY)
+    assert list(visible_files(path).values()) == [b""]
+
+
 def test_folder_names_reach_a_feed_only_on_request_and_as_text(spark, tmp_path):
     source = str(tmp_path / "in.csv")
     write_text(tmp_path / "in.csv" / "branch=007" / "a=9" / "x.csv", "a,b\n1,2\n")
