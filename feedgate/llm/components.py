@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.operators.skew import salted_join
 from feedgate.workspace import materialize
 
 
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high")))
         above = lowest.select(F.col("node").alias("low"), F.col("low").alias("lower"))
-        pointers = lowest.join(above, "low", "left")
+        pointers = salted_join(lowest, above, ["low"], ["node"], "left")
         if pointers.where("low != high OR lower IS NOT NULL").isEmpty():
             return lowest.select(F.col("node").alias("doc_id"), F.col("low").alias("component_id"))
         hooked = edges.join(pointers, "node").select(

@@ -5,7 +5,9 @@
    far as the guaranteed overlap of similar sets allows, which removes those that only share boilerplate.
 3. Each document left gets an *anchor*, the least id within two buckets' reach. An anchor's documents are
    compared exactly in blocks that all borrow the same few of them, so a group of any size joins in linear time.
-4. Buckets that still span several components and blocks are settled by comparing those blocks in pairs.
+4. The documents of buckets that still span several components and blocks are mostly variants of one template.
+   They are cut down to their differences from it, so that a block holds many thousands, and compared again.
+5. What is still open between several such blocks, after components have merged, is settled by pairs of blocks.
 
 Pairs of documents are never listed, no task gets more than two blocks, and no link is lost.
 """
@@ -24,17 +26,19 @@ from feedgate.llm.arrays import lists, mix, run_sums, unpack_lists
 from feedgate.llm.columns import private_name
 from feedgate.llm.components import connected_components
 from feedgate.llm.corpus import read_corpus_table
+from feedgate.llm.hot_keys import COUNT, join_counted
 from feedgate.llm.shingle_sets import BAND_MASK, PartEnum, link_block, shingle_sets
 from feedgate.llm.tasks import Columns, flat_map_texts
 from feedgate.operators.ranking import top_rows
+from feedgate.operators.skew import salted_join
 from feedgate.workspace import materialize, new_folder, save_table, scratch_tables
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_SHINGLES = 500_000
 
-# What a document counts for in a block besides its shingles, so that a block of tiny sets is bounded too.
-_DOCUMENT_WEIGHT = 200
+# What a document counts for in a block besides its shingles or its differences, which bounds a block's rows too.
+_SET_WEIGHT, _DIFFERENCES_WEIGHT = 4000, 8
 _ENVOYS = 16
 # Signatures are the largest shuffle. Taking them in parts, one after the other, divides the disk it needs.
 _PASSES = 2
@@ -59,6 +63,7 @@ def similar_groups(
 
     A null text, or one without words, links with nothing. Rows that share an id are each returned and
     compared, and are in one component. A row without an id takes no part and has a null component.
+    A task holds one whole text or two blocks at a time. An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ConfigurationError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
@@ -70,12 +75,10 @@ def similar_groups(
         sets = signed.where("is_own_band").select("doc_id", "n_shingles", *_DIGEST)
         copies = _copies(sets)
         members = _bucket_members(signed, sets.join(copies, ["doc_id", *_DIGEST], "left_anti").select("doc_id"))
-        candidates = materialize(_candidates(texts, _anchors(members), shingle_words))
-        comparer = _Comparer(candidates, exact, block_shingles)
-        blocks = comparer.blocks(candidates, "anchor")
-        components = connected_components(comparer.around_anchors(blocks).union(copies.select("doc_id", "first")))
-        if (further := comparer.across_blocks(blocks, members, components)) is not None:
-            components = connected_components(components.union(further))
+        members = _anchored(members)
+        whole_sets = _Comparer(materialize(_candidates(texts, members, shingle_words)), exact, block_shingles)
+        components = connected_components(whole_sets.within_blocks().union(copies.select("doc_id", "first")))
+        components = _settle(whole_sets, members, components)
         component_id = F.coalesce("component_id", "doc_id").alias("component_id")
         return save_table(sets.join(components, "doc_id", "left").select("doc_id", "n_shingles", component_id), result)
 
@@ -85,11 +88,17 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Of rows that share that id the longest text stays. Rows without an id all stay.
     """
-    later = similar_groups(documents, **options).where("doc_id != component_id").select("doc_id")
-    firsts = documents.join(later, "doc_id", "left_anti").select(*map(quoted, documents.columns))
-    rank = private_name("rank")
-    among_repeats = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
-    return firsts.withColumn(rank, F.row_number().over(among_repeats)).where(f"{rank} = 1 OR doc_id IS NULL").drop(rank)
+    columns, rank = list(map(quoted, documents.columns)), private_name("rank")
+    groups = similar_groups(documents, **options).where("doc_id IS NOT NULL")
+    per_id = groups.groupBy(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "component_id")
+    affected = materialize(per_id.count().where("doc_id != component_id OR count > 1"))
+    untouched = salted_join(documents, affected, ["doc_id"], ["text"], "left_anti").select(*columns)
+    repeated = affected.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return untouched
+    repeats = salted_join(documents, repeated, ["doc_id"], ["text"], "left_semi")
+    longest = top_rows(repeats, ["doc_id"], [F.octet_length("text").desc(), "text"], 1, rank)
+    return untouched.union(longest.select(*columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +130,13 @@ def _signed(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
 def _copies(sets: DataFrame) -> DataFrame:
     """The documents whose set an earlier one has too, with the ``first`` of those."""
     sets = sets.where("n_shingles > 0").drop("n_shingles")
-    extremes = sets.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return materialize(sets.join(materialize(extremes.where("first < last")), _DIGEST).where("doc_id > first"))
+    return materialize(_with_first(sets, _DIGEST).where("doc_id > first"))
+
+
+def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of those keys that several documents have, with the ``first`` of the documents."""
+    extremes = rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.expr(COUNT))
+    return join_counted(rows, extremes.where("first < last").drop("last"), keys).drop("count")
 
 
 def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
@@ -138,76 +152,114 @@ def _bucket_members(signed: DataFrame, originals: DataFrame) -> DataFrame:
     crowding = F.dense_rank().over(Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "signature"))
     ranked = reduce(DataFrame.union, shared).join(originals, "doc_id", "left_semi").withColumn("crowding", crowding)
     members = materialize(ranked.where("crowding >= overlap").select("signature", "doc_id"))
-    buckets = members.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return materialize(members.join(materialize(buckets.where("first < last").drop("last")), "signature"))
+    return materialize(_with_first(members, ["signature"]))
 
 
 def _with_counts(entries: DataFrame) -> DataFrame:
     """The few entries whose signature occurs more than once, with its ``count``."""
-    return materialize(entries.join(materialize(entries.groupBy("signature").count().where("count > 1")), "signature"))
+    return materialize(join_counted(entries, entries.groupBy("signature").count().where("count > 1"), ["signature"]))
+
 
+def _anchored(members: DataFrame) -> DataFrame:
+    """The members with their bucket's ``anchor``.
 
-def _anchors(members: DataFrame) -> DataFrame:
-    """Two steps give near copies one anchor, yet cannot chain unrelated documents into a giant group."""
+    Two steps give near copies one anchor, yet cannot chain unrelated documents into a giant group.
+    """
     nearest = members.groupBy("doc_id").agg(F.min("first").alias("nearest"))
-    buckets = materialize(members.join(nearest, "doc_id").groupBy("signature").agg(F.min("nearest").alias("anchor")))
-    return materialize(members.join(buckets, "signature").groupBy("doc_id").agg(F.min("anchor").alias("anchor")))
+    buckets = members.join(nearest, "doc_id").groupBy("signature").agg(F.min("nearest").alias("anchor"), F.expr(COUNT))
+    return materialize(join_counted(members, buckets, ["signature"]).select("signature", "doc_id", "anchor"))
 
 
-def _candidates(texts: DataFrame, anchors: DataFrame, shingle_words: int) -> DataFrame:
-    """The documents that are in any bucket, with their anchor and their whole shingle set."""
+def _candidates(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """The documents that are in any bucket, with the least of their anchors and their whole shingle set."""
 
     def with_sets(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
-        sets = {"weight": np.diff(offsets) + _DOCUMENT_WEIGHT, "shingles": lists(offsets, shingles.view(np.int64))}
-        return {"doc_id": batch["doc_id"], "anchor": batch["anchor"]} | sets
+        sets = {"size": np.diff(offsets), "shingles": lists(offsets, shingles.view(np.int64))}
+        return {"doc_id": batch["doc_id"], "anchor": batch["anchor"], "weight": sets["size"] + _SET_WEIGHT} | sets
 
-    returns = "doc_id bigint, anchor bigint, weight bigint, shingles array<bigint>"
+    returns = "doc_id bigint, anchor bigint, weight bigint, size bigint, shingles array<bigint>"
+    anchors = members.groupBy("doc_id").agg(F.min("anchor").alias("anchor"))
     # The anchors grow with the corpus, so they are joined the same way at every size.
     return flat_map_texts(texts.join(anchors.hint("merge"), "doc_id"), with_sets, returns)
 
 
+def _settle(whole_sets: "_Comparer", members: DataFrame, components: DataFrame) -> DataFrame:
+    """The components after all links that blocks of whole sets may have missed."""
+    members = _in_open_buckets(members, _with_components(whole_sets.blocks, components).drop("anchor"), ["doc_id"])
+    if members.isEmpty():
+        return components
+    differences = whole_sets.cut_down(members.select("anchor", "doc_id").distinct())
+    components = connected_components(components.union(differences.within_blocks()))
+    crowded = differences.blocks.where("n_slices > 1")
+    if crowded.isEmpty():
+        return components
+    members = _in_open_buckets(members, _with_components(crowded, components), ["anchor", "doc_id"])
+    return connected_components(components.union(differences.across_blocks(members, components)))
+
+
+def _with_components(documents: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = documents.join(components, "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id")
+
+
+def _in_open_buckets(members: DataFrame, placed: DataFrame, keys: list[str]) -> DataFrame:
+    """The members of the buckets that may hide a link: their documents are in several blocks and components."""
+    spans = F.expr("min(block) < max(block) AND min(component) < max(component) AS is_open")
+    buckets = members.join(materialize(placed), keys).groupBy("signature").agg(spans, F.expr(COUNT)).where("is_open")
+    return materialize(join_counted(members, buckets, ["signature"]).select(*members.columns))
+
+
+def _envoys(documents: DataFrame) -> DataFrame:
+    """A few documents of each anchor, drawn by a hash of their ids."""
+    return top_rows(documents, ["anchor"], [F.hash("doc_id"), "doc_id"], _ENVOYS).select("anchor", "doc_id")
+
+
 class _Comparer:
-    """Compares the candidates' sets exactly, in tiles of one or two blocks, and returns spanning links."""
+    """Compares sets exactly, in tiles of one or two blocks of one anchor, and returns spanning links.
 
-    def __init__(self, candidates: DataFrame, threshold: Fraction, block_shingles: int):
-        self._sets = candidates.select("doc_id", "shingles")
-        self._threshold, self._block_shingles = threshold, block_shingles
+    ``sets`` has ``anchor``, ``doc_id``, ``weight``, the set's ``size`` and its ``shingles``, which may be its
+    differences from a template that the anchor's sets share.
+    """
 
-    def blocks(self, documents: DataFrame, key: str, *kept: str) -> DataFrame:
-        """Deal the documents of each ``key`` into ``n_slices`` blocks of bounded weight."""
-        documents = documents.select("doc_id", "weight", key, *kept)
-        slices = documents.groupBy(key).agg(F.ceil(F.sum("weight") / self._block_shingles).alias("n_slices"))
-        dealt = documents.join(materialize(slices), key)
-        return materialize(dealt.withColumn("block", F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "n_slices"))))
+    def __init__(self, sets: DataFrame, threshold: Fraction, block_shingles: int):
+        self._sets, self._threshold, self._block_shingles = sets, threshold, block_shingles
+        self.blocks = self._dealt(sets.select("anchor", "doc_id", "weight"), "anchor")
+
+    def cut_down(self, documents: DataFrame) -> "_Comparer":
+        """A comparer of ``documents`` (anchor, doc_id) by their differences from what most of their envoys have."""
+        documents, sets = materialize(documents), self._sets.select("doc_id", "size", "shingles")
+        drawn = _envoys(documents).withColumn("n_envoys", F.count("*").over(Window.partitionBy("anchor")))
+        votes = drawn.join(sets, "doc_id").select("anchor", "n_envoys", F.explode("shingles").alias("shingle"))
+        usual = votes.groupBy(*votes.columns).count().where("2 * count > n_envoys")
+        templates = usual.groupBy("anchor").agg(F.collect_list("shingle").alias("template"))
+        counted = documents.groupBy("anchor").count().join(templates, "anchor", "left")
+        differences = "coalesce(array_except(shingles, template) || array_except(template, shingles), shingles)"
+        cut = join_counted(documents.join(sets, "doc_id"), counted, ["anchor"]).selectExpr(
+            "anchor", "doc_id", "size", f"{differences} AS shingles"
+        )
+        weighed = cut.withColumn("weight", F.size("shingles") + _DIFFERENCES_WEIGHT)
+        return _Comparer(materialize(weighed), self._threshold, self._block_shingles)
 
-    def around_anchors(self, blocks: DataFrame) -> DataFrame:
+    def within_blocks(self) -> DataFrame:
         """Each block on its own. The blocks of one anchor all borrow its envoys, which tie their groups together."""
-        split = blocks.where("n_slices > 1")
-        envoys = top_rows(split, ["anchor"], [F.hash("doc_id"), "doc_id"], _ENVOYS).select("anchor", "doc_id")
-        lent = split.select("anchor", "block").distinct().join(envoys, "anchor")
-        placed = blocks.select("block", "doc_id").union(lent.select("block", "doc_id"))
-        return self._link(placed.selectExpr("block AS tile", "doc_id", "doc_id AS component"))
-
-    def across_blocks(self, blocks: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame | None:
-        """The links that blocks on their own may have missed; None if no bucket leaves room for one."""
-        component = F.coalesce("component_id", "doc_id").alias("component")
-        labelled = blocks.join(components, "doc_id", "left").select("doc_id", "weight", "anchor", "block", component)
-        labelled = materialize(labelled)
-        spans = [(F.min(name) < F.max(name)).alias(f"spans_{name}s") for name in ("block", "component")]
-        buckets = members.join(labelled, "doc_id").groupBy("signature").agg(*spans)
-        open_buckets = materialize(buckets.where("spans_blocks AND spans_components").select("signature"))
-        if open_buckets.isEmpty():
-            return None
-        members = materialize(members.join(open_buckets, "signature").select("signature", "doc_id"))
-        unsettled = materialize(labelled.join(members, "doc_id", "left_semi"))
-
+        split = self.blocks.where("n_slices > 1")
+        lent = split.select("anchor", "block").distinct().join(_envoys(split), "anchor")
+        placed = self.blocks.select(*lent.columns).union(lent)
+        return self._link(placed.selectExpr("block AS tile", "anchor", "doc_id", "doc_id AS component"))
+
+    def across_blocks(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Pairs of blocks of the ``members`` of open buckets, wherever different components may meet in them."""
+        unsettled = self.blocks.join(members, ["anchor", "doc_id"], "left_semi").select("anchor", "doc_id", "weight")
+        unsettled = materialize(_with_components(unsettled, components))
         # A component of more than a block is a party of its own, so that its blocks need not meet each other.
-        weights = unsettled.groupBy("component").agg((F.sum("weight") > self._block_shingles).alias("is_joined"))
-        party = F.expr("struct(is_joined, if(is_joined, component, anchor) AS id)")
-        in_parties = unsettled.join(materialize(weights), "component").withColumn("party", party)
-        dealt = self.blocks(in_parties, "party", "component")
-        present = materialize(members.join(dealt, "doc_id").select("signature", "party", "n_slices").distinct())
+        is_joined = (F.sum("weight") > self._block_shingles).alias("is_joined")
+        weights = unsettled.groupBy("anchor", "component").agg(is_joined, F.expr(COUNT))
+        party = F.expr("struct(anchor, is_joined, if(is_joined, component, anchor) AS id)")
+        in_parties = join_counted(unsettled, weights, ["anchor", "component"]).withColumn("party", party)
+        dealt = self._dealt(in_parties.drop("count"), "party")
+        present = members.join(dealt, ["anchor", "doc_id"]).select("signature", "party", "n_slices")
+        present = materialize(present.distinct())
         others = present.toDF("signature", "other", "n_other_slices")
         meetings = present.join(others, "signature").where("party < other OR (party = other AND NOT party.is_joined)")
         tiles = (
@@ -220,16 +272,22 @@ class _Comparer:
         )
         return self._link(tiles.join(dealt, "block"))
 
+    def _dealt(self, documents: DataFrame, key: str) -> DataFrame:
+        """Deal the documents of each ``key`` into ``n_slices`` blocks of bounded weight."""
+        n_slices = F.ceil(F.sum("weight") / self._block_shingles).alias("n_slices")
+        dealt = join_counted(documents, documents.groupBy(key).agg(n_slices, F.expr(COUNT)), [key]).drop("count")
+        return materialize(dealt.withColumn("block", F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "n_slices"))))
+
     def _link(self, placed: DataFrame) -> DataFrame:
         """Links between the ``component`` that each document is known to be in, so that none is found twice."""
         threshold = self._threshold
 
         def link(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("component")
-            known = tile["component"].to_numpy()
-            reached = known[link_block(*unpack_lists(tile["shingles"].combine_chunks()), threshold)]
+            known, sizes = tile["component"].to_numpy(), tile["size"].to_numpy()
+            reached = known[link_block(*unpack_lists(tile["shingles"].combine_chunks()), threshold, sizes)]
             ends = np.unique([known[known != reached], reached[known != reached]], axis=1)
             return pa.table({"doc_id": ends[0], "linked_id": ends[1]})
 
-        tiles = placed.select("tile", "doc_id", "component").join(self._sets, "doc_id").groupBy("tile")
-        return tiles.applyInArrow(link, "doc_id bigint, linked_id bigint")
+        tiles = placed.select("tile", "anchor", "doc_id", "component").join(self._sets, ["anchor", "doc_id"])
+        return tiles.drop("anchor", "weight").groupBy("tile").applyInArrow(link, "doc_id bigint, linked_id bigint")

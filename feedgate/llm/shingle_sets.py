@@ -83,18 +83,22 @@ def _signatures(shingles: np.ndarray, owners: np.ndarray, n_parts: np.ndarray, b
     return mix(all_but_one + mix(place.astype(np.uint64))).view(np.int64) & ~BAND_MASK | bands[owner]
 
 
-def link_block(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> np.ndarray:
+def link_block(
+    shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction, sizes: np.ndarray | None = None
+) -> np.ndarray:
     """For each set, the first set that it reaches by links of a Jaccard similarity of at least ``threshold``.
 
-    A set is compared only with those that no search has reached yet. Sets are held as their differences
-    from the shingles that most of them have, which are few among near copies.
+    Given their ``sizes``, the sets may come as their symmetric differences from any one set. They are held as
+    their differences from the shingles that most of them have, which are few among near copies, and a set is
+    compared through an index of those with the sets that no search has reached yet.
     """
     numerator, denominator = threshold.as_integer_ratio()
-    sizes = np.diff(offsets)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
+    sizes = np.diff(offsets) if sizes is None else sizes
+    owners = np.repeat(np.arange(len(sizes)), np.diff(offsets))
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared, is_usual = holders[codes] > 1, 2 * holders[codes] > len(sizes)
-    waiting = denominator * np.bincount(owners[is_shared], minlength=len(sizes)) >= numerator * sizes
+    # What only one set has counts against all its links.
+    waiting = numerator * np.bincount(owners[~is_shared], minlength=len(sizes)) <= (denominator - numerator) * sizes
 
     usual = np.flatnonzero(2 * holders > len(sizes))
     lacks = np.ones((len(sizes), len(usual)), bool)
@@ -103,18 +107,20 @@ def link_block(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -
     lacking, lacked = np.nonzero(lacks)
     extra = is_shared & ~is_usual
     owners, codes = np.concatenate([owners[extra], lacking]), np.concatenate([codes[extra], usual[lacked]])
+    codes_of = np.split(codes[np.argsort(owners)], np.cumsum(np.bincount(owners, minlength=len(sizes))))
+    postings, n_postings = owners[np.argsort(codes)], np.bincount(codes, minlength=len(holders))
+    first_posting = offsets_of(n_postings)
 
+    # Two sets link if the differences that they share make up for both their excesses.
+    excess = n_differences * (denominator + numerator) - sizes * (denominator - numerator)
     roots = np.arange(len(sizes))
     for seed in np.flatnonzero(waiting):
         frontier, waiting[seed] = [seed] * int(waiting[seed]), False
         while frontier and waiting.any():
-            current = frontier.pop()
-            marked = np.zeros(len(holders), bool)
-            marked[codes[owners == current]] = True
-            alike = np.bincount(owners[marked[codes]], minlength=len(sizes))
-            distances = n_differences + n_differences[current] - 2 * alike
-            is_close = distances * (denominator + numerator) <= (sizes + sizes[current]) * (denominator - numerator)
-            reached = np.flatnonzero(waiting & is_close)
+            own = codes_of[current := frontier.pop()]
+            code, nth = ragged(n_postings[own])
+            alike = np.bincount(postings[first_posting[own][code] + nth], minlength=len(sizes))
+            reached = np.flatnonzero(waiting & (2 * (denominator + numerator) * alike >= excess + excess[current]))
             waiting[reached], roots[reached] = False, seed
             frontier.extend(reached)
     return roots

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedgate.llm import hot_keys, jaccard_join
+from feedgate.llm.arrays import offsets_of
 from feedgate.llm.components import connected_components
 from feedgate.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_groups
 from feedgate.llm.shingle_sets import PartEnum, link_block, shingle_sets
@@ -75,11 +77,43 @@ def test_sample_and_odd_rows_match_brute_force(spark, tmp_path):
     assert_same_rows(rows_of(near_duplicate_groups(spark, write_corpus(tmp_path, documents))), expected)
 
 
-def test_no_link_is_lost_between_small_blocks(spark):
+def test_sets_may_come_as_differences_from_any_template():
+    block = [text for text in mutants(3, 1, 250, 60) if text]
+    shingles, offsets = shingle_sets(pa.array(block), 3)
+    template = np.append(shingles[: offsets[1] : 2], np.uint64(1))
+    differences = [np.setxor1d(own, template) for own in np.split(shingles, offsets[1:-1])]
+    as_differences = np.concatenate(differences), offsets_of(list(map(len, differences)))
+    found = link_block(*as_differences, Fraction(9, 10), np.diff(offsets))
+    assert found.tolist() == [root for *_, root in brute_force(list(enumerate(block)), 3, Fraction(9, 10))]
+
+
+def test_variants_of_a_template_are_each_compared_about_twice(spark, monkeypatch):
+    chance, template, documents, sent = random.Random(0), prose(1, 300).split(), [], []
+    for doc_id in range(4000):
+        changed = chance.sample(range(300), 4 if doc_id % 200 else 2)
+        words = (f"x{doc_id}-{at}" if at in changed else word for at, word in enumerate(template))
+        documents.append((doc_id, " ".join(words)))
+    comparer, link = jaccard_join._Comparer, jaccard_join._Comparer._link
+    monkeypatch.setattr(comparer, "_link", lambda self, rows: sent.append(rows.count()) or link(self, rows))
+    found = dict(rows_of(similar_groups(texts(spark, documents), 3, 0.9).select("doc_id", "component_id")))
+    assert sum(sent) < 2.5 * len(documents)
+
+    # Changed words are unique, so two documents share exactly the template's shingles that both have kept.
+    usual, sets = list(shingles_of(" ".join(template), 3)), [shingles_of(text, 3) for _, text in documents]
+    keeps = np.array([[shingle in own for shingle in usual] for own in sets], np.float32)
+    shared, labels = keeps @ keeps.T, np.arange(len(documents))
+    one, other = np.nonzero(10 * shared >= 9 * (2 * len(usual) - shared))
+    while (labels[one] != labels[other]).any():
+        np.minimum.at(labels, one, labels[other])
+    assert found == dict(enumerate(labels)) and 100 < len(set(labels)) < 3500
+
+
+def test_no_link_is_lost_between_small_blocks_or_slices_of_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MIN_SLICE_ROWS", 40)
     passage = prose(8, 120)
     sharing = [f"{passage} {prose(number, 5 + number % 30)}" for number in range(60)]
     documents = list(enumerate(mutants(1, 5, 200, 50) + sharing))
-    groups = similar_groups(texts(spark, documents), block_shingles=1500)
+    groups = similar_groups(texts(spark, documents), block_shingles=600)
     assert_same_rows(rows_of(groups), brute_force(documents, 5, Fraction(4, 5)))
 
 
