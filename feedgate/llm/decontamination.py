@@ -56,6 +56,7 @@ def find_contamination(
     Rows are judged one by one, so null and repeated ids do not matter. A null or empty text has no
     words, in a document or an item. An item with a null id hits words but is not listed. A benchmark
     of more than ``max_broadcast_bytes`` is cut into parts, and the corpus is read once for each.
+    A task holds one long text at a time. An empty benchmark hits nothing, and no documents give no rows.
     """
     spark = documents.sparkSession
     found = private_name("found")

@@ -1,7 +1,7 @@
 """Folders of numbered, immutable commits, for operators that keep state between runs."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +10,46 @@ from pyspark.sql import functions as F
 from feedgate.errors import DestinationExists
 from feedgate.sources.tables import empty_table
 from feedgate.storage import Storage, join_path, literal_path
+from feedgate.workspace import save_table
+
+SNAPSHOT_EVERY = 16
+
+_SNAPSHOT_MARKER = "_snapshot"
 
 
 class Journal:
     """Each commit is a folder of Parquet tables, named by a small file that is written last.
 
     A run that fails leaves a folder that nothing refers to, and the state as it was. One job at a
-    time may write.
+    time may write. A *snapshot* is a commit with the whole state, so that no read needs more than
+    ``snapshot_every`` commits; the folders before the latest are no longer used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, snapshot_every: int = SNAPSHOT_EVERY):
         self._spark, self._folder, self._storage = spark, folder, Storage(spark, folder)
-        self._log = join_path(folder, "commits")
+        self._log, self._snapshot_every = join_path(folder, "commits"), snapshot_every
 
     def commits(self) -> list[str]:
-        """The folders of all commits, oldest first."""
-        numbers = [name for name in self._storage.children(self._log) if name.isdigit()]
-        return [join_path(self._folder, self._storage.read_text(join_path(self._log, name))) for name in numbers]
+        """The folders of the latest snapshot and of the commits after it, oldest first."""
+        folders = []
+        for number in reversed(self._numbers()):
+            folders.insert(0, join_path(self._folder, self._storage.read_text(join_path(self._log, number))))
+            if self._storage.exists(join_path(folders[0], _SNAPSHOT_MARKER)):
+                break
+        return folders
+
+    def compact_if_due(self, state: Callable[[], Mapping[str, DataFrame]]) -> None:
+        """Commit the tables that ``state`` gives as a snapshot, if one more commit would make too many."""
+        if len(self.commits()) >= self._snapshot_every:
+            with self.commit() as folder:
+                for table, rows in state().items():
+                    save_table(rows, join_path(folder, table))
+                self._storage.create_text(join_path(folder, _SNAPSHOT_MARKER), "")
 
     @contextmanager
     def commit(self) -> Iterator[str]:
         """A new folder to write tables into. They become the next commit if the block ends without an error."""
-        number = f"{len(self.commits()):012d}"
+        number = f"{len(self._numbers()):012d}"
         name = f"{number}-{uuid.uuid4().hex}"
         yield join_path(self._folder, name)
         if self._storage.exists(join_path(self._log, number)):
@@ -39,10 +57,13 @@ class Journal:
         self._storage.create_text(join_path(self._log, number), name)
 
     def read(self, table: str, schema: str, commits: list[str] | None = None) -> DataFrame:
-        """The rows of ``table`` in the given commits, by default in all, with the number of their ``commit``."""
+        """The rows of ``table`` in the given commits, or else the live ones, with the number of their ``commit``."""
         paths = [join_path(folder, table) for folder in (self.commits() if commits is None else commits)]
         paths = [literal_path(path) for path in paths if self._storage.exists(path)]
         if not paths:
             return empty_table(self._spark, f"{schema}, commit bigint")
         number = F.regexp_extract("_metadata.file_path", r"/(\d{12})-[0-9a-f]{32}/[^/]+/[^/]+$", 1).cast("bigint")
         return self._spark.read.schema(schema).parquet(*paths).withColumn("commit", number)
+
+    def _numbers(self) -> list[str]:
+        return [name for name in self._storage.children(self._log) if name.isdigit()]

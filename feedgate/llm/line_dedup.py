@@ -20,7 +20,7 @@ from feedgate.llm.arrays import ragged
 from feedgate.llm.columns import let, private_name, with_fields
 from feedgate.llm.corpus import read_corpus_table, with_text
 from feedgate.llm.cuckoo import CuckooFilter
-from feedgate.llm.journal import Journal
+from feedgate.llm.journal import SNAPSHOT_EVERY, Journal
 from feedgate.llm.tasks import Columns, flat_map_texts, per_worker
 from feedgate.llm.words import WHITE_SPACE
 from feedgate.operators.skew import salted_join
@@ -46,14 +46,22 @@ class LineLedger:
     Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line without
     ASCII white space at its ends and with A-Z in lower case, kept as a 128-bit digest. Keys of fewer than
     ``MIN_KEY_LENGTH`` code points are ignored. Rows that share a ``doc_id`` are one document, and rows
-    without one take no part.
+    without one take no part. An empty table changes nothing and gives no rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._spark, self._journal, self._max_broadcast_bytes = spark, Journal(spark, folder), max_broadcast_bytes
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        self._spark, self._journal = spark, Journal(spark, folder, snapshot_every)
+        self._max_broadcast_bytes = max_broadcast_bytes
 
     def insert(self, documents: DataFrame) -> None:
         """Add the documents' lines. Inserting a document again changes nothing; to change one, delete it first."""
+        self._journal.compact_if_due(self._state)
         references = _keyed_lines(documents).select(*_KEY, "doc_id").distinct()
         with scratch_tables(self._spark), self._journal.commit() as folder:
             new = references.join(self._references(), [*_KEY, "doc_id"], "left_anti")
@@ -63,6 +71,7 @@ class LineLedger:
 
     def delete(self, documents: DataFrame) -> None:
         """Take out the documents with the given ``doc_id``; their texts are not needed. Unknown ids are ignored."""
+        self._journal.compact_if_due(self._state)
         with scratch_tables(self._spark), self._journal.commit() as folder:
             ids = save_table(documents.select(F.col("doc_id").cast("bigint")).distinct(), join_path(folder, "deleted"))
             gone = self._references().join(ids, "doc_id", "left_semi")
@@ -105,6 +114,9 @@ class LineLedger:
         joined = documents.join(drops.hint("merge"), same_row, "left")
         return with_fields(joined, outcomes).drop(doc_id, text_hash, dropped)
 
+    def _state(self) -> dict[str, DataFrame]:
+        return {"references": self._references(), "counts": self.counts(), "filters": self._filters()}
+
     def _references(self) -> DataFrame:
         added = self._journal.read("references", f"{_KEYS}, doc_id bigint")
         deleted = self._journal.read("deleted", "doc_id bigint").toDF("deleted_id", "deleted_in")
@@ -147,15 +159,19 @@ class LineLedger:
         return salted_join(lines, materialize(keys), _KEY, ["doc_id"], "left_semi")
 
 
-def drop_shared_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with the same rows and columns, each shared line left only in its first document.
+def drop_shared_lines(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """``documents`` with the same columns, each shared line left only in its first document.
 
+    With ``drop_emptied``, a document goes if it has lost lines and only white space is left of it.
     It uses a new :class:`LineLedger`, which says what happens to odd rows.
     """
     original, kept = private_name("document"), private_name("kept")
-    packed = documents.select(F.struct("*").alias(original), "doc_id", "text")
-    result = _new_ledger(documents).deduplicate(packed).select(f"{original}.*", F.col("kept_text").alias(kept))
-    return with_text(result, F.col(kept)).drop(kept)
+    outcomes = _new_ledger(documents).deduplicate(documents.select(F.struct("*").alias(original), "doc_id", "text"))
+    # A generator keeps the filter from deduplicating each text once more.
+    outcomes = outcomes.select(original, F.inline(F.array(F.struct("n_dropped", "kept_text"))))
+    if drop_emptied:
+        outcomes = outcomes.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"\S"))
+    return with_text(outcomes.select(f"{original}.*", F.col("kept_text").alias(kept)), F.col(kept)).drop(kept)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from feedgate.llm import line_dedup
 from feedgate.llm.cuckoo import CuckooFilter
+from feedgate.llm.journal import Journal
 from feedgate.llm.line_dedup import LineLedger, deduplicated_lines, drop_shared_lines
 from tests.llm.corpora import odd_rows, sample_texts, texts, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -44,7 +45,7 @@ def test_insertions_and_deletions_equal_a_fresh_run(spark, tmp_path, monkeypatch
         result = LineLedger(spark, str(tmp_path), **options).deduplicate(texts(spark, documents))
         assert_same_rows(rows_of(result.drop("text")), brute_force(documents))
 
-    ledger = LineLedger(spark, str(tmp_path))
+    ledger = LineLedger(spark, str(tmp_path), snapshot_every=3)
     ledger.insert(texts(spark, first))
     ledger.insert(texts(spark, second + first))
     assert_holds(first + second, max_broadcast_bytes=0)
@@ -55,6 +56,9 @@ def test_insertions_and_deletions_equal_a_fresh_run(spark, tmp_path, monkeypatch
     ledger.insert(texts(spark, [(6, "only in five")]))
     assert_holds([first[0], (6, "only in five"), second[1]])
     assert rows_of(ledger.counts().where("n_docs > 1").select("n_docs", "owner")) == [(2, 5), (2, 5)]
+    assert len(Journal(spark, str(tmp_path)).commits()) == 2
+    ledger.delete(texts(spark, first[:1]))
+    assert_holds([(6, "only in five"), second[1]])
 
 
 def test_columns_stay_and_the_length_follows_the_text(spark):
