@@ -1,6 +1,7 @@
 """From raw documents to token ids: drop toxic ones, shared lines, near copies and benchmark leaks, then encode.
 
-Each stage takes what the one before it kept, and all but the last return the columns of ``documents``.
+Each stage takes what the one before it kept, and all but the last return the columns of ``documents``, with
+any extra ones as they came. Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,42 @@ from feedgate.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labels of ``docs``, and drop the documents that the model rejects."""
+    """Learn from the labels of ``docs``, and drop the documents that the model rejects.
+
+    Rows are judged one by one, by their text alone. Null and empty texts stay, as does all without toxic labels.
+    """
     return toxicity.fit_on_training_labels(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that documents share in the first of them only. A document may end up empty."""
-    return line_dedup.drop_shared_lines(docs)
+    """Leave each line that documents share in the first of them only, and drop the documents that this empties.
+
+    Texts that were null or blank before stay. Rows that share an id are one document; rows without one stay whole.
+    """
+    return line_dedup.drop_shared_lines(docs, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share four fifths of their five-word shingles."""
+    """Keep the first of each group of documents that share four fifths of their five-word shingles.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, the longest text does.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Rows are judged one by one. Null and empty texts stay, as does all under an empty benchmark.
+    """
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids as little-endian 32-bit integers, with digests of them and of their decoding."""
+    """Each document's token ids as little-endian 32-bit integers, with digests of them and of their decoding.
+
+    Every row gives one, whatever its id, and other columns are left behind. A null text has no tokens.
+    """
     return byte_bpe.round_trip(docs, vocabulary_path(byte_bpe.RANK_FILE)).select(
         "doc_id",
         "n_tokens",
