@@ -1,3 +1,7 @@
+import hashlib
+import re
+from fractions import Fraction
+
 import pytest
 
 import corpus_pipeline
@@ -14,7 +18,10 @@ from feedgate.llm import (
 )
 from feedgate.llm.corpus import read_corpus_table
 from feedgate.workspace import materialize
-from tests.llm.corpora import odd_rows, prose, write_corpus
+from tests.llm.corpora import odd_rows, prose, with_clashing_columns, write_corpus
+from tests.llm.test_jaccard_join import brute_force, mutants
+from tests.llm.test_tokens import packed, tiktoken_bpe
+from tests.support import assert_same_rows, rows_of
 
 JOBS = [
     decontamination.benchmark_overlap,
@@ -42,7 +49,8 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     item, text = prose(1, 30), prose(2, 200)
     planted = [(1, f"{text}\nsubscribe to us"), (2, f"{text} again\nSubscribe to us"), (3, f"{item} {prose(3, 99)}")]
     folder = write_corpus(tmp_path, planted + rated + odd_rows(), labels=labels, benchmark=[(1, item)])
-    docs = read_corpus_table(spark, folder, "documents")
+    clashing = "score", "kept_text", "n_dropped", "component_id", "count", "contaminated", "n_tokens"
+    docs = materialize(with_clashing_columns(read_corpus_table(spark, folder, "documents"), *clashing))
     schema, kept = docs.schema, [{(row.doc_id, row.text) for row in docs.collect()}]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
@@ -50,5 +58,42 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
         kept.append({(row.doc_id, row.text) for row in docs.collect()})
     gone = [{doc_id for doc_id, _ in before - after} for before, after in zip(kept, kept[1:])]
     assert gone == [set(range(100, 200, 4)), {2, 1010}, {2, 1009}, {3}]
-    assert (2, f"{text} again") in kept[2]
+    assert (2, f"{text} again") in kept[2] and 1010 not in dict(kept[2]) and (1001, "") in kept[-1]
+    assert rows_of(docs.select(*clashing).distinct()) == [clashing]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == len(kept[-1])
+
+
+def without_shared_lines(documents):
+    owners = {}
+    for doc_id, text in documents:
+        keyed = [(line, line.encode().strip().lower().decode()) for line in text.split("\n")]
+        kept = "\n".join(line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id)
+        if kept == text or kept.strip():
+            yield doc_id, kept
+
+
+def is_contaminated(text, item):
+    words, item_words = (re.findall(r"[0-9a-z]+", own.lower()) for own in (text, item))
+    windows = [item_words[start : start + 13] for start in range(len(item_words) - 12)]
+    hit = {start + step for start in range(len(words)) if words[start : start + 13] in windows for step in range(13)}
+    return bool(hit) and 20 * len(hit) >= len(words)
+
+
+def test_the_whole_run_equals_a_plain_pipeline(spark, tmp_path):
+    # The insult and the test item are made up for the test.
+    item, rated = prose(1, 30), [prose(number, 20, 50) + " blockhead" * (number % 4 == 0) for number in range(100)]
+    families = [text + "\nSubscribe to us" * (len(text) % 2) for text in mutants(2, 8, 120, 6)]
+    leaks = [f"{item} {prose(number, number)}" for number in (100, 570, 571)]
+    documents = list(enumerate([*rated, *families, *leaks, "", f"{families[0]}\n\n"]))
+    labels = [(number, 1, int(number % 4 == 0)) for number in range(100)]
+
+    kept = list(without_shared_lines(row for row in documents if "blockhead" not in row[1]))
+    firsts = {component_id for *_, component_id in brute_force(kept, 5, Fraction(4, 5))}
+    clean = [(doc_id, text) for doc_id, text in kept if doc_id in firsts and not is_contaminated(text, item)]
+    assert len(clean) + 2 == len(firsts) < len(kept) < len(documents) - 25
+    expected = [
+        (doc_id, packed(tiktoken_bpe().encode_ordinary(text)), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in clean
+    ]
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents, labels=labels, benchmark=[(1, item)]))
+    assert_same_rows(rows_of(result.select("doc_id", "packed_ids", "decoded_sha256")), expected)
