@@ -3,6 +3,7 @@
 Each row has the ``path`` that an output is to get, and where it is ``staged``: null for one without content.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,26 +27,29 @@ def rename_files(batches: Iterable[pa.RecordBatch], drafts: str) -> Iterator[pa.
 
 
 def rename_folders(batches: Iterable[pa.RecordBatch], drafts: str) -> Iterator[pa.RecordBatch]:
-    """Move each staged folder to its path. On any store, the marker is in it only once all its parts are."""
+    """Move each staged folder of text parts to its path, as CSV parts with a marker that appears after them."""
     for batch in batches:
         for staged, path in _moves(batch):
-            if staged is None:
-                stores.make_folder(path)
-                stores.stream_files([], f"{path}/part-00000.txt", drafts)
-            elif stores.renames_atomically(path):
-                if stores.exists(staged):
-                    stores.stream_files([], f"{staged}/{SUCCESS_MARKER}", drafts)
-                _move(staged, path)
-                continue
-            else:
-                file_system, folder = stores.locate(staged)
-                stores.make_folder(path)
-                for part in file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-                    _move(f"{staged}/{part.base_name}", f"{path}/{part.base_name}")
-            stores.stream_files([], f"{path}/{SUCCESS_MARKER}", drafts)
+            if not stores.exists(f"{path}/{SUCCESS_MARKER}"):
+                _rename_folder(staged, path, drafts)
         yield batch
 
 
+def _rename_folder(staged: str | None, path: str, drafts: str) -> None:
+    # Where a folder cannot be renamed at once, it is put together in its final place.
+    assembled = (staged or f"{drafts}/{uuid.uuid4().hex}") if stores.renames_atomically(path) else path
+    stores.make_folder(assembled)
+    if staged is None:
+        stores.stream_files([], f"{assembled}/part-00000.csv", drafts)
+    else:
+        file_system, folder = stores.locate(staged)
+        for part in file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            _move(f"{staged}/{part.base_name}", f"{assembled}/{part.base_name.replace('.txt', '.csv')}")
+    stores.stream_files([], f"{assembled}/{SUCCESS_MARKER}", drafts)
+    if assembled != path:
+        _move(assembled, path)
+
+
 def _moves(batch: pa.RecordBatch) -> Iterator[tuple[str | None, str]]:
     return zip(batch["staged"].to_pylist(), batch["path"].to_pylist())
 
