@@ -44,8 +44,12 @@ class Lexicon:
         slots = np.searchsorted(self._hashes, hashes[order])
         rows, is_new = np.zeros(len(words), np.int32), np.ones(len(words), bool)
         if len(self._rows):
-            rows[order] = self._rows[np.minimum(slots, len(self._rows) - 1)]
-            is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+            nearest = np.minimum(slots, len(self._rows) - 1)
+            rows[order] = self._rows[nearest]
+            # Taking the neighbours of unknown words too would copy one very long word thousands of times.
+            alike = np.sort(order[self._hashes[nearest] == hashes[order]])
+            differs = pc.not_equal(self._words.take(rows[alike]), words.take(alike))
+            is_new[alike] = differs.to_numpy(zero_copy_only=False)
         if is_new.any():
             new_words = words.filter(is_new)
             rows[is_new] = len(self._words) + np.arange(len(new_words))

@@ -169,6 +169,14 @@ def test_a_small_lexicon_forgets_without_changing_results():
         assert lexicon.encode(pa.array(words), np.array([0, 100])).to_pylist() == [list("".join(words).encode())]
 
 
+def test_a_very_long_word_is_not_copied_for_every_new_one():
+    lexicon = Lexicon(lambda words: pa.array([[len(word)] for word in words.to_pylist()]))
+    lexicon.encode(pa.array(["a" * 1_000_000]), np.array([0, 1]))
+    before = pa.default_memory_pool().total_bytes_allocated()
+    lexicon.encode(pa.array(prose(1, 200).split()), np.array([0, 200]))
+    assert pa.default_memory_pool().total_bytes_allocated() - before < 20_000_000
+
+
 def test_stored_ids_of_sample_rows_are_in_id_order(spark, tmp_path):
     documents, expected, start = sample_texts() + odd_rows()[:12], [], 0
     for doc_id, text in sorted(documents):
