@@ -17,6 +17,8 @@ from feedgate.workspace import materialize
 
 ENTRIES_PER_TASK = 10_000
 
+# The work that repays starting a task.
+_WORTHWHILE_BYTES, _WORTHWHILE_ENTRIES = 32 << 20, 100
 _ENTRIES = "relative_path string, size_bytes bigint, is_unlisted boolean"
 
 
@@ -30,8 +32,9 @@ class Tree:
     n_bytes: int
 
     def n_tasks(self, range_bytes: int) -> int:
-        """How many tasks to spread work on the entries over: all cores, and more for many files or bytes."""
-        cores = min(self.entries.sparkSession.sparkContext.defaultParallelism, self.n_entries)
+        """How many tasks to spread the entries over: the cores they keep busy, and more for many files or bytes."""
+        worthwhile = math.ceil(self.n_bytes / _WORTHWHILE_BYTES + self.n_entries / _WORTHWHILE_ENTRIES)
+        cores = min(self.entries.sparkSession.sparkContext.defaultParallelism, worthwhile)
         return max(cores, math.ceil(self.n_bytes / range_bytes), math.ceil(self.n_entries / ENTRIES_PER_TASK), 1)
 
     def ranges(self, range_bytes: int) -> DataFrame:
