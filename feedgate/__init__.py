@@ -2,7 +2,7 @@
 
 from feedgate.delivery.database_exports import export_changes, export_query, extract_table
 from feedgate.delivery.redelimit import redelimit_csv
-from feedgate.delivery.snapshots import audit_snapshot, read_manifest, snapshot_source
+from feedgate.delivery.snapshots import audit_snapshot, read_manifest, restore_snapshot, snapshot_source
 from feedgate.dialects import FEED, LOSSLESS_FEED, Dialect
 from feedgate.errors import ChecksFailed, ConfigurationError, CopyMismatch, DestinationExists, FeedgateError
 from feedgate.functions.workdays import MonthEndWindow
@@ -53,6 +53,7 @@ __all__ = [
     "redelimit_csv",
     "report",
     "require_passed",
+    "restore_snapshot",
     "snapshot_source",
     "validate_columns",
     "validate_dataset",

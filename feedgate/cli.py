@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.delivery.database_exports import export_query
 from feedgate.delivery.redelimit import redelimit_csv
-from feedgate.delivery.snapshots import INTACT, audit_snapshot, snapshot_source
+from feedgate.delivery.snapshots import INTACT, audit_snapshot, restore_snapshot, snapshot_source
 from feedgate.dialects import FEED, LOSSLESS_FEED
 from feedgate.errors import ChecksFailed, FeedgateError
 from feedgate.operators.evaluate import require_passed
@@ -71,6 +71,10 @@ def _audit_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ChecksFailed(f"Files that differ from the manifest: {count}.")
 
 
+def _restore_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(restore_snapshot(spark, args.snapshot, args.target))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
     statement = args.sql or f"SELECT * FROM {args.view}"
@@ -140,6 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("snapshot")
     command.set_defaults(run=_audit_snapshot)
 
+    command = commands.add_parser("restore-snapshot", help="copy a snapshot back, if all of it matches its manifest")
+    command.add_argument("snapshot")
+    command.add_argument("target", help="a path that does not exist yet")
+    command.set_defaults(run=_restore_snapshot)
+
     command = commands.add_parser("export", help="export a database table through SQL to one pipe-delimited file")
     command.add_argument("url", help="JDBC URL")
     command.add_argument("table")

@@ -2,7 +2,7 @@
 
 Tasks list the source, copy it into a staging folder and read both sides again, range by range. Only if all sizes
 and digests agree does the copy get its name. The digests are kept beside it as its manifest, so that it can be
-audited when the source is long gone. Nothing is parsed, so any format and any layout survives.
+audited and restored when the source is long gone. Nothing is parsed, so any format and any layout survives.
 
 The store does the copying where it can: the kernel between mounted folders, with a task per byte range, and an
 object store within itself. Only between different stores do the bytes pass through tasks.
@@ -43,16 +43,11 @@ def snapshot_source(
     if not origin.exists(source):
         raise ConfigurationError(f"The source {source} does not exist.")
     name = dated_copy_name(spark, origin.uri(source), run_date)
-    root, target = join_path(origin.uri(source), ""), join_path(storage.uri(archive), name, "")
-    if target.startswith(root) or root.startswith(target):
-        raise ConfigurationError(f"{source} and its snapshot in {archive} would lie within one another.")
-    if not (stores.can_reach(origin.uri(source)) and stores.can_reach(storage.uri(archive))):
-        raise ConfigurationError(f"Arrow's file systems must be able to open {source} and {archive}.")
+    _require_copyable(origin.uri(source), join_path(storage.uri(archive), name))
     with storage.staging_folder(archive) as staging, scratch_tables(spark):
         tree = list_tree(spark, source)
         ranges, copy, manifest = tree.ranges(range_bytes), join_path(staging, "copy"), join_path(staging, "manifest")
-        copying = partial(trees.copy_ranges, source_root=tree.root, target_root=copy, drafts=staging)
-        ranges.mapInArrow(copying, _RANGES).write.format("noop").mode("append").save()
+        _copy(ranges, tree.root, copy)
         _verify(ranges.where("size_bytes IS NOT NULL"), tree.root, copy, manifest)
         # The manifest comes last, so on a store that renames file by file it marks the snapshot as complete.
         storage.swap_in(archive, {name: copy, _MANIFEST_PREFIX + name: manifest})
@@ -77,9 +72,59 @@ def audit_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
 
     It is intact, changed, missing (``found_bytes`` is null) or unexpected (``recorded_bytes`` is null).
     """
-    manifest, storage = read_manifest(spark, snapshot), Storage(spark, snapshot)
-    nothing = Tree(storage.uri(snapshot), empty_table(spark, "relative_path string, size_bytes bigint"), 0, 0)
-    tree = list_tree(spark, snapshot) if storage.exists(snapshot) else nothing
+    return _held_against(read_manifest(spark, snapshot), snapshot)
+
+
+def restore_snapshot(spark: SparkSession, snapshot: str, target: str, range_bytes: int = RANGE_BYTES) -> str:
+    """Copy a snapshot to ``target``, which must not exist yet, and return that path.
+
+    The copy is held against the manifest and not against the snapshot, so what comes back is what the source once
+    was. If a file has been changed, lost or added since, :class:`CopyMismatch` names it and nothing is restored.
+    """
+    manifest, origin, storage = read_manifest(spark, snapshot), Storage(spark, snapshot), Storage(spark, target)
+    if not origin.exists(snapshot):
+        raise ConfigurationError(f"Only the manifest of {snapshot} is left.")
+    _require_copyable(origin.uri(snapshot), storage.uri(target))
+    with storage.writing(target, replace=False) as copy, scratch_tables(spark):
+        tree = list_tree(spark, snapshot)
+        _copy(tree.ranges(range_bytes), tree.root, copy)
+        if fault := _held_against(manifest, copy).where(F.col("status") != INTACT).orderBy("relative_path").first():
+            file = trees.below(snapshot, fault.relative_path)
+            raise CopyMismatch(f"{file} is {fault.status} against the manifest, so nothing was restored.")
+    return target
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Every file of every snapshot as it is stored now, with its ``size_bytes`` and ``content_sha256``."""
+    tree = list_tree(spark, archive)
+    files = tree.entries.dropna().where(~F.col("relative_path").startswith(CONTROL_PREFIX))
+    return with_digests(files.withColumn("path", F.concat(F.lit(f"{tree.root}/"), "relative_path"))).selectExpr(
+        "substring_index(relative_path, '/', 1) AS snapshot_name",
+        "substr(relative_path, length(snapshot_name) + 2) AS relative_path",
+        "size_bytes",
+        "content_sha256",
+    )
+
+
+def _require_copyable(source: str, copy: str) -> None:
+    root, target = join_path(source, ""), join_path(copy, "")
+    if target.startswith(root) or root.startswith(target):
+        raise ConfigurationError(f"{source} and its copy {copy} would lie within one another.")
+    if not (stores.can_reach(source) and stores.can_reach(copy)):
+        raise ConfigurationError(f"Arrow's file systems must be able to open {source} and {copy}.")
+
+
+def _copy(ranges: DataFrame, source: str, copy: str) -> None:
+    """``copy`` must lie in a staging folder, which also takes the files that are not complete yet."""
+    copying = partial(trees.copy_ranges, source_root=source, target_root=copy, drafts=copy.rpartition("/")[0])
+    ranges.mapInArrow(copying, _RANGES).write.format("noop").mode("append").save()
+
+
+def _held_against(manifest: DataFrame, root: str) -> DataFrame:
+    """The status of every file that is at or below ``root``, or that should be."""
+    spark, storage = manifest.sparkSession, Storage(manifest.sparkSession, root)
+    nothing = Tree(storage.uri(root), empty_table(spark, "relative_path string, size_bytes bigint"), 0, 0)
+    tree = list_tree(spark, root) if storage.exists(root) else nothing
     digested = _with_range_digests(manifest.repartition(tree.n_tasks(RANGE_BYTES)), found=tree.root)
     recorded = digested.groupBy("relative_path").agg(
         F.max("size_bytes").alias("recorded_bytes"),
@@ -95,18 +140,6 @@ def audit_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     return compared.selectExpr("relative_path", status, "recorded_bytes", "found_bytes")
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Every file of every snapshot as it is stored now, with its ``size_bytes`` and ``content_sha256``."""
-    tree = list_tree(spark, archive)
-    files = tree.entries.dropna().where(~F.col("relative_path").startswith(CONTROL_PREFIX))
-    return with_digests(files.withColumn("path", F.concat(F.lit(f"{tree.root}/"), "relative_path"))).selectExpr(
-        "substring_index(relative_path, '/', 1) AS snapshot_name",
-        "substr(relative_path, length(snapshot_name) + 2) AS relative_path",
-        "size_bytes",
-        "content_sha256",
-    )
-
-
 def _with_range_digests(ranges: DataFrame, **roots: str) -> DataFrame:
     added = ", ".join(f"{name}_size bigint, {name}_sha256 string" for name in roots)
     return ranges.mapInArrow(partial(trees.digest_ranges, roots=roots), f"{ranges.schema.toDDL()}, {added}")

@@ -29,6 +29,9 @@ def test_delivery_commands_print_the_new_path(spark, tmp_path, capsys):
         assert capsys.readouterr().out == f"{tmp_path}/{folder}/in_20230831.csv\n"
     assert feed_lines(tmp_path / "feeds") == ["Ann|007"]
     assert main(["audit-snapshot", f"{tmp_path}/archive/in_20230831.csv"], spark) == 0
+    assert main(["restore-snapshot", f"{tmp_path}/archive/in_20230831.csv", f"{tmp_path}/back.csv"], spark) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/back.csv\n"
+    assert (tmp_path / "back.csv").read_text() == "Name,Age\nAnn,007\n"
     write_text(tmp_path / "archive" / "in_20230831.csv", "Name,Age\nAnn,008\n")
     assert main(["audit-snapshot", f"{tmp_path}/archive/in_20230831.csv"], spark) == 1
     assert capsys.readouterr().out.startswith("changed")

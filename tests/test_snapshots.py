@@ -12,7 +12,15 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from feedgate import ConfigurationError, CopyMismatch, audit_snapshot, read_manifest, snapshot_source
+from feedgate import (
+    ConfigurationError,
+    CopyMismatch,
+    DestinationExists,
+    audit_snapshot,
+    read_manifest,
+    restore_snapshot,
+    snapshot_source,
+)
 from feedgate.delivery import snapshots
 from feedgate.sources.file_trees import list_tree
 from feedgate.tasks import stores, trees
@@ -116,6 +124,23 @@ def test_an_audit_names_what_has_happened_since(spark, tmp_path):
     assert audit.where("status = 'intact'").count() == 4
 
 
+def test_a_restore_gives_the_source_back_or_nothing(spark, tmp_path):
+    path = Path(snapshot_source(spark, write_tree(tmp_path / "in", TREE), str(tmp_path / "archive"), DAY, 4000))
+    target = tmp_path / "back" / "in"
+    faults = [("large.bin", TREE["large.bin"][:-1] + b"!", "changed"), ("x.csv", None, "missing")]
+    for name, content, status in [*faults, ("late/new", b"", "unexpected")]:
+        (path / name).unlink() if content is None else (path / name).write_bytes(content)
+        with pytest.raises(CopyMismatch, match=f"{name} is {status}"):
+            restore_snapshot(spark, str(path), str(target))
+        assert os.listdir(target.parent) == []
+        (path / name).write_bytes(TREE[name]) if name in TREE else (path / name).unlink()
+    assert read_tree(restore_snapshot(spark, str(path), str(target), range_bytes=3000)) == TREE
+    with pytest.raises(DestinationExists):
+        restore_snapshot(spark, str(path), str(target))
+    with pytest.raises(ConfigurationError, match="within one another"):
+        restore_snapshot(spark, str(path), str(path / "again"))
+
+
 def test_unusable_sources(spark, tmp_path):
     source = write_tree(tmp_path / "in", {"a": b""})
     for arguments in ((f"{source}/absent", str(tmp_path)), (source, f"{source}/archive")):
