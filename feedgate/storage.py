@@ -1,5 +1,6 @@
 """Listing, renaming and small control files, on any file system that Spark can read."""
 
+import logging
 import os
 import re
 import uuid
@@ -7,6 +8,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from feedgate.errors import DestinationExists
@@ -20,6 +23,8 @@ _CONCURRENT_RENAMES = 16
 _CAN_CONCATENATE = "fs.capability.paths.concat"
 _SPARK_FILE = re.compile(r"\.?(part-[0-9]{5,}.*|_SUCCESS(\.crc)?)|_temporary|\.spark-staging-.*")
 
+_log = logging.getLogger(__name__)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Join path segments, whether or not ``folder`` ends in a slash."""
@@ -118,13 +123,24 @@ class Storage:
         """Whether the file system joins files itself, as HDFS does by relinking their blocks."""
         return self._fs.hasPathCapability(self._path(path), _CAN_CONCATENATE)
 
-    def concatenate(self, parts: Sequence[str], whole: str) -> None:
-        """Have the file system join non-empty ``parts``, which it may use up, into a new file in their folder."""
+    def concatenate(self, parts: Sequence[str], whole: str) -> bool:
+        """Have the file system join non-empty ``parts``, which it may use up, into a new file in their folder.
+
+        False if it refuses these files, as HDFS does in an encryption zone, and has left all parts in place.
+        """
         sources = self._gateway.new_array(self._path, len(parts))
         for index, part in enumerate(parts):
             sources[index] = self._path(part)
         self._fs.create(self._path(whole), False).close()
-        self._fs.concat(self._path(whole), sources)
+        try:
+            self._fs.concat(self._path(whole), sources)
+        except (Py4JJavaError, PySparkException) as refusal:
+            if not all(map(self.exists, parts)):
+                raise
+            _log.warning("The file system did not concatenate %s: %s", whole, refusal)
+            self._fs.delete(self._path(whole), False)
+            return False
+        return True
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):

@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate import LOSSLESS_FEED, DestinationExists, write_named_file
+from feedgate import LOSSLESS_FEED, CopyMismatch, DestinationExists, write_named_file
 from feedgate.sinks import files
 from feedgate.sinks.files import write_named_files
 from feedgate.sinks.folders import read_feed_files
 from feedgate.sinks.lines import write_line_files, write_line_folders
+from feedgate.storage import Storage
 from feedgate.tasks import renames, run_each, stores
 from feedgate.workspace import session_settings
 from tests.support import frame, rows_of, visible_files, write_text
@@ -19,7 +20,7 @@ from tests.support import frame, rows_of, visible_files, write_text
 CONCATENATING = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-@pytest.fixture(params=["concatenating", "mounted", "neither"])
+@pytest.fixture(params=["concatenating", "refusing", "mounted", "neither"])
 def any_store(request, spark, monkeypatch):
     """Make the local disk look like that kind of store, and check afterwards which tasks have moved bytes."""
     used = set()
@@ -31,9 +32,11 @@ def any_store(request, spark, monkeypatch):
     monkeypatch.setattr(files, "run_each", recorded)
     if request.param == "neither":
         monkeypatch.setattr(stores, "is_mounted", lambda _: False)
+    if request.param == "refusing":
+        monkeypatch.setattr(Storage, "can_concatenate", lambda *_: True)
     with session_settings(spark, CONCATENATING if request.param == "concatenating" else {}):
         yield
-    assert used == {"concatenating": set(), "mounted": {"copy_range"}, "neither": {"stream_files"}}[request.param]
+    assert used == {"concatenating": set(), "neither": {"stream_files"}}.get(request.param, {"copy_range"})
 
 
 def test_a_named_file_replaces_only_itself(spark, tmp_path, any_store):
@@ -48,6 +51,14 @@ def test_a_named_file_replaces_only_itself(spark, tmp_path, any_store):
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"feed.csv": "", "other.csv": "keep"}
 
 
+def test_a_file_that_is_shorter_than_its_parts_is_not_delivered(spark, tmp_path, monkeypatch):
+    path = write_text(tmp_path / "feed.csv", "earlier")
+    monkeypatch.setattr(files, "run_each", lambda session, function, copies: run_each(session, function, copies[:-1]))
+    with pytest.raises(CopyMismatch, match="6 bytes gave 4"):
+        write_named_file(spark.range(3, numPartitions=3), path)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"feed.csv": "earlier"}
+
+
 def test_a_header_is_written_once(spark, tmp_path, any_store):
     for n_rows, expected in ((3, "id\n0\n1\n2\n"), (0, "id\n")):
         path = write_named_file(spark.range(n_rows, numPartitions=3), str(tmp_path / "feed.csv"), LOSSLESS_FEED)
