@@ -5,10 +5,15 @@ the next shorter one, down to a uniform choice among all known tokens and one un
 trusted depends on its *bucket*, the number of binary digits in its context's frequency. Those weights are learnt
 by expectation-maximisation: a part of the training texts is deleted from the counts and predicted from the rest.
 The final model counts all training texts again.
+
+:func:`score_documents` learns from a corpus and scores it in one go. :func:`fit_language_model` saves a model, to
+score any number of other corpora with.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,19 @@ from pyspark.sql import functions as F
 
 from feedgate.errors import ConfigurationError
 from feedgate.llm.corpus import read_corpus_table
-from feedgate.llm.ngram_counts import BLOCK_TOKENS, DELETED, RETAINED, UNSEEN, CountedBlock, CountedCorpus
+from feedgate.llm.ngram_counts import (
+    BLOCK_TOKENS,
+    DELETED,
+    RETAINED,
+    UNSEEN,
+    Corpus,
+    CountedBlock,
+    CountedCorpus,
+    LookedUpCorpus,
+    StoredCounts,
+    Totals,
+)
+from feedgate.storage import Storage, join_path
 from feedgate.workspace import materialize, new_folder, save_table, scratch_tables
 
 ORDER = 3
@@ -25,6 +42,7 @@ DELETED_ONE_IN = 10
 # What the unigram baseline adds to every count.
 BASE_PSEUDOCOUNT = 0.1
 
+_SUMMARY_FILE = "model.json"
 _BUCKETS = 65
 _MAX_STEPS = 50
 # Learning stops when a step gains less than this in log10 probability per deleted token.
@@ -49,6 +67,50 @@ class ScoredCorpus:
     vocabulary_size: int
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A saved model. Only its ``weights``, as in :class:`ScoredCorpus`, are in memory; the counts stay tables."""
+
+    counts: StoredCounts
+    weights: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        storage = Storage(spark, path)
+        if not storage.exists(file := join_path(path, _SUMMARY_FILE)):
+            raise ConfigurationError(f"{path} holds no language model.")
+        summary = json.loads(storage.read_text(file))
+        weights, totals = np.array(summary["weights"]), Totals(**summary["totals"])
+        return cls(StoredCounts(_count_tables(path, len(weights)), summary["n_shards"], totals), weights)
+
+    def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+        """The scores that :func:`score_documents` gives to rows that it does not learn from, odd ones included."""
+        result = new_folder(documents.sparkSession, "text-scores")
+        with scratch_tables(documents.sparkSession):
+            corpus = LookedUpCorpus(_with_roles(documents, F.lit(False)), self.counts, block_tokens)
+            return save_table(_scores(corpus, self.weights).drop("is_training"), result)
+
+
+def fit_language_model(
+    documents: DataFrame,
+    path: str,
+    order: int = ORDER,
+    is_deleted: Column | None = None,
+    block_tokens: int = BLOCK_TOKENS,
+) -> LanguageModel:
+    """Learn from all ``documents`` as :func:`score_documents` does, and save the model as the new folder ``path``.
+
+    The folder appears only when it is complete. An empty table gives a model under which every text scores 0.
+    """
+    spark, storage = documents.sparkSession, Storage(documents.sparkSession, path)
+    with storage.writing(path, replace=False) as staged, scratch_tables(spark):
+        corpus, weights, _ = _learn(_with_roles(documents, F.lit(True), is_deleted), order, block_tokens)
+        stored = corpus.store(_count_tables(staged, order))
+        summary = {"n_shards": stored.n_shards, "totals": stored.totals._asdict(), "weights": weights.tolist()}
+        storage.create_text(join_path(staged, _SUMMARY_FILE), json.dumps(summary))
+    return LanguageModel.load(spark, path)
+
+
 def score_documents(
     documents: DataFrame,
     is_training: Column,
@@ -60,7 +122,7 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; n-grams are
     told apart by 64-bit hashes. ``is_deleted`` picks the training rows that the weights are learnt on, by default
-    one in ``DELETED_ONE_IN`` by a hash of the id. To judge one corpus by another, pass their union.
+    one in ``DELETED_ONE_IN`` by a hash of the id.
 
     The scores are ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the
     text's log10 probability), its ``perplexity`` per token, and ``base_score``, the same under a unigram model
@@ -71,18 +133,9 @@ def score_documents(
     are ignored. Without training rows every token is the unknown one and scores 0; without deleted rows every
     weight is a half. An empty table gives no rows.
     """
-    if order < 1:
-        raise ConfigurationError("The order must be at least 1.")
-    spark = documents.sparkSession
-    if is_deleted is None:
-        is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(DELETED_ONE_IN)) == 0
-    role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text", role.alias("role"))
-    result = new_folder(spark, "text-scores")
-    with scratch_tables(spark):
-        corpus = CountedCorpus(texts, order, block_tokens)
-        uniform = 1 / (corpus.retained_totals.n_distinct + 1)
-        weights, progress = _learn_weights(materialize(_deleted_counts(corpus, order)), uniform, order)
+    result = new_folder(documents.sparkSession, "text-scores")
+    with scratch_tables(documents.sparkSession):
+        corpus, weights, progress = _learn(_with_roles(documents, is_training, is_deleted), order, block_tokens)
         scores = save_table(_scores(corpus, weights), result)
     return ScoredCorpus(scores, weights, progress, corpus.totals.n_tokens, corpus.totals.n_distinct)
 
@@ -106,6 +159,25 @@ def interpolated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _count_tables(path: str, order: int) -> list[str]:
+    return [join_path(path, f"counts-{length}") for length in range(1, order + 1)]
+
+
+def _with_roles(documents: DataFrame, is_training: Column, is_deleted: Column | None = None) -> DataFrame:
+    if is_deleted is None:
+        is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(DELETED_ONE_IN)) == 0
+    role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
+    return documents.select(F.col("doc_id").cast("bigint"), "text", role.alias("role"))
+
+
+def _learn(texts: DataFrame, order: int, block_tokens: int) -> tuple[CountedCorpus, np.ndarray, list[float]]:
+    if order < 1:
+        raise ConfigurationError("The order must be at least 1.")
+    corpus = CountedCorpus(texts, order, block_tokens)
+    uniform = 1 / (corpus.retained_totals.n_distinct + 1)
+    return corpus, *_learn_weights(materialize(_deleted_counts(corpus, order)), uniform, order)
+
+
 def _estimates(block: CountedBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """From the shortest context on: each token's bucket, which is 0 for an unseen context, and its estimate."""
     for counts, contexts in zip(block.counts, block.contexts):
@@ -166,7 +238,7 @@ def _expectations(deleted: DataFrame, weights: np.ndarray, uniform: float) -> Da
     return by_buckets.select(F.inline("outcomes")).groupBy("level", "bucket").sum(*sums)
 
 
-def _scores(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
+def _scores(corpus: Corpus, weights: np.ndarray) -> DataFrame:
     n_tokens, _, n_distinct = corpus.totals
 
     def score(block: CountedBlock) -> pa.Table:

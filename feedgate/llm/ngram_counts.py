@@ -4,10 +4,12 @@ Texts are tokenized once, into blocks. For each order, a block sends its distinc
 shards of the hash range; a shard adds them up and answers every block with the totals. So an n-gram that fills a
 third of the corpus costs one entry per block, no table is broadcast, and no n-gram is pruned. The entries from one
 block to one shard travel as one row of packed numbers, and answers need no keys because they keep the order.
+
+The shards' totals can be stored, to answer the blocks of other corpora later.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import GOLDEN, binaries, mix, offsets_of, unpack_binaries
@@ -39,6 +41,8 @@ _BLOCKS = f"block bigint, role int, n_tokens bigint, n_texts bigint, segments {_
 _COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
 _REQUESTS = f"shard bigint, block bigint, role int, ngrams binary, counts {_COUNTS}"
 _ANSWERS = f"shard bigint, block bigint, counts {_COUNTS}, retained {_COUNTS}, n_new bigint, n_retained_new bigint"
+_STORED = f"shard bigint, ngrams binary, counts {_COUNTS}"
+_STORED_ANSWERS = f"shard bigint, block bigint, counts {_COUNTS}"
 
 
 class Totals(NamedTuple):
@@ -62,49 +66,48 @@ class CountedBlock(NamedTuple):
     contexts: list[np.ndarray]
 
 
-class CountedCorpus:
-    """Counts the n-grams of ``texts`` (doc_id, text, role) up to ``order``, into tables of the shared folder.
+class StoredCounts(NamedTuple):
+    """The counts of training texts: for each length of n-gram the path of a table with a row per shard."""
 
-    ``totals`` covers all training texts and ``retained_totals`` those that are not ``DELETED``.
-    """
+    paths: Sequence[str]
+    n_shards: int
+    totals: Totals
 
-    def __init__(self, texts: DataFrame, order: int, block_tokens: int = BLOCK_TOKENS):
+
+class Corpus:
+    """``texts`` (doc_id, text, role) as blocks in the shared folder. Subclasses answer them and set ``totals``."""
+
+    totals: Totals
+    _answers: DataFrame
+
+    def __init__(self, texts: DataFrame, order: int, block_tokens: int):
         spark = texts.sparkSession
         limit_batches(spark)
         self._order = order
         self._blocks = _save_packed(_tokenized(texts, order, block_tokens))
-        sizes = np.zeros((3, 2), np.int64)
+        self._sizes = np.zeros((3, 2), np.int64)
         for role, *size in self._blocks.groupBy("role").sum("n_tokens", "n_texts").collect():
-            sizes[role] = size
-        n_blocks = math.ceil(sizes[:, 0].sum() / block_tokens)
-        self._n_shards = max(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        # One order after the other, so that the disks hold only one order's shuffle at a time.
-        answers = [_save_packed(self._answered(length)) for length in range(1, order + 1)]
-        self._answers = reduce(DataFrame.union, answers)
-        distinct = answers[0].agg(*(F.zeroifnull(F.sum(name)) for name in ("n_new", "n_retained_new"))).first()
-        self.totals = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist(), distinct[0])
-        self.retained_totals = Totals(*sizes[RETAINED].tolist(), distinct[1])
+            self._sizes[role] = size
+        n_blocks = math.ceil(self._sizes[:, 0].sum() / block_tokens)
+        self._n_tasks = max(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def map_blocks(self, function: Callable[[CountedBlock], pa.Table], returns: str) -> DataFrame:
         """Apply ``function`` to every block, with the counts of all training texts."""
         return self._map(self._blocks, self._answers, "counts", self.totals, function, returns)
 
-    def map_deleted_blocks(self, function: Callable[[CountedBlock], pa.Table], returns: str) -> DataFrame:
-        """Apply ``function`` to the blocks of ``DELETED`` texts, with the counts of the ``RETAINED`` ones."""
-        blocks = self._blocks.where(F.col("role") == DELETED)
-        answers = self._answers.where(F.length("retained.small") > 0)
-        return self._map(blocks, answers, "retained", self.retained_totals, function, returns)
-
-    def _answered(self, length: int) -> DataFrame:
-        lead, n_shards = self._order - 1, self._n_shards
+    def _asked(self, length: int, n_shards: int) -> DataFrame:
+        lead = self._order - 1
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     yield _requests(batch.slice(row, 1), length, lead, n_shards)
 
-        requests = self._blocks.drop("segments").mapInArrow(ask, _REQUESTS)
-        return requests.groupBy("shard").applyInArrow(_answers, _ANSWERS).withColumn("length", F.lit(length))
+        return self._blocks.drop("segments").mapInArrow(ask, _REQUESTS)
+
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Groups for about one block's worth of work per task, however few shuffle partitions the session has."""
+        return rows.repartition(self._n_tasks, *keys).groupBy(*keys)
 
     def _map(
         self, blocks: DataFrame, answers: DataFrame, column: str, totals: Totals, function: Callable, returns: str
@@ -115,9 +118,65 @@ class CountedCorpus:
             in_order = answered.sort_by([("length", "ascending"), ("shard", "ascending")])
             return function(_counted(block, _unpacked_counts(in_order[column]), order, totals))
 
-        sides = blocks, answers.select("block", "length", "shard", column)
-        blocks, answers = (rows.repartition(self._n_shards, "block").groupBy("block") for rows in sides)
-        return blocks.cogroup(answers).applyInArrow(apply, returns)
+        answered = self._grouped(answers.select("block", "length", "shard", column), "block")
+        return self._grouped(blocks, "block").cogroup(answered).applyInArrow(apply, returns)
+
+
+class CountedCorpus(Corpus):
+    """A corpus that is answered from its own training texts, whose n-grams it counts up to ``order``.
+
+    ``totals`` covers all training texts and ``retained_totals`` those that are not ``DELETED``.
+    """
+
+    def __init__(self, texts: DataFrame, order: int, block_tokens: int = BLOCK_TOKENS):
+        super().__init__(texts, order, block_tokens)
+        # One order after the other, so that the disks hold only one order's shuffle at a time.
+        answers = [_save_packed(self._answered(length)) for length in range(1, order + 1)]
+        self._answers = reduce(DataFrame.union, answers)
+        distinct = answers[0].agg(*(F.zeroifnull(F.sum(name)) for name in ("n_new", "n_retained_new"))).first()
+        self.totals = Totals(*(self._sizes[RETAINED] + self._sizes[DELETED]).tolist(), distinct[0])
+        self.retained_totals = Totals(*self._sizes[RETAINED].tolist(), distinct[1])
+
+    def map_deleted_blocks(self, function: Callable[[CountedBlock], pa.Table], returns: str) -> DataFrame:
+        """Apply ``function`` to the blocks of ``DELETED`` texts, with the counts of the ``RETAINED`` ones."""
+        blocks = self._blocks.where(F.col("role") == DELETED)
+        answers = self._answers.where(F.length("retained.small") > 0)
+        return self._map(blocks, answers, "retained", self.retained_totals, function, returns)
+
+    def store(self, paths: Sequence[str]) -> StoredCounts:
+        """Write the counts of all training texts to ``paths``, one for each length."""
+        for length, path in enumerate(paths, 1):
+            requests = self._asked(length, self._n_tasks).where(F.col("role") != UNSEEN)
+            _save_packed(self._grouped(requests, "shard").applyInArrow(_shard_totals, _STORED), path)
+        return StoredCounts(paths, self._n_tasks, self.totals)
+
+    def _answered(self, length: int) -> DataFrame:
+        shards = self._asked(length, self._n_tasks).groupBy("shard")
+        return shards.applyInArrow(_answers, _ANSWERS).withColumn("length", F.lit(length))
+
+
+class LookedUpCorpus(Corpus):
+    """A corpus that is answered from ``stored`` counts.
+
+    If it is larger than the one that they came from, its blocks are dealt into lanes and each lane gets a copy of
+    the shards. A task so holds one shard and about a block's worth of n-grams, whichever corpus is the larger.
+    """
+
+    def __init__(self, texts: DataFrame, stored: StoredCounts, block_tokens: int = BLOCK_TOKENS):
+        super().__init__(texts, len(stored.paths), block_tokens)
+        self.totals = stored.totals
+        answers = (self._answered(length, path, stored.n_shards) for length, path in enumerate(stored.paths, 1))
+        self._answers = reduce(DataFrame.union, map(_save_packed, answers))
+
+    def _answered(self, length: int, path: str, n_shards: int) -> DataFrame:
+        n_lanes = math.ceil(self._n_tasks / n_shards)
+        requests = self._asked(length, n_shards).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+        shards = requests.sparkSession.read.schema(_STORED).parquet(literal_path(path))
+        copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        keys = "shard", "lane"
+        asking, holding = (rows.repartition(n_lanes * n_shards, *keys).groupBy(*keys) for rows in (requests, copies))
+        answers = asking.cogroup(holding).applyInArrow(_stored_answers, _STORED_ANSWERS)
+        return answers.withColumn("length", F.lit(length))
 
 
 class _TokenStream:
@@ -167,9 +226,9 @@ def _tokenized(texts: DataFrame, order: int, block_tokens: int) -> DataFrame:
     return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(tokenize, _BLOCKS)
 
 
-def _save_packed(rows: DataFrame) -> DataFrame:
+def _save_packed(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows that may be megabytes each, in row groups that stay small enough to read."""
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "ngrams")
+    spark, path = rows.sparkSession, path or new_folder(rows.sparkSession, "ngrams")
     options = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
     rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(literal_path(path))
@@ -248,6 +307,28 @@ def _answers(requests: pa.Table) -> pa.Table:
     )
 
 
+def _shard_totals(requests: pa.Table) -> pa.Table:
+    """The one row of a shard: its n-grams in hash order, with their counts."""
+    ngrams, code = np.unique(_numbers(requests["ngrams"], np.uint64)[0], return_inverse=True)
+    totals = np.bincount(code, _unpacked_counts(requests["counts"]))
+    seen = np.flatnonzero(totals)
+    whole = np.array([0, len(seen)])
+    entries = {"ngrams": _packed(ngrams[seen], whole), "counts": _packed_counts(totals[seen], whole)}
+    return pa.table({"shard": requests["shard"][:1]} | entries)
+
+
+def _stored_answers(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """One answer to each request, from the shard's stored row. Either may be absent."""
+    if not len(requests):
+        return requests.select(["shard", "block", "counts"])
+    ngrams, offsets = _numbers(requests["ngrams"], np.uint64)
+    counts = np.zeros(len(ngrams), np.int64)
+    if len(shard) and len(known := _numbers(shard["ngrams"], np.uint64)[0]):
+        nearest = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+        counts = _unpacked_counts(shard["counts"])[nearest] * (known[nearest] == ngrams)
+    return requests.select(["shard", "block"]).append_column("counts", _packed_counts(counts, offsets))
+
+
 def _counted(block: pa.Table, answers: np.ndarray, order: int, totals: Totals) -> CountedBlock:
     """Hand ``answers``, which are by length and then in hash order, back to the block's tokens."""
     tokens, counts = _tokens(block), []

@@ -11,9 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate import ConfigurationError
+from feedgate import ConfigurationError, DestinationExists
 from feedgate.llm import language_model
-from feedgate.llm.language_model import interpolated_scores, score_documents
+from feedgate.llm.language_model import LanguageModel, fit_language_model, interpolated_scores, score_documents
 from tests.llm.corpora import odd_rows, sample_texts, texts, with_clashing_columns, write_corpus
 from tests.support import arrow_table, assert_same_rows, rows_of
 
@@ -111,6 +111,29 @@ def test_order_matters_and_unseen_texts_teach_nothing(spark):
     assert base == pytest.approx(shuffled_base) and 2 * perplexity < shuffled_perplexity
 
 
+def test_a_saved_model_scores_smaller_and_larger_corpora_as_a_plain_one(spark, tmp_path):
+    training, path = [(number, chained(number, number % 90)) for number in range(300)], str(tmp_path / "model [1]")
+    fitted = fit_language_model(texts(spark, training), path)
+    model, plain = LanguageModel.load(spark, path), PlainModel([text for _, text in training], 3)
+    assert (model.weights == fitted.weights).all() and (model.weights[:, 1:] != 0.5).all()
+    larger = [(number, chained(number, 100)) for number in range(1000, 1400)] + odd_rows()
+    assert sum(len(events(text, 3)) for _, text in larger) > 2 * 2500 * model.counts.n_shards
+    for rows in ([(1, "w1 unknown")], larger):
+        scores = model.score(with_clashing_columns(texts(spark, rows), "lane", "role"), block_tokens=2500)
+        expected = [(doc_id, len(events(text, 3)), plain.score(text, model.weights.tolist())) for doc_id, text in rows]
+        assert_same_rows(rows_of(scores.select("doc_id", "n_tokens", "score")), expected)
+    with pytest.raises(DestinationExists):
+        fit_language_model(texts(spark, training), path)
+
+
+def test_a_saved_model_of_nothing(spark, tmp_path):
+    model = fit_language_model(texts(spark, []), str(tmp_path / "model"), order=1)
+    assert rows_of(model.score(texts(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 1.0)]
+    assert model.score(texts(spark, [])).collect() == []
+    with pytest.raises(ConfigurationError, match="no language model"):
+        LanguageModel.load(spark, str(tmp_path))
+
+
 def test_nothing_to_learn_from(spark, tmp_path):
     assert interpolated_scores(spark, write_corpus(tmp_path)).collect() == []
     scored = score_documents(texts(spark, [(1, "a b"), (None, None)]), F.lit(False), order=2)
