@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import GOLDEN, binaries, mix, offsets_of, unpack_binaries
@@ -34,6 +34,8 @@ BLOCK_TOKENS = 1 << 20
 UNSEEN, RETAINED, DELETED = range(3)
 
 _END = np.uint64(0)
+# A block's id is the number of the task that made it, followed by this many bits for its place in that task.
+_PLACE_BITS = 32
 _ROW_GROUP_BYTES = 8 << 20
 _SEGMENTS = "array<struct<row: bigint, doc_id: bigint, n_tokens: bigint>>"
 _BLOCKS = f"block bigint, role int, n_tokens bigint, n_texts bigint, segments {_SEGMENTS}, words binary, codes binary"
@@ -85,9 +87,13 @@ class Corpus:
         limit_batches(spark)
         self._order = order
         self._blocks = _save_packed(_tokenized(texts, order, block_tokens))
-        self._sizes = np.zeros((3, 2), np.int64)
-        for role, *size in self._blocks.groupBy("role").sum("n_tokens", "n_texts").collect():
-            self._sizes[role] = size
+        maker, place = F.shiftright("block", _PLACE_BITS), F.col("block") % (1 << _PLACE_BITS)
+        by_role = self._blocks.groupBy("role").agg(F.max(maker), F.sum("n_tokens"), F.sum("n_texts"))
+        self._sizes, n_makers = np.zeros((3, 2), np.int64), 0
+        for role, last_maker, *size in by_role.collect():
+            self._sizes[role], n_makers = size, max(n_makers, last_maker + 1)
+        # All first blocks, then all second ones and so on, which puts the full ones before the remainders.
+        self._block_turn = place * n_makers + maker
         n_blocks = math.ceil(self._sizes[:, 0].sum() / block_tokens)
         self._n_tasks = max(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -105,10 +111,6 @@ class Corpus:
 
         return self._blocks.drop("segments").mapInArrow(ask, _REQUESTS)
 
-    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
-        """Groups for about one block's worth of work per task, however few shuffle partitions the session has."""
-        return rows.repartition(self._n_tasks, *keys).groupBy(*keys)
-
     def _map(
         self, blocks: DataFrame, answers: DataFrame, column: str, totals: Totals, function: Callable, returns: str
     ) -> DataFrame:
@@ -118,8 +120,9 @@ class Corpus:
             in_order = answered.sort_by([("length", "ascending"), ("shard", "ascending")])
             return function(_counted(block, _unpacked_counts(in_order[column]), order, totals))
 
-        answered = self._grouped(answers.select("block", "length", "shard", column), "block")
-        return self._grouped(blocks, "block").cogroup(answered).applyInArrow(apply, returns)
+        sides = blocks, answers.select("block", "length", "shard", column)
+        blocks, answers = (_dealt(rows, "block", self._block_turn, self._n_tasks) for rows in sides)
+        return blocks.cogroup(answers).applyInArrow(apply, returns)
 
 
 class CountedCorpus(Corpus):
@@ -147,11 +150,12 @@ class CountedCorpus(Corpus):
         """Write the counts of all training texts to ``paths``, one for each length."""
         for length, path in enumerate(paths, 1):
             requests = self._asked(length, self._n_tasks).where(F.col("role") != UNSEEN)
-            _save_packed(self._grouped(requests, "shard").applyInArrow(_shard_totals, _STORED), path)
+            shards = _dealt(requests, "shard", F.col("shard"), self._n_tasks)
+            _save_packed(shards.applyInArrow(_shard_totals, _STORED), path)
         return StoredCounts(paths, self._n_tasks, self.totals)
 
     def _answered(self, length: int) -> DataFrame:
-        shards = self._asked(length, self._n_tasks).groupBy("shard")
+        shards = _dealt(self._asked(length, self._n_tasks), "shard", F.col("shard"), self._n_tasks)
         return shards.applyInArrow(_answers, _ANSWERS).withColumn("length", F.lit(length))
 
 
@@ -170,11 +174,11 @@ class LookedUpCorpus(Corpus):
 
     def _answered(self, length: int, path: str, n_shards: int) -> DataFrame:
         n_lanes = math.ceil(self._n_tasks / n_shards)
-        requests = self._asked(length, n_shards).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+        requests = self._asked(length, n_shards).withColumn("lane", self._block_turn % n_lanes)
         shards = requests.sparkSession.read.schema(_STORED).parquet(literal_path(path))
         copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        keys = "shard", "lane"
-        asking, holding = (rows.repartition(n_lanes * n_shards, *keys).groupBy(*keys) for rows in (requests, copies))
+        turn = F.col("lane") * n_shards + F.col("shard")
+        asking, holding = (_dealt(rows, "shard", turn, n_lanes * n_shards) for rows in (requests, copies))
         answers = asking.cogroup(holding).applyInArrow(_stored_answers, _STORED_ANSWERS)
         return answers.withColumn("length", F.lit(length))
 
@@ -212,7 +216,7 @@ class _TokenStream:
 
 def _tokenized(texts: DataFrame, order: int, block_tokens: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
+        numbers = count(TaskContext.get().partitionId() << _PLACE_BITS)
         streams = {role: _TokenStream(role, order - 1) for role in (UNSEEN, RETAINED, DELETED)}
         for batch in batches:
             for role, stream in streams.items():
@@ -226,6 +230,12 @@ def _tokenized(texts: DataFrame, order: int, block_tokens: int) -> DataFrame:
     return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(tokenize, _BLOCKS)
 
 
+def _dealt(rows: DataFrame, key: str, turn: Column, n_tasks: int) -> GroupedData:
+    """Groups by ``key`` that go to the tasks by ``turn``. A hash would give some tasks several and a third none."""
+    with_task = rows.withColumn("task", (turn % n_tasks).cast("int"))
+    return with_task.repartitionById(n_tasks, "task").groupBy("task", key)
+
+
 def _save_packed(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows that may be megabytes each, in row groups that stay small enough to read."""
     spark, path = rows.sparkSession, path or new_folder(rows.sparkSession, "ngrams")

@@ -8,14 +8,17 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedgate import ConfigurationError, DestinationExists
 from feedgate.llm import language_model
 from feedgate.llm.language_model import LanguageModel, fit_language_model, interpolated_scores, score_documents
+from feedgate.llm.ngram_counts import RETAINED, CountedCorpus
 from tests.llm.corpora import odd_rows, sample_texts, texts, with_clashing_columns, write_corpus
-from tests.support import arrow_table, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_same_rows, physical_plan, rows_of
 
 START, END = "start", "end"
 
@@ -111,6 +114,17 @@ def test_order_matters_and_unseen_texts_teach_nothing(spark):
     assert base == pytest.approx(shuffled_base) and 2 * perplexity < shuffled_perplexity
 
 
+def test_blocks_are_spread_evenly_by_one_shuffle_of_each_side(spark):
+    rows = spark.range(48, numPartitions=3).selectExpr("id AS doc_id", "repeat('a ', 24) AS text", f"{RETAINED} role")
+
+    def note_task(block):
+        return pa.table({"task": [TaskContext.get().partitionId()], "n_tokens": [len(block.counts[0])]})
+
+    noted = CountedCorpus(rows, order=1, block_tokens=100).map_blocks(note_task, "task bigint, n_tokens bigint")
+    assert physical_plan(noted).count("Exchange") == 2
+    assert sorted(map(tuple, noted.collect())) == [(task, 100) for task in range(12)]
+
+
 def test_a_saved_model_scores_smaller_and_larger_corpora_as_a_plain_one(spark, tmp_path):
     training, path = [(number, chained(number, number % 90)) for number in range(300)], str(tmp_path / "model [1]")
     fitted = fit_language_model(texts(spark, training), path)
