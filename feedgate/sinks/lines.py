@@ -1,7 +1,10 @@
-"""Writing very many outputs from one table of lines: Spark's writer stages them, and tasks give them their names.
+"""Writing very many outputs from one table of lines: Spark sorts them, and tasks stage the outputs and name them.
 
 ``outputs`` has a ``file_id`` and the ``path`` that it is to get. ``rows`` has that ``file_id``, a ``line_no`` that
 orders it, and what the expression ``line`` needs. An output without rows is empty.
+
+A partitioned write would do the same with a folder and a checksum file per output, all of which Spark's driver
+commits and clears away one by one. Here it handles only the few outputs that are divided between tasks.
 """
 
 from collections.abc import Callable
@@ -12,9 +15,8 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.paths import storable_name
 from feedgate.sinks.files import JOINED_NAME, join_parts
-from feedgate.sources.file_trees import list_tree
 from feedgate.storage import Storage, join_path
-from feedgate.tasks import renames
+from feedgate.tasks import line_parts, renames
 from feedgate.workspace import materialize, scratch_tables
 
 LINES_PER_PART = 100_000
@@ -26,10 +28,9 @@ def write_line_files(
     """Make each output one file, somewhere below ``folder``, in place of an earlier one."""
     spark, storage = rows.sparkSession, Storage(rows.sparkSession, folder)
     with storage.staging_folder(folder) as staging, scratch_tables(spark):
-        written = _stage(rows, line, staging, lines_per_part)
-        # Only a file that reaches from one task's range into the next has several parts, so these are few.
-        join_parts(spark, storage, [row.folder for row in written.where("n_parts > 1").collect()])
-        staged = F.when(F.col("n_parts") > 1, F.concat("folder", F.lit(f"/{JOINED_NAME}"))).otherwise(F.col("part"))
+        written, divided = _stage(rows, line, staging, lines_per_part, False)
+        join_parts(spark, storage, divided)
+        staged = F.when(F.size("parts") > 1, F.concat("folder", F.lit(f"/{JOINED_NAME}"))).otherwise(F.col("parts")[0])
         _rename(outputs, written.select("file_id", staged.alias("staged")), renames.rename_files, staging)
 
 
@@ -39,7 +40,7 @@ def write_line_folders(
     """Make each output a new folder of parts in ``folder``, with a success marker."""
     spark = rows.sparkSession
     with Storage(spark, folder).staging_folder(folder) as staging, scratch_tables(spark):
-        written = _stage(rows, line, staging, lines_per_part)
+        written, _ = _stage(rows, line, staging, lines_per_part, True)
         _rename(outputs, written.selectExpr("file_id", "folder AS staged"), renames.rename_folders, staging)
 
 
@@ -48,20 +49,30 @@ def path_in(spark: SparkSession, folder: str, name: Column) -> Column:
     return F.concat(F.lit(Storage(spark, folder).uri(folder) + "/"), storable_name(name))
 
 
-def _stage(rows: DataFrame, line: Column, staging: str, lines_per_part: int) -> DataFrame:
-    """Write the lines; return each ``file_id`` with its ``folder``, its ``n_parts`` and the first ``part``.
+def _stage(
+    rows: DataFrame, line: Column, staging: str, lines_per_part: int, in_folders: bool
+) -> tuple[DataFrame, list[str]]:
+    """Write the lines; return each ``file_id`` with its ``parts`` and its ``folder``, and the folders of several parts.
 
     A large file is divided between tasks, though never into runs of fewer than ``lines_per_part`` positions.
+    A single part shares its folder with those of other files, unless ``in_folders``.
     """
-    spark, root = rows.sparkSession, join_path(staging, "parts")
+    spark, storage = rows.sparkSession, Storage(rows.sparkSession, staging)
     # Files cost time however small they are, so Spark must not merge the ranges by their bytes.
     ranges = rows.repartitionByRange(_tasks(spark), "file_id", F.expr(f"line_no div {int(lines_per_part)}"))
-    ranges.sortWithinPartitions("file_id", "line_no").select("file_id", line).write.partitionBy("file_id").text(root)
-    parts = list_tree(spark, root).entries.where(F.col("relative_path").rlike(r"\Afile_id=[^/]+/part-"))
-    folder, part = F.substring_index("relative_path", "/", 1), F.concat(F.lit(f"{root}/"), F.min("relative_path"))
-    per_folder = parts.groupBy(folder.alias("name")).agg(F.count("*").alias("n_parts"), part.alias("part"))
-    file_id = F.substring_index("name", "=", -1).cast("bigint")
-    return materialize(per_folder.withColumns({"file_id": file_id, "folder": F.concat(F.lit(f"{root}/"), "name")}))
+    text = F.concat(F.coalesce(line, F.lit("")), F.lit("\n")).cast("binary").alias("text")
+    texts = ranges.sortWithinPartitions("file_id", "line_no").select(F.col("file_id").cast("bigint"), text)
+    writing = partial(line_parts.write_parts, root=join_path(staging, "parts"), in_folders=in_folders)
+    parts = materialize(texts.mapInArrow(writing, "file_id bigint, part string"))
+    gathered = F.concat(F.lit(join_path(staging, "divided/")), F.col("file_id").cast("string"))
+    folder = F.when(F.size("parts") > 1, gathered).otherwise(F.regexp_replace(F.col("parts")[0], r"/[^/]*\z", ""))
+    written = parts.groupBy("file_id").agg(F.collect_list("part").alias("parts")).withColumn("folder", folder)
+    # Only a file that reaches from one task's range into the next has several parts, so these are few.
+    divided = written.where(F.size("parts") > 1).collect()
+    for row in divided:
+        storage.make_folder(row.folder)
+        storage.rename_all({part: join_path(row.folder, part.rpartition("/")[2]) for part in row.parts})
+    return written, [row.folder for row in divided]
 
 
 def _rename(outputs: DataFrame, written: DataFrame, task: Callable, staging: str) -> None:

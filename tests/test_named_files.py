@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate import LOSSLESS_FEED, CopyMismatch, DestinationExists, write_named_file
-from feedgate.sinks import files
+from feedgate.sinks import files, lines
 from feedgate.sinks.files import write_named_files
 from feedgate.sinks.folders import read_feed_files
 from feedgate.sinks.lines import write_line_files, write_line_folders
@@ -78,6 +78,17 @@ def test_lines_keep_their_order_across_parts(spark, tmp_path, any_store):
     }
 
 
+def test_many_files_are_staged_without_a_folder_or_a_checksum_for_each(spark, tmp_path, monkeypatch):
+    staged, rename = [], lines._rename
+    monkeypatch.setattr(lines, "_rename", lambda *args: staged.extend(tmp_path.rglob("*")) or rename(*args))
+    outputs = spark.range(200).selectExpr("id AS file_id", f"'file:{tmp_path}/' || id AS path")
+    rows = spark.range(600).selectExpr("id % 200 AS file_id", "id AS line_no")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_line_files(outputs, rows, F.expr("if(line_no < 400, string(line_no), NULL)"), str(tmp_path))
+    assert visible_files(tmp_path) == {f"{id}": b"%d\n%d\n\n" % (id, id + 200) for id in range(200)}
+    assert 200 < len(staged) <= 200 + lines._tasks(spark) + 2
+
+
 def test_a_large_folder_of_lines_is_written_by_many_tasks(spark, tmp_path):
     outputs = frame(spark, [(1, f"file:{tmp_path}/feed")], "file_id bigint, path string")
     rows = spark.range(5000).selectExpr("1L AS file_id", "id AS line_no")
