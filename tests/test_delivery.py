@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from feedgate import ConfigurationError, DestinationExists, LandingArea, redelimit_csv
@@ -17,6 +18,7 @@ from feedgate.delivery.sound_batches import deliver_sound_batches
 from feedgate.delivery.table_feeds import deliver_by_year
 from feedgate.monitoring.daily import ReportHistory
 from feedgate.sinks import lines
+from feedgate.tasks import renames, stores
 from feedgate.validation.corrections import TrackedQuarantine
 from feedgate.validation.quarantine import split_rows
 from tests.support import contacts, feed_lines, frame, landing_area, rows_of, visible_files, write_text
@@ -134,6 +136,16 @@ def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_pa
     assert rows_of(feeds.read()) == [("free_20230831.csv", 2, ["1"])]
 
 
+def test_an_archive_folder_is_made_once_for_all_its_copies(tmp_path, monkeypatch):
+    made, make_folder = [], stores.make_folder
+    monkeypatch.setattr(stores, "make_folder", lambda folder: made.append(folder) or make_folder(folder))
+    staged = [f"file:{write_text(tmp_path / '_staging' / name, name)}" for name in "abc"]
+    moves = pa.record_batch({"staged": staged, "path": [f"file:{tmp_path}/archive/{name}" for name in "abc"]})
+    list(renames.rename_files([moves], f"file:{tmp_path}/_staging"))
+    assert visible_files(tmp_path / "archive") == {"a": b"a", "b": b"b", "c": b"c"}
+    assert made == [f"file:{tmp_path}/archive"]
+
+
 def test_a_rerun_leaves_the_same_archive(spark, tmp_path):
     area = landing_area(spark, {"a/x.csv": ["old"], "b/x.csv": ["\ufeffh", "", '"open'], "README": []})
     for _ in range(2):
