@@ -1,6 +1,5 @@
 """Turning comma-separated sources into pipe-delimited feeds under dated names."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -10,19 +9,18 @@ from pyspark.sql import functions as F
 
 from feedgate.dialects import FEED, Dialect
 from feedgate.functions.csv_fields import feed_line, field_value, field_values, raw_fields
-from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name, uri_segment
+from feedgate.functions.paths import dated_feed_name, feed_name, file_name, storable_name
 from feedgate.operators.ranking import top_rows
 from feedgate.operators.skew import salted_join
 from feedgate.sinks.folders import write_feed
 from feedgate.sinks.keyed_table import KeyedTable
 from feedgate.sinks.lines import path_in, write_line_folders
 from feedgate.sources.csv import read_csv
-from feedgate.sources.file_trees import with_existence
+from feedgate.sources.file_trees import with_existence, with_part_lines
 from feedgate.sources.landing import LandingArea
-from feedgate.sources.tables import empty_table
-from feedgate.storage import CONTROL_PREFIX, Storage, join_path, literal_path
+from feedgate.storage import CONTROL_PREFIX, Storage, join_path
 from feedgate.tasks.renames import SUCCESS_MARKER
-from feedgate.workspace import materialize, new_folder, save_table, session_settings
+from feedgate.workspace import materialize, new_folder, save_table
 
 _FEED_SCHEMA = "feed_name string, file_id bigint"
 
@@ -84,22 +82,9 @@ class LandedFeeds:
 
     def read(self) -> DataFrame:
         """Every record in the destination's feeds, as ``feed_name``, its source ``file_id`` and ``field_values``."""
-        storage = Storage(self.spark, self.destination)
-        if not storage.children(self.destination):
-            return empty_table(self.spark, f"{_FEED_SCHEMA}, field_values array<string>")
-        # Named by a pattern, folders are read even if their names start with a dot or an underscore.
-        folders = join_path(literal_path(self.destination), "*")
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            lines = self.spark.read.text(folders, lineSep="\n", pathGlobFilter="part-*.csv", recursiveFileLookup=True)
-        # Parts that lie deeper have been staged or set aside.
-        uri, depth = "_metadata.file_path", len(re.split("/+", storage.uri(join_path(self.destination, "feed/part"))))
-        records = lines.where(F.size(F.split(uri, "/+")) == depth).select(
-            uri_segment(uri, 2).alias("stored_name"), field_values("value", FEED.separator).alias("field_values")
-        )
-        owners = materialize(self._owners.read().withColumn("stored_name", storable_name("feed_name")))
-        owned = salted_join(records, owners, ["stored_name"], ["field_values"])
-        return owned.select("feed_name", "file_id", "field_values")
+        feeds = self._owners.read().withColumn("path", path_in(self.spark, self.destination, F.col("feed_name")))
+        values = field_values("line", FEED.separator).alias("field_values")
+        return with_part_lines(feeds).select("feed_name", "file_id", values)
 
     def _claim_free_names(self, named: DataFrame) -> None:
         earliest = top_rows(named, ["feed_name"], ["landed_at", "file_id"], 1)

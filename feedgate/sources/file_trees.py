@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.storage import Storage
-from feedgate.tasks import trees
+from feedgate.tasks import line_parts, trees
 from feedgate.workspace import materialize
 
 ENTRIES_PER_TASK = 10_000
@@ -77,6 +77,16 @@ def with_existence(files: DataFrame) -> DataFrame:
     return _per_file(files, trees.look_up_paths, "exists boolean")
 
 
-def _per_file(files: DataFrame, task: Callable, added: str) -> DataFrame:
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+def with_part_lines(folders: DataFrame) -> DataFrame:
+    """Repeat each row for every ``line`` of the CSV parts that lie directly in the folder at its ``path``.
+
+    Spark's text source would hold the listing of all folders on its driver, and start a task for every few files.
+    """
+    parts = materialize(_per_file(folders, line_parts.list_parts, "part string"))
+    texts = _per_file(parts, line_parts.read_parts, "text binary", spread_by="part")
+    return texts.select(*folders.columns, F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
+
+
+def _per_file(files: DataFrame, task: Callable, added: str, spread_by: str = "path") -> DataFrame:
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, spread_by)
     return spread.mapInArrow(task, f"{files.schema.toDDL()}, {added}")

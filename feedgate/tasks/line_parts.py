@@ -1,12 +1,14 @@
-"""Writing very many files of lines, as ``mapInArrow`` functions. Spark groups and orders the lines."""
+"""Writing and reading very many files of lines, as ``mapInArrow`` functions. Spark groups and orders the lines."""
 
 import uuid
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 
 from feedgate.tasks import stores
@@ -27,6 +29,29 @@ def write_parts(batches: Batches, root: str, in_folders: bool) -> Iterator[pa.Re
         yield pa.record_batch(list(zip(*parts)), schema=_PARTS)
 
 
+def list_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every CSV ``part`` that lies directly in the folder at its ``path``."""
+    for batch in batches:
+        found = [(row, part) for row, path in enumerate(batch["path"].to_pylist()) for part in _parts_in(path)]
+        if found:
+            yield _repeated(batch, found, "part", pa.string())
+
+
+def read_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every stretch of whole lines in its ``part``, as ``text`` without the last line feed."""
+    for batch in batches:
+        found, n_bytes = [], 0
+        for row, part in enumerate(batch["part"].to_pylist()):
+            for text in _whole_lines(part):
+                found.append((row, text))
+                n_bytes += len(text)
+                if n_bytes >= stores.CHUNK_BYTES:
+                    yield _repeated(batch, found, "text", pa.binary())
+                    found, n_bytes = [], 0
+        if found:
+            yield _repeated(batch, found, "text", pa.binary())
+
+
 def _write_runs(batches: Batches, root: str, in_folders: bool) -> Iterator[tuple[int, str]]:
     task = TaskContext.get().partitionId()
     for number, (file_id, runs) in enumerate(groupby(_runs(batches), itemgetter(0))):
@@ -45,3 +70,27 @@ def _runs(batches: Batches) -> Iterator[tuple[int, bytes]]:
         runs = pc.run_end_encode(batch["file_id"])
         texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.binary()))
         yield from zip(runs.values.to_pylist(), pc.binary_join(texts, b"").to_pylist())
+
+
+def _parts_in(folder: str) -> list[str]:
+    file_system, path = stores.locate(folder)
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    names = (entry.base_name for entry in entries if entry.is_file)
+    return [f"{folder}/{name}" for name in names if fnmatchcase(name, "part-*.csv")]
+
+
+def _whole_lines(part: str) -> Iterator[bytes]:
+    unfinished = []
+    for chunk in stores.read_chunks(part):
+        lines, line_feed, rest = chunk.rpartition(b"\n")
+        if line_feed:
+            yield b"".join([*unfinished, lines])
+            unfinished = []
+        unfinished.append(rest)
+    if last := b"".join(unfinished):
+        yield last
+
+
+def _repeated(batch: pa.RecordBatch, found: list[tuple], name: str, arrow_type: pa.DataType) -> pa.RecordBatch:
+    rows, values = zip(*found)
+    return batch.take(pa.array(rows)).append_column(name, pa.array(values, arrow_type))

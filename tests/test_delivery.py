@@ -18,7 +18,7 @@ from feedgate.delivery.sound_batches import deliver_sound_batches
 from feedgate.delivery.table_feeds import deliver_by_year
 from feedgate.monitoring.daily import ReportHistory
 from feedgate.sinks import lines
-from feedgate.tasks import renames, stores
+from feedgate.tasks import line_parts, renames, stores
 from feedgate.validation.corrections import TrackedQuarantine
 from feedgate.validation.quarantine import split_rows
 from tests.support import contacts, feed_lines, frame, landing_area, rows_of, visible_files, write_text
@@ -136,6 +136,26 @@ def test_landed_feeds_spare_other_folders_and_finish_a_stopped_run(spark, tmp_pa
     assert rows_of(feeds.read()) == [("free_20230831.csv", 2, ["1"])]
 
 
+def test_landed_feeds_are_listed_and_read_by_tasks(spark, tmp_path):
+    feeds = LandedFeeds(spark, str(tmp_path / "out"))
+    assert feeds.read().count() == 0
+    feeds.deliver(landing_area(spark, {"_a [1].csv": ["h", "1", '""', "1"], ".b": ["h,i", "é,x|y"], "c": ["h"]}))
+    write_text(tmp_path / "out" / ".b" / "notes.csv", "no part\n")
+    write_text(tmp_path / "out" / ".b" / "part-deeper.csv" / "part-00000.csv", "no part\n")
+    records = feeds.read()
+    assert rows_of(records) == [(".b", 2, ["é", "x|y"])] + [("_a [1]_20230831.csv", 1, [v]) for v in ("1", "1", None)]
+    assert not [path for path in records.inputFiles() if path.endswith(".csv")]
+
+
+@pytest.mark.parametrize("text", ["", "\n", "a\r\n\nlonger than a chunk é\nb\n", "a\nunfinished"])
+def test_lines_of_a_part_stay_whole_across_chunks(tmp_path, monkeypatch, text):
+    monkeypatch.setattr(stores, "CHUNK_BYTES", 3)
+    parts = pa.record_batch({"part": [f"file:{write_text(tmp_path / 'part-0.csv', text)}"]})
+    stretches = [stretch for batch in line_parts.read_parts([parts]) for stretch in batch["text"].to_pylist()]
+    found = [line for stretch in stretches for line in stretch.decode().split("\n")]
+    assert found == (text.removesuffix("\n").split("\n") if text else [])
+
+
 def test_an_archive_folder_is_made_once_for_all_its_copies(tmp_path, monkeypatch):
     made, make_folder = [], stores.make_folder
     monkeypatch.setattr(stores, "make_folder", lambda folder: made.append(folder) or make_folder(folder))
