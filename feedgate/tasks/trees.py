@@ -6,6 +6,7 @@ A ``relative_path`` is empty for the root itself, and ``size_bytes`` is null for
 import hashlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -40,13 +41,14 @@ def list_entries(batches: Batches, root: str, max_entries: int) -> Iterator[pa.R
 def copy_ranges(batches: Batches, source_root: str, target_root: str, drafts: str) -> Iterator[pa.RecordBatch]:
     """Copy each row's bytes from ``start`` to ``end``. Where files are written whole, a file's first row does all."""
     for batch in batches:
+        make_folder = cache(stores.make_folder)
         for row in batch.to_pylist():
             source, target = below(source_root, row["relative_path"]), below(target_root, row["relative_path"])
             if row["size_bytes"] is None:
-                stores.make_folder(target)
+                make_folder(target)
                 continue
             if stores.renames_atomically(target):
-                stores.make_folder(target.rpartition("/")[0])
+                make_folder(target.rpartition("/")[0])
             if stores.is_mounted(target):
                 stores.copy_range(source, row["start"], row["end"], target, row["start"])
             elif row["start"] == 0:

@@ -162,6 +162,16 @@ def test_a_wide_tree_and_a_large_file_are_spread_over_tasks(spark, tmp_path):
     assert len({task for name, task in tasks if name == "large"}) > 50
 
 
+def test_small_files_are_opened_once_and_share_the_making_of_their_folder(tmp_path, monkeypatch):
+    tree, made, make_folder = {"in/a": b"1", "in/b": b"2", "in/c": b""}, [], stores.make_folder
+    monkeypatch.setattr(stores, "make_folder", lambda folder: made.append(folder) or make_folder(folder))
+    monkeypatch.setattr(stores, "read_chunks", lambda *_: pytest.fail("The kernel has copied all of the file."))
+    ranges = pa.record_batch({"relative_path": list(tree), "size_bytes": [1, 1, 0], "start": [0] * 3, "end": [1, 1, 0]})
+    source, copy = write_tree(tmp_path / "source", tree), tmp_path / "copy"
+    list(trees.copy_ranges([ranges], f"file:{source}", f"file:{copy}", f"file:{tmp_path}"))
+    assert read_tree(copy) == tree and made == [f"file:{copy}/in"]
+
+
 def copy_range_of(tmp_path, source_root, target_root):
     write_text(tmp_path / "in", "0123456789")
     ranges = {"relative_path": ["", ""], "size_bytes": [10, 10], "start": [6, 0], "end": [10, 6]}
