@@ -24,7 +24,7 @@ def write_parts(batches: Batches, root: str, in_folders: bool) -> Iterator[pa.Re
 
     Every attempt of a task has its own folder, so what a lost one has written is never mistaken for a part.
     """
-    written = _write_runs(batches, f"{root}/{uuid.uuid4().hex}", in_folders)
+    written = _write_runs(batches, root, in_folders)
     while parts := list(islice(written, _PARTS_PER_BATCH)):
         yield pa.record_batch(list(zip(*parts)), schema=_PARTS)
 
@@ -53,13 +53,13 @@ def read_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _write_runs(batches: Batches, root: str, in_folders: bool) -> Iterator[tuple[int, str]]:
-    task = TaskContext.get().partitionId()
+    task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     for number, (file_id, runs) in enumerate(groupby(_runs(batches), itemgetter(0))):
-        folder = f"{root}/{file_id}" if in_folders else root
+        folder = f"{root}/{attempt}/{file_id}" if in_folders else f"{root}/{attempt}"
         if in_folders or not number:
             stores.make_folder(folder)
-        # Parts are named as Spark's writer names them, so their names give their order.
-        part = f"{folder}/part-{task:05d}-{file_id}-c000.csv"
+        # As with Spark's writer, the names give the parts' order, and a part that is written again gets a new one.
+        part = f"{folder}/part-{task:05d}-{attempt}-{file_id}-c000.csv"
         stores.write_chunks(part, (text for _, text in runs))
         yield file_id, part
 
