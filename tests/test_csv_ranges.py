@@ -154,6 +154,15 @@ def test_a_large_feed_is_read_back_in_ranges(spark, tmp_path):
         assert "MapInArrow" in physical_plan(read_back) and rows_of(read_back) == rows_of(rows)
 
 
+def test_executors_read_ranges_without_an_installed_copy(spark, tmp_path, monkeypatch):
+    # Spark starts new workers for a new environment. In this one the package cannot be imported.
+    write_text(tmp_path / "modules" / "feedgate.py", "raise ImportError('feedgate is not installed')\n")
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", str(tmp_path / "modules"))
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")
+    rows = read_csv(spark, write_text(tmp_path / "in.csv", "a,b\n" + '1,"2\n\uffff"\n' * 100), range_bytes=300)
+    assert "MapInArrow" in physical_plan(rows) and rows_of(rows) == [("1", "2\n\uffff")] * 100
+
+
 def test_a_store_that_only_spark_can_open_is_read_whole(spark, tmp_path):
     write_text(tmp_path / "in.csv", "a,b\n" + '1,"2\n"\n' * 100)
     with session_settings(spark, {"fs.viewfs.mounttable.inputs.link./data": f"file://{tmp_path}"}):
